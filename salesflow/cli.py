@@ -6,14 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from salesflow.errors import SalesflowError
 from salesflow.jobs import checks, detail, etl
+from salesflow.jobs.status import exit_status
 from salesflow.operators.outliers import DEFAULT_MULTIPLIER
 from salesflow.operators.variation import DEFAULT_LIMIT_PERCENT
 from salesflow.sinks.folders import FORMATS, OutputFolder
-from salesflow.sources.layouts import layouts_from_table
-
-log = logging.getLogger(__name__)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -27,15 +24,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a parsed command in an existing session and return its status."""
-    try:
-        options.job(spark, options, OutputFolder(options.output, options.format, options.single_file))
-    except SalesflowError as refusal:
-        log.error("%s refused: %s", options.command, refusal)
-        return 1
-    except Exception:
-        log.exception("%s failed", options.command)
-        return 1
-    return 0
+    output = OutputFolder(options.output, options.format, options.single_file)
+    return exit_status(options.job, spark, options, output)
 
 
 def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
@@ -71,8 +61,8 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
 
 def _etl(spark: SparkSession, options: argparse.Namespace, output: OutputFolder) -> None:
     """Write the customer summary and the product balance."""
-    layouts = layouts_from_table(spark.read.parquet(options.layouts)) if options.layouts else None
-    etl.run_sales_etl(spark, options.customers, options.sales, output, layouts)
+    layout_fields = spark.read.parquet(options.layouts) if options.layouts else None
+    etl.run_sales_etl(spark, options.customers, options.sales, output, layout_fields)
 
 
 def _detail(spark: SparkSession, options: argparse.Namespace, output: OutputFolder) -> None:

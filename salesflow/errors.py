@@ -14,4 +14,4 @@ class EmptyInputError(SalesflowError):
 
 
 class ConfigurationError(SalesflowError):
-    """The session or a settings table cannot be used as it is."""
+    """The session lacks a setting that the job needs."""

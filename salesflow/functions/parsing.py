@@ -1,18 +1,22 @@
-"""Strict conversions from text. Unreadable text becomes null and never fails a job."""
+"""Strict conversions from text. Unreadable text becomes null and never fails a job.
+
+Each function checks the text before it casts. Spark's casts alone accept more than the formats
+allow, such as tabs or one-digit months, and pay for an exception on every unreadable value. The
+text is thus mentioned more than once, and should be a plain column rather than an expression.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from salesflow.functions.money import from_minor_units
 
+# A date pattern has each of these once, in any order and with any separators.
+DATE_PARTS = ("yyyy", "MM", "dd")
+
 
 def parse_integer(text: Column, data_type: str = "bigint") -> Column:
     """Read an optional sign and ASCII digits, with optional spaces around."""
-    bare = F.trim(text)
-    # The cast alone would also skip tabs and other control characters at either end.
-    # Looking at the two ends is much cheaper than matching a regular expression.
-    clean_ends = bare.between("+", ":") & F.substring(bare, -1, 1).between("0", "9")
-    return F.when(clean_ends, bare.try_cast(data_type))
+    return F.when(text.rlike(r"\A *[+-]?[0-9]+ *\z"), text.try_cast(data_type))
 
 
 def parse_amount(text: Column, digits: int, decimals: int) -> Column:
@@ -20,10 +24,11 @@ def parse_amount(text: Column, digits: int, decimals: int) -> Column:
     return from_minor_units(parse_integer(text), decimals, digits)
 
 
-def parse_date(text: Column, pattern: str) -> Column:
-    """Read a real calendar day written exactly in a fixed-length pattern such as yyyyMMdd."""
-    plausible = F.length(text) == len(pattern)
-    if "yyyy" in pattern:
-        # Spark accepts a year zero, which the civil calendar lacks.
-        plausible &= F.substring(text, pattern.index("yyyy") + 1, 4) != "0000"
-    return F.when(plausible, F.try_to_date(text, pattern))
+def parse_date(text: Column, pattern: Column | str) -> Column:
+    """Read a real calendar day written exactly in a pattern, which may differ from row to row."""
+    pattern = F.lit(pattern)
+    year, month, day = (F.substring(text, F.instr(pattern, part), len(part)) for part in DATE_PARTS)
+    in_pattern = F.translate(text, "123456789", "0" * 9) == F.translate(pattern, "yMd", "000")
+    # Spark accepts a year zero, which the civil calendar lacks.
+    readable = in_pattern & (year != "0000")
+    return F.when(readable, F.concat_ws("-", year, month, day).try_cast("date"))

@@ -5,16 +5,13 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.jobs.etl import count_load
-from salesflow.jobs.tally import Tally
+from salesflow.jobs.etl import REPORT_LEVELS, summarize_customers
+from salesflow.jobs.tally import Tally, tally_lines
 from salesflow.operators.outliers import DEFAULT_MULTIPLIER, Fence, rows_above
-from salesflow.operators.quantiles import value_counts
 from salesflow.operators.variation import DEFAULT_LIMIT_PERCENT
 from salesflow.quality.alerts import report_months, report_outliers
-from salesflow.reports.customers import named_summary, register_names
 from salesflow.sources.delimited import read_customers
 from salesflow.sources.fixed_width import read_fixed_width, records
-from salesflow.storage.scratch import cached
 
 ALERTS = "alertas"
 RUN_METRICS = "metricas"
@@ -44,7 +41,7 @@ def run_quality_checks(
     The columns of the other kind are null. Alerts are logged and returned, but fail nothing.
     """
     lines = read_fixed_width(spark, sales_path)
-    findings = _examine(Tally(lines, amount=_AMOUNT_KEYS), multiplier, limit_percent)
+    findings = _examine(tally_lines(lines, amount=_AMOUNT_KEYS), multiplier, limit_percent)
     outliers = rows_above(records(lines), "valor", findings.fence).selectExpr(
         "'outlier' AS alert", "venda_id", "cliente_id", "valor", "fence"
     )
@@ -60,25 +57,25 @@ def run_metrics(
     limit_percent: float = DEFAULT_LIMIT_PERCENT,
 ) -> DataFrame:
     """One row with what a run loads, rejects, cannot match, reports and alerts on."""
-    lines = read_fixed_width(spark, sales_path)
-    tally = Tally(lines, customer=["cliente_id"], product=["produto_id"], amount=_AMOUNT_KEYS)
+    tally = tally_lines(read_fixed_width(spark, sales_path), **REPORT_LEVELS, amount=_AMOUNT_KEYS)
+    _, counts = summarize_customers(tally, read_customers(spark, customers_path, "int"))
     findings = _examine(tally, multiplier, limit_percent)
-    with cached(register_names(read_customers(spark, customers_path, "int"))) as names:
-        figures = asdict(count_load(tally, names))
-        figures["customer_groups"] = named_summary(tally.by("customer"), names).count()
-    figures["product_groups"] = tally.by("product").count()
-    figures["outlier_sales"] = findings.outlier_sales
-    figures["flagged_months"] = findings.flagged_months
-    return spark.range(1).select(
+    figures = {
+        **asdict(counts),
+        "outlier_sales": findings.outlier_sales,
+        "flagged_months": findings.flagged_months,
+    }
+    return spark.range(1, numPartitions=1).select(
         *(F.lit(figure).cast("bigint").alias(name) for name, figure in figures.items())
     )
 
 
 def _examine(tally: Tally, multiplier: float, limit_percent: float) -> Findings:
     amounts = tally.by("amount")
-    with cached(value_counts(amounts, "valor", weight="row_count")) as counts:
-        outliers = report_outliers(counts, "valor", multiplier)
+    counts = amounts.dropna(subset="valor").selectExpr("valor", "row_count AS frequency")
+    fence, outlier_sales = report_outliers(counts, "valor", multiplier)
     totals = amounts.groupBy("month").agg(
         F.sum("amount_sum").alias("total_vendas"), F.sum("row_count").alias("row_count")
     )
-    return Findings(*outliers, *report_months(totals, limit_percent))
+    months, flagged_months = report_months(totals, limit_percent)
+    return Findings(fence, outlier_sales, months, flagged_months)

@@ -7,7 +7,7 @@ from salesflow.operators.joins import lookup_join
 from salesflow.operators.ranking import latest_per_key
 from salesflow.sinks.snapshots import SnapshotTable
 from salesflow.sources.fixed_width import parse_lines, records
-from salesflow.storage.scratch import stage
+from salesflow.storage.scratch import stage, stage_and_measure
 
 _DELIVERY = ("file_id", "file_name", "received_at")
 
@@ -38,30 +38,34 @@ class DeliveryLoader:
         The sales are published before the record. After a stop between the two, the next run
         replaces the same file names with the same rows.
         """
-        verdicts = stage(self._judge(deliveries, lines))
-        if verdicts.isEmpty():
+        new, ids = stage_and_measure(
+            lookup_join(deliveries.select(*_DELIVERY), self.record.read(), ["file_id"], "left_anti"),
+            lowest=F.min("file_id"),
+            highest=F.max("file_id"),
+        )
+        if ids["lowest"] is None:
             return
+        # The range of new ids reaches the scan, which can then skip the lines of earlier runs.
+        in_range = F.col("file_id").between(ids["lowest"], ids["highest"])
+        sales = records(parse_lines(lines.where(in_range)))
+
+        verdicts = stage(self._judge(new, sales))
         winners = verdicts.where("is_new AND status = 'loaded'").select("file_id", "file_name")
-        winning_lines = lookup_join(lines, winners, ["file_id"], "inner")
-        self.sales.upsert(records(parse_lines(winning_lines)), ["file_name"])
+        winning_sales = lookup_join(sales, winners, ["file_id"], "inner")
+        self.sales.upsert(winning_sales, ["file_name"], changed=winners)
         self.record.upsert(verdicts, ["file_id"])
 
-    def _judge(self, deliveries: DataFrame, lines: DataFrame) -> DataFrame:
+    def _judge(self, new: DataFrame, sales: DataFrame) -> DataFrame:
         """The status of each new delivery, and of each loaded one that shares a name with one."""
-        on_record = self.record.read()
-        with_sales = records(parse_lines(lines)).selectExpr("file_id", "true AS usable").distinct()
-        new = deliveries.select(*_DELIVERY).join(on_record, "file_id", "left_anti")
-        incumbents = on_record.where("status = 'loaded'").join(
-            new.select("file_name").distinct(), "file_name", "left_semi"
-        )
-        contenders = stage(
-            new.join(with_sales, "file_id", "left")
-            .selectExpr(*_DELIVERY, "usable IS NOT NULL AS usable", "true AS is_new")
+        usable = sales.selectExpr("file_id", "true AS usable").distinct()
+        loaded = self.record.read().where("status = 'loaded'")
+        incumbents = lookup_join(loaded, new, ["file_name"], "left_semi")
+        contenders = (
+            new.join(usable, "file_id", "left")
+            .selectExpr(*_DELIVERY, "usable", "true AS is_new")
             .union(incumbents.selectExpr(*_DELIVERY, "true AS usable", "false AS is_new"))
         )
-        winners = latest_per_key(
-            contenders.where("usable"), ["file_name"], ["received_at", "file_id"]
-        ).selectExpr("file_id", "true AS wins")
+        latest = latest_per_key(contenders.where("usable"), ["file_name"], ["received_at", "file_id"])
+        judged = contenders.join(latest.selectExpr("file_id", "true AS wins"), "file_id", "left")
         status = F.when(F.col("wins"), "loaded").when(F.col("usable"), "superseded")
-        judged = contenders.join(winners, "file_id", "left")
         return judged.withColumn("status", status.otherwise("refused"))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.jobs.batches import received_before
-from salesflow.jobs.etl import read_inputs, report_orphans
-from salesflow.quality.keys import orphan_sales
+from salesflow.jobs.etl import read_inputs
+from salesflow.jobs.extract import report_orphans
+from salesflow.quality.keys import count_orphans
 from salesflow.reports.customers import with_customer
 from salesflow.sinks.folders import OutputFolder
 from salesflow.sources.fixed_width import records
@@ -17,7 +18,7 @@ SALES_DETAIL = "vendas_detalhado"
 
 def enrich_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """The detail of typed sales, after logging how many of them have no customer."""
-    report_orphans(orphan_sales(sales, customers).count())
+    report_orphans(count_orphans(sales, customers))
     return with_customer(sales, customers)
 
 

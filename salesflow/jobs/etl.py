@@ -5,24 +5,24 @@ report as a whole, so after a stop at any point it is simply started again.
 """
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesflow.errors import EmptyInputError
 from salesflow.functions.money import sum_or_zero
-from salesflow.jobs.extract import report_customers
-from salesflow.jobs.tally import Tally
+from salesflow.jobs.extract import report_customers, report_orphans
+from salesflow.jobs.tally import Tally, tally_lines
 from salesflow.operators.totals import measure_columns
-from salesflow.reports.customers import named_summary, register_names
+from salesflow.reports.customers import pair_with_names, register_names
 from salesflow.reports.products import BALANCE_SUFFIX
 from salesflow.sinks.folders import OutputFolder
 from salesflow.sources.delimited import read_customers
-from salesflow.sources.fixed_width import read_fixed_width, read_mixed_sales
-from salesflow.sources.layouts import Layout
+from salesflow.sources.fixed_width import read_fixed_width
+from salesflow.sources.mixed_layouts import read_mixed_sales
 from salesflow.storage.filesystem import require_input
-from salesflow.storage.scratch import cached
+from salesflow.storage.scratch import stage_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -30,36 +30,21 @@ CUSTOMER_SUMMARY = "resumo_clientes"
 PRODUCT_BALANCE = "balanco_produtos"
 DAILY_BALANCE = "balanco_produtos_diario"
 
+# The levels of a tally from which both reports can be made.
+REPORT_LEVELS = {"customer": ["cliente_id"], "product": ["produto_id"]}
+
 
 @dataclass(frozen=True)
 class LoadCounts:
-    """What a run read. Orphans are the sales whose customer id is in no register row."""
+    """What a run read and reported. Orphans are sales whose customer id is in no register row."""
 
     customers_loaded: int
     lines_read: int
     lines_rejected: int
     sales_loaded: int
     orphan_sales: int
-
-
-def read_inputs(
-    spark: SparkSession,
-    customers_path: str,
-    sales_path: str,
-    layouts: Mapping[str, Layout] | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """The customers and the parsed sale lines, after checking that both inputs have data.
-
-    Without `layouts` the sales are in the store layout; otherwise see `read_mixed_sales`.
-    """
-    require_input(spark, customers_path)
-    require_input(spark, sales_path)
-    if layouts is None:
-        lines = read_fixed_width(spark, sales_path)
-    else:
-        lines = read_mixed_sales(spark, sales_path, layouts)
-    id_type = lines.schema["cliente_id"].dataType.simpleString()
-    return read_customers(spark, customers_path, id_type), lines
+    customer_groups: int
+    product_groups: int
 
 
 def run_sales_etl(
@@ -67,21 +52,23 @@ def run_sales_etl(
     customers_path: str,
     sales_path: str,
     output: OutputFolder,
-    layouts: Mapping[str, Layout] | None = None,
+    layout_fields: DataFrame | None = None,
 ) -> LoadCounts:
-    """Write the customer summary and the product balance, reading each input once."""
-    customers, lines = read_inputs(spark, customers_path, sales_path, layouts)
-    tally = Tally(lines, customer=["cliente_id"], product=["produto_id"])
+    """Write the customer summary and the product balance, reading each input once.
+
+    Raises `MissingInputError` or `EmptyInputError` before anything is written.
+    """
+    customers, lines = read_inputs(spark, customers_path, sales_path, layout_fields)
+    tally = tally_lines(lines, **REPORT_LEVELS)
     tally.require_sales()
-    with cached(register_names(customers)) as names:
-        counts = count_load(tally, names)
-        if not counts.customers_loaded:
-            raise EmptyInputError(f"no customer was loaded from {customers_path}")
-        summary = named_summary(tally.by("customer"), names)
-        output.write(CUSTOMER_SUMMARY, summary, sort_by=["cliente_id", "nome"])
+    summary, counts = summarize_customers(tally, customers)
+    if not counts.customers_loaded:
+        raise EmptyInputError(f"no customer was loaded from {customers_path}")
     balance = tally.by("product").select("produto_id", *measure_columns(BALANCE_SUFFIX))
+
+    output.write(CUSTOMER_SUMMARY, summary, sort_by=["cliente_id", "nome"])
     output.write(PRODUCT_BALANCE, balance, sort_by=["produto_id"])
-    log.info("reports written to %s as %s", output.path, output.format)
+    log.info("reports written to %s as %s: %s", output.path, output.format, counts)
     return counts
 
 
@@ -89,28 +76,49 @@ def run_daily_balance(spark: SparkSession, sales_path: str, output: OutputFolder
     """Write the product balance of each day, in one folder per sale date."""
     require_input(spark, sales_path)
     keys = ["data_venda", "produto_id"]
-    tally = Tally(read_fixed_width(spark, sales_path), product_day=keys)
+    tally = tally_lines(read_fixed_width(spark, sales_path), product_day=keys)
     tally.require_sales()
     balance = tally.by("product_day").select(*keys, *measure_columns(BALANCE_SUFFIX))
     output.write_partitioned(DAILY_BALANCE, balance, "data_venda")
 
 
-def count_load(tally: Tally, names: DataFrame) -> LoadCounts:
-    """Count and log a run's input, from a tally with a customer level and `register_names`."""
-    orphans = tally.by("customer").join(names, "cliente_id", "left_anti")
-    registered = names.select(sum_or_zero("copies")).scalar()
-    customers_loaded, orphan_sales = orphans.select(registered, sum_or_zero("row_count")).first()
-    report_customers(customers_loaded)
-    report_orphans(orphan_sales)
-    return LoadCounts(
-        customers_loaded=customers_loaded,
+def read_inputs(
+    spark: SparkSession,
+    customers_path: str,
+    sales_path: str,
+    layout_fields: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The customers and the parsed sale lines, after checking that both inputs have data.
+
+    Without `layout_fields` the sales are in the store layout; otherwise see `read_mixed_sales`.
+    """
+    require_input(spark, customers_path)
+    require_input(spark, sales_path)
+    if layout_fields is None:
+        lines = read_fixed_width(spark, sales_path)
+    else:
+        lines = read_mixed_sales(spark, sales_path, layout_fields)
+    id_type = lines.schema["cliente_id"].dataType.simpleString()
+    return read_customers(spark, customers_path, id_type), lines
+
+
+def summarize_customers(tally: Tally, customers: DataFrame) -> tuple[DataFrame, LoadCounts]:
+    """The customer summary of a tally at the `REPORT_LEVELS`, and the run's counts, logged."""
+    names, register = stage_and_measure(register_names(customers), size=sum_or_zero("copies"))
+    report_customers(register["size"])
+    paired, found = stage_and_measure(
+        pair_with_names(tally.by("customer"), names),
+        groups=F.count("*"),
+        orphans=sum_or_zero(F.when(F.isnull("copies"), F.col("row_count"))),
+    )
+    report_orphans(found["orphans"])
+    counts = LoadCounts(
+        customers_loaded=register["size"],
         lines_read=tally.sales_loaded + tally.lines_rejected,
         lines_rejected=tally.lines_rejected,
         sales_loaded=tally.sales_loaded,
-        orphan_sales=orphan_sales,
+        orphan_sales=found["orphans"],
+        customer_groups=found["groups"],
+        product_groups=tally.groups["product"],
     )
-
-
-def report_orphans(count: int) -> None:
-    """Log the number of sales without a customer."""
-    log.log(logging.WARNING if count else logging.INFO, "%d sales have no customer", count)
+    return paired.select("cliente_id", "nome", *measure_columns()), counts

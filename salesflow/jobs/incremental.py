@@ -5,7 +5,7 @@ They hold exact subtotals rather than measures, so no error builds up from one u
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.functions.money import sum_or_zero
@@ -69,42 +69,45 @@ class CustomerTotals:
 
 
 class RestatedBalance:
-    """A product balance that keeps its first figures and, apart from them, what fixes changed."""
+    """A stored product balance that follows fixes and remembers its `original` figures."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"produto_id bigint, {SUBTOTAL_SCHEMA}"
-        self.original = SnapshotTable(spark, f"{path}/original", schema)
-        self.adjustments = SnapshotTable(spark, f"{path}/adjustments", schema)
+        self.table = SnapshotTable(
+            spark, path, f"produto_id bigint, {SUBTOTAL_SCHEMA}, original struct<{SUBTOTAL_SCHEMA}>"
+        )
 
     def store(self, sales: DataFrame) -> None:
         """Store the balance of the sales as they were received."""
-        self.original.overwrite(subtotals(sales, ["produto_id"]))
+        balance = subtotals(sales, ["produto_id"])
+        self.table.overwrite(balance.withColumn("original", F.struct(*SUBTOTALS)))
 
     def restate(self, sales: DataFrame, fixes: DataFrame) -> None:
-        """Make the balance reflect the whole log of `fixes` to these sales.
+        """Update the stored balance to reflect the whole log of `fixes` to these sales.
 
-        Only the fixed sales are aggregated: as they were, negated, and as they are now. This
-        replaces any earlier adjustment, so restating with the same log changes nothing.
+        Only the fixed sales are aggregated: as they were, negated, and as they are now. Both are
+        added to the original figures, so restating with the same log changes nothing.
         """
-        replaced = lookup_join(sales, fixes.select("venda_id").distinct(), ["venda_id"], "left_semi")
+        stored = self.table.read().where(F.isnotnull("original"))
+        replaced = lookup_join(sales, fixes, ["venda_id"], "left_semi")
         corrected = SALE_FIXES.winners(fixes).where("NOT removed")
-        self.adjustments.overwrite(
-            scale_subtotals(subtotals(replaced, ["produto_id"]), -1)
-            .unionByName(subtotals(corrected, ["produto_id"]))
+        taken_back = scale_subtotals(subtotals(replaced, ["produto_id"]), -1)
+        adjustments = taken_back.unionByName(subtotals(corrected, ["produto_id"]))
+        self.table.overwrite(
+            stored.select("produto_id", "original.*", "original")
+            .unionByName(adjustments, allowMissingColumns=True)
             .groupBy("produto_id")
-            .agg(*merged_subtotal_columns())
+            .agg(*merged_subtotal_columns(), F.max("original").alias("original"))
         )
 
     def read(self) -> DataFrame:
         """The measures after the fixes, with total_change and quantity_change."""
-        adjustments = self.adjustments.read().selectExpr(
-            "produto_id", *SUBTOTALS, "amount_sum AS total_change", "id_count AS quantity_change"
-        )
-        changes = ("total_change", "quantity_change")
-        return (
-            self.original.read()
-            .unionByName(adjustments, allowMissingColumns=True)
-            .groupBy("produto_id")
-            .agg(*merged_subtotal_columns(), *(sum_or_zero(name).alias(name) for name in changes))
-            .select("produto_id", *measure_columns(BALANCE_SUFFIX), *changes)
+
+        def change(subtotal: str) -> Column:
+            return F.zeroifnull(subtotal) - F.zeroifnull(f"original.{subtotal}")
+
+        return self.table.read().select(
+            "produto_id",
+            *measure_columns(BALANCE_SUFFIX),
+            change("amount_sum").alias("total_change"),
+            change("id_count").alias("quantity_change"),
         )

@@ -3,13 +3,12 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.operators.joins import lookup_join
 from salesflow.operators.ranking import latest_per_key
 from salesflow.sinks.snapshots import SnapshotTable
-from salesflow.storage.scratch import cached
 
 log = logging.getLogger(__name__)
 
@@ -95,10 +94,23 @@ class MergedTable:
 
     def merge(self, changes: DataFrame) -> MergeCounts:
         """Apply a batch of changes in one atomic step. A winner replaces all rows of its key."""
+        present, removed, effects = F.col("present"), F.col("removed"), Observation()
+        winners = self._newer_than_stored(changes).observe(
+            effects,
+            F.count_if(present & ~removed).alias("updated"),
+            F.count_if(~present & ~removed).alias("inserted"),
+            F.count_if(present & removed).alias("removed"),
+        )
+        self.table.upsert(winners, [self.feed.key])
+        counts = MergeCounts(**effects.get)
+        log.info("merged into %s: %s", self.table.path, counts)
+        return counts
+
+    def _newer_than_stored(self, changes: DataFrame) -> DataFrame:
+        """The winning changes that the table lacks, and whether their key is `present` in it."""
         key = self.feed.key
-        changed_keys = changes.select(key).distinct()
         stored = (
-            lookup_join(self.table.read(), changed_keys, [key], "left_semi")
+            lookup_join(self.table.read(), changes, [key], "left_semi")
             .groupBy(key)
             .agg(
                 F.max("version").alias("stored_version"),
@@ -106,22 +118,10 @@ class MergedTable:
                 F.bool_or(F.col("action") != "inserted").alias("original"),
             )
         )
-        newer = (
+        return (
             self.feed.winners(changes)
             .join(stored, key, "left")
             .where("stored_version IS NULL OR version > stored_version")
             .withColumn("action", F.expr("if(original, 'updated', 'inserted')"))
             .fillna({"present": False})
         )
-        with cached(newer):
-            effects = newer.groupBy("present", "removed").count().collect()
-            if effects:
-                self.table.upsert(newer, [key])
-        tally = {(row.present, row.removed): row["count"] for row in effects}
-        counts = MergeCounts(
-            updated=tally.get((True, False), 0),
-            inserted=tally.get((False, False), 0),
-            removed=tally.get((True, True), 0),
-        )
-        log.info("merged into %s: %s", self.table.path, counts)
-        return counts

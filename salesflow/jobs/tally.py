@@ -1,47 +1,61 @@
 """Everything that a job needs to know about the sales files, from a single scan.
 
 Parsing text is the most expensive step of a run. A tally parses each line once and keeps
-subtotals for several groupings. Line counts come from the same table, so unlike accumulators they
-stay exact when a stage is retried.
+subtotals for several groupings, together with the counts of loaded and rejected lines.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.errors import EmptyInputError
 from salesflow.functions.dates import month_of
+from salesflow.functions.money import sum_or_zero
 from salesflow.jobs.extract import report_lines
 from salesflow.operators.totals import SUBTOTALS, aggregate_levels, subtotal_columns
 from salesflow.sources.fixed_width import is_record
-from salesflow.storage.scratch import stage
+from salesflow.storage.scratch import stage_and_measure
 
 
+@dataclass(frozen=True)
 class Tally:
-    """Subtotals of parsed sale lines by named sets of keys: any sale fields, and `month`."""
-
-    def __init__(self, lines: DataFrame, **levels: Sequence[str]):
-        self._levels = levels
-        self._subtotals = stage(
-            aggregate_levels(
-                lines.withColumns({"loaded": is_record(), "month": month_of("data_venda")}),
-                {name: ["loaded", *keys] for name, keys in levels.items()},
-                subtotal_columns(),
-            )
-        )
-        any_level = self._subtotals.where(F.col("level") == next(iter(levels)))
-        counts = dict(any_level.groupBy("loaded").agg(F.sum("row_count")).collect())
-        self.sales_loaded = counts.get(True, 0)
-        self.lines_rejected = counts.get(False, 0)
-        report_lines(self.sales_loaded, self.lines_rejected)
+    """Subtotals of the sales at each of several levels, and the number of `groups` per level."""
+
+    subtotals: DataFrame
+    levels: Mapping[str, Sequence[str]]
+    groups: Mapping[str, int]
+    sales_loaded: int
+    lines_rejected: int
 
     def by(self, level: str) -> DataFrame:
         """The subtotals of the loaded sales at one level."""
-        rows = self._subtotals.where((F.col("level") == level) & F.col("loaded"))
-        return rows.select(*self._levels[level], *SUBTOTALS)
+        rows = self.subtotals.where((F.col("level") == level) & F.col("loaded"))
+        return rows.select(*self.levels[level], *SUBTOTALS)
 
     def require_sales(self) -> None:
         """Raise if no line was accepted."""
         if not self.sales_loaded:
             raise EmptyInputError(f"no sale was loaded; {self.lines_rejected} lines were rejected")
+
+
+def tally_lines(lines: DataFrame, **levels: Sequence[str]) -> Tally:
+    """Tally and log parsed sale lines by named sets of keys: any sale fields, and `month`."""
+    subtotals = aggregate_levels(
+        lines.withColumns({"loaded": is_record(), "month": month_of("data_venda")}),
+        {name: ["loaded", *keys] for name, keys in levels.items()},
+        subtotal_columns(),
+    )
+    level, loaded = F.col("level"), F.col("loaded")
+    # Every level accounts for every line, so the first one serves to count them.
+    line_count = F.when(level == next(iter(levels)), F.col("row_count"))
+    staged, counts = stage_and_measure(
+        subtotals,
+        sales_loaded=sum_or_zero(F.when(loaded, line_count)),
+        lines_rejected=sum_or_zero(F.when(~loaded, line_count)),
+        **{name: F.count_if(loaded & (level == name)) for name in levels},
+    )
+    report_lines(counts["sales_loaded"], counts["lines_rejected"])
+    groups = {name: counts[name] for name in levels}
+    return Tally(staged, levels, groups, counts["sales_loaded"], counts["lines_rejected"])

@@ -10,12 +10,12 @@ whole numbers, so the result is the same however the rows are partitioned.
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.operators.joins import lookup_join
 from salesflow.operators.ranking import top_per_group, with_place
-from salesflow.storage.scratch import stage
+from salesflow.storage.scratch import stage, stage_and_measure
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ def _seed_members(purchases: DataFrame, groups: int) -> DataFrame:
 def _affinities(purchases: DataFrame, members: DataFrame, settings: TasteSettings) -> DataFrame:
     """Per product, the log of its chance to be picked in each group, in millionths."""
     tastes = range(settings.groups)
-    counts = stage(
+    counts = (
         lookup_join(purchases, members, ["cliente_id"], "inner")
         .groupBy("produto_id")
         .agg(
@@ -67,9 +67,9 @@ def _affinities(purchases: DataFrame, members: DataFrame, settings: TasteSetting
             *(F.expr(f"count_if(taste = {taste}) AS buyers_{taste}") for taste in tastes),
         )
     )
-    totals = counts.agg(*(F.sum(name).alias(name) for name in counts.columns[1:])).first()
+    counts, totals = stage_and_measure(counts, **{name: F.sum(name) for name in counts.columns[1:]})
 
-    def share(name: str, weight: float):
+    def share(name: str, weight: float) -> Column:
         return F.col(name) * (weight / (totals[name] or 1))
 
     overall = share("buyers", settings.popularity_weight)

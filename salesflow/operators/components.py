@@ -1,10 +1,10 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.operators.joins import lookup_join
-from salesflow.storage.scratch import stage
+from salesflow.storage.scratch import stage, stage_and_measure
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,15 +15,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     shrink by a constant factor per step, so even a long chain takes logarithmically many. Steps
     are staged, which keeps plans short and lost work small.
     """
-    edges = stage(_simplified(links))
+    edges, edge_count = _stage_edges(links)
     steps = []
-    while not edges.isEmpty():
+    while edge_count:
         labels = stage(_neighbourhood_labels(edges, seed=len(steps)))
         steps.append(labels)
         for end in ("a", "b"):
             relabelled = lookup_join(edges, labels.withColumnRenamed("node", end), [end], "inner")
             edges = relabelled.drop(end).withColumnRenamed("component", end)
-        edges = stage(_simplified(edges))
+        edges, edge_count = _stage_edges(edges)
     if not steps:
         return edges.toDF("node", "component")
 
@@ -35,13 +35,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    ordered = edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return ordered.where("a <> b").distinct()
+def _stage_edges(links: DataFrame) -> tuple[DataFrame, int]:
+    """Each link between two different nodes once, and their number."""
+    ordered = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    edges, found = stage_and_measure(ordered.where("a <> b").distinct(), edges=F.count("*"))
+    return edges, found["edges"]
 
 
 def _neighbourhood_labels(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     preferred = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))

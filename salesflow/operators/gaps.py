@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 _WORD_BITS = 6
 
 # Low bits of a number that one block spans at each level; the last level spans all 64.
-# No block has more than 2**20 members.
-_BLOCK_BITS = (24, 44, 64)
+# No block has more than 2**21 members.
+_BLOCK_BITS = (22, 43, 64)
 
 
 def missing_ranges(rows: DataFrame, column: str) -> DataFrame:

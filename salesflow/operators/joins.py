@@ -30,8 +30,13 @@ def lookup_join(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
+    only_filters = how in ("left_semi", "left_anti")
+    if only_filters:
+        lookup = lookup.select(*keys)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
+    if only_filters:
+        lookup = lookup.distinct()
     facts, lookup, salted_keys = _spread_hot_keys(facts, lookup, keys)
     return facts.join(lookup, salted_keys, how).drop(_SALT)
 

@@ -15,6 +15,7 @@ from salesflow.functions.money import exact
 from salesflow.operators.joins import lookup_join
 from salesflow.operators.quantiles import (
     Number,
+    counted_values,
     exact_quantiles,
     measurable,
     quantile,
@@ -22,7 +23,7 @@ from salesflow.operators.quantiles import (
     value_counts,
 )
 from salesflow.operators.sketches import approximate_quantiles
-from salesflow.storage.scratch import cached, stage
+from salesflow.storage.scratch import stage
 
 DEFAULT_MULTIPLIER = 1.5
 QUARTILES = (0.25, 0.75)
@@ -68,14 +69,14 @@ def measure_fence(
 ) -> Fence:
     """Find a column's fence in one scan; with exact quartiles when `rank_error` is zero."""
     if rank_error == 0:
-        with cached(value_counts(rows, value)) as counts:
+        with counted_values(rows, value) as counts:
             return fence_of_counts(counts, value, multiplier)
     estimate = measurable(rows, value).agg(approximate_quantiles(value, QUARTILES, rank_error))
     return Fence(*(estimate.first()[0] or (None, None)), multiplier)
 
 
 def fence_of_counts(counts: DataFrame, value: str, multiplier: float) -> Fence:
-    """The exact fence of a table of `value_counts`."""
+    """The exact fence of `counted_values`."""
     return Fence(*(exact_quantiles(counts, value, QUARTILES) or (None, None)), multiplier)
 
 

@@ -5,7 +5,8 @@ occurs, never an interpolation. Spark's exact percentile functions hold all dist
 group in one buffer, so these operators work on a table of value counts instead.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from decimal import Decimal
 from math import ceil
@@ -23,6 +24,7 @@ from salesflow.operators.windows import (
     slice_by_range,
     sliced_window,
 )
+from salesflow.storage.scratch import cached
 
 Number = int | float | Decimal
 
@@ -46,7 +48,7 @@ class _Bin:
 
 def measurable(rows: DataFrame, value: str) -> DataFrame:
     """The rows whose value is a number: not null, NaN or infinite."""
-    if isinstance(rows.schema[value].dataType, (DoubleType, FloatType)):
+    if _is_floating(rows, value):
         return rows.where(F.abs(value) < float("inf"))
     return rows.where(F.col(value).isNotNull())
 
@@ -61,8 +63,22 @@ def value_counts(
     return measurable(rows, value).groupBy(*keys, value).agg(frequency.alias("frequency"))
 
 
+@contextmanager
+def counted_values(rows: DataFrame, value: str) -> Iterator[DataFrame]:
+    """A column's measurable values with a `frequency`, ready for the passes of one block.
+
+    Amounts repeat, so their counts are few and are cached. Floating-point measurements hardly
+    repeat, and reading their column a few times costs less than shuffling it once.
+    """
+    if _is_floating(rows, value):
+        yield measurable(rows, value).select(value, F.lit(1).alias("frequency"))
+    else:
+        with cached(value_counts(rows, value)) as counts:
+            yield counts
+
+
 def exact_quantiles(counts: DataFrame, value: str, fractions: Sequence[float]) -> list[Number]:
-    """The quantiles of ungrouped `value_counts`; an empty list if there are no values.
+    """The quantiles of measurable values with a `frequency`; an empty list if there are none.
 
     Each pass counts the values in a bounded number of bins and keeps the bins that hold a wanted
     rank, until each holds a single value. Amounts of money take two passes as a rule.
@@ -105,6 +121,10 @@ def quantile(value: str, fraction: float, size: str = "group_size") -> Column:
     return F.min(F.when(F.col("last_rank") >= F.col(size) * exact(fraction), F.col(value)))
 
 
+def _is_floating(rows: DataFrame, value: str) -> bool:
+    return isinstance(rows.schema[value].dataType, (DoubleType, FloatType))
+
+
 def _split_bins(counts: DataFrame, value: str, bins: set[_Bin]) -> list[_Bin]:
     number = F.col(value)
     ranks_below, parts = [], []

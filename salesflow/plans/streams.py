@@ -38,8 +38,9 @@ def stream_daily_product_balance(spark: SparkSession, data_dir: str) -> DataFram
     """Daily product balances of the sales that arrive within seven days; the rest is set aside."""
     sales = _arriving(spark, data_dir, "vendas")
     balance = LiveDailyBalance(spark, scratch_folder(spark))
-    balance.catch_up(sales)
-    UntimelySales(spark, scratch_folder(spark)).catch_up(sales)
+    set_aside = UntimelySales(spark, scratch_folder(spark))
+    for query in [balance.start(sales), set_aside.start(sales)]:
+        query.awaitTermination()
     return with_double_amounts(balance.read())
 
 

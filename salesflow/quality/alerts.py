@@ -13,9 +13,9 @@ from salesflow.operators.outliers import (
     measure_fence,
     rows_above,
 )
-from salesflow.operators.quantiles import value_counts
+from salesflow.operators.quantiles import counted_values
 from salesflow.operators.variation import DEFAULT_LIMIT_PERCENT, month_over_month, monthly_totals
-from salesflow.storage.scratch import cached, stage
+from salesflow.storage.scratch import stage_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -35,13 +35,13 @@ def check_outliers(
         fence = measure_fence(rows, value, multiplier, rank_error)
         log.info("approximate fence of %s: %s", value, fence.limit)
     else:
-        with cached(value_counts(rows, value)) as counts:
+        with counted_values(rows, value) as counts:
             fence, _ = report_outliers(counts, value, multiplier)
     return rows_above(rows, value, fence)
 
 
 def report_outliers(counts: DataFrame, value: str, multiplier: float) -> tuple[Fence, int]:
-    """Log and return the exact fence of `value_counts` and the number of rows above it."""
+    """Log and return the exact fence of `counted_values` and the number of rows above it."""
     fence = fence_of_counts(counts, value, multiplier)
     if fence.skipped:
         log.info("outlier check skipped: %s has no values or equal quartiles", value)
@@ -62,14 +62,18 @@ def check_monthly_variation(
     limit_percent: float = DEFAULT_LIMIT_PERCENT,
 ) -> DataFrame:
     """The whole monthly series: mes, total_vendas, total_mes_anterior, variation and flag."""
-    series, _ = report_months(stage(monthly_totals(rows, date, value)), limit_percent)
+    series, _ = report_months(monthly_totals(rows, date, value), limit_percent)
     return series
 
 
 def report_months(totals: DataFrame, limit_percent: float) -> tuple[DataFrame, int]:
-    """Log the flagged months and undated rows of `monthly_totals`; return series and flag count."""
-    undated = totals.where(F.col("month").isNull()).first()
-    log.info("%d undated rows belong to no month", undated.row_count if undated else 0)
+    """Log the flagged months and undated rows of `monthly_totals`.
+
+    Returns the series and its number of flagged months.
+    """
+    undated = sum_or_zero(F.when(F.isnull("month"), F.col("row_count")))
+    totals, found = stage_and_measure(totals, undated=undated)
+    log.info("%d undated rows belong to no month", found["undated"])
     series = month_over_month(totals, limit_percent).select(
         "mes", "total_vendas", "total_mes_anterior", "variacao_percentual", "flagged"
     )

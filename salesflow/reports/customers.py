@@ -44,18 +44,23 @@ def register_names(customers: DataFrame) -> DataFrame:
 
 def customer_summary(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """total_vendas, quantidade_vendas and ticket_medio per cliente_id and nome."""
-    return named_summary(subtotals(sales, ["cliente_id"]), register_names(customers))
+    return named_summary(subtotals(sales, ["cliente_id"]), customers)
 
 
-def named_summary(customer_subtotals: DataFrame, names: DataFrame) -> DataFrame:
-    """The customer summary from one subtotal per id and `register_names`.
+def named_summary(customer_subtotals: DataFrame, customers: DataFrame) -> DataFrame:
+    """The customer summary from one subtotal per id."""
+    paired = pair_with_names(customer_subtotals, register_names(customers))
+    return paired.select("cliente_id", "nome", *measure_columns())
+
+
+def pair_with_names(customer_subtotals: DataFrame, names: DataFrame) -> DataFrame:
+    """One subtotal per id and name of `register_names`; `copies` is null for an unknown id.
 
     Joining after the aggregation shuffles one row per customer instead of one per sale, so a
     walk-in account with a third of all sales is a row like any other.
     """
     named = customer_subtotals.join(names, "cliente_id", "left")
-    paired = scale_subtotals(named, F.coalesce("copies", F.lit(1)))
-    return paired.select("cliente_id", "nome", *measure_columns())
+    return scale_subtotals(named, F.coalesce("copies", F.lit(1)))
 
 
 def revenue_ranking(sales: DataFrame) -> DataFrame:

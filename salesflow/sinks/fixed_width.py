@@ -1,5 +1,8 @@
 """Writing rows as fixed-width text."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +17,9 @@ def encode_line(layout: Layout) -> Column:
             raise ValueError(f"field {field.name} overlaps the one before it")
         if field.start > position:
             parts.append(F.lit(" " * (field.start - position)))
-        parts.append(_encode_field(field))
+        parts.append(F.coalesce(field.encode(F.col(field.name)), F.lit(" " * field.width)))
         position = field.end + 1
-    return F.concat(*parts)
+    return F.when(~_has_oversized_field(layout), F.concat(*parts))
 
 
 def write_fixed_width(rows: DataFrame, layout: Layout, path: str, quarantine_path: str) -> None:
@@ -25,18 +28,18 @@ def write_fixed_width(rows: DataFrame, layout: Layout, path: str, quarantine_pat
     Rows that do not fit replace the Parquet folder `quarantine_path`, unchanged and with the names
     of the offending fields in `oversized_fields`.
     """
-    line = encode_line(layout)
-    # Spark would encode each row twice for a filter: once to test the line and once to keep it.
-    lines = rows.select(F.explode(F.array_compact(F.array(line))))
-    lines.write.mode("overwrite").text(path)
+    is_set_aside = _has_oversized_field(layout)
+    rows.where(~is_set_aside).select(encode_line(layout)).write.mode("overwrite").text(path)
+
+    offenders = F.concat_ws(",", *(F.when(_is_oversized(each), each.name) for each in layout.fields))
+    set_aside = rows.where(is_set_aside).withColumn("oversized_fields", offenders)
+    set_aside.write.mode("overwrite").parquet(quarantine_path)
+
 
-    offenders = (F.when(_encode_field(field).isNull(), field.name) for field in layout.fields)
-    oversized = rows.where(line.isNull()).withColumn(
-        "oversized_fields", F.concat_ws(",", *offenders)
-    )
-    oversized.write.mode("overwrite").parquet(quarantine_path)
+def _has_oversized_field(layout: Layout) -> Column:
+    return reduce(or_, map(_is_oversized, layout.fields))
 
 
-def _encode_field(field: Field) -> Column:
+def _is_oversized(field: Field) -> Column:
     value = F.col(field.name)
-    return F.when(value.isNull(), " " * field.width).otherwise(field.encode(value))
+    return value.isNotNull() & ~field.holds(value)

@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass, field
 from posixpath import basename
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -56,14 +56,19 @@ class SnapshotTable:
         """Replace the whole content."""
         self._publish(Snapshot(self.snapshot().number + 1, self._write(rows)))
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add `rows` in place of all stored rows with the same keys; null keys equal each other."""
+    def upsert(self, rows: DataFrame, keys: Sequence[str], changed: DataFrame | None = None) -> None:
+        """Add `rows` in place of all stored rows with the same keys; null keys equal each other.
+
+        Where many rows share few keys, `changed` can supply those keys from a smaller table.
+        """
         before = self.snapshot()
         added = self._write(rows)
-        changed = self._keys_in(added, keys)
+        if not added:
+            return
+        changed = _with_key(self._read(added) if changed is None else changed, keys)
         touched, kept = self._split(before.files, changed, keys)
         if touched:
-            stored = self._read(touched).withColumn(_KEY, F.struct(*keys))
+            stored = _with_key(self._read(touched), keys)
             kept += self._write(lookup_join(stored, changed, [_KEY], "left_anti"))
         self._publish(Snapshot(before.number + 1, kept + added, before.loads))
 
@@ -77,14 +82,11 @@ class SnapshotTable:
         """
         before = self.snapshot()
         added = self._write(rows)
-        touched, kept = self._split(before.files, self._keys_in(added, keys), keys)
+        touched, kept = self._split(before.files, _with_key(self._read(added), keys), keys)
         if touched:
             added = self._write(self._read(touched + added).groupBy(*keys).agg(*aggregates))
         self._publish(Snapshot(before.number + 1, kept + added, [*before.loads, load]))
 
-    def _keys_in(self, files: list[str], keys: Sequence[str]) -> DataFrame:
-        return self._read(files).select(F.struct(*keys).alias(_KEY)).distinct()
-
     def _split(
         self, files: list[str], changed: DataFrame, keys: Sequence[str]
     ) -> tuple[list[str], list[str]]:
@@ -106,8 +108,12 @@ class SnapshotTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"data/{uuid4().hex}"
-        conform(rows, self.schema).write.parquet(f"{self.path}/{folder}")
+        """Write new data files and return them; none if there were no rows."""
+        folder, written = f"data/{uuid4().hex}", Observation()
+        counted = conform(rows, self.schema).observe(written, F.count("*").alias("rows"))
+        counted.write.parquet(f"{self.path}/{folder}")
+        if not written.get["rows"]:
+            return []
         names = filesystem.list_names(self.spark, f"{self.path}/{folder}")
         return [f"{folder}/{name}" for name in names]
 
@@ -115,3 +121,7 @@ class SnapshotTable:
         name = f"{snapshot.number:012d}.json"
         text = json.dumps(asdict(snapshot))
         filesystem.publish_text(self.spark, f"{self.path}/snapshots", name, text)
+
+
+def _with_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.withColumn(_KEY, F.struct(*keys))

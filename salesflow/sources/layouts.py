@@ -1,21 +1,17 @@
 """Fixed-width layouts as data. Positions count Unicode characters from 1."""
 
 from abc import ABC, abstractmethod
-from collections import defaultdict
 from dataclasses import dataclass
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from salesflow.errors import ConfigurationError
-from salesflow.functions.parsing import parse_amount, parse_date, parse_integer
+from salesflow.functions.parsing import DATE_PARTS, parse_amount, parse_date, parse_integer
 
 # Any number of this many digits fits a 32-bit integer.
 INT_DIGITS = 9
 
-# A layout table is configuration and becomes part of the query plan, so it has to be small.
-MAX_LAYOUT_FIELDS = 10_000
-
 
 @dataclass(frozen=True)
 class Field(ABC):
@@ -34,17 +30,17 @@ class Field(ABC):
         """The field's last position."""
         return self.start + self.width - 1
 
-    def read(self, line: Column) -> Column:
-        """The field's typed value in a line; null if it is unreadable."""
-        return self.parse(F.substring(line, self.start, self.width))
-
     @abstractmethod
     def parse(self, text: Column) -> Column:
-        """The value that the field's characters stand for."""
+        """The value that the field's characters stand for; null if they are unreadable."""
+
+    @abstractmethod
+    def holds(self, value: Column) -> Column:
+        """Whether a value can be written without losing any of it."""
 
     @abstractmethod
     def encode(self, value: Column) -> Column:
-        """The value as exactly `width` characters; null if it is null or would have to be cut."""
+        """A value that the field holds, as exactly `width` characters; null for null."""
 
 
 @dataclass(frozen=True)
@@ -54,23 +50,32 @@ class TextField(Field):
     def parse(self, text: Column) -> Column:
         return F.nullif(F.rtrim(text), F.lit(""))
 
+    def holds(self, value: Column) -> Column:
+        return (F.length(value) <= self.width) & ~value.rlike(r"[\r\n]")
+
     def encode(self, value: Column) -> Column:
-        fits = (F.length(value) <= self.width) & ~value.rlike(r"[\r\n]")
-        return F.when(fits, F.rpad(value, self.width, " "))
+        return F.rpad(value, self.width, " ")
 
 
 @dataclass(frozen=True)
 class IntegerField(Field):
     """A whole number, written with its minus sign first and zeros on the left."""
 
+    @property
+    def bounds(self) -> tuple[int, int]:
+        """The least and the greatest 64-bit number that the field has room for."""
+        return max(1 - 10 ** (self.width - 1), -(2**63)), min(10**self.width, 2**63) - 1
+
     def parse(self, text: Column) -> Column:
         return parse_integer(text, "int" if self.width <= INT_DIGITS else "bigint")
 
+    def holds(self, value: Column) -> Column:
+        return value.between(*self.bounds)
+
     def encode(self, value: Column) -> Column:
         text = value.cast("string")
         negative = F.concat(F.lit("-"), F.lpad(F.substr(text, F.lit(2)), self.width - 1, "0"))
-        padded = F.when(value < 0, negative).otherwise(F.lpad(text, self.width, "0"))
-        return F.when(F.length(text) <= self.width, padded)
+        return F.when(value < 0, negative).otherwise(F.lpad(text, self.width, "0"))
 
 
 @dataclass(frozen=True)
@@ -82,24 +87,33 @@ class AmountField(IntegerField):
     def parse(self, text: Column) -> Column:
         return parse_amount(text, self.width, self.decimals)
 
+    def holds(self, value: Column) -> Column:
+        least, greatest = (Decimal(bound).scaleb(-self.decimals) for bound in self.bounds)
+        return value.between(least, greatest) & (F.round(value, self.decimals) == value)
+
     def encode(self, value: Column) -> Column:
-        scaled = value.try_cast("decimal(28,9)") * 10**self.decimals
-        units = scaled.try_cast("bigint")
-        return F.when(units == scaled, super().encode(units))
+        return super().encode(F.round(value * Decimal(10**self.decimals)).cast("bigint"))
 
 
 @dataclass(frozen=True)
 class DateField(Field):
-    """A calendar day in a Spark date pattern."""
+    """A calendar day in a pattern of yyyy, MM, dd and separators."""
 
     pattern: str = "yyyyMMdd"
 
+    def __post_init__(self):
+        super().__post_init__()
+        if len(self.pattern) != self.width or not all(part in self.pattern for part in DATE_PARTS):
+            raise ValueError(f"field {self.name}: the pattern must name a day and fill the width")
+
     def parse(self, text: Column) -> Column:
         return parse_date(text, self.pattern)
 
+    def holds(self, value: Column) -> Column:
+        return F.year(value).between(1, 9999)
+
     def encode(self, value: Column) -> Column:
-        fits = F.year(value).between(1, 9999) & F.lit(len(self.pattern) == self.width)
-        return F.when(fits, F.date_format(value, self.pattern))
+        return F.date_format(value, self.pattern)
 
 
 @dataclass(frozen=True)
@@ -144,29 +158,3 @@ EXPORT_LAYOUT = Layout(
         DateField("data_venda", 45, 8, pattern="yyyyMMdd"),
     )
 )
-
-
-def layouts_from_table(layout_fields: DataFrame) -> dict[str, Layout]:
-    """Sale layouts by name, from a table with one row per field.
-
-    The columns are layout_name, field_name, start_pos, width, decimals and date_pattern. A field
-    that is not one of the five sale fields is free text.
-    """
-    rows = layout_fields.take(MAX_LAYOUT_FIELDS + 1)
-    if len(rows) > MAX_LAYOUT_FIELDS:
-        raise ConfigurationError(f"a layout table may have at most {MAX_LAYOUT_FIELDS} fields")
-    fields = defaultdict(list)
-    for row in sorted(rows, key=lambda row: (row.layout_name, row.start_pos)):
-        fields[row.layout_name].append(_sale_field(row))
-    return {name: Layout(tuple(members)) for name, members in fields.items()}
-
-
-def _sale_field(row: Row) -> Field:
-    span = (row.field_name, row.start_pos, row.width)
-    if row.field_name == "valor":
-        return AmountField(*span, decimals=row.decimals)
-    if row.field_name == "data_venda":
-        return DateField(*span, pattern=row.date_pattern)
-    if row.field_name in ("venda_id", "cliente_id", "produto_id"):
-        return IntegerField(*span)
-    return TextField(*span)

@@ -11,7 +11,7 @@ from salesflow.columns import SALE_SCHEMA
 from salesflow.operators.joins import lookup_join
 from salesflow.operators.totals import measure_columns, subtotals
 from salesflow.operators.variation import DEFAULT_LIMIT_PERCENT, month_over_month, monthly_totals
-from salesflow.reports.customers import named_summary, register_names
+from salesflow.reports.customers import named_summary
 from salesflow.reports.products import BALANCE_SUFFIX
 from salesflow.sinks.snapshots import SnapshotTable
 from salesflow.sources.fixed_width import parse_lines, records
@@ -25,6 +25,7 @@ class LiveCustomerSummary(StreamJob):
     """The customer summary of a stream of sales and a fixed register. No sale is too late."""
 
     output_mode = "update"
+    has_large_state = True
 
     def __init__(self, spark: SparkSession, path: str, customers: DataFrame):
         super().__init__(spark, path)
@@ -40,9 +41,8 @@ class LiveCustomerSummary(StreamJob):
         with cached(batch):
             if not batch.count():
                 return
-            buyers = batch.select("cliente_id")
-            listed = lookup_join(self.customers, buyers, ["cliente_id"], "left_semi")
-            self.summary.upsert(named_summary(batch, register_names(listed)), ["cliente_id"])
+            listed = lookup_join(self.customers, batch, ["cliente_id"], "left_semi")
+            self.summary.upsert(named_summary(batch, listed), ["cliente_id"])
 
     def read(self) -> DataFrame:
         return self.summary.read()
@@ -57,6 +57,7 @@ class LiveDailyBalance(StreamJob):
     """
 
     output_mode = "update"
+    has_large_state = True
 
     def __init__(self, spark: SparkSession, path: str, wait_days: int = DEFAULT_WAIT_DAYS):
         super().__init__(spark, path)

@@ -25,6 +25,7 @@ class StreamJob(ABC):
     """A streaming query whose batches are written by `write_batch`."""
 
     output_mode = "append"
+    has_large_state = False
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -52,7 +53,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self.write_batch)
         )
-        with _default_settings(self.spark, _STATE_ON_DISK):
+        with _default_settings(self.spark, _STATE_ON_DISK if self.has_large_state else {}):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:

@@ -92,7 +92,13 @@ def test_repeated_unknown_and_nameless_customers(spark, tmp_path):
         spark, write_lines(tmp_path / "c", customers), write_lines(tmp_path / "s", sales), output
     )
     assert counts == LoadCounts(
-        customers_loaded=4, lines_read=6, lines_rejected=1, sales_loaded=5, orphan_sales=3
+        customers_loaded=4,
+        lines_read=6,
+        lines_rejected=1,
+        sales_loaded=5,
+        orphan_sales=3,
+        customer_groups=4,
+        product_groups=1,
     )
     summary, balance = reports(spark, output)
     assert summary[:3] == [(1, "Ana", 20.0, 2, 10.0), (1, "Anna", 10.0, 1, 10.0), (2, None, 10.0, 1, 10.0)]

@@ -5,22 +5,14 @@ from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
-from salesflow.errors import ConfigurationError
 from salesflow.jobs.extract import extract_customers, extract_sales, quarantine_lines
 from salesflow.sources.archive import restore_customer_files
 from salesflow.sources.delimited import CUSTOMER_HEADER, read_customers, read_delimited
 from salesflow.sources.fixed_width import read_fixed_width, records
-from salesflow.sources.layouts import (
-    MAX_LAYOUT_FIELDS,
-    AmountField,
-    DateField,
-    IntegerField,
-    Layout,
-    TextField,
-    layouts_from_table,
-)
+from salesflow.sources.layouts import AmountField, DateField, IntegerField, Layout, TextField
+from salesflow.sources.mixed_layouts import parse_mixed_sales
 from tests.support import frame, in_order, plan_of, settings, store_line, write_lines
 
 
@@ -52,8 +44,9 @@ def test_a_missing_path_is_an_error(spark, tmp_path, extract):
 
 def test_fields_that_are_not_used_are_not_parsed(spark, tmp_path):
     sales = records(read_fixed_width(spark, write_lines(tmp_path / "sales.txt", [store_line(1)])))
-    assert "yyyyMMdd" in plan_of(sales)
-    assert "yyyyMMdd" not in plan_of(sales.groupBy("produto_id").sum("valor"))
+    for step_of_the_date in (", 24, 8)", "as date)"):
+        assert step_of_the_date in plan_of(sales)
+        assert step_of_the_date not in plan_of(sales.groupBy("produto_id").sum("valor"))
 
 
 def test_any_layout_can_be_declared(spark, tmp_path):
@@ -76,9 +69,32 @@ def test_impossible_layouts_are_refused(spark):
         IntegerField("key", 0, 5)
     with pytest.raises(ValueError, match="no name twice"):
         Layout((IntegerField("key", 1, 5), TextField("key", 6, 5)))
-    fields = [(str(n), "venda_id", 1, 5, 0, "") for n in range(MAX_LAYOUT_FIELDS + 1)]
-    with pytest.raises(ConfigurationError):
-        layouts_from_table(frame(spark, "layout_fields", fields))
+    with pytest.raises(ValueError, match="name a day"):
+        DateField("day", 1, 6, pattern="yyMMdd")
+
+
+@pytest.mark.parametrize(
+    "field",
+    [("venda_id", 0, 5, 0, ""), ("valor", 1, 9, 7, ""), ("data_venda", 1, 6, 0, "yyMMdd")],
+)
+def test_an_unusable_row_of_the_layout_table_is_named(spark, field):
+    lines = frame(spark, "vendas_wide_txt", [(1, 1, "1", "kiosk")])
+    with pytest.raises(PySparkException, match=f"unusable field {field[0]} in layout kiosk"):
+        parse_mixed_sales(lines, frame(spark, "layout_fields", [("kiosk", *field)])).collect()
+
+
+def test_there_may_be_any_number_of_layouts(spark):
+    fields = [(f"store {n}", "valor", 1 + n % 3, 2, n % 7, "") for n in range(20_000)]
+    lines = [(1, n, "1234", f"store {n}") for n in (19_998, 19_997, 20, 20_000)]
+    parsed = parse_mixed_sales(
+        frame(spark, "vendas_wide_txt", lines), frame(spark, "layout_fields", fields)
+    )
+    assert in_order(parsed.select("line_no", "status", "valor")) == [
+        (20, "ok", Decimal("0.000034")),
+        (19_997, "ok", Decimal("0.00034")),
+        (19_998, "wrong_length", None),
+        (20_000, "unknown_layout", None),
+    ]
 
 
 def test_quarantine_keeps_place_and_reason(spark, tmp_path, caplog):
