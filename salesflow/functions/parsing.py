@@ -28,7 +28,13 @@ def parse_date(text: Column, pattern: Column | str) -> Column:
     """Read a real calendar day written exactly in a pattern, which may differ from row to row."""
     pattern = F.lit(pattern)
     year, month, day = (F.substring(text, F.instr(pattern, part), len(part)) for part in DATE_PARTS)
-    in_pattern = F.translate(text, "123456789", "0" * 9) == F.translate(pattern, "yMd", "000")
     # Spark accepts a year zero, which the civil calendar lacks.
-    readable = in_pattern & (year != "0000")
+    readable = _follows(text, pattern) & (year != "0000")
     return F.when(readable, F.concat_ws("-", year, month, day).try_cast("date"))
+
+
+def _follows(text: Column, pattern: Column) -> Column:
+    """Whether a text has digits and separators exactly where a date pattern has them."""
+    same_shape = F.translate(text, "123456789", "0" * 9) == F.translate(pattern, "yMd", "000")
+    # Without separators one fixed expression will do, at a third of the cost.
+    return F.when(F.length(pattern) == 8, text.rlike(r"\A[0-9]{8}\z")).otherwise(same_shape)

@@ -5,8 +5,9 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesflow.concurrency import concurrently
 from salesflow.jobs.etl import REPORT_LEVELS, summarize_customers
-from salesflow.jobs.tally import Tally, tally_lines
+from salesflow.jobs.tally import Tally, tally_customers, tally_lines
 from salesflow.operators.outliers import DEFAULT_MULTIPLIER, Fence, rows_above
 from salesflow.operators.variation import DEFAULT_LIMIT_PERCENT
 from salesflow.quality.alerts import report_months, report_outliers
@@ -57,9 +58,18 @@ def run_metrics(
     limit_percent: float = DEFAULT_LIMIT_PERCENT,
 ) -> DataFrame:
     """One row with what a run loads, rejects, cannot match, reports and alerts on."""
-    tally = tally_lines(read_fixed_width(spark, sales_path), **REPORT_LEVELS, amount=_AMOUNT_KEYS)
-    _, counts = summarize_customers(tally, read_customers(spark, customers_path, "int"))
-    findings = _examine(tally, multiplier, limit_percent)
+    lines = read_fixed_width(spark, sales_path)
+    customers = read_customers(spark, customers_path, "int")
+    tally, register = concurrently(
+        spark,
+        lambda: tally_lines(lines, **REPORT_LEVELS, amount=_AMOUNT_KEYS),
+        lambda: tally_customers(customers),
+    )
+    (_, counts), findings = concurrently(
+        spark,
+        lambda: summarize_customers(tally, register),
+        lambda: _examine(tally, multiplier, limit_percent),
+    )
     figures = {
         **asdict(counts),
         "outlier_sales": findings.outlier_sales,
@@ -73,9 +83,12 @@ def run_metrics(
 def _examine(tally: Tally, multiplier: float, limit_percent: float) -> Findings:
     amounts = tally.by("amount")
     counts = amounts.dropna(subset="valor").selectExpr("valor", "row_count AS frequency")
-    fence, outlier_sales = report_outliers(counts, "valor", multiplier)
     totals = amounts.groupBy("month").agg(
         F.sum("amount_sum").alias("total_vendas"), F.sum("row_count").alias("row_count")
     )
-    months, flagged_months = report_months(totals, limit_percent)
+    (fence, outlier_sales), (months, flagged_months) = concurrently(
+        amounts.sparkSession,
+        lambda: report_outliers(counts, "valor", multiplier),
+        lambda: report_months(totals, limit_percent),
+    )
     return Findings(fence, outlier_sales, months, flagged_months)

@@ -10,12 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.errors import EmptyInputError
+from salesflow.concurrency import concurrently
 from salesflow.functions.money import sum_or_zero
-from salesflow.jobs.extract import report_customers, report_orphans
-from salesflow.jobs.tally import Tally, tally_lines
+from salesflow.jobs.extract import report_orphans
+from salesflow.jobs.tally import RegisterTally, Tally, tally_customers, tally_lines
 from salesflow.operators.totals import measure_columns
-from salesflow.reports.customers import pair_with_names, register_names
+from salesflow.reports.customers import pair_with_names
 from salesflow.reports.products import BALANCE_SUFFIX
 from salesflow.sinks.folders import OutputFolder
 from salesflow.sources.delimited import read_customers
@@ -59,15 +59,22 @@ def run_sales_etl(
     Raises `MissingInputError` or `EmptyInputError` before anything is written.
     """
     customers, lines = read_inputs(spark, customers_path, sales_path, layout_fields)
-    tally = tally_lines(lines, **REPORT_LEVELS)
+    tally, register = concurrently(
+        spark, lambda: tally_lines(lines, **REPORT_LEVELS), lambda: tally_customers(customers)
+    )
+    register.require_customers()
     tally.require_sales()
-    summary, counts = summarize_customers(tally, customers)
-    if not counts.customers_loaded:
-        raise EmptyInputError(f"no customer was loaded from {customers_path}")
-    balance = tally.by("product").select("produto_id", *measure_columns(BALANCE_SUFFIX))
 
-    output.write(CUSTOMER_SUMMARY, summary, sort_by=["cliente_id", "nome"])
-    output.write(PRODUCT_BALANCE, balance, sort_by=["produto_id"])
+    def write_summary() -> LoadCounts:
+        summary, counts = summarize_customers(tally, register)
+        output.write(CUSTOMER_SUMMARY, summary, sort_by=["cliente_id", "nome"])
+        return counts
+
+    def write_balance() -> None:
+        balance = tally.by("product").select("produto_id", *measure_columns(BALANCE_SUFFIX))
+        output.write(PRODUCT_BALANCE, balance, sort_by=["produto_id"])
+
+    counts, _ = concurrently(spark, write_summary, write_balance)
     log.info("reports written to %s as %s: %s", output.path, output.format, counts)
     return counts
 
@@ -102,18 +109,16 @@ def read_inputs(
     return read_customers(spark, customers_path, id_type), lines
 
 
-def summarize_customers(tally: Tally, customers: DataFrame) -> tuple[DataFrame, LoadCounts]:
-    """The customer summary of a tally at the `REPORT_LEVELS`, and the run's counts, logged."""
-    names, register = stage_and_measure(register_names(customers), size=sum_or_zero("copies"))
-    report_customers(register["size"])
+def summarize_customers(tally: Tally, register: RegisterTally) -> tuple[DataFrame, LoadCounts]:
+    """The customer summary of a tally at the `REPORT_LEVELS`, and the run's counts."""
     paired, found = stage_and_measure(
-        pair_with_names(tally.by("customer"), names),
+        pair_with_names(tally.by("customer"), register.names),
         groups=F.count("*"),
         orphans=sum_or_zero(F.when(F.isnull("copies"), F.col("row_count"))),
     )
     report_orphans(found["orphans"])
     counts = LoadCounts(
-        customers_loaded=register["size"],
+        customers_loaded=register.customers_loaded,
         lines_read=tally.sales_loaded + tally.lines_rejected,
         lines_rejected=tally.lines_rejected,
         sales_loaded=tally.sales_loaded,

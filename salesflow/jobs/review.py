@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesflow.concurrency import concurrently
 from salesflow.functions.money import sum_or_zero
 from salesflow.jobs.etl import PRODUCT_BALANCE
 from salesflow.operators.outliers import DEFAULT_MULTIPLIER, measure_fence, rows_above
@@ -21,9 +22,7 @@ def publish_balance_without_outliers(
     The balance shows held_rows and held_total, so published and held amounts add up to all.
     """
     fence = measure_fence(sales, "valor", multiplier)
-    output.write(HELD_SALES, rows_above(sales, "valor", fence))
-
-    is_held, amount = fence.exceeded_by("valor"), F.col("valor")
+    is_held, amount = fence.exceeded_by("valor").eqNullSafe(True), F.col("valor")
     balance = (
         sales.groupBy("produto_id")
         .agg(
@@ -33,4 +32,8 @@ def publish_balance_without_outliers(
         )
         .select("produto_id", *measure_columns(BALANCE_SUFFIX), "held_rows", "held_total")
     )
-    output.write(PRODUCT_BALANCE, balance)
+    concurrently(
+        sales.sparkSession,
+        lambda: output.write(HELD_SALES, rows_above(sales, "valor", fence)),
+        lambda: output.write(PRODUCT_BALANCE, balance),
+    )

@@ -1,4 +1,4 @@
-"""Everything that a job needs to know about the sales files, from a single scan.
+"""Everything that a job needs to know about its input files, from a single scan of each.
 
 Parsing text is the most expensive step of a run. A tally parses each line once and keeps
 subtotals for several groupings, together with the counts of loaded and rejected lines.
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from salesflow.errors import EmptyInputError
 from salesflow.functions.dates import month_of
 from salesflow.functions.money import sum_or_zero
-from salesflow.jobs.extract import report_lines
+from salesflow.jobs.extract import report_customers, report_lines
 from salesflow.operators.totals import SUBTOTALS, aggregate_levels, subtotal_columns
+from salesflow.reports.customers import register_names
 from salesflow.sources.fixed_width import is_record
 from salesflow.storage.scratch import stage_and_measure
 
@@ -40,6 +41,26 @@ class Tally:
             raise EmptyInputError(f"no sale was loaded; {self.lines_rejected} lines were rejected")
 
 
+@dataclass(frozen=True)
+class RegisterTally:
+    """The `register_names` of the customers, and how many rows the register has."""
+
+    names: DataFrame
+    customers_loaded: int
+
+    def require_customers(self) -> None:
+        """Raise if the register has no row."""
+        if not self.customers_loaded:
+            raise EmptyInputError("no customer was loaded")
+
+
+def tally_customers(customers: DataFrame) -> RegisterTally:
+    """Tally and log the customer register."""
+    names, found = stage_and_measure(register_names(customers), rows=sum_or_zero("copies"))
+    report_customers(found["rows"])
+    return RegisterTally(names, found["rows"])
+
+
 def tally_lines(lines: DataFrame, **levels: Sequence[str]) -> Tally:
     """Tally and log parsed sale lines by named sets of keys: any sale fields, and `month`."""
     subtotals = aggregate_levels(

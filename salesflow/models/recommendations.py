@@ -53,7 +53,13 @@ def _seed_members(purchases: DataFrame, groups: int) -> DataFrame:
     popularity = purchases.groupBy("produto_id").count().orderBy(F.desc("count"), "produto_id")
     seeds = F.lit([row.produto_id for row in popularity.take(groups)]).cast("array<bigint>")
     taste = F.max(F.array_position(seeds, F.col("produto_id"))) - 1
-    return stage(purchases.groupBy("cliente_id").agg(taste.cast("int").alias("taste")))
+    return _members(purchases, taste)
+
+
+def _members(purchases: DataFrame, taste: Column) -> DataFrame:
+    """Each customer with the group that an aggregate of their purchases picks, and their number."""
+    figures = taste.cast("int").alias("taste"), F.count("*").alias("owned")
+    return stage(purchases.groupBy("cliente_id").agg(*figures))
 
 
 def _affinities(purchases: DataFrame, members: DataFrame, settings: TasteSettings) -> DataFrame:
@@ -83,11 +89,8 @@ def _affinities(purchases: DataFrame, members: DataFrame, settings: TasteSetting
 def _assign(purchases: DataFrame, affinities: DataFrame, groups: int) -> DataFrame:
     """Move each customer to the group in which their purchases are likeliest."""
     fits = F.array(*(F.expr(f"sum(affinities[{taste}])") for taste in range(groups)))
-    return stage(
-        lookup_join(purchases, affinities, ["produto_id"], "inner")
-        .groupBy("cliente_id")
-        .agg((F.array_position(fits, F.array_max(fits)) - 1).cast("int").alias("taste"))
-    )
+    scored = lookup_join(purchases, affinities, ["produto_id"], "inner")
+    return _members(scored, F.array_position(fits, F.array_max(fits)) - 1)
 
 
 def _first_not_owned(
@@ -95,16 +98,15 @@ def _first_not_owned(
 ) -> DataFrame:
     """The first free positions of each customer's list.
 
-    They lie within `count` of the start or of an owned position, so only those are looked at.
+    They lie within `count` of the start or of an owned position, and at most `count` beyond the
+    number of products owned, so only those are looked at.
     """
-    owned = lookup_join(
-        lookup_join(purchases, members, ["cliente_id"], "inner"),
-        lists,
-        ["taste", "produto_id"],
-        "inner",
-    ).select("cliente_id", "taste", "position")
+    buyers = lookup_join(purchases, members, ["cliente_id"], "inner")
     free = (
-        owned.unionByName(members.withColumn("position", F.lit(0)))
+        lookup_join(buyers, lists, ["taste", "produto_id"], "inner")
+        .where(F.col("position") < F.col("owned") + count)
+        .drop("produto_id")
+        .unionByName(members.withColumn("position", F.lit(0)))
         .withColumn("step", F.explode(F.lit(list(range(count + 1)))))
         .groupBy("cliente_id", "taste", (F.col("position") + F.col("step")).alias("position"))
         .agg(F.min("step").alias("distance"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.functions.dates import month_of
+from salesflow.storage.scratch import stage
 
 # A product's noise is taken to be at least this share of its revenue, however steady it has been.
 _MIN_RELATIVE_NOISE = 0.05
@@ -74,16 +75,15 @@ def _product_days(sales: DataFrame) -> DataFrame:
     the end of the data are not mistaken for days without sales.
     """
     priced = sales.dropna(subset=["produto_id", "data_venda", "valor"])
+    daily = stage(priced.groupBy("produto_id", "data_venda").agg(F.sum("valor").alias("total")))
     month = month_of("data_venda").alias("month")
     # One row per calendar month.
-    spans = priced.groupBy(month).agg(
+    spans = daily.groupBy(month).agg(
         F.sequence(F.min("data_venda"), F.max("data_venda")).alias("days")
     )
     is_steady = F.size("totals") * 2 > F.greatest(F.size("days"), F.lit(7))
     return (
-        priced.groupBy("produto_id", "data_venda")
-        .agg(F.sum("valor").alias("total"))
-        .repartition("produto_id")
+        daily.repartition("produto_id")
         .groupBy("produto_id", month)
         .agg(
             F.map_from_entries(F.collect_list(F.struct("data_venda", "total"))).alias("totals"),

@@ -41,7 +41,9 @@ def repeated_pairs(
 
 
 def _gathered(items: DataFrame, *keys: str) -> DataFrame:
-    return items.groupBy("basket", *keys).agg(F.collect_list("item").alias("items"))
+    # Collecting sorts by the group's keys, which is several times faster with a number in front.
+    baskets = items.groupBy(F.xxhash64("basket").alias("_hash"), "basket", *keys)
+    return baskets.agg(F.collect_list("item").alias("items")).drop("_hash")
 
 
 def _pairs_within(gathered: DataFrame) -> DataFrame:

@@ -41,6 +41,17 @@ def lookup_join(
     return facts.join(lookup, salted_keys, how).drop(_SALT)
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the rows whose key is not `wanted` if that takes no shuffle; otherwise keep them all.
+
+    For a step that ignores such rows anyway: a small batch then never shuffles a large table.
+    """
+    wanted = wanted.select(*keys)
+    if not fits_broadcast(wanted):
+        return rows
+    return rows.join(F.broadcast(wanted), list(keys), "left_semi")
+
+
 def as_of_join(facts: DataFrame, changes: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Add to each fact the `value` of its key's latest change at or before the fact's `time`.
 

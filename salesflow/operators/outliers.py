@@ -51,14 +51,16 @@ class Fence:
         return self.q3 + multiplier * (self.q3 - self.q1)
 
     def exceeded_by(self, value: str) -> Column:
-        """Whether a row's value is unusually high; false for null."""
+        """Whether a row's value is unusually high; never true for null, NaN or infinity."""
         if self.skipped:
             return F.lit(False)
-        limit = self.limit
+        number, limit = F.col(value), self.limit
+        if isinstance(self.q3, float):
+            return (number > limit) & (number < float("inf"))
         if isinstance(self.q3, Decimal):
             # In the column's own scale the comparison can be pushed into a Parquet scan.
             limit = limit.quantize(self.q3, rounding="ROUND_FLOOR")
-        return F.col(value).isNotNull() & (F.col(value) > limit)
+        return number > limit
 
 
 def measure_fence(
@@ -83,10 +85,8 @@ def fence_of_counts(counts: DataFrame, value: str, multiplier: float) -> Fence:
 def rows_above(rows: DataFrame, value: str, fence: Fence) -> DataFrame:
     """The rows whose value is unusually high, with q1, q3 and fence."""
     figures = {"q1": fence.q1, "q3": fence.q3, "fence": fence.limit}
-    return (
-        measurable(rows, value)
-        .where(fence.exceeded_by(value))
-        .withColumns({name: F.lit(figure).cast("double") for name, figure in figures.items()})
+    return rows.where(fence.exceeded_by(value)).withColumns(
+        {name: F.lit(figure).cast("double") for name, figure in figures.items()}
     )
 
 

@@ -1,6 +1,12 @@
-"""Linking texts that are at most one edit apart, without comparing pairs."""
+"""Linking texts that are at most one edit apart, without comparing pairs.
 
-from pyspark.sql import Column, DataFrame
+A pattern is a text with a span of its letters blanked out. A text also offers the patterns that it
+would have if it were one letter longer. Two different texts are then one edit apart exactly if they
+share a pattern whose span is a single letter, and if so they share every wider one around it too.
+Wide spans are matched first, and only those that are shared are tried letter by letter.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.operators.joins import lookup_join
@@ -20,52 +26,38 @@ def one_edit_links(rows: DataFrame, node: str, text: str, block: str) -> DataFra
     spellings = stage(
         rows.groupBy("block", "text").agg(F.min("node").alias("a"), F.max("node").alias("last"))
     )
-    shared = spellings.where("a <> last").drop("last")
-    equal = lookup_join(rows, shared, ["block", "text"], "inner").selectExpr("a", "node AS b")
-
-    # Spellings of a pattern differ in a single code point, so the alphabet bounds their number.
-    similar = (
-        _with_a_shared_half(spellings.drop("last"))
-        .select("a", "block", F.inline(_wildcard_patterns(F.col("text"))))
-        .groupBy("block", "position", "rest")
-        .agg(F.collect_set("a").alias("nodes"))
-        .where(F.size("nodes") > 1)
-        .select(F.array_min("nodes").alias("a"), F.explode("nodes").alias("b"))
+    repeated = spellings.where("a <> last").drop("last")
+    equal = lookup_join(rows, repeated, ["block", "text"], "inner").selectExpr("a", "node AS b")
+    return equal.union(_similar(spellings.drop("last")))
+
+
+def _similar(spellings: DataFrame) -> DataFrame:
+    spans = _wide_spans(spellings).withColumn("pattern", _pattern(F.col("start"), F.col("end")))
+    shared = stage(spans.groupBy("pattern").count().where("count > 1").select("pattern"))
+    letter = F.col("letter")
+    # Spellings of such a pattern differ in one code point, so the alphabet bounds their number.
+    # Two hashes make 128 bits, too many for different patterns ever to be taken for one.
+    same_pattern = Window.partitionBy(*(_pattern(letter, letter + 1, seed) for seed in (1, 2)))
+    return (
+        lookup_join(spans, shared, ["pattern"], "left_semi")
+        .withColumn("letter", F.explode(F.sequence("start", F.col("end") - 1)))
+        .select("a", F.min("a").over(same_pattern).alias("b"))
+        .where("a <> b")
     )
-    return equal.union(similar)
-
-
-def _with_a_shared_half(spellings: DataFrame) -> DataFrame:
-    """Drop the spellings that cannot match any other, before they are expanded letter by letter.
-
-    One edit leaves the first or the last half of the longer text intact. A text may be the longer
-    or the shorter one, so it offers its ends in both lengths.
-    """
-    text, length = F.col("text"), F.length("text")
-    sizes = [F.shiftright(length, 1), F.shiftright(length + 1, 1)]
-    ends = [
-        F.xxhash64("block", F.lit(side), take(text, size))
-        for side, take in enumerate((F.left, F.right))
-        for size in sizes
-    ]
-    halves = spellings.withColumn("half", F.explode(F.array_distinct(F.array(*ends))))
-    shared = stage(halves.groupBy("half").count().where("count > 1").select("half"))
-    return lookup_join(halves, shared, ["half"], "left_semi").drop("half").distinct()
-
 
-def _wildcard_patterns(text: Column) -> Column:
-    """Every way to put a wildcard in place of, or between, the letters of a text.
 
-    Two different texts are one edit apart exactly if they share such a pattern. A pattern is the
-    wildcard's position and a 128-bit digest of the remaining letters.
-    """
-    length = F.length(text)
-
-    def patterns(replaced: int) -> Column:
-        def pattern(position: Column) -> Column:
-            rest = F.concat(F.left(text, position), F.substr(text, position + 1 + replaced))
-            return F.struct(position.alias("position"), F.unhex(F.md5(rest)).alias("rest"))
+def _wide_spans(spellings: DataFrame) -> DataFrame:
+    """Cut both lengths of each text into spans, as many as each has letters."""
+    own_length, length = F.length("text"), F.col("length")
+    width = F.ceil(F.sqrt(length)).cast("int")
+    return (
+        spellings.withColumn("length", F.explode(F.array(own_length, own_length + 1)))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), length - 1, width)))
+        .withColumn("end", F.least(F.col("start") + width, length))
+    )
 
-        return F.transform(F.sequence(F.lit(0), length - replaced), pattern)
 
-    return F.concat(patterns(replaced=1), patterns(replaced=0))
+def _pattern(start: Column, end: Column, seed: int = 0) -> Column:
+    """A hash of a text of `length` letters without those from `start` up to `end`."""
+    before, after = F.left("text", start), F.right("text", F.col("length") - end)
+    return F.xxhash64(F.lit(seed), "block", "length", start, before, after)

@@ -34,19 +34,23 @@ def month_over_month(
     by: Sequence[str] = (),
     *,
     bridge_gaps: bool = True,
+    keep_undated: bool = False,
 ) -> DataFrame:
     """Compare each dated row of `monthly_totals` with the nearest earlier month present.
 
     Adds mes, previous_month, gap_months, total_mes_anterior, variacao_percentual and flagged.
-    Without `bridge_gaps`, a month that follows a gap has nothing to be compared with.
+    Without `bridge_gaps`, a month that follows a gap has nothing to be compared with. Nor has the
+    row of undated sales, which stays only with `keep_undated`.
     """
-    series = Window.partitionBy(*by).orderBy("month")
+    if not keep_undated:
+        totals = totals.where(F.col("month").isNotNull())
+    series = Window.partitionBy(*by, F.isnull("month")).orderBy("month")
     previous_month = F.lag("month").over(series)
     gap = months_apart(previous_month, "month") - 1
     previous_total = F.lag("total_vendas").over(series)
     if not bridge_gaps:
         previous_total = F.when(gap == 0, previous_total)
-    compared = totals.where(F.col("month").isNotNull()).withColumns(
+    compared = totals.withColumns(
         {
             "mes": month_label("month"),
             "previous_month": previous_month,

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesflow.concurrency import concurrently
 from salesflow.functions.money import with_double_amounts
-from salesflow.plans.files import customer_files
+from salesflow.plans.inputs import arriving_lines, arriving_rows, customer_files
 from salesflow.sources.delimited import read_customers
-from salesflow.sources.tables import read_register, read_table
+from salesflow.sources.tables import read_register
 from salesflow.storage.scratch import scratch_folder
 from salesflow.streaming.alerts import OutlierAlerts
-from salesflow.streaming.feeds import replay_lines, replay_rows
 from salesflow.streaming.ingest import SalesDeduplication, SalesIngest
 from salesflow.streaming.orphans import OrphanResolution, sales_and_updates
 from salesflow.streaming.reports import (
@@ -21,22 +21,24 @@ from salesflow.streaming.reports import (
 
 def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales detail stored from arriving store files."""
-    customers = read_customers(spark, customer_files(spark, data_dir), "int")
-    job = SalesIngest(spark, scratch_folder(spark), customers)
-    job.catch_up(_arriving_lines(spark, data_dir))
+    customers_path, lines = concurrently(
+        spark, lambda: customer_files(spark, data_dir), lambda: arriving_lines(spark, data_dir)
+    )
+    job = SalesIngest(spark, scratch_folder(spark), read_customers(spark, customers_path, "int"))
+    job.catch_up(lines)
     return with_double_amounts(job.read())
 
 
 def stream_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer summary, kept current while the sales arrive."""
     job = LiveCustomerSummary(spark, scratch_folder(spark), read_register(spark, data_dir))
-    job.catch_up(_arriving(spark, data_dir, "vendas"))
+    job.catch_up(arriving_rows(spark, data_dir))
     return with_double_amounts(job.read())
 
 
 def stream_daily_product_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily product balances of the sales that arrive within seven days; the rest is set aside."""
-    sales = _arriving(spark, data_dir, "vendas")
+    sales = arriving_rows(spark, data_dir)
     balance = LiveDailyBalance(spark, scratch_folder(spark))
     set_aside = UntimelySales(spark, scratch_folder(spark))
     for query in [balance.start(sales), set_aside.start(sales)]:
@@ -47,37 +49,32 @@ def stream_daily_product_balance(spark: SparkSession, data_dir: str) -> DataFram
 def stream_dedup_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arriving sales, each stored once."""
     job = SalesDeduplication(spark, scratch_folder(spark))
-    job.catch_up(_arriving(spark, data_dir, "vendas"))
+    job.catch_up(arriving_rows(spark, data_dir))
     return with_double_amounts(job.read())
 
 
 def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving sales that are unusually high by their product's previous month."""
     job = OutlierAlerts(spark, scratch_folder(spark))
-    job.catch_up(_arriving(spark, data_dir, "vendas"))
+    job.catch_up(arriving_rows(spark, data_dir))
     return with_double_amounts(job.read())
 
 
 def stream_monthly_variation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly series and its flags, kept current while store files arrive."""
     job = LiveMonthlyVariation(spark, scratch_folder(spark))
-    job.catch_up(_arriving_lines(spark, data_dir))
+    job.catch_up(arriving_lines(spark, data_dir))
     return with_double_amounts(job.read())
 
 
 def stream_orphan_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales of unknown customers: resolved by a registration within seven days, or orphans."""
-    sales = _arriving(spark, data_dir, "vendas")
-    updates = _arriving(spark, data_dir, "clientes_updates")
+    sales, updates = concurrently(
+        spark,
+        lambda: arriving_rows(spark, data_dir),
+        lambda: arriving_rows(spark, data_dir, "clientes_updates"),
+    )
     job = OrphanResolution(spark, scratch_folder(spark), read_register(spark, data_dir))
     job.catch_up(sales_and_updates(sales, updates))
     job.close()
     return with_double_amounts(job.read())
-
-
-def _arriving(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return replay_rows(read_table(spark, data_dir, table), f"{scratch_folder(spark)}/{table}")
-
-
-def _arriving_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay_lines(read_table(spark, data_dir, "vendas_txt"), f"{scratch_folder(spark)}/lines")

@@ -71,17 +71,15 @@ def report_months(totals: DataFrame, limit_percent: float) -> tuple[DataFrame, i
 
     Returns the series and its number of flagged months.
     """
-    undated = sum_or_zero(F.when(F.isnull("month"), F.col("row_count")))
-    totals, found = stage_and_measure(totals, undated=undated)
-    log.info("%d undated rows belong to no month", found["undated"])
-    series = month_over_month(totals, limit_percent).select(
-        "mes", "total_vendas", "total_mes_anterior", "variacao_percentual", "flagged"
+    series, found = stage_and_measure(
+        month_over_month(totals, limit_percent, keep_undated=True),
+        undated=sum_or_zero(F.when(F.isnull("mes"), F.col("row_count"))),
+        # At most one entry per calendar month.
+        flagged=F.collect_list(F.when(F.col("flagged"), F.struct("mes", "variacao_percentual"))),
     )
-    # At most one row per calendar month.
-    flagged = [
-        f"{month.mes} ({month.variacao_percentual:+.1f}%)"
-        for month in series.where("flagged").collect()
-    ]
+    log.info("%d undated rows belong to no month", found["undated"])
+    flagged = [f"{month} ({change:+.1f}%)" for month, change in sorted(found["flagged"])]
     level = logging.WARNING if flagged else logging.INFO
     log.log(level, "%d months moved by more than %s%%: %s", len(flagged), limit_percent, flagged)
-    return series, len(flagged)
+    columns = ("mes", "total_vendas", "total_mes_anterior", "variacao_percentual", "flagged")
+    return series.dropna(subset="mes").select(*columns), len(flagged)

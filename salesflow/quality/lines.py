@@ -23,9 +23,11 @@ def faulty_lines(lines: DataFrame, layout: Layout = STORE_LAYOUT) -> DataFrame:
     typed = [field.name for field in layout.fields if not isinstance(field, TextField)]
     damage = F.concat_ws(",", *(F.when(F.isnull(name), f"bad_{name}") for name in typed))
     reason = F.when(is_record(), damage).otherwise(rejection_reason())
+    # Spark would copy the whole parse into a filter on a plain column, but not on an exploded one.
+    judged = F.explode(F.array(reason)).alias("reason")
     return (
         parse_lines(lines, layout)
-        .select(*lines.columns, reason.alias("reason"), is_record().alias("kept"))
+        .select(*lines.columns, judged, is_record().alias("kept"))
         .where(F.col("reason") != "")
     )
 

@@ -1,6 +1,6 @@
 """Samples of sales for manual review."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.columns import SALE_FIELDS
@@ -12,21 +12,40 @@ def review_sample(sales: DataFrame, size: int = 100, seed: int = 0) -> DataFrame
     """Draw `size` distinct sales from each month, with equal chances and without replacement.
 
     A sale's lot is a hash of its fields and the seed, so the draw does not depend on row order,
-    partitioning or retried tasks. `weight` scales a finding up to the month's population_size.
+    partitioning or retried tasks. The lowest lots win. `weight` scales a finding up to the month's
+    population_size.
     """
+    # The hash skips nulls, so it is told which of the two optional fields is missing.
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.isnull("cliente_id"), *SALE_FIELDS), 1)
     population = (
         sales.dropna(subset=["venda_id", "valor", "data_venda"])
         .select(*SALE_FIELDS)
         .distinct()
-        .withColumn("month", month_of("data_venda"))
+        .withColumns({"month": month_of("data_venda"), "lot": lot})
+        .withColumn("magnitude", F.zeroifnull(F.floor(F.log("lot"))))
     )
-    # The hash skips nulls, so it is told which of the two optional fields is missing.
-    lot = F.xxhash64(F.lit(seed), F.isnull("cliente_id"), *SALE_FIELDS)
-    drawn = top_per_group(population.withColumn("lot", lot), ["month"], ["lot", *SALE_FIELDS], size)
-    sizes = population.groupBy("month").agg(F.count("*").alias("population_size"))
-    return drawn.join(sizes, "month").select(
+    # One row per calendar month.
+    cutoffs = F.broadcast(_cutoffs(population, size))
+    contenders = population.join(cutoffs, "month").where("magnitude <= cutoff")
+    return top_per_group(contenders, ["month"], ["lot", *SALE_FIELDS], size).select(
         month_label("month").alias("mes"),
         *SALE_FIELDS,
         "population_size",
         (F.col("population_size") / F.least("population_size", F.lit(size))).alias("weight"),
     )
+
+
+def _cutoffs(population: DataFrame, size: int) -> DataFrame:
+    """Each month's population_size and the magnitude of its last winning lot.
+
+    Lots beyond that `cutoff` cannot win, which leaves only a few times `size` of them to be sorted.
+    """
+    lots = F.col("count")
+    lower_lots = F.sum(lots).over(Window.partitionBy("month").orderBy("magnitude")) - lots
+    return (
+        population.groupBy("month", "magnitude")
+        .count()
+        .withColumn("winning", F.when(lower_lots < size, F.col("magnitude")))
+        .groupBy("month")
+        .agg(F.sum(lots).alias("population_size"), F.max("winning").alias("cutoff"))
+    )

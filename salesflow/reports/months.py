@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from salesflow.functions.dates import month_label, month_of
 from salesflow.functions.money import percent_of, sum_or_zero
 from salesflow.operators.variation import DEFAULT_LIMIT_PERCENT, month_over_month, monthly_totals
+from salesflow.storage.scratch import stage
 
 
 def flagged_month_contributions(
@@ -16,8 +17,9 @@ def flagged_month_contributions(
     A month's contribution_points add up to its percent variation.
     """
     dated = sales.where(F.col("data_venda").isNotNull())
-    product_totals = monthly_totals(dated, by=["produto_id"]).drop("row_count")
-    series = month_over_month(monthly_totals(product_totals, "month", "total_vendas"), limit_percent)
+    product_totals = stage(monthly_totals(dated, by=["produto_id"]).drop("row_count"))
+    overall = monthly_totals(product_totals, "month", "total_vendas")
+    series = month_over_month(overall, limit_percent)
     # Two rows per flagged month, which the calendar bounds.
     compared = series.where("flagged").select(
         "mes",

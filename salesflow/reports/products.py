@@ -1,10 +1,12 @@
 """Reports per product. They use the sales alone, so the customer register cannot distort them."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesflow.concurrency import concurrently
 from salesflow.functions.dates import month_label, month_of
 from salesflow.functions.money import percent_of
 from salesflow.operators.cooccurrence import ORDINARY_BASKET_SIZE, repeated_pairs
@@ -18,7 +20,7 @@ from salesflow.operators.totals import (
     summarize,
 )
 from salesflow.operators.variation import monthly_totals
-from salesflow.storage.scratch import stage
+from salesflow.storage.scratch import stage, stage_and_measure
 
 # Ends the measures' names in a product balance.
 BALANCE_SUFFIX = "_produto"
@@ -126,18 +128,21 @@ def bought_together(sales: DataFrame, ordinary_size: int = ORDINARY_BASKET_SIZE)
         .selectExpr("struct(cliente_id, data_venda, received_at) AS basket", "produto_id AS item")
     )
     sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
-    popularity = items.groupBy("item").count()
+    (sizes, found), popularity = concurrently(
+        sales.sparkSession,
+        partial(stage_and_measure, sizes, checkouts=F.count("*")),
+        partial(stage, items.groupBy("item").count()),
+    )
 
     pairs = stage(repeated_pairs(items, sizes, ordinary_size))
     for end in ("a", "b"):
         pairs = lookup_join(pairs, popularity.toDF(end, f"checkouts_{end}"), [end], "inner")
     by_chance = F.col("checkouts_a").cast("double") * F.col("checkouts_b")
-    all_checkouts = sizes.select(F.count("*")).scalar()
     return pairs.select(
         F.col("a").alias("produto_a"),
         F.col("b").alias("produto_b"),
         "together",
         "checkouts_a",
         "checkouts_b",
-        (F.col("together").cast("double") * all_checkouts / by_chance).alias("lift"),
+        (F.col("together").cast("double") * found["checkouts"] / by_chance).alias("lift"),
     )

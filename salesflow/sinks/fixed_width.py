@@ -6,20 +6,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesflow.concurrency import concurrently
 from salesflow.sources.layouts import Field, Layout
 
 
 def encode_line(layout: Layout) -> Column:
     """A row as one line, with spaces for nulls and gaps; null if any value does not fit."""
-    parts, position = [], 1
-    for field in sorted(layout.fields, key=lambda field: field.start):
-        if field.start < position:
-            raise ValueError(f"field {field.name} overlaps the one before it")
-        if field.start > position:
-            parts.append(F.lit(" " * (field.start - position)))
-        parts.append(F.coalesce(field.encode(F.col(field.name)), F.lit(" " * field.width)))
-        position = field.end + 1
-    return F.when(~_has_oversized_field(layout), F.concat(*parts))
+    return F.when(~_has_oversized_field(layout), _joined_fields(layout))
 
 
 def write_fixed_width(rows: DataFrame, layout: Layout, path: str, quarantine_path: str) -> None:
@@ -29,11 +22,26 @@ def write_fixed_width(rows: DataFrame, layout: Layout, path: str, quarantine_pat
     of the offending fields in `oversized_fields`.
     """
     is_set_aside = _has_oversized_field(layout)
-    rows.where(~is_set_aside).select(encode_line(layout)).write.mode("overwrite").text(path)
+    lines = rows.where(~is_set_aside).select(_joined_fields(layout))
+    offenders = (F.when(_is_oversized(field), field.name) for field in layout.fields)
+    set_aside = rows.where(is_set_aside).withColumn("oversized_fields", F.concat_ws(",", *offenders))
+    concurrently(
+        rows.sparkSession,
+        lambda: lines.write.mode("overwrite").text(path),
+        lambda: set_aside.write.mode("overwrite").parquet(quarantine_path),
+    )
+
 
-    offenders = F.concat_ws(",", *(F.when(_is_oversized(each), each.name) for each in layout.fields))
-    set_aside = rows.where(is_set_aside).withColumn("oversized_fields", offenders)
-    set_aside.write.mode("overwrite").parquet(quarantine_path)
+def _joined_fields(layout: Layout) -> Column:
+    parts, position = [], 1
+    for field in sorted(layout.fields, key=lambda field: field.start):
+        if field.start < position:
+            raise ValueError(f"field {field.name} overlaps the one before it")
+        if field.start > position:
+            parts.append(F.lit(" " * (field.start - position)))
+        parts.append(F.coalesce(field.encode(F.col(field.name)), F.lit(" " * field.width)))
+        position = field.end + 1
+    return F.concat(*parts)
 
 
 def _has_oversized_field(layout: Layout) -> Column:

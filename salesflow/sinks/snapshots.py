@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from salesflow.concurrency import concurrently
 from salesflow.operators.joins import lookup_join
 from salesflow.storage import filesystem
 from salesflow.storage.frames import conform, empty_frame
@@ -56,21 +57,26 @@ class SnapshotTable:
         """Replace the whole content."""
         self._publish(Snapshot(self.snapshot().number + 1, self._write(rows)))
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], changed: DataFrame | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], changed: DataFrame | None = None
+    ) -> None:
         """Add `rows` in place of all stored rows with the same keys; null keys equal each other.
 
-        Where many rows share few keys, `changed` can supply those keys from a smaller table.
+        If `changed` supplies those keys from a table that is cheap to read, the old rows are taken
+        out while the new ones are still being written.
         """
         before = self.snapshot()
-        added = self._write(rows)
-        if not added:
-            return
-        changed = _with_key(self._read(added) if changed is None else changed, keys)
-        touched, kept = self._split(before.files, changed, keys)
-        if touched:
-            stored = _with_key(self._read(touched), keys)
-            kept += self._write(lookup_join(stored, changed, [_KEY], "left_anti"))
-        self._publish(Snapshot(before.number + 1, kept + added, before.loads))
+        if changed is None:
+            added = self._write(rows)
+            kept = self._without(before.files, self._read(added), keys)
+        else:
+            added, kept = concurrently(
+                self.spark,
+                lambda: self._write(rows),
+                lambda: self._without(before.files, changed, keys),
+            )
+        if added:
+            self._publish(Snapshot(before.number + 1, kept + added, before.loads))
 
     def accumulate(
         self, rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], load: str
@@ -82,11 +88,19 @@ class SnapshotTable:
         """
         before = self.snapshot()
         added = self._write(rows)
-        touched, kept = self._split(before.files, _with_key(self._read(added), keys), keys)
+        touched, kept = self._split(before.files, self._read(added), keys)
         if touched:
             added = self._write(self._read(touched + added).groupBy(*keys).agg(*aggregates))
         self._publish(Snapshot(before.number + 1, kept + added, [*before.loads, load]))
 
+    def _without(self, files: list[str], changed: DataFrame, keys: Sequence[str]) -> list[str]:
+        """Files with all rows of `files` but those of the changed keys."""
+        touched, untouched = self._split(files, changed, keys)
+        if not touched:
+            return untouched
+        stored, changed = _with_key(self._read(touched), keys), _with_key(changed, keys)
+        return untouched + self._write(lookup_join(stored, changed, [_KEY], "left_anti"))
+
     def _split(
         self, files: list[str], changed: DataFrame, keys: Sequence[str]
     ) -> tuple[list[str], list[str]]:
@@ -94,8 +108,8 @@ class SnapshotTable:
         if not files:
             return [], []
         locations = self._read(files).select(F.struct(*keys).alias(_KEY), "_metadata.file_name")
-        hits = lookup_join(locations, changed, [_KEY], "left_semi").select("file_name")
-        names = {hit.file_name for hit in hits.distinct().collect()}
+        hits = lookup_join(locations, _with_key(changed, keys), [_KEY], "left_semi")
+        names = {hit.file_name for hit in hits.select("file_name").distinct().collect()}
         return (
             [file for file in files if basename(file) in names],
             [file for file in files if basename(file) not in names],

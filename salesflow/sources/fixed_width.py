@@ -20,14 +20,16 @@ def read_fixed_width(spark: SparkSession, path: str, layout: Layout = STORE_LAYO
 
 def parse_lines(lines: DataFrame, layout: Layout = STORE_LAYOUT) -> DataFrame:
     """Add status and the layout's fields to a batch or stream with a line_text column."""
-    fits = F.length("line_text") == layout.line_length
-    texts = {
-        field.name: F.when(fits, F.substring("line_text", field.start, field.width))
-        for field in layout.fields
-    }
-    # Cutting the fields in a step of its own halves the cost of parsing them.
-    cut = lines.withColumns({"status": F.when(fits, OK).otherwise(WRONG_LENGTH), **texts})
-    return cut.withColumns({field.name: field.parse(F.col(field.name)) for field in layout.fields})
+    record = F.when(F.length("line_text") == layout.line_length, F.col("line_text"))
+    status = F.when(F.isnull("_record"), WRONG_LENGTH).otherwise(OK)
+    texts = {each.name: F.substring("_record", each.start, each.width) for each in layout.fields}
+    # In separate steps a line is measured once and a field cut once, however often they are used.
+    return (
+        lines.withColumn("_record", record)
+        .withColumns({"status": status, **texts})
+        .withColumns({each.name: each.parse(F.col(each.name)) for each in layout.fields})
+        .drop("_record")
+    )
 
 
 def is_record() -> Column:

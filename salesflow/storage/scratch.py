@@ -39,7 +39,7 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stage_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def stage_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`stage` the rows, and evaluate named aggregates over them on the way, without another job."""
     observation = Observation()
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())

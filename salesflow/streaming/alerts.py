@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.columns import SALE_SCHEMA
+from salesflow.concurrency import concurrently
 from salesflow.functions.dates import month_of
 from salesflow.operators.joins import lookup_join
 from salesflow.operators.outliers import DEFAULT_MULTIPLIER, group_fences
@@ -44,10 +45,12 @@ class OutlierAlerts(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         counts = value_counts(batch, "valor", _KEYS).withColumn("month", F.add_months("month", 1))
-        self.history.write(counts, batch_id)
-
-        months = _months(batch)
-        known = _months(self.fences.read(before=batch_id).where(F.col("month").isin(months)))
+        _, months, known = concurrently(
+            self.spark,
+            lambda: self.history.write(counts, batch_id),
+            lambda: _months(batch),
+            lambda: _months(self.fences.read(before=batch_id)),
+        )
         if months - known:
             history = self.history.read().where(F.col("month").isin(months - known))
             merged = value_counts(history, "valor", _KEYS, weight="frequency")

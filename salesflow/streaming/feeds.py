@@ -1,7 +1,7 @@
 """Streams of arriving files, and replays of stored tables as such streams for backfills."""
 
 import time
-from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,29 +29,34 @@ def stream_rows(
 def replay_rows(rows: DataFrame, folder: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Stream a table in order of received_at through a new folder, in about so many batches."""
     spark = rows.sparkSession
-    _in_order(rows, ["received_at"], batches).write.parquet(folder)
+    # The source partition breaks ties, so that a crowded moment can span several files.
+    tied = rows.withColumn("_source", F.spark_partition_id())
+    in_order = tied.repartitionByRange(_file_count(rows, batches), "received_at", "_source")
+    in_order.drop("_source").write.parquet(folder)
     return stream_rows(spark, folder, rows.schema, _schedule_files(spark, folder, batches))
 
 
 def replay_lines(lines: DataFrame, folder: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """Stream archived lines in order of file and line through a new folder of text files."""
+    """Stream archived sale lines through a new folder of text files, in about so many batches.
+
+    A sale line means the same in any file and position, so the lines are not shuffled.
+    """
     spark = lines.sparkSession
-    _in_order(lines, ["file_id", "line_no"], batches).select("line_text").write.text(folder)
+    lines_per_file = ceil(lines.count() / _file_count(lines, batches))
+    lines.select("line_text").write.option("maxRecordsPerFile", lines_per_file).text(folder)
     return stream_lines(spark, folder, _schedule_files(spark, folder, batches))
 
 
-def _in_order(rows: DataFrame, order: Sequence[str], batches: int) -> DataFrame:
-    """Range partitions, so many that each batch is read by as many tasks as the table was."""
-    partitions = batches * max(1, rows.rdd.getNumPartitions())
-    # The source partition breaks ties, so that a crowded moment can span several files.
-    tied = rows.withColumn("_source", F.spark_partition_id())
-    return tied.repartitionByRange(partitions, *order, "_source").drop("_source")
+def _file_count(rows: DataFrame, batches: int) -> int:
+    """So many files that each batch is read by as many tasks as the table was."""
+    return batches * max(1, rows.rdd.getNumPartitions())
 
 
 def _schedule_files(spark: SparkSession, folder: str, batches: int) -> int:
     """Date the files in the order of their names, and return how many make a batch."""
-    names = filesystem.list_names(spark, folder)
+    # Spark pads a part number to five digits only, so a longer name comes later.
+    names = sorted(filesystem.list_names(spark, folder), key=len)
     first_millis = (int(time.time()) - len(names)) * 1000
     for index, name in enumerate(names):
         filesystem.set_modified_time(spark, f"{folder}/{name}", first_millis + index * 1000)
-    return max(1, len(names) // batches)
+    return max(1, ceil(len(names) / batches))

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.columns import SALE_FIELDS, SALE_SCHEMA
+from salesflow.concurrency import concurrently
+from salesflow.operators.joins import prefilter
 from salesflow.quality.lines import rejection_reason
 from salesflow.reports.customers import with_customer
 from salesflow.sources.fixed_width import is_record, parse_lines, records
@@ -27,9 +29,12 @@ class SalesIngest(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Parsed here rather than in the stream, so that finding the rejects parses no field.
         lines = parse_lines(batch)
-        self.detail.write(with_customer(records(lines), self.customers), batch_id)
         rejected = lines.where(~is_record()).withColumn("reason", rejection_reason())
-        self.quarantine.write(rejected, batch_id)
+        concurrently(
+            self.spark,
+            lambda: self.detail.write(with_customer(records(lines), self.customers), batch_id),
+            lambda: self.quarantine.write(rejected, batch_id),
+        )
 
     def read(self) -> DataFrame:
         return self.detail.read()
@@ -52,11 +57,18 @@ class SalesDeduplication(StreamJob):
         return stream.select(*SALE_FIELDS)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        sale_id, sale = F.col("venda_id"), F.struct(*SALE_FIELDS).alias("sale")
-        lowest, highest = batch.agg(F.min(sale_id), F.max(sale_id)).first()
-        seen = self.sales.read(before=batch_id).where(sale_id.between(lowest, highest))
-        arrived = batch.where(sale_id.isNotNull()).select(sale).distinct()
-        new = arrived.join(seen.select(sale), "sale", "left_anti").select("sale.*")
+        sale_id = F.col("venda_id")
+        arrived = batch.where(sale_id.isNotNull())
+        lowest, highest = arrived.agg(F.min(sale_id), F.max(sale_id)).first()
+        stored = self.sales.read(before=batch_id).where(sale_id.between(lowest, highest))
+        seen = prefilter(stored, arrived, ["venda_id"]).withColumn("seen", F.lit(True))
+        new = (
+            arrived.unionByName(seen, allowMissingColumns=True)
+            .groupBy(*SALE_FIELDS)
+            .agg(F.count("seen").alias("times_seen"))
+            .where("times_seen = 0")
+            .drop("times_seen")
+        )
         self.sales.write(new.unionByName(batch.where(sale_id.isNull())), batch_id)
 
     def read(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.columns import SALE_SCHEMA
-from salesflow.operators.joins import lookup_join
+from salesflow.operators.joins import prefilter
 from salesflow.operators.totals import measure_columns, subtotals
 from salesflow.operators.variation import DEFAULT_LIMIT_PERCENT, month_over_month, monthly_totals
 from salesflow.reports.customers import named_summary
@@ -41,8 +41,8 @@ class LiveCustomerSummary(StreamJob):
         with cached(batch):
             if not batch.count():
                 return
-            listed = lookup_join(self.customers, batch, ["cliente_id"], "left_semi")
-            self.summary.upsert(named_summary(batch, listed), ["cliente_id"])
+            listed = prefilter(self.customers, batch, ["cliente_id"])
+            self.summary.upsert(named_summary(batch, listed), ["cliente_id"], changed=batch)
 
     def read(self) -> DataFrame:
         return self.summary.read()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from salesflow.functions.money import with_double_amounts
-from salesflow.plans.files import customer_files
+from salesflow.plans.inputs import customer_files
 from salesflow.plans.statements import statement
 from salesflow.sources.delimited import read_customers
 from salesflow.sources.tables import SCHEMAS, read_ledger, read_register, read_table
