@@ -1,8 +1,9 @@
-"""Command line of the file jobs. A run ends with status 0, or 1 if any stage failed."""
+"""Sales integration, reports and checks. A run ends with status 0, or 1 if any stage failed."""
 
 import argparse
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +11,13 @@ from salesflow.jobs import checks, detail, etl
 from salesflow.jobs.status import exit_status
 from salesflow.operators.outliers import DEFAULT_MULTIPLIER
 from salesflow.operators.variation import DEFAULT_LIMIT_PERCENT
+from salesflow.plans.catalog import named_queries
 from salesflow.sinks.folders import FORMATS, OutputFolder
+from salesflow.sources.delimited import read_customers
+from salesflow.streaming.feeds import stream_lines
+from salesflow.streaming.ingest import SalesIngest
+
+Job = Callable[[SparkSession, Namespace], None]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -22,67 +29,111 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return run(spark, options)
 
 
-def run(spark: SparkSession, options: argparse.Namespace) -> int:
+def run(spark: SparkSession, options: Namespace) -> int:
     """Run a parsed command in an existing session and return its status."""
-    output = OutputFolder(options.output, options.format, options.single_file)
-    return exit_status(options.job, spark, options, output)
+    return exit_status(options.job, spark, options)
 
 
-def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
+def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
     """Parse a command line. A wrong one ends the process before any work starts."""
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--sales", required=True, help="fixed-width file, folder or glob")
-    common.add_argument("--output", required=True, help="folder that receives the results")
-    common.add_argument("--format", choices=FORMATS, default="csv")
-    common.add_argument("--single-file", action="store_true", help="one data file per report")
-    register = argparse.ArgumentParser(add_help=False)
-    register.add_argument("--customers", required=True, help="CSV file, folder or glob")
-    limits = argparse.ArgumentParser(add_help=False)
-    limits.add_argument("--multiplier", type=float, default=DEFAULT_MULTIPLIER)
-    limits.add_argument("--limit-percent", type=float, default=DEFAULT_LIMIT_PERCENT)
-
-    parser = argparse.ArgumentParser(prog="salesflow", description=__doc__)
+    parser = ArgumentParser(prog="salesflow", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add_command(name: str, job, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, parents=[common, *parents], help=job.__doc__)
+    def add_command(name: str, job: Job, *option_groups: Callable[[ArgumentParser], None]) -> None:
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        return command
-
-    add_command("etl", _etl, register).add_argument(
-        "--layouts", help="Parquet table of layout fields, for sales in layout_name=<name> folders"
-    )
-    add_command("detail", _detail, register)
-    add_command("daily-balance", _daily_balance)
-    add_command("check", _check, limits)
-    add_command("metrics", _metrics, register, limits)
+        command.add_argument("--output", required=True, help="folder that receives the results")
+        for add_options in option_groups:
+            add_options(command)
+
+    both_inputs = _sales_option, _customers_option
+    add_command("etl", _etl, *both_inputs, _layouts_option, _format_options)
+    add_command("detail", _detail, *both_inputs, _format_options)
+    add_command("daily-balance", _daily_balance, _sales_option, _format_options)
+    add_command("check", _check, _sales_option, _limit_options, _format_options)
+    add_command("metrics", _metrics, *both_inputs, _limit_options, _format_options)
+    add_command("ingest", _ingest, *both_inputs, _stream_options)
+    add_command("query", _query, _query_options, _format_options)
     return parser.parse_args(arguments)
 
 
-def _etl(spark: SparkSession, options: argparse.Namespace, output: OutputFolder) -> None:
+def _etl(spark: SparkSession, options: Namespace) -> None:
     """Write the customer summary and the product balance."""
     layout_fields = spark.read.parquet(options.layouts) if options.layouts else None
-    etl.run_sales_etl(spark, options.customers, options.sales, output, layout_fields)
+    etl.run_sales_etl(spark, options.customers, options.sales, _output(options), layout_fields)
 
 
-def _detail(spark: SparkSession, options: argparse.Namespace, output: OutputFolder) -> None:
+def _detail(spark: SparkSession, options: Namespace) -> None:
     """Write every sale with its customer, in one folder per sale date."""
-    detail.run_sales_detail(spark, options.customers, options.sales, output)
+    detail.run_sales_detail(spark, options.customers, options.sales, _output(options))
 
 
-def _daily_balance(spark: SparkSession, options: argparse.Namespace, output: OutputFolder) -> None:
+def _daily_balance(spark: SparkSession, options: Namespace) -> None:
     """Write the product balance of each day, in one folder per sale date."""
-    etl.run_daily_balance(spark, options.sales, output)
+    etl.run_daily_balance(spark, options.sales, _output(options))
 
 
-def _check(spark: SparkSession, options: argparse.Namespace, output: OutputFolder) -> None:
+def _check(spark: SparkSession, options: Namespace) -> None:
     """Write alerts on unusually high sales and on months that jump or drop."""
     limits = options.multiplier, options.limit_percent
-    output.write(checks.ALERTS, checks.run_quality_checks(spark, options.sales, *limits))
+    _output(options).write(checks.ALERTS, checks.run_quality_checks(spark, options.sales, *limits))
 
 
-def _metrics(spark: SparkSession, options: argparse.Namespace, output: OutputFolder) -> None:
+def _metrics(spark: SparkSession, options: Namespace) -> None:
     """Write the figures of a whole run as one row."""
     limits = options.multiplier, options.limit_percent
     figures = checks.run_metrics(spark, options.customers, options.sales, *limits)
-    output.write(checks.RUN_METRICS, figures)
+    _output(options).write(checks.RUN_METRICS, figures)
+
+
+def _ingest(spark: SparkSession, options: Namespace) -> None:
+    """Append the sales files that are new in a folder to the stored detail."""
+    job = SalesIngest(spark, options.output, read_customers(spark, options.customers, "int"))
+    lines = stream_lines(spark, options.sales, options.files_per_batch)
+    job.start(lines, options.interval).awaitTermination()
+
+
+def _query(spark: SparkSession, options: Namespace) -> None:
+    """Write the result of a named query over a folder of Parquet tables."""
+    _output(options).write(options.name, named_queries()[options.name](spark, options.tables))
+
+
+def _output(options: Namespace) -> OutputFolder:
+    return OutputFolder(options.output, options.format, options.single_file)
+
+
+def _sales_option(command: ArgumentParser) -> None:
+    command.add_argument("--sales", required=True, help="fixed-width file, folder or glob")
+
+
+def _customers_option(command: ArgumentParser) -> None:
+    command.add_argument("--customers", required=True, help="CSV file, folder or glob")
+
+
+def _layouts_option(command: ArgumentParser) -> None:
+    command.add_argument(
+        "--layouts", help="Parquet table of layout fields, for sales in layout_name=<name> folders"
+    )
+
+
+def _format_options(command: ArgumentParser) -> None:
+    command.add_argument("--format", choices=FORMATS, default="csv")
+    command.add_argument("--single-file", action="store_true", help="one data file per report")
+
+
+def _limit_options(command: ArgumentParser) -> None:
+    command.add_argument("--multiplier", type=float, default=DEFAULT_MULTIPLIER)
+    command.add_argument("--limit-percent", type=float, default=DEFAULT_LIMIT_PERCENT)
+
+
+def _stream_options(command: ArgumentParser) -> None:
+    command.add_argument("--files-per-batch", type=int, default=1000)
+    command.add_argument("--interval", help='keep running, with a batch every "1 minute" or so')
+
+
+def _query_options(command: ArgumentParser) -> None:
+    queries = named_queries()
+    command.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    command.add_argument("--tables", required=True, help="folder of <table>.parquet")
+    command.epilog = "\n".join(f"{name:30}{query.__doc__}" for name, query in queries.items())
+    command.formatter_class = argparse.RawDescriptionHelpFormatter

@@ -29,10 +29,14 @@ def quarters(rows: DataFrame) -> dict[str, DataFrame]:
     """One batch per calendar quarter with arrivals, named like 2024-Q1."""
     starts = rows.select(F.trunc(F.to_date("received_at"), "quarter")).distinct().collect()
     return {
-        f"{start.year}-Q{(start.month + 2) // 3}": _between(rows, start, F.add_months(F.lit(start), 3))
+        _quarter_name(start): _between(rows, start, F.add_months(F.lit(start), 3))
         for (start,) in sorted(starts)
     }
 
 
+def _quarter_name(day: date) -> str:
+    return f"{day.year}-Q{(day.month + 2) // 3}"
+
+
 def _between(rows: DataFrame, start: date, end: date | Column) -> DataFrame:
     return rows.where(~received_before(start) & received_before(end))

@@ -38,10 +38,9 @@ class DeliveryLoader:
         The sales are published before the record. After a stop between the two, the next run
         replaces the same file names with the same rows.
         """
+        unrecorded = lookup_join(deliveries, self.record.read(), ["file_id"], "left_anti")
         new, ids = stage_and_measure(
-            lookup_join(deliveries.select(*_DELIVERY), self.record.read(), ["file_id"], "left_anti"),
-            lowest=F.min("file_id"),
-            highest=F.max("file_id"),
+            unrecorded.select(*_DELIVERY), lowest=F.min("file_id"), highest=F.max("file_id")
         )
         if ids["lowest"] is None:
             return
@@ -65,7 +64,8 @@ class DeliveryLoader:
             .selectExpr(*_DELIVERY, "usable", "true AS is_new")
             .union(incumbents.selectExpr(*_DELIVERY, "true AS usable", "false AS is_new"))
         )
-        latest = latest_per_key(contenders.where("usable"), ["file_name"], ["received_at", "file_id"])
+        order = ["received_at", "file_id"]
+        latest = latest_per_key(contenders.where("usable"), ["file_name"], order)
         judged = contenders.join(latest.selectExpr("file_id", "true AS wins"), "file_id", "left")
         status = F.when(F.col("wins"), "loaded").when(F.col("usable"), "superseded")
         return judged.withColumn("status", status.otherwise("refused"))

@@ -8,7 +8,6 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.functions.money import sum_or_zero
 from salesflow.jobs.merges import SALE_FIXES
 from salesflow.operators.joins import lookup_join
 from salesflow.operators.totals import (

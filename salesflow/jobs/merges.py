@@ -89,7 +89,7 @@ class MergedTable:
         self.table.overwrite(rows.withColumns(bookkeeping))
 
     def read(self) -> DataFrame:
-        """The current rows. Relative to the first content, `action` is kept, updated or inserted."""
+        """The current rows. Against the first content, `action` is kept, updated or inserted."""
         return self.table.read().where("NOT removed").drop("version", "removed")
 
     def merge(self, changes: DataFrame) -> MergeCounts:

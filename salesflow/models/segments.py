@@ -22,7 +22,8 @@ def segment_customers(
     everything. Segments are numbered from 0 by rising revenue.
     """
     customers = stage(
-        sales.where(F.col("cliente_id").isNotNull() & F.col("data_venda").between(first_day, last_day))
+        sales.dropna(subset="cliente_id")
+        .where(F.col("data_venda").between(first_day, last_day))
         .groupBy("cliente_id")
         .agg(
             F.datediff(F.lit(last_day), F.max("data_venda")).alias("recency_days"),

@@ -59,7 +59,7 @@ def _count(pairs: DataFrame) -> DataFrame:
 
 
 def _pairs_by_chunk(items: DataFrame, chunk_size: int) -> DataFrame:
-    """Pairs of what remains of bulk baskets, with each pair of chunks as a separate unit of work."""
+    """Pairs of what remains of bulk baskets, with each pair of chunks as a unit of work."""
     chunk_counts = items.groupBy("basket").agg(F.ceil(F.count("*") / chunk_size).alias("chunks"))
     numbered = lookup_join(items, chunk_counts, ["basket"], "inner").withColumn(
         "chunk", F.pmod(F.xxhash64("item"), F.col("chunks"))

@@ -41,6 +41,23 @@ def lookup_join(
     return facts.join(lookup, salted_keys, how).drop(_SALT)
 
 
+def expanding_join(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    """Left-join rows, one per integer key, to `details` in which a key may be hot.
+
+    Adaptive execution cannot split the right side of a left join. Unless the details are small
+    enough to broadcast, those of a hot key are spread over all partitions instead.
+    """
+    details = details.dropna(subset=key)
+    if fits_broadcast(details):
+        return rows.join(F.broadcast(details), key, "left")
+    details, rows, keys = _spread_hot_keys(details.withColumn("_matched", F.lit(True)), rows, [key])
+    joined = rows.join(details, keys, "left")
+    if _SALT in keys:
+        # A hot key has details somewhere, so a copy of its row that met none is surplus.
+        joined = joined.where(F.col("_matched") | (F.col(_SALT) == 0))
+    return joined.drop(_SALT, "_matched")
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop the rows whose key is not `wanted` if that takes no shuffle; otherwise keep them all.
 
@@ -77,7 +94,10 @@ def as_of_join(facts: DataFrame, changes: DataFrame, key: str, time: str, value:
 def _spread_hot_keys(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Salt the facts of hot keys and repeat their lookup rows; return both and the new keys."""
+    """Salt the facts of hot keys and repeat their lookup rows; return both and the new keys.
+
+    The salt of a hot key counts from 1, and that of any other key is 0.
+    """
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot_share = max(0.5 / partitions, _MIN_HOT_SHARE)
     key_hash = F.xxhash64(*keys)
@@ -88,8 +108,8 @@ def _spread_hot_keys(
     is_hot = key_hash.isin(hot_hashes)
     # The input partition is the salt. Unlike a random number it is the same when a task is
     # retried, and unlike a hash of the row it also separates identical rows.
-    salt = F.when(is_hot, F.spark_partition_id() % partitions).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, partitions - 1).otherwise(0))
+    salt = F.when(is_hot, F.spark_partition_id() % partitions + 1).otherwise(0)
+    every_salt = F.when(is_hot, F.sequence(F.lit(1), F.lit(partitions))).otherwise(F.lit([0]))
     return (
         facts.withColumn(_SALT, salt),
         lookup.withColumn(_SALT, F.explode(every_salt)),

@@ -103,7 +103,7 @@ def slice_by_value(counts: DataFrame, keys: Sequence[str], value: str) -> DataFr
     if isinstance(data_type, DecimalType) and data_type.precision <= _MAX_SLICEABLE_PRECISION:
         # The leading half of the digits names the slice and the other half the value within it.
         width = 10.0 ** (data_type.precision // 2 - data_type.scale)
-        # Known to be non-null, a slice adds no filter that would keep its readers from sharing a scan.
+        # A nullable slice would add a filter that keeps its two readers from sharing one scan.
         return counts.withColumn(SLICE, F.zeroifnull(F.floor(F.col(value).cast("double") / width)))
     return slice_by_range(counts, [*keys, value])
 

@@ -8,7 +8,19 @@ from salesflow.jobs.etl import PRODUCT_BALANCE
 from salesflow.jobs.extract import quarantine_lines
 from salesflow.jobs.review import publish_balance_without_outliers
 from salesflow.operators import gaps, outliers, trimming, variation
-from salesflow.quality import alerts, deliveries, drift, duplicates, keys, lines, sampling, scorecard
+from salesflow.quality import (
+    alerts,
+    deliveries,
+    drift,
+    duplicates,
+    keys,
+    lines,
+    profile,
+    refunds,
+    repairs,
+    sampling,
+    scorecard,
+)
 from salesflow.sinks.folders import OutputFolder
 from salesflow.sources.tables import read_ledger, read_register, read_table
 from salesflow.storage.scratch import scratch_folder
@@ -21,6 +33,11 @@ def rejected_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recovered_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that can be won back from padded, separated and glued store lines."""
+    return with_double_amounts(repairs.recover_records(read_table(spark, data_dir, "vendas_txt")))
+
+
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line counts, control total and status of each store file, and which files are copies."""
     audit = deliveries.audit_deliveries(
@@ -34,6 +51,11 @@ def customer_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.customer_line_faults(read_table(spark, data_dir, "clientes_wide_csv"))
 
 
+def sales_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, distinct values, extremes and the most frequent value of each sale field."""
+    return profile.profile_columns(read_ledger(spark, data_dir).select(*SALE_FIELDS))
+
+
 def orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales whose customer is not in the register."""
     sales = read_ledger(spark, data_dir).select(*SALE_FIELDS)
@@ -61,6 +83,11 @@ def missing_sale_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.missing_ranges(read_ledger(spark, data_dir), "venda_id")
 
 
+def uncovered_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds beyond what the customer had paid for the product by that day."""
+    return with_double_amounts(refunds.uncovered_refunds(read_ledger(spark, data_dir)))
+
+
 def totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, whether the customer and product reports agree, and why not."""
     sales, register = read_ledger(spark, data_dir), read_register(spark, data_dir)

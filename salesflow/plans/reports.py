@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesflow.columns import SALE_FIELDS
 from salesflow.functions.money import with_double_amounts
 from salesflow.jobs.detail import enrich_sales
+from salesflow.quality.duplicates import duplicate_customer_groups
 from salesflow.reports import customers, estimates, months, products
 from salesflow.sources.tables import read_ledger, read_register
 
@@ -26,6 +27,12 @@ def sales_with_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_double_amounts(enrich_sales(sales, read_register(spark, data_dir)))
 
 
+def person_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total, number of sales and average ticket per person, across their duplicate ids."""
+    groups = duplicate_customer_groups(read_register(spark, data_dir))
+    return with_double_amounts(customers.person_summary(read_ledger(spark, data_dir), groups))
+
+
 def product_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The financial report by product and month, with subtotals and a grand total."""
     return with_double_amounts(products.month_rollup(read_ledger(spark, data_dir)))
@@ -67,6 +74,16 @@ def flagged_month_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_double_amounts(months.flagged_month_contributions(read_ledger(spark, data_dir)))
 
 
+def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue, split into volume, ticket, new and lost products."""
+    return with_double_amounts(months.revenue_bridge(read_ledger(spark, data_dir)))
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within how many days half, 95%, 99% and all of each month's sales arrived."""
+    return months.arrival_delays(read_ledger(spark, data_dir))
+
+
 def late_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each month's revenue changed after the month had ended."""
     return with_double_amounts(months.late_sales_restatement(read_ledger(spark, data_dir)))

@@ -1,5 +1,6 @@
 WITH sales AS (
-    SELECT *, received_at::DATE AS received_on, count(venda_id) OVER (PARTITION BY venda_id) AS copies,
+    SELECT *, received_at::DATE AS received_on,
+           count(venda_id) OVER (PARTITION BY venda_id) AS copies,
            EXISTS (SELECT 1 FROM clientes c WHERE c.cliente_id = v.cliente_id) AS is_known
     FROM vendas v
 )

@@ -3,7 +3,8 @@ WITH RECURSIVE passes AS (
     FROM vendas WHERE produto_id IS NOT NULL AND valor IS NOT NULL GROUP BY 1
     UNION ALL
     SELECT produto_id, done + 1, all_rows, list_filter(kept, lambda x: x <= q3 + 1.5 * (q3 - q1))
-    FROM (SELECT *, kept[(len(kept) + 3) // 4] AS q1, kept[(3 * len(kept) + 3) // 4] AS q3 FROM passes)
+    FROM (SELECT *, kept[(len(kept) + 3) // 4] AS q1, kept[(3 * len(kept) + 3) // 4] AS q3
+          FROM passes)
     WHERE q1 <> q3 AND kept[-1] > q3 + 1.5 * (q3 - q1)
 ),
 final AS (SELECT * FROM passes QUALIFY done = max(done) OVER (PARTITION BY produto_id))

@@ -10,7 +10,8 @@ FROM (
                list_transform(
                    regexp_extract_all(line_text || ',', '("(?:[^"\\]|\\.)*"|[^,]*),', 1),
                    lambda field: nullif(
-                       CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '\"', '"') ELSE field END,
+                       CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '\"', '"')
+                            ELSE field END,
                        ''
                    )
                ) AS fields

@@ -9,7 +9,8 @@ ranked AS (
            sum(total) OVER (PARTITION BY first_day) AS revenue
     FROM totals
 )
-SELECT strftime(r.first_day, '%Y-%m') AS mes, r.place, r.produto_id, r.total::DOUBLE AS total_vendas,
+SELECT strftime(r.first_day, '%Y-%m') AS mes, r.place, r.produto_id,
+       r.total::DOUBLE AS total_vendas,
        100 * r.total::DOUBLE / nullif(r.revenue, 0)::DOUBLE AS share_percent,
        p.place AS previous_place
 FROM ranked r

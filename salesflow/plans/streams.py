@@ -41,8 +41,7 @@ def stream_daily_product_balance(spark: SparkSession, data_dir: str) -> DataFram
     sales = arriving_rows(spark, data_dir)
     balance = LiveDailyBalance(spark, scratch_folder(spark))
     set_aside = UntimelySales(spark, scratch_folder(spark))
-    for query in [balance.start(sales), set_aside.start(sales)]:
-        query.awaitTermination()
+    concurrently(spark, lambda: balance.catch_up(sales), lambda: set_aside.catch_up(sales))
     return with_double_amounts(balance.read())
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from salesflow.functions.parsing import parse_date, parse_integer
 from salesflow.sources.delimited import CUSTOMER_HEADER, DATE_PATTERN, DIALECT
 from salesflow.sources.fixed_width import is_record, parse_lines
-from salesflow.sources.layouts import STORE_LAYOUT, Layout, TextField
+from salesflow.sources.layouts import STORE_LAYOUT, Layout
 
 
 def rejection_reason() -> Column:
@@ -20,9 +20,8 @@ def faulty_lines(lines: DataFrame, layout: Layout = STORE_LAYOUT) -> DataFrame:
     A damaged line has the right length and is kept as a record. Its reason lists every unreadable
     field as bad_<name>.
     """
-    typed = [field.name for field in layout.fields if not isinstance(field, TextField)]
-    damage = F.concat_ws(",", *(F.when(F.isnull(name), f"bad_{name}") for name in typed))
-    reason = F.when(is_record(), damage).otherwise(rejection_reason())
+    damage = (F.when(F.isnull(name), f"bad_{name}") for name in layout.typed_names)
+    reason = F.when(is_record(), F.concat_ws(",", *damage)).otherwise(rejection_reason())
     # Spark would copy the whole parse into a filter on a plain column, but not on an exploded one.
     judged = F.explode(F.array(reason)).alias("reason")
     return (

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from salesflow.columns import CUSTOMER_FIELDS
 from salesflow.functions.dates import completed_years, month_label, month_of, months_apart
 from salesflow.functions.money import percent_of
-from salesflow.operators.joins import lookup_join
+from salesflow.operators.joins import expanding_join, lookup_join
 from salesflow.operators.totals import (
     measure_columns,
     merged_subtotal_columns,
@@ -59,10 +59,26 @@ def pair_with_names(customer_subtotals: DataFrame, names: DataFrame) -> DataFram
     Joining after the aggregation shuffles one row per customer instead of one per sale, so a
     walk-in account with a third of all sales is a row like any other.
     """
-    named = customer_subtotals.join(names, "cliente_id", "left")
+    named = expanding_join(customer_subtotals, names, "cliente_id")
     return scale_subtotals(named, F.coalesce("copies", F.lit(1)))
 
 
+def person_summary(sales: DataFrame, groups: DataFrame) -> DataFrame:
+    """The measures per person_id, and the number of customer_ids under which that person bought.
+
+    `groups` gives each registered cliente_id, once, the group_id of its person. Any other buyer is
+    a person alone. Unlike in the customer summary, every sale counts exactly once.
+    """
+    person = F.coalesce("group_id", "cliente_id").alias("person_id")
+    return (
+        subtotals(sales, ["cliente_id"])
+        .join(groups, "cliente_id", "left")
+        .groupBy(person)
+        .agg(F.count("cliente_id").alias("customer_ids"), *merged_subtotal_columns())
+        .select("person_id", "customer_ids", *measure_columns())
+    )
+
+
 def revenue_ranking(sales: DataFrame) -> DataFrame:
     """All buyers by falling revenue, with the running total and its share of all revenue."""
     totals = (

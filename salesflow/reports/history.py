@@ -31,10 +31,8 @@ def customer_versions(customers: DataFrame, updates: DataFrame) -> DataFrame:
     changes = latest_per_key(updates, key + order, ["update_id"]).select(
         *key, *order, F.when(~F.col("is_deleted"), state).alias("state")
     )
-    events = slice_by_range(
-        changes.unionByName(registered.select(*key, state.alias("state")), allowMissingColumns=True),
-        key + order,
-    )
+    initial = registered.select(*key, state.alias("state"))
+    events = slice_by_range(changes.unionByName(initial, allowMissingColumns=True), key + order)
     effective = sliced_window(events, key, order, before=previous_value("state")).where(
         ~F.col("state").eqNullSafe(F.col("before"))
     )

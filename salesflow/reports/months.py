@@ -1,13 +1,16 @@
 """Reports that explain the monthly revenue series."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.functions.dates import month_label, month_of
-from salesflow.functions.money import percent_of, sum_or_zero
+from salesflow.functions.money import mean_amount, percent_of, sum_or_zero
+from salesflow.operators.quantiles import quantile, value_counts
 from salesflow.operators.variation import DEFAULT_LIMIT_PERCENT, month_over_month, monthly_totals
 from salesflow.storage.scratch import stage
 
+_DELAY_FRACTIONS = {"median_days": 0.5, "p95_days": 0.95, "p99_days": 0.99, "max_days": 1}
+
 
 def flagged_month_contributions(
     sales: DataFrame, limit_percent: float = DEFAULT_LIMIT_PERCENT
@@ -16,30 +19,69 @@ def flagged_month_contributions(
 
     A month's contribution_points add up to its percent variation.
     """
-    dated = sales.where(F.col("data_venda").isNotNull())
-    product_totals = stage(monthly_totals(dated, by=["produto_id"]).drop("row_count"))
-    overall = monthly_totals(product_totals, "month", "total_vendas")
-    series = month_over_month(overall, limit_percent)
-    # Two rows per flagged month, which the calendar bounds.
-    compared = series.where("flagged").select(
+    totals = stage(monthly_totals(sales.dropna(subset="data_venda"), by=["produto_id"]))
+    series = month_over_month(monthly_totals(totals, "month", "total_vendas"), limit_percent)
+    change = F.col("total_vendas") - F.col("total_mes_anterior")
+    return _beside_previous_month(totals, series.where("flagged")).select(
         "mes",
-        month_label("previous_month").alias("previous_mes"),
-        F.col("total_mes_anterior").alias("base"),
-        F.posexplode(F.array("previous_month", "month")).alias("side", "month"),
+        "produto_id",
+        "previous_mes",
+        "total_vendas",
+        "total_mes_anterior",
+        change.alias("total_change"),
+        percent_of(change, F.col("base")).alias("contribution_points"),
     )
-    total = F.col("total_vendas")
-    change = total - F.col("total_mes_anterior")
+
+
+def revenue_bridge(sales: DataFrame) -> DataFrame:
+    """Each month's total_change from the month present before it, split into four causes.
+
+    new_products and lost_products sold in only one of the two months. For the other products,
+    volume_effect is the change in their number of sales at their earlier average ticket, to the
+    cent, and ticket_effect is the rest. The four add up to the change exactly.
+    """
+    totals = stage(monthly_totals(sales.dropna(subset=["data_venda", "valor"]), by=["produto_id"]))
+    series = month_over_month(monthly_totals(totals, "month", "total_vendas"))
+    sold, sold_before = F.col("row_count"), F.col("previous_row_count")
+    change = F.col("total_vendas") - F.col("total_mes_anterior")
+    by_volume = mean_amount(F.col("total_mes_anterior") * (sold - sold_before), sold_before)
+    in_both = (sold > 0) & (sold_before > 0)
+    causes = {
+        "total_change": change,
+        "volume_effect": F.when(in_both, by_volume),
+        "ticket_effect": F.when(in_both, change - by_volume),
+        "new_products": F.when(sold_before == 0, change),
+        "lost_products": F.when(sold == 0, change),
+    }
     return (
-        product_totals.join(F.broadcast(compared), "month")
-        .groupBy("mes", "produto_id", "previous_mes", "base")
-        .agg(
-            sum_or_zero(F.when(F.col("side") == 1, total)).alias("total_vendas"),
-            sum_or_zero(F.when(F.col("side") == 0, total)).alias("total_mes_anterior"),
-        )
-        .withColumns(
-            {"total_change": change, "contribution_points": percent_of(change, F.col("base"))}
-        )
-        .drop("base")
+        _beside_previous_month(totals, series.dropna(subset="previous_month"))
+        .groupBy("mes", "previous_mes")
+        .agg(*(sum_or_zero(cause).alias(name) for name, cause in causes.items()))
+    )
+
+
+def arrival_delays(sales: DataFrame) -> DataFrame:
+    """Per month of sale, the days within which half, 95%, 99% and all of its sales had arrived.
+
+    This tells how long a stream or a month's closing has to wait. A month has one row per length
+    of delay when it is ranked, which the calendar bounds.
+    """
+    delays = sales.select(
+        month_of("data_venda").alias("month"),
+        F.datediff(F.to_date("received_at"), "data_venda").alias("delay"),
+    )
+    month = Window.partitionBy("month")
+    ranks = {
+        "last_rank": F.sum("frequency").over(month.orderBy("delay")),
+        "group_size": F.sum("frequency").over(month),
+    }
+    figures = (quantile("delay", share).alias(name) for name, share in _DELAY_FRACTIONS.items())
+    return (
+        value_counts(delays, "delay", ["month"])
+        .withColumns(ranks)
+        .groupBy("month")
+        .agg(month_label("month").alias("mes"), F.sum("frequency").alias("sale_rows"), *figures)
+        .drop("month")
     )
 
 
@@ -66,3 +108,31 @@ def late_sales_restatement(sales: DataFrame) -> DataFrame:
             "days_to_complete",
         )
     )
+
+
+def _beside_previous_month(totals: DataFrame, series: DataFrame) -> DataFrame:
+    """Per month of `series` and product: its `monthly_totals` then and before, zero if absent.
+
+    `base` is the earlier month's total over all products.
+    """
+    # Two rows per month of the series, which the calendar bounds.
+    compared = series.select(
+        "mes",
+        month_label("previous_month").alias("previous_mes"),
+        F.col("total_mes_anterior").alias("base"),
+        F.posexplode(F.array("month", "previous_month")).alias("steps_back", "month"),
+    )
+
+    def figure(name: str, steps_back: int) -> Column:
+        return F.zeroifnull(F.max(F.when(F.col("steps_back") == steps_back, F.col(name))))
+
+    return (
+        totals.join(F.broadcast(compared), "month")
+        .groupBy("mes", "produto_id", "previous_mes", "base")
+        .agg(
+            figure("total_vendas", 0).alias("total_vendas"),
+            figure("total_vendas", 1).alias("total_mes_anterior"),
+            figure("row_count", 0).alias("row_count"),
+            figure("row_count", 1).alias("previous_row_count"),
+        )
+    )

@@ -23,8 +23,8 @@ def write_fixed_width(rows: DataFrame, layout: Layout, path: str, quarantine_pat
     """
     is_set_aside = _has_oversized_field(layout)
     lines = rows.where(~is_set_aside).select(_joined_fields(layout))
-    offenders = (F.when(_is_oversized(field), field.name) for field in layout.fields)
-    set_aside = rows.where(is_set_aside).withColumn("oversized_fields", F.concat_ws(",", *offenders))
+    names = F.concat_ws(",", *(F.when(_is_oversized(field), field.name) for field in layout.fields))
+    set_aside = rows.where(is_set_aside).withColumn("oversized_fields", names)
     concurrently(
         rows.sparkSession,
         lambda: lines.write.mode("overwrite").text(path),

@@ -131,6 +131,11 @@ class Layout:
         """The field names in declared order."""
         return [field.name for field in self.fields]
 
+    @property
+    def typed_names(self) -> list[str]:
+        """The names of the fields that can be unreadable: all but free text."""
+        return [field.name for field in self.fields if not isinstance(field, TextField)]
+
     @property
     def line_length(self) -> int:
         """The only length that a line of this layout may have."""

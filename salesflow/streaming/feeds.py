@@ -5,6 +5,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from salesflow.storage import filesystem
@@ -14,16 +15,14 @@ DEFAULT_BATCHES = 3
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The line_text of the UTF-8 files that arrive in a folder, oldest file first."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder).select(F.col("value").alias("line_text"))
+    return _file_reader(spark, files_per_batch).text(folder).selectExpr("value AS line_text")
 
 
 def stream_rows(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int
 ) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, oldest file first."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return reader.schema(schema).parquet(folder)
+    return _file_reader(spark, files_per_batch).schema(schema).parquet(folder)
 
 
 def replay_rows(rows: DataFrame, folder: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
@@ -47,6 +46,12 @@ def replay_lines(lines: DataFrame, folder: str, batches: int = DEFAULT_BATCHES)
     return stream_lines(spark, folder, _schedule_files(spark, folder, batches))
 
 
+def _file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    # By default Spark silently skips a file that is dated a week before the newest one it has seen,
+    # as a delayed delivery may well be.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def _file_count(rows: DataFrame, batches: int) -> int:
     """So many files that each batch is read by as many tasks as the table was."""
     return batches * max(1, rows.rdd.getNumPartitions())

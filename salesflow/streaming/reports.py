@@ -145,4 +145,6 @@ def _measure_schema(suffix: str = "") -> str:
 
 def _untimely_reason(wait_days: int) -> Column:
     delay = F.datediff(F.to_date("received_at"), "data_venda")
-    return F.when(delay.isNull(), "undated").when(delay < 0, "future").when(delay > wait_days, "late")
+    return (
+        F.when(delay.isNull(), "undated").when(delay < 0, "future").when(delay > wait_days, "late")
+    )

@@ -1,14 +1,13 @@
-"""What all streaming jobs share: how they start, and an output that batches can be repeated into."""
+"""What all streaming jobs share: how they start, and an output that tolerates repeated batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from salesflow.settings import default_settings
 from salesflow.storage import filesystem
 from salesflow.storage.frames import conform, empty_frame
 
@@ -53,7 +52,8 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self.write_batch)
         )
-        with _default_settings(self.spark, _STATE_ON_DISK if self.has_large_state else {}):
+        # A query copies the session's settings when it starts.
+        with default_settings(self.spark, _STATE_ON_DISK if self.has_large_state else {}):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -100,16 +100,3 @@ class BatchLog:
         if not filesystem.exists(self.spark, path):
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(path)
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -31,9 +31,10 @@ AMOUNTS = [
 ]
 DAYS = [
     None,
-    *map(date.fromisoformat, ["2000-01-01", "2014-02-28", "2024-01-31", "2024-02-01", "2024-02-28"]),
-    *map(date.fromisoformat, ["2024-02-29", "2024-03-10", "2024-06-15", "2024-09-30", "2024-10-01"]),
-    *map(date.fromisoformat, ["2024-11-03", "2024-11-30", "2024-12-01", "2042-03-15"]),
+    *map(date.fromisoformat, ["2000-01-01", "2014-02-28", "2024-01-31", "2024-02-01"]),
+    *map(date.fromisoformat, ["2024-02-28", "2024-02-29", "2024-03-10", "2024-06-15"]),
+    *map(date.fromisoformat, ["2024-09-30", "2024-10-01", "2024-11-03", "2024-11-30"]),
+    *map(date.fromisoformat, ["2024-12-01", "2042-03-15"]),
 ]
 DELAYS = [timedelta(hours=hours) for hours in (0, 0, 2.5, 24, 168, 191.99, 192, 900, -1)]
 
@@ -45,6 +46,10 @@ ODD_STORE_LINES = [
     store_line(1)[:-1],
     store_line(1) + " ",
     store_line(1) * 40,
+    store_line(1) + " " * 31,
+    "🎁" * 31 + store_line(2),
+    "00001;00002|00003\t00000450,20240229",
+    "0001;000002;00003;00000450;20240229",
     "    7+0001-0001-000015020240229",
     "7     1    2     250   20240301",
     "1.5  1e3  0x1F 1 2     20230229",
@@ -119,7 +124,8 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
         return random.sample(rows + random.sample(rows, len(rows) // 8), len(rows) * 9 // 8)
 
     sale_ids = [None] * 12 + [*range(-70, 200), 2**24, 2**44 - 1, 2**44, 2**61]
-    sales = [(pick(sale_ids), *state, arrival(state[3])) for state in (sale_state() for _ in range(400))]
+    states = (sale_state() for _ in range(400))
+    sales = [(pick(sale_ids), *state, arrival(state[3])) for state in states]
     sales.append((201, 2, 2, Decimal("99999999.99"), date(2024, 7, 1), datetime(2025, 1, 1)))
     updates = [
         (number, random.randint(1, 8), random.random() < 0.3, pick(NAMES[:5]), pick(BIRTHS[:2]))
@@ -130,14 +136,15 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
         (number, random.randint(180, 210), random.random() < 0.3, *sale_state(), arrival(DAYS[3]))
         for number in range(50)
     ]
+    listed = [None, 2, 3, 4, 5, *range(20, 40)]
     floats = [None, float("nan"), float("inf"), float("-inf"), 0.0, -0.0, -4.0, 1.5, 2.0, 2.25, 3.0]
     return {
         "vendas": with_repeats(sales),
         "vendas_fixes": with_repeats(fixes),
-        "vendas_reviews": [(key, random.random() < 0.3, arrival(pick(DAYS))) for key in range(150, 220)],
-        "clientes": with_repeats(
-            [(pick([None, 2, 3, 4, 5, *range(20, 40)]), pick(NAMES), pick(BIRTHS)) for _ in range(64)]
-        ),
+        "vendas_reviews": [
+            (key, random.random() < 0.3, arrival(pick(DAYS))) for key in range(150, 220)
+        ],
+        "clientes": with_repeats([(pick(listed), pick(NAMES), pick(BIRTHS)) for _ in range(64)]),
         "clientes_updates": with_repeats(updates),
         "clientes_csv": _files({1: ["cliente_id,nome,data_nascimento", *ODD_CUSTOMER_LINES]}),
         "clientes_wide_csv": _files(
@@ -151,7 +158,9 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
         **_store_deliveries(random),
         "layout_fields": LAYOUT_FIELDS,
         "vendas_wide_txt": [(1, number, *line) for number, line in enumerate(WIDE_LINES, 1)],
-        "events": [(key % 50, pick(CUSTOMERS), pick(floats)) for key in range(60)] + [(7, 1, 1e300)],
+        "events": [
+            (key % 50, pick(CUSTOMERS), pick(floats)) for key in range(60)
+        ] + [(7, 1, 1e300)],
         "orders": [(key, pick(floats), pick([None, arrival(pick(DAYS))])) for key in range(120)],
     }
 
@@ -172,7 +181,9 @@ def _store_deliveries(random: Random) -> dict[str, list[tuple]]:
     batch = lines(4)
     contents = {1: lines(60) + ODD_STORE_LINES, 2: batch, 3: batch, 4: batch[::-1], 5: ["junk"]}
     # File 7 was never announced, and file 8 has holes in its line numbers.
-    stored = _files({**contents, 7: lines(2)}) + [(8, 3 * n + 2, line) for n, line in enumerate(batch)]
+    stored = _files({**contents, 7: lines(2)}) + [
+        (8, 3 * n + 2, line) for n, line in enumerate(batch)
+    ]
     names = {1: "a.txt", 2: "b.txt", 3: "b.txt", 4: "B.txt", 5: "a.txt", 6: "b.txt", 8: "B.txt"}
     days = {1: 1, 2: 9, 3: 9, 4: 20, 5: 25, 6: 28, 8: 2}
     deliveries = [(key, name, datetime(2024, 1, days[key])) for key, name in names.items()]

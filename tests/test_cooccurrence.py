@@ -27,7 +27,9 @@ def test_counts_equal_those_of_listing_every_pair(spark, ordinary_size):
 
 def test_giant_baskets_count_without_being_expanded(spark):
     # Two baskets of five billion pairs each, which overlap in three items.
-    giants = spark.range(200_000).selectExpr("id div 100000 AS basket", "id - 3 * (id div 100000) AS item")
+    giants = spark.range(200_000).selectExpr(
+        "id div 100000 AS basket", "id - 3 * (id div 100000) AS item"
+    )
     small = frame(spark, "basket bigint, item bigint", [(2, 5), (2, 6), (3, 5), (3, 150_000)])
     assert pairs_of(giants.union(small)) == [
         (5, 6, 2),

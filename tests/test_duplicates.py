@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from salesflow.operators.components import connected_components
 from salesflow.operators.spelling import one_edit_links
-from salesflow.plans import quality
+from salesflow.plans import quality, reports
 from salesflow.quality.duplicates import duplicate_customer_groups
-from tests.support import frame, in_order, table_rows
+from tests.support import assert_same_rows, frame, in_order, table_rows
 
 
 def within_one_edit(a: str, b: str) -> bool:
@@ -43,6 +43,22 @@ def test_groups_of_the_tables(spark, request, tables):
     assert in_order(quality.duplicate_customer_groups(spark, data_dir)) == expected
 
 
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_a_person_has_the_sales_of_all_their_ids_once(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    groups = groups_by_comparing_pairs(table_rows(data_dir, "clientes"))
+    person_of, sales = {key: person for key, person, _ in groups}, defaultdict(list)
+    for sale_id, customer, _, amount, *_ in table_rows(data_dir, "vendas"):
+        sales[person_of.get(customer, customer)].append((sale_id, customer, amount))
+
+    def measures(rows):
+        sale_ids, customers, amounts = ([x for x in each if x is not None] for each in zip(*rows))
+        return len(set(customers)), float(sum(amounts)) if amounts else None, len(sale_ids)
+
+    summary = reports.person_summary(spark, data_dir).drop("ticket_medio")
+    assert_same_rows(summary, [(person, *measures(rows)) for person, rows in sales.items()])
+
+
 def test_every_kind_of_edit_at_every_position(spark, no_broadcast):
     random, born = Random(6), date(1990, 1, 1)
     names = ["".join(random.choices("aÉé🌻 ", k=random.randint(1, 7))) for _ in range(400)]

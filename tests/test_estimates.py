@@ -101,7 +101,9 @@ def test_the_review_sample_is_drawn_fairly_from_distinct_sales(spark, data_dir):
     drawn = {(*row[1:4], Decimal(str(row.valor)), row.data_venda) for row in sample}
 
     assert len(drawn) == len(sample) and drawn <= sales
-    assert Counter(row.mes for row in sample) == {key: min(size, 100) for key, size in sizes.items()}
+    assert Counter(row.mes for row in sample) == {
+        key: min(size, 100) for key, size in sizes.items()
+    }
     for row in sample:
         assert (row.population_size, row.weight) == (sizes[row.mes], max(1, sizes[row.mes] / 100))
     for trait in (lambda row: row[4].day <= 15, lambda row: row[3] > 100):

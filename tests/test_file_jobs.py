@@ -20,9 +20,10 @@ from salesflow.jobs.etl import (
     run_sales_etl,
 )
 from salesflow.plans.files import BALANCE_SCHEMA, DETAIL_SCHEMA, SUMMARY_SCHEMA
+from salesflow.plans.statements import statement
 from salesflow.sinks.folders import FORMATS, OutputFolder
 from salesflow.sources.delimited import CUSTOMER_HEADER
-from tests.support import frame, in_order, store_line, write_lines
+from tests.support import assert_matches_sql, frame, in_order, store_line, write_lines
 
 CUSTOMERS = [CUSTOMER_HEADER, "1,João Silva,1980-05-12", "2,Maria Souza,1995-07-30"]
 
@@ -101,7 +102,9 @@ def test_repeated_unknown_and_nameless_customers(spark, tmp_path):
         product_groups=1,
     )
     summary, balance = reports(spark, output)
-    assert summary[:3] == [(1, "Ana", 20.0, 2, 10.0), (1, "Anna", 10.0, 1, 10.0), (2, None, 10.0, 1, 10.0)]
+    assert summary[:3] == [
+        (1, "Ana", 20.0, 2, 10.0), (1, "Anna", 10.0, 1, 10.0), (2, None, 10.0, 1, 10.0)
+    ]
     assert summary[3:] == [(3, None, 10.01, 2, 5.01)]
     assert balance == [(1, 30.01, 4, 7.5)]
 
@@ -116,7 +119,9 @@ def test_a_refused_run_leaves_the_reports_untouched(tmp_path, command):
     assert contents(tmp_path / "out") == before
 
 
-def test_a_run_that_stopped_between_its_writes_is_started_again(spark, tmp_path, command, monkeypatch):
+def test_a_run_that_stopped_between_its_writes_is_started_again(
+    spark, tmp_path, command, monkeypatch
+):
     output, write = OutputFolder(str(tmp_path / "out")), OutputFolder.write
     assert command("etl", sales=[store_line(1, 7, 7)]) == 0
 
@@ -157,7 +162,9 @@ def test_detail_and_daily_balance_have_one_folder_per_date(spark, tmp_path, comm
         folders = sorted(path.name for path in (tmp_path / "out" / name).glob("data_venda=*"))
         assert folders == [f"data_venda=2023-04-0{day}" for day in range(1, 9)]
     detail = OutputFolder(str(tmp_path / "out")).read(spark, SALES_DETAIL, DETAIL_SCHEMA)
-    assert in_order(detail)[0] == (1, 1, 10001, 480.0, date(2023, 4, 1), "João Silva", date(1980, 5, 12))
+    assert in_order(detail)[0] == (
+        1, 1, 10001, 480.0, date(2023, 4, 1), "João Silva", date(1980, 5, 12)
+    )
 
 
 def test_the_daily_balance_needs_a_sale(tmp_path, command):
@@ -182,6 +189,26 @@ def test_metrics_are_written_as_one_row(spark, tmp_path, command):
     assert in_order(figures) == [(2, 9, 1, 8, 0, 2, 4, 0, 0)]
 
 
+def test_ingest_takes_each_file_once_however_often_it_runs(spark, tmp_path):
+    write_lines(tmp_path / "customers", CUSTOMERS)
+    paths = [f"--{name}={tmp_path / name}" for name in ("sales", "customers", "output")]
+    for name, lines in {"first.txt": SALES[:5], "second.txt": [*SALES[5:], "junk"]}.items():
+        write_lines(tmp_path / "sales" / name, lines)
+        assert cli.run(spark, cli.parse_arguments(["ingest", *paths])) == 0
+    detail = spark.read.parquet(str(tmp_path / "output" / "detail"))
+    assert in_order(detail.groupBy("nome").count()) == [("João Silva", 5), ("Maria Souza", 3)]
+    assert spark.read.parquet(str(tmp_path / "output" / "quarantine")).count() == 1
+
+
+def test_a_named_query_is_written_under_its_name(spark, tmp_path, small_dir):
+    options = ["--tables", small_dir, "--output", str(tmp_path), "--format", "parquet"]
+    assert cli.run(spark, cli.parse_arguments(["query", "orphan_sales", *options])) == 0
+    stored = spark.read.parquet(str(tmp_path / "orphan_sales"))
+    assert_matches_sql(stored, statement("orphan_sales"), small_dir)
+    with pytest.raises(SystemExit):
+        cli.parse_arguments(["query", "no_such_query", *options])
+
+
 def test_the_module_runs_as_a_program(spark, tmp_path):
     arguments = [
         *("--customers", write_lines(tmp_path / "customers.csv", CUSTOMERS)),

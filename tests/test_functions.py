@@ -67,7 +67,9 @@ def test_means_take_halves_away_from_zero(spark):
 
 def test_a_change_of_exactly_the_limit_is_not_flagged(spark):
     pairs = [("0.45", "0.30", False), ("0.46", "0.30", True), ("0.15", "0.30", False)]
-    pairs += [("0.14", "0.30", True), ("-16", "-10", True), ("-14", "-10", False), ("5", "0", False)]
+    pairs += [
+        ("0.14", "0.30", True), ("-16", "-10", True), ("-14", "-10", False), ("5", "0", False)
+    ]
     cases = [(Decimal(now), Decimal(before), flag) for now, before, flag in pairs]
     cases += [(None, Decimal(1), False), (Decimal(1), None, False)]
     schema = "now decimal(28,2), before decimal(28,2)"

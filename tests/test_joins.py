@@ -3,7 +3,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from salesflow.operators.joins import as_of_join, lookup_join
+from salesflow.operators.joins import as_of_join, expanding_join, lookup_join, prefilter
 from tests.support import frame, in_order, plan_of, settings
 
 UNCOALESCED = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
@@ -48,6 +48,23 @@ def test_no_task_gets_a_whole_hot_key(spark, skewed, no_broadcast):
         assert largest_partition_share(as_of_join(skewed, lookup, "key", "time", "name")) < 0.1
 
 
+def test_a_hot_key_among_the_details_is_spread_without_changing_a_row(spark, skewed, no_broadcast):
+    rows = frame(spark, "key bigint, total int", [(1, 10), (4, 20), (5, 30), (None, 40)])
+    # Fewer input partitions than salts, so that some copies of the hot row meet no detail.
+    details = skewed.coalesce(16)
+    with settings(spark, UNCOALESCED):
+        joined = expanding_join(rows, details, "key")
+        assert largest_partition_share(joined) < 0.2
+        assert in_order(joined) == in_order(rows.join(details, "key", "left"))
+
+
+def test_a_prefilter_never_shuffles(spark, skewed):
+    small, large = (spark.range(2, size).toDF("key") for size in (8, 10**9))
+    assert in_order(prefilter(skewed, small, ["key"])) == [(4, 5), (7, 5)]
+    assert "hashpartitioning" not in plan_of(prefilter(skewed, small, ["key"]))
+    assert prefilter(skewed, large, ["key"]) is skewed
+
+
 def test_as_of_join_equals_a_search_per_fact(spark):
     random, keys, times = Random(3), [None, 1, 1, 1, *range(2, 30)], [None, *range(12)]
     facts = [(random.choice(keys), random.choice(times)) for _ in range(400)]
@@ -63,7 +80,9 @@ def test_as_of_join_equals_a_search_per_fact(spark):
 
     joined = as_of_join(
         frame(spark, "key int, time int", facts),
-        frame(spark, "key int, time int, state int", [(*at, state) for at, state in changes.items()]),
+        frame(
+            spark, "key int, time int, state int", [(*at, state) for at, state in changes.items()]
+        ),
         "key",
         "time",
         "state",

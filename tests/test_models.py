@@ -66,7 +66,9 @@ def test_typing_errors_are_ranked_first_without_seeing_later_verdicts(spark, med
     reviews = read_table(spark, medium_dir, "vendas_reviews")
     flipped = reviews.withColumn("is_error", F.col("is_error") != (F.col("reviewed_at") >= CUTOFF))
     again = score_typing_errors(read_ledger(spark, medium_dir).repartition(5), flipped, CUTOFF)
-    assert in_order(again.select("venda_id", "score")) == in_order(result.select("venda_id", "score"))
+    assert in_order(again.select("venda_id", "score")) == in_order(
+        result.select("venda_id", "score")
+    )
 
 
 def test_every_sale_gets_an_error_score(spark, awkward_dir):
@@ -111,10 +113,10 @@ def test_the_forecast_beats_last_month_without_seeing_the_future(spark, medium_d
 def test_every_product_gets_a_forecast(spark, awkward_dir):
     result = models.product_revenue_forecast(spark, awkward_dir)
     assert all(isfinite(row.forecast_total) for row in result.collect())
-    total_in = "coalesce(sum(valor) FILTER (strftime(data_venda, '%Y-%m') = '{}'), 0)::DOUBLE".format
+    total_in = "coalesce(sum(valor) FILTER (strftime(data_venda, '%Y-%m') = '{}'), 0)::DOUBLE"
     facts = f"""
-        SELECT produto_id, {total_in("2024-09")} AS last_month_total,
-               {total_in("2024-10")} AS actual_total
+        SELECT produto_id, {total_in.format("2024-09")} AS last_month_total,
+               {total_in.format("2024-10")} AS actual_total
         FROM vendas WHERE produto_id IS NOT NULL AND valor IS NOT NULL
         GROUP BY 1 HAVING bool_or({IN_HISTORY})"""
     assert_matches_sql(result.drop("forecast_total"), facts, awkward_dir)
@@ -167,7 +169,8 @@ def assert_full_lists_of_new_products(offers, owned):
     assert set(lists) <= set(owned)
     for customer, products in owned.items():
         candidates = catalogue - products
-        assert len(candidates & set(lists[customer])) == len(lists[customer]) == min(5, len(candidates))
+        offered = lists[customer]
+        assert len(candidates & set(offered)) == len(offered) == min(5, len(candidates))
 
 
 def test_offers_beat_best_sellers_without_seeing_the_future(spark, medium_dir, other_future):

@@ -15,11 +15,15 @@ from tests.support import frame, in_order, plan_of, settings
 
 random = Random(5)
 COLUMNS = {
-    "money": ("decimal(10,2)", [Decimal(random.randint(-(10**4), 10**9)) / 100 for _ in range(999)]),
+    "money": (
+        "decimal(10,2)", [Decimal(random.randint(-(10**4), 10**9)) / 100 for _ in range(999)]
+    ),
     "ties": ("int", [random.choice([-1, 0, 0, 7]) for _ in range(50)]),
     "single": ("int", [3]),
     "neighbouring integers": ("bigint", [2**62 + random.randint(0, 10**6) for _ in range(500)]),
-    "all magnitudes": ("double", [sign * 10.0**power for sign in (1, -1) for power in range(-320, 309)]),
+    "all magnitudes": (
+        "double", [sign * 10.0**power for sign in (1, -1) for power in range(-320, 309)]
+    ),
     "crowded doubles": ("double", [1.01, nextafter(1, 2)] + [1 + n * 1e-15 for n in range(500)]),
 }
 
@@ -40,9 +44,13 @@ def test_quantiles_equal_those_of_a_sorted_list(spark, name):
 def test_group_fences_equal_those_of_sorted_lists(spark, name):
     data_type, values = COLUMNS[name]
     groups = {0: values, 1: values[:2], 2: values[:9], 3: values[:1] * 5}
-    rows = frame(spark, f"key int, x {data_type}", [(key, x) for key in groups for x in groups[key]])
+    rows = frame(
+        spark, f"key int, x {data_type}", [(key, x) for key in groups for x in groups[key]]
+    )
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        fences = in_order(group_fences(value_counts(rows, "x", ["key"]), ["key"], "x", multiplier=0))
+        fences = in_order(
+            group_fences(value_counts(rows, "x", ["key"]), ["key"], "x", multiplier=0)
+        )
     assert fences == [
         (key, at_fraction(groups[key], 0.25), at_fraction(groups[key], 0.75)) for key in (0, 1, 2)
     ]
@@ -61,7 +69,8 @@ def test_only_values_strictly_above_the_fence_are_flagged(spark, caplog):
     values = ["-900", "1.00", "1.00", "1.00", "1.00", "1.00", "1.01", "1.02", "1.03"]
     rows = frame(spark, "x decimal(10,2)", [(Decimal(x),) for x in values])
     assert in_order(check_outliers(rows, "x").select("x", "fence")) == [(Decimal("1.03"), 1.025)]
-    assert "1 rows have x above 1.025 (Q3 1.01 plus 1.5 times the quartile range 0.01)" in caplog.text
+    report = "1 rows have x above 1.025 (Q3 1.01 plus 1.5 times the quartile range 0.01)"
+    assert report in caplog.text
     assert check_outliers(rows, "x", multiplier=2).isEmpty()
 
 

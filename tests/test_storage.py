@@ -59,7 +59,9 @@ def test_a_published_file_is_never_replaced(spark, tmp_path):
 def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path / "a table"), SCHEMA)
     assert table.read().isEmpty()
-    table.overwrite(spark.range(8, numPartitions=4).selectExpr("nullif(id, 0) AS key", "0 AS total"))
+    table.overwrite(
+        spark.range(8, numPartitions=4).selectExpr("nullif(id, 0) AS key", "0 AS total")
+    )
     before, earlier_reader = table.snapshot(), table.read()
 
     table.upsert(frame(spark, SCHEMA, [(None, 1), (9, 1), (9, 2)]), ["key"])

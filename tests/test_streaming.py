@@ -1,5 +1,6 @@
 """Streaming jobs: stops, restarts and batch boundaries must not show in their results."""
 
+import os
 from datetime import date, datetime
 from itertools import count, pairwise
 
@@ -57,7 +58,9 @@ def job_and_stream(spark, query, data_dir, folder):
     sales = replay_rows(read_ledger(spark, data_dir), feed, batches=5)
     register = read_register(spark, data_dir)
     if query == "stream_orphan_resolution":
-        updates = replay_rows(read_table(spark, data_dir, "clientes_updates"), f"{feed}2", batches=7)
+        updates = replay_rows(
+            read_table(spark, data_dir, "clientes_updates"), f"{feed}2", batches=7
+        )
         return OrphanResolution(spark, path, register), sales_and_updates(sales, updates)
     jobs = {
         "stream_customer_summary": LiveCustomerSummary(spark, path, register),
@@ -105,7 +108,9 @@ def test_a_replay_delivers_every_row_in_order_of_arrival(spark, tmp_path, odd_di
     sales, seen = read_ledger(spark, odd_dir), []
     writer = replay_rows(sales.repartition(3), str(tmp_path / "feed"), batches=4).writeStream
     writer = writer.foreachBatch(lambda batch, _: seen.append(batch.collect()))
-    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "job")).awaitTermination()
+    writer.trigger(availableNow=True).start(
+        checkpointLocation=str(tmp_path / "job")
+    ).awaitTermination()
     assert len(seen) == 4 and in_order(sum(seen, [])) == in_order(sales)
     for earlier, later in pairwise(seen):
         assert max(row.received_at for row in earlier) <= min(row.received_at for row in later)
@@ -127,8 +132,21 @@ def test_ingest_picks_up_new_files_and_quarantines_bad_lines(spark, tmp_path):
     assert in_order(job.quarantine.read()) == [("", "blank"), ("junk", "wrong_length")]
 
 
+def test_a_file_with_an_old_date_is_not_skipped(spark, tmp_path):
+    write_lines(tmp_path / "in" / "today.txt", [store_line(1)])
+    job = SalesIngest(spark, str(tmp_path / "job"), frame(spark, "clientes", []))
+    stream = stream_lines(spark, str(tmp_path / "in"), files_per_batch=1)
+    job.catch_up(stream)
+    long_ago = datetime(2001, 1, 1).timestamp()
+    os.utime(write_lines(tmp_path / "in" / "delayed.txt", [store_line(2)]), (long_ago, long_ago))
+    job.catch_up(stream)
+    assert in_order(job.read().select("venda_id")) == [(1,), (2,)]
+
+
 def test_a_late_sale_can_clear_a_flag(spark, tmp_path):
-    write_lines(tmp_path / "in" / "a.txt", [store_line(1), store_line(2, cents=2000, day="20240201")])
+    write_lines(
+        tmp_path / "in" / "a.txt", [store_line(1), store_line(2, cents=2000, day="20240201")]
+    )
     job = LiveMonthlyVariation(spark, str(tmp_path / "job"))
     stream = stream_lines(spark, str(tmp_path / "in"), files_per_batch=1)
     job.catch_up(stream)
@@ -170,7 +188,9 @@ def test_a_day_stays_open_for_seven_days_and_then_leaves_the_state(spark, tmp_pa
 def test_waiting_sales_are_decided_as_the_updates_advance(spark, tmp_path):
     sales = Inbox(spark, tmp_path / "sales", "vendas")
     updates = Inbox(spark, tmp_path / "updates", "clientes_updates")
-    job = OrphanResolution(spark, str(tmp_path / "job"), frame(spark, "clientes", [(1, None, None)]))
+    job = OrphanResolution(
+        spark, str(tmp_path / "job"), frame(spark, "clientes", [(1, None, None)])
+    )
 
     def registration(number, customer, name, received):
         moment = datetime.fromisoformat(received)

@@ -37,7 +37,9 @@ def stop_before_publishing(table_path: str):
 
 def fix(number, sale_id, amount, day):
     """A correction made on a day of February, or a cancellation if it has no amount."""
-    return number, sale_id, amount is None, *sale(sale_id, amount=amount)[1:5], datetime(2024, 2, day)
+    return number, sale_id, amount is None, *sale(
+        sale_id, amount=amount
+    )[1:5], datetime(2024, 2, day)
 
 
 def test_updates_can_be_merged_newest_first_and_twice(spark, tmp_path, odd_dir):
@@ -56,14 +58,18 @@ def test_a_merge_is_counted_and_all_or_nothing(spark, tmp_path):
     sales = MergedTable(spark, str(tmp_path), SALE_FIXES)
     sales.store(frame(spark, "vendas", [sale(1), sale(1), sale(2), sale(3), sale(None)]))
     before = in_order(sales.read())
-    fixes = frame(spark, "vendas_fixes", [fix(1, 1, "11", 5), fix(2, 2, None, 5), fix(3, 9, "99", 5)])
+    fixes = frame(
+        spark, "vendas_fixes", [fix(1, 1, "11", 5), fix(2, 2, None, 5), fix(3, 9, "99", 5)]
+    )
 
     with stop_before_publishing(str(tmp_path)):
         sales.merge(fixes)
     assert in_order(sales.read()) == before
     assert sales.merge(fixes) == MergeCounts(updated=1, inserted=1, removed=1)
     assert sales.merge(frame(spark, "vendas_fixes", [fix(4, 2, "21", 4)])) == MergeCounts()
-    assert sales.merge(frame(spark, "vendas_fixes", [fix(5, 2, "22", 5)])) == MergeCounts(inserted=1)
+    assert sales.merge(
+        frame(spark, "vendas_fixes", [fix(5, 2, "22", 5)])
+    ) == MergeCounts(inserted=1)
     assert in_order(sales.read().select("venda_id", "valor", "action")) == [
         (None, 10, "kept"),
         (1, 11, "updated"),
@@ -107,11 +113,15 @@ def test_a_reload_replaces_only_the_dates_it_touches(spark, tmp_path):
     detail.write_detail(frame(spark, "vendas", first), customers, output)
 
     def untouched_files():
-        return {file: file.stat().st_mtime_ns for file in tmp_path.glob("*/data_venda=2024-01-01/*")}
+        return {
+            file: file.stat().st_mtime_ns for file in tmp_path.glob("*/data_venda=2024-01-01/*")
+        }
 
     before = untouched_files()
     for _ in range(2):
-        detail.reload_detail(frame(spark, "vendas", first + late), customers, output, date(2024, 3, 1))
+        detail.reload_detail(
+            frame(spark, "vendas", first + late), customers, output, date(2024, 3, 1)
+        )
         stored = output.read(spark, detail.SALES_DETAIL, "venda_id bigint, data_venda date")
         assert in_order(stored) == in_order((row[0], row[4]) for row in first + late)
     assert before and untouched_files() == before
@@ -150,7 +160,9 @@ def test_held_sales_are_those_missing_from_the_balance(spark, tmp_path):
 
 @pytest.mark.parametrize("count", [1, 3, 7])
 def test_equal_spans_hold_every_row_once(spark, count):
-    days = ["2024-01-01 00:00", "2024-01-02 23:59:59.999999", "2024-01-03 00:00", "2024-01-05 23:00"]
+    days = [
+        "2024-01-01 00:00", "2024-01-02 23:59:59.999999", "2024-01-03 00:00", "2024-01-05 23:00"
+    ]
     sales = frame(spark, "vendas", [sale(n, received=day) for n, day in enumerate(days)])
     spans = batches.equal_spans(sales, count)
     assert len(spans) == count

@@ -4,7 +4,7 @@ from decimal import Decimal
 from salesflow.operators.variation import month_over_month, monthly_totals
 from salesflow.quality.alerts import check_monthly_variation
 from salesflow.quality.drift import distribution_drift
-from salesflow.reports.months import flagged_month_contributions
+from salesflow.reports.months import flagged_month_contributions, revenue_bridge
 from salesflow.sources.tables import read_ledger
 from tests.support import assert_same_rows, frame, in_order, sale
 
@@ -39,7 +39,9 @@ def test_each_month_is_compared_with_the_last_one_present(spark, caplog):
 
 
 def test_gaps_need_not_be_bridged(spark):
-    series = month_over_month(monthly_totals(frame(spark, "vendas", SALES)), 49.9, bridge_gaps=False)
+    series = month_over_month(
+        monthly_totals(frame(spark, "vendas", SALES)), 49.9, bridge_gaps=False
+    )
     assert in_order(series.select("mes", "gap_months", "total_mes_anterior", "flagged"))[:3] == [
         ("2024-01", None, None, False),
         ("2024-02", 0, Decimal(100), True),
@@ -55,6 +57,24 @@ def test_contributions_add_up_to_the_months_variation(spark, small_dir):
     assert_same_rows(contributions, flagged)
 
 
+def test_the_bridge_tells_more_sales_from_higher_prices(spark):
+    months = {
+        "2024-01-10": [(1, "10"), (1, "10"), (2, "7")],
+        "2024-03-10": [(1, "12"), (1, "12"), (1, "12"), (3, "5")],
+    }
+    sales = [sale(1, 1, product, amount, day) for day in months for product, amount in months[day]]
+    (month,) = revenue_bridge(frame(spark, "vendas", sales)).collect()
+    assert month.asDict() == {
+        "mes": "2024-03",
+        "previous_mes": "2024-01",
+        "total_change": 14,
+        "volume_effect": 10,
+        "ticket_effect": 6,
+        "new_products": 5,
+        "lost_products": -7,
+    }
+
+
 def test_drift_sees_what_equal_totals_hide(spark):
     months = {"2024-01-10": ["5000", "5000", "5000", "5000"], "2024-03-10": ["1", "19999"]}
     sales = [sale(1, amount=amount, day=day) for day in months for amount in months[day]]
