@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salesflow.jobs.batches import received_before
 from salesflow.jobs.etl import read_inputs
 from salesflow.jobs.extract import report_orphans
+from salesflow.operators.joins import fits_broadcast
 from salesflow.quality.keys import count_orphans
 from salesflow.reports.customers import with_customer
 from salesflow.sinks.folders import OutputFolder
@@ -30,9 +31,19 @@ def run_sales_detail(
     write_detail(records(lines), customers, output)
 
 
-def write_detail(sales: DataFrame, customers: DataFrame, output: OutputFolder) -> None:
-    """Replace the whole stored detail, including dates that no longer occur."""
-    output.write_partitioned(SALES_DETAIL, with_customer(sales, customers), "data_venda")
+def write_detail(
+    sales: DataFrame, customers: DataFrame, output: OutputFolder, *, keep_other_dates: bool = False
+) -> None:
+    """Replace the stored detail: all of it, or with `keep_other_dates` only these sales' dates."""
+    # A broadcast register can be joined after the shuffle by date, which then moves no names.
+    join_last = fits_broadcast(customers)
+    output.write_partitioned(
+        SALES_DETAIL,
+        with_customer(sales.hint("rebalance", "data_venda") if join_last else sales, customers),
+        "data_venda",
+        keep_other_partitions=keep_other_dates,
+        rebalance=not join_last,
+    )
 
 
 def reload_detail(
@@ -50,5 +61,4 @@ def reload_detail(
     is_touched = F.col("data_venda").isin(sorted(touched - {None}))
     if None in touched:
         is_touched |= F.col("data_venda").isNull()
-    detail = with_customer(ledger.where(is_touched), customers)
-    output.write_partitioned(SALES_DETAIL, detail, "data_venda", keep_other_partitions=True)
+    write_detail(ledger.where(is_touched), customers, output, keep_other_dates=True)

@@ -71,7 +71,7 @@ def _forecast(activity: dict[date, int], target: date, trim: float) -> Column:
     if not activity:
         return F.lit(0.0)
     usual_day = median(rows / _days_in(month) for month, rows in activity.items())
-    rates = F.array_sort(F.array(*(_revenue_in(month) / rows for month, rows in activity.items())))
+    rates = F.sort_array(F.array(*(_revenue_in(month) / rows for month, rows in activity.items())))
     dropped = int(trim * len(activity))
     kept = len(activity) - 2 * dropped
     rate = F.aggregate(F.slice(rates, dropped + 1, kept), F.lit(0.0), lambda a, b: a + b) / kept

@@ -1,16 +1,21 @@
 """Joins from a large table of facts to a lookup table, safe under hot keys."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from math import ceil, log2
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.operators.sketches import frequent_values
 
 _SALT = "_salt"
+_DETAIL_SALT = "_detail_salt"
 
-# Bounds the list of hot keys at 10,000. Milder skew is left to adaptive execution.
+# Bounds the list of hot keys at about 10,000. Milder skew is left to adaptive execution.
 _MIN_HOT_SHARE = 1e-4
+# The pieces of a hot key are smaller than a partition, because several may be hashed to one.
+_PIECES_PER_PARTITION = 4
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -25,7 +30,7 @@ def lookup_join(
     """Equi-join facts to a lookup table as left, inner, left_semi or left_anti.
 
     A lookup table that is small enough is broadcast. Otherwise both sides are shuffled, and the
-    facts of each hot key are spread over all partitions, at the price of one more pass over the
+    facts of each hot key are spread over many partitions, at the price of one more pass over the
     key columns. `facts` should therefore be cheap to read again.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
@@ -41,21 +46,26 @@ def lookup_join(
     return facts.join(lookup, salted_keys, how).drop(_SALT)
 
 
-def expanding_join(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
-    """Left-join rows, one per integer key, to `details` in which a key may be hot.
+def expanding_join(
+    rows: DataFrame, details: DataFrame, key: str, *, one_row_per_key: bool = False
+) -> DataFrame:
+    """Left-join rows to all their `details` by an integer key that may be hot on either side.
 
     Adaptive execution cannot split the right side of a left join. Unless the details are small
-    enough to broadcast, those of a hot key are spread over all partitions instead.
+    enough to broadcast, those of a hot key are cut into pieces that each meet all of its rows.
+    `one_row_per_key` saves the search for hot keys among the rows.
     """
     details = details.dropna(subset=key)
     if fits_broadcast(details):
         return rows.join(F.broadcast(details), key, "left")
-    details, rows, keys = _spread_hot_keys(details.withColumn("_matched", F.lit(True)), rows, [key])
-    joined = rows.join(details, keys, "left")
-    if _SALT in keys:
-        # A hot key has details somewhere, so a copy of its row that met none is surplus.
-        joined = joined.where(F.col("_matched") | (F.col(_SALT) == 0))
-    return joined.drop(_SALT, "_matched")
+    details = details.withColumn("_matched", F.lit(True))
+    details, rows, keys = _spread_hot_keys(details, rows, [key], _DETAIL_SALT)
+    join = DataFrame.join if one_row_per_key else lookup_join
+    joined = join(rows, details, keys, "left")
+    if _DETAIL_SALT in keys:
+        # A hot key has details somewhere, so a copy of a row that met none is surplus.
+        joined = joined.where(F.col("_matched") | (F.col(_DETAIL_SALT) == 0))
+    return joined.drop(_DETAIL_SALT, "_matched")
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -92,26 +102,39 @@ def as_of_join(facts: DataFrame, changes: DataFrame, key: str, time: str, value:
 
 
 def _spread_hot_keys(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str]
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], salt: str = _SALT
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Salt the facts of hot keys and repeat their lookup rows; return both and the new keys.
 
     The salt of a hot key counts from 1, and that of any other key is 0.
     """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_share = max(0.5 / partitions, _MIN_HOT_SHARE)
-    key_hash = F.xxhash64(*keys)
-    frequent = frequent_values(facts.select(key_hash.alias("key")), "key", hot_share, hot_share / 2)
-    hot_hashes = [row.key for row in frequent.collect()]
-    if not hot_hashes:
+    pieces = _pieces_of_hot_keys(facts, keys)
+    if pieces is None:
         return facts, lookup, list(keys)
-    is_hot = key_hash.isin(hot_hashes)
     # The input partition is the salt. Unlike a random number it is the same when a task is
     # retried, and unlike a hash of the row it also separates identical rows.
-    salt = F.when(is_hot, F.spark_partition_id() % partitions + 1).otherwise(0)
-    every_salt = F.when(is_hot, F.sequence(F.lit(1), F.lit(partitions))).otherwise(F.lit([0]))
+    own_salt = F.coalesce(F.spark_partition_id() % pieces + 1, F.lit(0))
+    every_salt = F.coalesce(F.sequence(F.lit(1), pieces), F.lit([0]))
     return (
-        facts.withColumn(_SALT, salt),
-        lookup.withColumn(_SALT, F.explode(every_salt)),
-        [*keys, _SALT],
+        facts.withColumn(salt, own_salt),
+        lookup.withColumn(salt, F.explode(every_salt)),
+        [*keys, salt],
     )
+
+
+def _pieces_of_hot_keys(facts: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many pieces to cut a row's key, by its share; null if it is not hot.
+
+    Returns None if no key is. The numbers are powers of two, which keeps the expression short.
+    """
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_share = max(0.5 / partitions, _MIN_HOT_SHARE)
+    key_hash = F.xxhash64(*keys)
+    frequent = frequent_values(facts.select(key_hash.alias("key")), "key", hot_share, hot_share / 2)
+    hashes = defaultdict(list)
+    for hot in frequent.collect():
+        wanted = _PIECES_PER_PARTITION * partitions * hot.estimated_rows / hot.all_rows
+        hashes[2 ** ceil(log2(wanted))].append(hot.key)
+    if not hashes:
+        return None
+    return F.coalesce(*(F.when(key_hash.isin(hashes[pieces]), pieces) for pieces in hashes))

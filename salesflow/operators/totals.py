@@ -15,7 +15,9 @@ SUBTOTALS = ("amount_sum", "amount_count", "id_count", "row_count")
 SUBTOTAL_SCHEMA = "amount_sum decimal(28,2), amount_count bigint, id_count bigint, row_count bigint"
 
 
-def subtotal_columns(amount: Column | str = "valor", sale_id: Column | str = "venda_id") -> list:
+def subtotal_columns(
+    amount: Column | str = "valor", sale_id: Column | str = "venda_id"
+) -> list[Column]:
     """Aggregates that reduce sales to a subtotal."""
     return [
         F.sum(amount).alias("amount_sum"),

@@ -34,7 +34,7 @@ UNKNOWN_BIRTH_DATE = date(1900, 1, 1)
 
 def with_customer(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales detail: every sale with its customer's nome and data_nascimento."""
-    return lookup_join(sales, customers.select(*CUSTOMER_FIELDS), ["cliente_id"])
+    return expanding_join(sales, customers.select(*CUSTOMER_FIELDS), "cliente_id")
 
 
 def register_names(customers: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def pair_with_names(customer_subtotals: DataFrame, names: DataFrame) -> DataFram
     Joining after the aggregation shuffles one row per customer instead of one per sale, so a
     walk-in account with a third of all sales is a row like any other.
     """
-    named = expanding_join(customer_subtotals, names, "cliente_id")
+    named = expanding_join(customer_subtotals, names, "cliente_id", one_row_per_key=True)
     return scale_subtotals(named, F.coalesce("copies", F.lit(1)))
 
 

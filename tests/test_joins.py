@@ -48,16 +48,23 @@ def test_no_task_gets_a_whole_hot_key(spark, skewed, no_broadcast):
         assert largest_partition_share(as_of_join(skewed, lookup, "key", "time", "name")) < 0.1
 
 
-def test_a_hot_key_among_the_details_is_spread_without_changing_a_row(spark, skewed, no_broadcast):
+@pytest.mark.parametrize("one_row_per_key", [True, False])
+def test_a_hot_key_among_the_details_is_spread(spark, skewed, no_broadcast, one_row_per_key):
     rows = frame(spark, "key bigint, total int", [(1, 10), (4, 20), (5, 30), (None, 40)])
     # Fewer input partitions than salts, so that some copies of the hot row meet no detail.
     details = skewed.coalesce(16)
     with settings(spark, UNCOALESCED):
-        joined = expanding_join(rows, details, "key")
+        joined = expanding_join(rows, details, "key", one_row_per_key=one_row_per_key)
         assert largest_partition_share(joined) < 0.2
         assert in_order(joined) == in_order(rows.join(details, "key", "left"))
 
 
+def test_a_key_may_be_hot_on_both_sides(spark, skewed, no_broadcast):
+    details = spark.range(30, numPartitions=5).selectExpr("if(id % 3 = 0, 1, id) AS key", "id")
+    joined = expanding_join(skewed, details, "key")
+    assert in_order(joined) == in_order(skewed.join(details, "key", "left"))
+
+
 def test_a_prefilter_never_shuffles(spark, skewed):
     small, large = (spark.range(2, size).toDF("key") for size in (8, 10**9))
     assert in_order(prefilter(skewed, small, ["key"])) == [(4, 5), (7, 5)]
