@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.concurrency import concurrently
-from salesflow.jobs.etl import REPORT_LEVELS, summarize_customers
+from salesflow.jobs.etl import REPORT_LEVELS, count_load
 from salesflow.jobs.tally import Tally, tally_customers, tally_lines
 from salesflow.operators.outliers import DEFAULT_MULTIPLIER, Fence, rows_above
 from salesflow.operators.variation import DEFAULT_LIMIT_PERCENT
 from salesflow.quality.alerts import report_months, report_outliers
+from salesflow.reports.customers import pair_with_names
 from salesflow.sources.delimited import read_customers
 from salesflow.sources.fixed_width import read_fixed_width, records
 
@@ -65,9 +66,10 @@ def run_metrics(
         lambda: tally_lines(lines, **REPORT_LEVELS, amount=_AMOUNT_KEYS),
         lambda: tally_customers(customers),
     )
-    (_, counts), findings = concurrently(
+    paired = pair_with_names(tally.by("customer"), register.names)
+    counts, findings = concurrently(
         spark,
-        lambda: summarize_customers(tally, register),
+        lambda: count_load(tally, register, paired),
         lambda: _examine(tally, multiplier, limit_percent),
     )
     figures = {

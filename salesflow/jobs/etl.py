@@ -22,7 +22,6 @@ from salesflow.sources.delimited import read_customers
 from salesflow.sources.fixed_width import read_fixed_width
 from salesflow.sources.mixed_layouts import read_mixed_sales
 from salesflow.storage.filesystem import require_input
-from salesflow.storage.scratch import stage_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -65,16 +64,15 @@ def run_sales_etl(
     register.require_customers()
     tally.require_sales()
 
-    def write_summary() -> LoadCounts:
-        summary, counts = summarize_customers(tally, register)
-        output.write(CUSTOMER_SUMMARY, summary, sort_by=["cliente_id", "nome"])
-        return counts
-
-    def write_balance() -> None:
-        balance = tally.by("product").select("produto_id", *measure_columns(BALANCE_SUFFIX))
-        output.write(PRODUCT_BALANCE, balance, sort_by=["produto_id"])
-
-    counts, _ = concurrently(spark, write_summary, write_balance)
+    paired = pair_with_names(tally.by("customer"), register.names)
+    summary = paired.select("cliente_id", "nome", *measure_columns())
+    balance = tally.by("product").select("produto_id", *measure_columns(BALANCE_SUFFIX))
+    counts, *_ = concurrently(
+        spark,
+        lambda: count_load(tally, register, paired),
+        lambda: output.write(CUSTOMER_SUMMARY, summary, sort_by=["cliente_id", "nome"]),
+        lambda: output.write(PRODUCT_BALANCE, balance, sort_by=["produto_id"]),
+    )
     log.info("reports written to %s as %s: %s", output.path, output.format, counts)
     return counts
 
@@ -109,21 +107,17 @@ def read_inputs(
     return read_customers(spark, customers_path, id_type), lines
 
 
-def summarize_customers(tally: Tally, register: RegisterTally) -> tuple[DataFrame, LoadCounts]:
-    """The customer summary of a tally at the `REPORT_LEVELS`, and the run's counts."""
-    paired, found = stage_and_measure(
-        pair_with_names(tally.by("customer"), register.names),
-        groups=F.count("*"),
-        orphans=sum_or_zero(F.when(F.isnull("copies"), F.col("row_count"))),
-    )
-    report_orphans(found["orphans"])
-    counts = LoadCounts(
+def count_load(tally: Tally, register: RegisterTally, paired: DataFrame) -> LoadCounts:
+    """The counts of a tally at the `REPORT_LEVELS` whose customers were `paired` with names."""
+    unmatched = F.when(F.isnull("copies"), F.col("row_count"))
+    customer_groups, orphan_sales = paired.agg(F.count("*"), sum_or_zero(unmatched)).first()
+    report_orphans(orphan_sales)
+    return LoadCounts(
         customers_loaded=register.customers_loaded,
         lines_read=tally.sales_loaded + tally.lines_rejected,
         lines_rejected=tally.lines_rejected,
         sales_loaded=tally.sales_loaded,
-        orphan_sales=found["orphans"],
-        customer_groups=found["groups"],
+        orphan_sales=orphan_sales,
+        customer_groups=customer_groups,
         product_groups=tally.groups["product"],
     )
-    return paired.select("cliente_id", "nome", *measure_columns()), counts

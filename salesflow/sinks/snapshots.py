@@ -3,7 +3,7 @@
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
-from posixpath import basename
+from posixpath import basename, dirname
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -53,6 +53,15 @@ class SnapshotTable:
         """The current rows. Later changes to the table do not affect the result."""
         return self._read(self.snapshot().files)
 
+    def obsolete_folders(self) -> list[str]:
+        """The data folders that hold no current file, for the table's owner to clear.
+
+        They can go once no job is writing the table or still reading an earlier state of it.
+        """
+        in_use = {dirname(file) for file in self.snapshot().files}
+        names = filesystem.list_names(self.spark, f"{self.path}/data")
+        return [f"{self.path}/data/{name}" for name in names if f"data/{name}" not in in_use]
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole content."""
         self._publish(Snapshot(self.snapshot().number + 1, self._write(rows)))

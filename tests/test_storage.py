@@ -72,6 +72,18 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
     assert all(Path(table.path, file).exists() for file in before.files)
 
 
+def test_only_folders_without_a_current_file_are_obsolete(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path), SCHEMA)
+    table.overwrite(frame(spark, SCHEMA, [(1, 1)]))
+    (first,) = (tmp_path / "data").iterdir()
+    table.upsert(frame(spark, SCHEMA, [(2, 2)]), ["key"])
+    assert table.obsolete_folders() == []
+    table.upsert(frame(spark, SCHEMA, [(1, 3)]), ["key"])
+    obsolete, current = table.obsolete_folders(), table.read().inputFiles()
+    assert str(first) in obsolete
+    assert not any(folder in file for folder in obsolete for file in current)
+
+
 def test_accumulating_combines_rows_and_records_the_load(spark, tmp_path):
     table, add = SnapshotTable(spark, str(tmp_path), SCHEMA), [F.sum("total").alias("total")]
     table.accumulate(frame(spark, SCHEMA, [(None, 1), (1, 1), (2, 1)]), ["key"], add, load="a")
