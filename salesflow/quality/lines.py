@@ -38,12 +38,6 @@ def customer_line_faults(lines: DataFrame) -> DataFrame:
     says, because that is how they are loaded.
     """
     line = F.col("line_text")
-    # With text columns only, the parser calls a line malformed just for its number of fields.
-    fields = F.from_csv(
-        line,
-        "id string, name string, birth string, malformed string",
-        {**DIALECT, "columnNameOfCorruptRecord": "malformed"},
-    )
     is_header, birth = F.col("line_no") == 1, F.col("fields.birth")
     rules = {
         "field_count": F.isnotnull("fields.malformed"),
@@ -56,7 +50,16 @@ def customer_line_faults(lines: DataFrame) -> DataFrame:
         .when(F.trim(line) != "", F.array(*(F.when(rule, name) for name, rule in rules.items())))
     )
     return (
-        lines.withColumn("fields", fields)
+        lines.withColumn("fields", _customer_fields(line))
         .select("file_id", "line_no", F.explode(faults).alias("fault"), "line_text")
         .where(F.col("fault").isNotNull())
     )
+
+
+def _customer_fields(line: Column) -> Column:
+    """A line's id, name and birth as text; `malformed` is set if it has more or fewer fields."""
+    # from_csv takes U+FFFF for the end of a line and then misreads the next row as well.
+    harmless = F.replace(line, F.lit("\uffff"), F.lit("?"))
+    # Here the parser reserves its room once per task rather than per file, so it can be generous.
+    options = {**DIALECT, "maxColumns": "1000000", "columnNameOfCorruptRecord": "malformed"}
+    return F.from_csv(harmless, "id string, name string, birth string, malformed string", options)

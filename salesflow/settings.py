@@ -1,10 +1,12 @@
 """Spark settings that suit one step better than Spark's own defaults."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
@@ -17,3 +19,9 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def brief_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, list input with one task per core instead of one per folder or file."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return default_settings(spark, {_LISTING_TASKS: tasks})

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from salesflow.concurrency import concurrently
 from salesflow.operators.joins import lookup_join
+from salesflow.settings import brief_listing
 from salesflow.storage import filesystem
 from salesflow.storage.frames import conform, empty_frame
 
@@ -128,7 +129,8 @@ class SnapshotTable:
         if not files:
             return empty_frame(self.spark, self.schema)
         paths = [f"{self.path}/{file}" for file in files]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        with brief_listing(self.spark):
+            return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write new data files and return them; none if there were no rows."""

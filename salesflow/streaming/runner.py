@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from salesflow.settings import default_settings
+from salesflow.settings import brief_listing, default_settings
 from salesflow.storage import filesystem
 from salesflow.storage.frames import conform, empty_frame
 
@@ -99,4 +99,5 @@ class BatchLog:
     def _read(self, path: str, schema: StructType) -> DataFrame:
         if not filesystem.exists(self.spark, path):
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(path)
+        with brief_listing(self.spark):
+            return self.spark.read.schema(schema).parquet(path)

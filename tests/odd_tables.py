@@ -66,6 +66,7 @@ ODD_CUSTOMER_LINES = [
     "   ",
     '"2","Souza, Bia",1983-02-29',
     ' 3 ,"Caio \\"Kai\\" Lima",1990-01-01,extra',
+    "9,Odd\uffffLetter,1990-01-01",
     "+4,,",
     "5",
     "6, ",

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException, PySparkException
 
 from salesflow.jobs.extract import extract_customers, extract_sales, quarantine_lines
 from salesflow.sources.archive import restore_customer_files
-from salesflow.sources.delimited import CUSTOMER_HEADER, read_customers, read_delimited
+from salesflow.sources.delimited import CUSTOMER_HEADER, MAX_FIELDS, read_customers, read_delimited
 from salesflow.sources.fixed_width import read_fixed_width, records
 from salesflow.sources.layouts import AmountField, DateField, IntegerField, Layout, TextField
 from salesflow.sources.mixed_layouts import parse_mixed_sales
@@ -129,6 +129,13 @@ def test_customer_fields_bind_by_position(spark, tmp_path):
     ]
 
 
+def test_the_room_for_surplus_fields_can_be_raised(spark, tmp_path):
+    path = write_lines(tmp_path / "c.csv", [CUSTOMER_HEADER, "1,Ana" + "," * 2 * MAX_FIELDS])
+    with pytest.raises(Py4JJavaError, match="MALFORMED_CSV_RECORD"):
+        read_customers(spark, path).collect()
+    assert in_order(read_customers(spark, path, max_fields=3 * MAX_FIELDS)) == [(1, "Ana", None)]
+
+
 def test_a_reordered_header_can_be_made_to_fail(spark, tmp_path):
     path = write_lines(tmp_path / "c.csv", ["cliente_id,data_nascimento,nome", "1,1980-05-12,Ana"])
     assert in_order(read_customers(spark, path)) == [(1, "1980-05-12", None)]
