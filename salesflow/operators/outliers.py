@@ -69,10 +69,9 @@ def measure_fence(
     multiplier: float = DEFAULT_MULTIPLIER,
     rank_error: float = 0.0,
 ) -> Fence:
-    """Find a column's fence in one scan; with exact quartiles when `rank_error` is zero."""
+    """Find a column's fence, with exact quartiles when `rank_error` is zero."""
     if rank_error == 0:
-        with counted_values(rows, value) as counts:
-            return fence_of_counts(counts, value, multiplier)
+        return fence_of_counts(counted_values(rows, value), value, multiplier)
     estimate = measurable(rows, value).agg(approximate_quantiles(value, QUARTILES, rank_error))
     return Fence(*(estimate.first()[0] or (None, None)), multiplier)
 

@@ -5,8 +5,7 @@ occurs, never an interpolation. Spark's exact percentile functions hold all dist
 group in one buffer, so these operators work on a table of value counts instead.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from math import ceil
@@ -24,7 +23,7 @@ from salesflow.operators.windows import (
     slice_by_range,
     sliced_window,
 )
-from salesflow.storage.scratch import cached
+from salesflow.storage.scratch import stage
 
 Number = int | float | Decimal
 
@@ -63,18 +62,15 @@ def value_counts(
     return measurable(rows, value).groupBy(*keys, value).agg(frequency.alias("frequency"))
 
 
-@contextmanager
-def counted_values(rows: DataFrame, value: str) -> Iterator[DataFrame]:
-    """A column's measurable values with a `frequency`, ready for the passes of one block.
+def counted_values(rows: DataFrame, value: str) -> DataFrame:
+    """A column's measurable values with a `frequency`, cheap to read several times.
 
-    Amounts repeat, so their counts are few and are cached. Floating-point measurements hardly
+    Amounts repeat, so their counts are few and are staged. Floating-point measurements hardly
     repeat, and reading their column a few times costs less than shuffling it once.
     """
     if _is_floating(rows, value):
-        yield measurable(rows, value).select(value, F.lit(1).alias("frequency"))
-    else:
-        with cached(value_counts(rows, value)) as counts:
-            yield counts
+        return measurable(rows, value).select(value, F.lit(1).alias("frequency"))
+    return stage(value_counts(rows, value))
 
 
 def exact_quantiles(counts: DataFrame, value: str, fractions: Sequence[float]) -> list[Number]:

@@ -35,8 +35,7 @@ def check_outliers(
         fence = measure_fence(rows, value, multiplier, rank_error)
         log.info("approximate fence of %s: %s", value, fence.limit)
     else:
-        with counted_values(rows, value) as counts:
-            fence, _ = report_outliers(counts, value, multiplier)
+        fence, _ = report_outliers(counted_values(rows, value), value, multiplier)
     return rows_above(rows, value, fence)
 
 

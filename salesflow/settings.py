@@ -6,6 +6,8 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import SparkSession
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# An application whose executors come on demand starts with hardly any cores.
+_MIN_LISTING_TASKS = 16
 
 
 @contextmanager
@@ -23,5 +25,5 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
 
 def brief_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Within a block, list input with one task per core instead of one per folder or file."""
-    tasks = str(spark.sparkContext.defaultParallelism)
+    tasks = str(max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS))
     return default_settings(spark, {_LISTING_TASKS: tasks})
