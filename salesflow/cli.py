@@ -8,17 +8,23 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from salesflow.jobs import checks, detail, etl
+from salesflow.jobs.merges import CUSTOMER_UPDATES, SALE_FIXES, MergedTable
 from salesflow.jobs.status import exit_status
 from salesflow.operators.outliers import DEFAULT_MULTIPLIER
 from salesflow.operators.variation import DEFAULT_LIMIT_PERCENT
 from salesflow.plans.catalog import named_queries
+from salesflow.sinks.fixed_width import write_fixed_width
 from salesflow.sinks.folders import FORMATS, OutputFolder
 from salesflow.sources.delimited import read_customers
+from salesflow.sources.layouts import EXPORT_LAYOUT, STORE_LAYOUT
 from salesflow.streaming.feeds import stream_lines
 from salesflow.streaming.ingest import SalesIngest
 
 Job = Callable[[SparkSession, Namespace], None]
 
+_FEEDS = {"customers": CUSTOMER_UPDATES, "sales": SALE_FIXES}
+_LAYOUTS = {"export": EXPORT_LAYOUT, "store": STORE_LAYOUT}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command in a session of its own, configured by spark-submit or spark-defaults."""
@@ -53,6 +59,8 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
     add_command("check", _check, _sales_option, _limit_options, _format_options)
     add_command("metrics", _metrics, *both_inputs, _limit_options, _format_options)
     add_command("ingest", _ingest, *both_inputs, _stream_options)
+    add_command("merge", _merge, _merge_options)
+    add_command("export", _export, _export_options)
     add_command("query", _query, _query_options, _format_options)
     return parser.parse_args(arguments)
 
@@ -93,6 +101,20 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
     job.start(lines, options.interval).awaitTermination()
 
 
+def _merge(spark: SparkSession, options: Namespace) -> None:
+    """Merge customer updates or sale fixes into the table that is stored in the output folder."""
+    stored = MergedTable(spark, options.output, _FEEDS[options.table])
+    if options.initial and not stored.exists():
+        stored.store(spark.read.parquet(options.initial))
+    stored.merge(spark.read.parquet(options.changes))
+
+
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """Write typed sales as fixed-width lines, and quarantine those that do not fit."""
+    sales, layout = spark.read.parquet(options.ledger), _LAYOUTS[options.layout]
+    write_fixed_width(sales, layout, f"{options.output}/lines", f"{options.output}/quarantine")
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Write the result of a named query over a folder of Parquet tables."""
     _output(options).write(options.name, named_queries()[options.name](spark, options.tables))
@@ -131,6 +153,17 @@ def _stream_options(command: ArgumentParser) -> None:
     command.add_argument("--interval", help='keep running, with a batch every "1 minute" or so')
 
 
+def _merge_options(command: ArgumentParser) -> None:
+    command.add_argument("table", choices=_FEEDS)
+    command.add_argument("--changes", required=True, help="Parquet table of updates or fixes")
+    command.add_argument("--initial", help="Parquet table to start from if none is stored yet")
+
+
+def _export_options(command: ArgumentParser) -> None:
+    command.add_argument("--ledger", required=True, help="Parquet table of typed sales")
+    command.add_argument("--layout", choices=_LAYOUTS, default="export")
+
+
 def _query_options(command: ArgumentParser) -> None:
     queries = named_queries()
     command.add_argument("name", choices=queries, metavar="name", help="one of the queries below")

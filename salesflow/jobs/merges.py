@@ -83,6 +83,10 @@ class MergedTable:
             "version struct<at: timestamp_ntz, id: bigint>, removed boolean",
         )
 
+    def exists(self) -> bool:
+        """Whether anything has been stored or merged yet."""
+        return self.table.snapshot().number > 0
+
     def store(self, rows: DataFrame) -> None:
         """Start afresh from `rows`, which may have null and repeated keys."""
         bookkeeping = {"action": F.lit("kept"), "version": F.lit(None), "removed": F.lit(False)}

@@ -3,7 +3,8 @@
 A product's expected revenue is its level in that month of the year times its factor for that day
 of the week. Both are medians, so the days to be found do not bend the pattern. Deviations are
 measured between square roots, on which the noise of a count of sales is the same in busy and
-quiet seasons, and are scaled by the product's deviations on its other selling days.
+quiet seasons, and are scaled by the product's deviations on its other selling days. A change that
+lasts most of a month is taken for the season, unless that month of other years says otherwise.
 
 After the first aggregation a product has at most one row per calendar day, and all later steps
 share one partitioning by product.

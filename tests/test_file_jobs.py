@@ -19,10 +19,12 @@ from salesflow.jobs.etl import (
     LoadCounts,
     run_sales_etl,
 )
+from salesflow.jobs.merges import CUSTOMER_UPDATES, MergedTable
 from salesflow.plans.files import BALANCE_SCHEMA, DETAIL_SCHEMA, SUMMARY_SCHEMA
 from salesflow.plans.statements import statement
 from salesflow.sinks.folders import FORMATS, OutputFolder
 from salesflow.sources.delimited import CUSTOMER_HEADER
+from salesflow.sources.tables import read_table
 from tests.support import assert_matches_sql, frame, in_order, store_line, write_lines
 
 CUSTOMERS = [CUSTOMER_HEADER, "1,João Silva,1980-05-12", "2,Maria Souza,1995-07-30"]
@@ -200,6 +202,26 @@ def test_ingest_takes_each_file_once_however_often_it_runs(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "output" / "quarantine")).count() == 1
 
 
+def test_a_second_merge_continues_from_the_stored_table(spark, tmp_path, odd_dir):
+    updates = read_table(spark, odd_dir, "clientes_updates")
+    options = [f"--initial={odd_dir}/clientes.parquet", f"--output={tmp_path / 'register'}"]
+    for name, condition in {"late": "update_id >= 30", "early": "update_id < 30"}.items():
+        updates.where(condition).write.parquet(str(tmp_path / name))
+        arguments = ["merge", "customers", f"--changes={tmp_path / name}", *options]
+        assert cli.run(spark, cli.parse_arguments(arguments)) == 0
+    stored = MergedTable(spark, str(tmp_path / "register"), CUSTOMER_UPDATES)
+    assert_matches_sql(stored.read(), statement("customers_upsert"), odd_dir)
+
+
+def test_an_export_accounts_for_every_sale(spark, tmp_path, odd_dir):
+    arguments = ["export", f"--ledger={odd_dir}/vendas.parquet", f"--output={tmp_path}"]
+    assert cli.run(spark, cli.parse_arguments(arguments)) == 0
+    lines = spark.read.text(str(tmp_path / "lines")).toDF("line_text")
+    assert_matches_sql(lines, statement("export_sales_fixed_width"), odd_dir)
+    set_aside = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert lines.count() + set_aside.count() == read_table(spark, odd_dir, "vendas").count()
+
+
 def test_a_named_query_is_written_under_its_name(spark, tmp_path, small_dir):
     options = ["--tables", small_dir, "--output", str(tmp_path), "--format", "parquet"]
     assert cli.run(spark, cli.parse_arguments(["query", "orphan_sales", *options])) == 0
