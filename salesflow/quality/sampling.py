@@ -22,6 +22,7 @@ def review_sample(sales: DataFrame, size: int = 100, seed: int = 0) -> DataFrame
         .select(*SALE_FIELDS)
         .distinct()
         .withColumns({"month": month_of("data_venda"), "lot": lot})
+        # If it could be null, Spark would filter one reader of the population and scan it twice.
         .withColumn("magnitude", F.zeroifnull(F.floor(F.log("lot"))))
     )
     # One row per calendar month.
