@@ -48,6 +48,14 @@ def test_no_task_gets_a_whole_hot_key(spark, skewed, no_broadcast):
         assert largest_partition_share(as_of_join(skewed, lookup, "key", "time", "name")) < 0.1
 
 
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_a_filtering_join_shuffles_each_lookup_key_once_per_task(spark, skewed, no_broadcast, how):
+    facts = spark.range(100).toDF("key")
+    joined = lookup_join(facts, skewed, ["key"], how)
+    assert "HashAggregate" in plan_of(joined)
+    assert in_order(joined) == in_order(facts.join(skewed, "key", how))
+
+
 @pytest.mark.parametrize("one_row_per_key", [True, False])
 def test_a_hot_key_among_the_details_is_spread(spark, skewed, no_broadcast, one_row_per_key):
     rows = frame(spark, "key bigint, total int", [(1, 10), (4, 20), (5, 30), (None, 40)])
