@@ -1,41 +1,59 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.operators.joins import lookup_join
-from salesflow.storage.scratch import stage, stage_and_measure
+from salesflow.storage.scratch import release, stage, stage_and_measure
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(
+    links: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, finish_edges: int = 0
+) -> DataFrame:
     """Give a `component` to each `node` that `links` (a, b) connect to another node.
 
     The component is named by one of its nodes. In each step every node adopts the label of its
     neighbourhood's lowest hash, and links between equal labels vanish. The graph is expected to
     shrink by a constant factor per step, so even a long chain takes logarithmically many. The first
     step goes by the nodes themselves, which at once settles a crowd that is linked to its smallest
-    member. Steps are staged, which keeps plans short and lost work small.
+    member. Steps are staged, which keeps plans short and lost work small, and each staged table is
+    released as soon as the next one supersedes it.
+
+    The last steps cost more in jobs than in work. A caller with a quicker way to label a remainder
+    of at most `finish_edges` links passes it as `finish`.
     """
     edges, edge_count = _stage_edges(links)
+    if not edge_count:
+        return edges.toDF("node", "component")
     steps = []
     while edge_count:
-        labels = _labels_of_labels(stage(_neighbourhood_labels(edges, step=len(steps))))
-        steps.append(labels)
-        for end in ("a", "b"):
-            relabelled = lookup_join(edges, labels.withColumnRenamed("node", end), [end], "inner")
-            edges = relabelled.drop(end).withColumnRenamed("component", end)
-        edges, edge_count = _stage_edges(edges)
-    if not steps:
-        return edges.toDF("node", "component")
+        if finish and steps and edge_count <= finish_edges:
+            steps.append(stage(finish(edges)))
+            break
+        steps.append(_step_labels(edges, step=len(steps)))
+        contracted, edge_count = _stage_edges(_relabel(edges, steps[-1]))
+        release(edges)
+        edges = contracted
+    release(edges)
 
     components = steps.pop()
     for labels in reversed(steps):
         merged = lookup_join(labels, components.toDF("component", "final"), ["component"])
-        final = F.coalesce("final", "component").alias("component")
-        components = stage(merged.select("node", final))
+        resolved = stage(merged.select("node", F.coalesce("final", "component").alias("component")))
+        release(labels, components)
+        components = resolved
     return components
 
 
+def _relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        relabelled = lookup_join(edges, labels.withColumnRenamed("node", end), [end], "inner")
+        edges = relabelled.drop(end).withColumnRenamed("component", end)
+    return edges
+
+
 def _stage_edges(links: DataFrame) -> tuple[DataFrame, int]:
     """Each link between two different nodes once, and their number."""
     ordered = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
@@ -55,7 +73,10 @@ def _neighbourhood_labels(edges: DataFrame, step: int) -> DataFrame:
     )
 
 
-def _labels_of_labels(labels: DataFrame) -> DataFrame:
-    """Follow each label one hop further. The extra join saves about a third of the steps."""
-    further = lookup_join(labels, labels.toDF("component", "further"), ["component"], "inner")
-    return stage(further.selectExpr("node", "further AS component"))
+def _step_labels(edges: DataFrame, step: int) -> DataFrame:
+    """Neighbourhood labels, followed one hop further. The join saves about a third of the steps."""
+    near = stage(_neighbourhood_labels(edges, step))
+    further = lookup_join(near, near.toDF("component", "further"), ["component"], "inner")
+    labels = stage(further.selectExpr("node", "further AS component"))
+    release(near)
+    return labels

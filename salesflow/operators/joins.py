@@ -7,8 +7,6 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesflow.operators.sketches import frequent_values
-
 _SALT = "_salt"
 _DETAIL_SALT = "_detail_salt"
 
@@ -16,6 +14,8 @@ _DETAIL_SALT = "_detail_salt"
 _MIN_HOT_SHARE = 1e-4
 # The pieces of a hot key are smaller than a partition, because several may be hashed to one.
 _PIECES_PER_PARTITION = 4
+# A hash bucket without a hot key holds about this part of the share at which it counts as hot.
+_COLD_BUCKET_FILL = 1 / 8
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -25,13 +25,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    even_keys: bool = False,
 ) -> DataFrame:
     """Equi-join facts to a lookup table as left, inner, left_semi or left_anti.
 
     A lookup table that is small enough is broadcast. Otherwise both sides are shuffled, and the
     facts of each hot key are spread over many partitions, at the price of one more pass over the
-    key columns. `facts` should therefore be cheap to read again.
+    key columns. `facts` should therefore be cheap to read again. `even_keys` saves that pass when
+    no key can be hot, as when the facts have one row per key.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
@@ -42,6 +48,8 @@ def lookup_join(
         return facts.join(F.broadcast(lookup), list(keys), how)
     if only_filters:
         lookup = lookup.distinct()
+    if even_keys:
+        return facts.join(lookup, list(keys), how)
     facts, lookup, salted_keys = _spread_hot_keys(facts, lookup, keys)
     return facts.join(lookup, salted_keys, how).drop(_SALT)
 
@@ -59,7 +67,8 @@ def expanding_join(
     if fits_broadcast(details):
         return rows.join(F.broadcast(details), key, "left")
     details = details.withColumn("_matched", F.lit(True))
-    details, rows, keys = _spread_hot_keys(details, rows, [key], _DETAIL_SALT)
+    pieces = _pieces_of_hot_groups(details, F.col(key))
+    details, rows, keys = _spread(details, rows, [key], pieces, _DETAIL_SALT)
     join = DataFrame.join if one_row_per_key else lookup_join
     joined = join(rows, details, keys, "left")
     if _DETAIL_SALT in keys:
@@ -102,13 +111,23 @@ def as_of_join(facts: DataFrame, changes: DataFrame, key: str, time: str, value:
 
 
 def _spread_hot_keys(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], salt: str = _SALT
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """`_spread` the hash buckets that hold a hot key.
+
+    Counting buckets instead of keys bounds what a task shuffles, however many keys it reads.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(ceil(1 / (_hot_share(facts) * _COLD_BUCKET_FILL))))
+    return _spread(facts, lookup, keys, _pieces_of_hot_groups(facts, bucket), _SALT)
+
+
+def _spread(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], pieces: Column | None, salt: str
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Salt the facts of hot keys and repeat their lookup rows; return both and the new keys.
+    """Salt the facts that have `pieces` and repeat their lookup rows; return both and the new keys.
 
-    The salt of a hot key counts from 1, and that of any other key is 0.
+    Their salt counts from 1, and that of all other rows is 0.
     """
-    pieces = _pieces_of_hot_keys(facts, keys)
     if pieces is None:
         return facts, lookup, list(keys)
     # The input partition is the salt. Unlike a random number it is the same when a task is
@@ -122,19 +141,26 @@ def _spread_hot_keys(
     )
 
 
-def _pieces_of_hot_keys(facts: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Into how many pieces to cut a row's key, by its share; null if it is not hot.
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _hot_share(rows: DataFrame) -> float:
+    return max(0.5 / _shuffle_partitions(rows), _MIN_HOT_SHARE)
+
+
+def _pieces_of_hot_groups(rows: DataFrame, group: Column) -> Column | None:
+    """Into how many pieces to cut a row's non-null `group`, by its share; null if it is not hot.
 
-    Returns None if no key is. The numbers are powers of two, which keeps the expression short.
+    Returns None if no group is. The groups are counted by a distributed aggregate, and only the hot
+    ones are collected. The numbers are powers of two, which keeps the expression short.
     """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_share = max(0.5 / partitions, _MIN_HOT_SHARE)
-    key_hash = F.xxhash64(*keys)
-    frequent = frequent_values(facts.select(key_hash.alias("key")), "key", hot_share, hot_share / 2)
-    hashes = defaultdict(list)
-    for hot in frequent.collect():
-        wanted = _PIECES_PER_PARTITION * partitions * hot.estimated_rows / hot.all_rows
-        hashes[2 ** ceil(log2(wanted))].append(hot.key)
-    if not hashes:
+    counts = rows.groupBy(group.alias("group")).count()
+    shares = counts.select("group", F.col("count") / counts.agg(F.sum("count")).scalar())
+    groups = defaultdict(list)
+    for hot in shares.toDF("group", "share").where(F.col("share") >= _hot_share(rows)).collect():
+        wanted = _PIECES_PER_PARTITION * _shuffle_partitions(rows) * hot.share
+        groups[2 ** ceil(log2(wanted))].append(hot.group)
+    if not groups:
         return None
-    return F.coalesce(*(F.when(key_hash.isin(hashes[pieces]), pieces) for pieces in hashes))
+    return F.coalesce(*(F.when(group.isin(groups[pieces]), pieces) for pieces in groups))

@@ -20,6 +20,12 @@ def _is_visible(name: str) -> bool:
     return not name.startswith(("_", "."))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, which means the same on every machine."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     filesystem, location = _resolve(spark, path)
@@ -62,11 +68,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a small UTF-8 file that readers see either whole or not at all."""
+    publish_bytes(spark, folder, name, text.encode())
+
+
+def publish_bytes(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
+    """Create a small file that readers see either whole or not at all."""
     filesystem, draft = _resolve(spark, f"{folder}/_draft-{uuid4().hex}")
     _, target = _resolve(spark, f"{folder}/{name}")
     stream = filesystem.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if filesystem.exists(target) or not filesystem.rename(draft, target):
@@ -79,10 +90,16 @@ def set_modified_time(spark: SparkSession, path: str, epoch_millis: int) -> None
     filesystem.setTimes(location, epoch_millis, -1)
 
 
-def make_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a uniquely named folder in `parent` that is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-    filesystem, location = _resolve(spark, path)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    return path
+class TransientFolder:
+    """A new, uniquely named folder in `parent` that lasts until the application ends at most."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        self._filesystem, self._location = _resolve(spark, self.path)
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)

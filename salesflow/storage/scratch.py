@@ -4,15 +4,21 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from salesflow.errors import ConfigurationError
-from salesflow.storage.filesystem import make_transient_folder
+from salesflow.storage.filesystem import TransientFolder
+
+_staged_folders: WeakKeyDictionary[DataFrame, TransientFolder] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named in spark.checkpoint.dir. Only a local session may lack one."""
+    """The shared folder named in spark.checkpoint.dir.
+
+    Only a local session may lack one. Its executors share this machine's temporary folder.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
@@ -25,7 +31,11 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
-    return make_transient_folder(spark, shared_root(spark), "salesflow")
+    return _new_folder(spark).path
+
+
+def _new_folder(spark: SparkSession) -> TransientFolder:
+    return TransientFolder(spark, shared_root(spark), "salesflow")
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -34,9 +44,21 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage, freezes anything non-deterministic and gives the optimizer a true size
     by which to choose joins.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(rows.sparkSession)
+    rows.write.parquet(f"{folder.path}/rows")
+    staged = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _staged_folders[staged] = folder
+    return staged
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that `stage` returned, once nothing will read them again.
+
+    Any other DataFrame is left alone.
+    """
+    for table in tables:
+        if folder := _staged_folders.pop(table, None):
+            folder.discard()
 
 
 def stage_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
