@@ -27,6 +27,22 @@ from salesflow.storage.scratch import stage_and_measure
 
 TURN_END = "</turn>\n"
 
+# What `conversation_digests` reads back, as DuckDB states it from the unformatted turns.
+CONVERSATION_DIGESTS_SQL = """
+SELECT conv_id, n_turns, sha256(turns) AS turns_sha256,
+       length(targets) AS loss_chars, sha256(targets) AS loss_sha256
+FROM (
+    SELECT conv_id, count(*) AS n_turns,
+           string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text) AS turns,
+           string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn, role, text) AS targets
+    FROM (
+        SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text
+        FROM conversations
+    )
+    GROUP BY conv_id
+)
+"""
+
 _LABELS = {"system": "System", "user": "User", "assistant": "Assistant"}
 _ROLES = {label: role for role, label in _LABELS.items()}
 _TO_ESCAPE = re.compile(r"\\|(?<=#)#|(?<=<)/")

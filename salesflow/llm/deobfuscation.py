@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.llm.ragged import ranges
+from salesflow.llm.ragged import offsets_of, ranges
 from salesflow.llm.tasks import Columns, map_batches, text_chunks, text_or_empty, with_text_columns
 from salesflow.llm.words import SPACE, code_points, from_code_points, letter_table
 
@@ -93,8 +93,9 @@ class Restorer:
 
     def restore(self, texts: pa.Array) -> list[str]:
         """The cheapest reading of each non-null text, in lower case."""
-        line_break, nothing = (pa.scalar(text, texts.type) for text in ("\n", ""))
-        framed = pc.binary_join_element_wise(line_break, pc.utf8_lower(texts), line_break, nothing)
+        # Two margins are wider than any gap within a word, so no text affects its neighbours.
+        margin, nothing = (pa.scalar(text, texts.type) for text in ("\n" * _MAX_GAP, ""))
+        framed = pc.binary_join_element_wise(margin, pc.utf8_lower(texts), margin, nothing)
         points, offsets = code_points(framed)
         joined = from_code_points(points)
         spans = self._ambiguous_spans(points)
@@ -105,7 +106,7 @@ class Restorer:
             for start, stop in spans[first:last]:
                 parts += joined[done:start], self._remembered(joined[start:stop])
                 done = stop
-            restored.append("".join([*parts, joined[done:end]])[1:-1])
+            restored.append("".join([*parts, joined[done:end]])[_MAX_GAP:-_MAX_GAP])
         return restored
 
     def decode(self, span: str) -> str:
@@ -152,7 +153,9 @@ class Restorer:
 
         loners = np.flatnonzero(part[1:-1] & ~part[:-2] & ~part[2:]) + 1
         gaps = np.diff(loners) - 1
-        spelled = (gaps <= _MAX_GAP) & (letter[loners[:-1]] | letter[loners[1:]])
+        # Single characters in a row may spell a word, unless none of them is a letter.
+        row = offsets_of(gaps > _MAX_GAP)[: len(loners)]
+        spelled = (gaps <= _MAX_GAP) & np.isin(row[1:], row[letter[loners]])
         inner = np.append(ranges(loners[:-1][spelled] + 1, gaps[spelled]), self._odd_spaces(points))
         inner = inner[kinds[inner] & _SEPARATOR > 0]
         suspect[inner], blank[inner] = True, False

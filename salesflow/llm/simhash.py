@@ -51,7 +51,7 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
 
 
 def simhash_groups(
-    documents: DataFrame, shingle_words: int = 3, max_distance: int = 3, shard_rows: int = 1024
+    documents: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
     """One row per document (doc_id, text): `doc_id`, signed `fingerprint` and `component_id`.
 
@@ -59,28 +59,45 @@ def simhash_groups(
     is the smallest doc_id that links reach. Null and empty texts have the fingerprint zero and link
     like any other. Repeated rows are repeated in the result. A row with a null doc_id takes the
     component of its fingerprint, which is null if no identified document has that fingerprint.
-    `shard_rows` bounds the fingerprints that are tallied together; it never changes the result.
+    Other columns are ignored.
     """
-    if shingle_words < 1 or not 0 <= max_distance < _BYTES or shard_rows < 2:
-        raise ValueError("expected shingle_words >= 1, 0 <= max_distance < 8 and shard_rows >= 2")
+    if shingle_words < 1:
+        raise ValueError("a shingle has at least one word")
 
     def fingerprints(texts: pa.Array) -> Columns:
         return [[fingerprint(text, shingle_words) for text in texts.cast(pa.binary()).to_pylist()]]
 
     hashed = with_text_columns(documents, fingerprints, "fingerprint bigint")
     hashed = stage(hashed.select(F.col("doc_id").cast("bigint"), "fingerprint"))
+    return fingerprint_groups(hashed, max_distance)
+
+
+def fingerprint_groups(hashed: DataFrame, max_distance: int, shard_rows: int = 1024) -> DataFrame:
+    """The `simhash_groups` of stored rows (doc_id, fingerprint), which are read more than once.
+
+    `shard_rows` bounds the fingerprints that are tallied together; it never changes the result.
+    """
+    if not 0 <= max_distance < _BYTES or shard_rows < 2:
+        raise ValueError("expected 0 <= max_distance < 8 and shard_rows >= 2")
     # Copies are indexed once, under their smallest id.
     distinct, found = stage_and_measure(
         hashed.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")), rows=F.count("*")
     )
-    index = _shards(distinct, found["rows"], max_distance, shard_rows)
-    links = map_batches(
+    links = fingerprint_links(distinct, found["rows"], max_distance, shard_rows)
+    grouped = lookup_join(hashed, with_component_id(distinct, "node", links), ["fingerprint"])
+    return grouped.select("doc_id", "fingerprint", "component_id")
+
+
+def fingerprint_links(
+    distinct: DataFrame, rows: int, max_distance: int, shard_rows: int
+) -> DataFrame:
+    """Enough links (a, b) between so many rows (node, fingerprint) to connect all near ones."""
+    index = _shards(distinct, rows, max_distance, shard_rows)
+    return map_batches(
         index.repartition(*_TILE).sortWithinPartitions(*_TILE),
         partial(_link_shards, max_distance=max_distance, step_rows=shard_rows),
         "a bigint, b bigint",
     )
-    grouped = lookup_join(hashed, with_component_id(distinct, "node", links), ["fingerprint"])
-    return grouped.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

@@ -15,6 +15,7 @@ the attempts that succeeded, so a lost executor can leave a stray file but never
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
+from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
@@ -140,14 +141,14 @@ def _read_documents(
 class TokenFile:
     """Random access to one file. Document `doc_ids[i]` has the ids from `offsets[i]` to the next."""
 
-    def __init__(self, uri: str):
-        filesystem, path = FileSystem.from_uri(uri)
+    def __init__(self, location: str):
+        filesystem, path = _locate(location)
         self._file = filesystem.open_input_file(path)
         end = self._file.size() - _FOOTER.itemsize
         footer = np.frombuffer(self._file.read_at(_FOOTER.itemsize, end), _FOOTER)[0]
         if footer["magic"] != MAGIC:
             self._file.close()
-            raise ValueError(f"not a complete token file: {uri}")
+            raise ValueError(f"not a complete token file: {location}")
         blocks, documents = int(footer["blocks"]), int(footer["documents"])
         size = 8 * (blocks + 1 + 2 * documents + 1)
         index = np.frombuffer(self._file.read_at(size, end - size), "<i8")
@@ -168,6 +169,11 @@ class TokenFile:
         self._file.close()
 
 
+def _locate(location: str) -> tuple[FileSystem, str]:
+    """The file system and path of a location as Spark writes it, that is without escapes."""
+    return FileSystem.from_uri(location if location.startswith("/") else quote(location, "/:@"))
+
+
 def _encode(
     encoder: Encoder, batches: Iterator[pa.RecordBatch], end_id: int, file_ids: int
 ) -> Iterator[_Encoded]:
@@ -180,9 +186,9 @@ def _encode(
         written += len(ids)
 
 
-def _write_file(uri: str, chunks: Iterable[_Encoded], percentile: float) -> tuple[int, ...]:
+def _write_file(location: str, chunks: Iterable[_Encoded], percentile: float) -> tuple[int, ...]:
     """Stream chunks into a file; return its first and last doc id, documents, ids and bytes."""
-    filesystem, path = FileSystem.from_uri(uri)
+    filesystem, path = _locate(location)
     filesystem.create_dir(path.rpartition("/")[0])
     doc_ids, lengths, block_sizes = [], [], []
     with filesystem.open_output_stream(path) as file:
