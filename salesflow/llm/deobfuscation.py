@@ -62,6 +62,8 @@ _WORD_PART = _LETTER | _LOOK_ALIKE
 _MAX_GAP = 3
 _REMEMBERED_SPANS = 1 << 17
 
+_Edges = tuple[tuple[str, int, bool, float], ...]
+
 
 def fit_character_model(documents: DataFrame) -> bytes:
     """The cost of each symbol after each three within a word, counted over every whole `text`.
@@ -117,9 +119,9 @@ class Restorer:
         """
         costs = self._costs.data
         states = {(0, False): (0.0, None)}
-        for previous, observed in zip("\n" + span, span):
+        for edges in reading_lattice(span):
             reached = {}
-            for written, symbol, is_edit, fixed_cost in readings(previous, observed):
+            for written, symbol, is_edit, fixed_cost in edges:
                 for (context, edited), (cost, trail) in states.items():
                     cost += fixed_cost
                     if is_edit:
@@ -185,9 +187,17 @@ def load_restorer(character_model: bytes) -> Restorer:
     return Restorer(character_model)
 
 
+def reading_lattice(span: str) -> Iterator[_Edges]:
+    """The edges of each character: what was meant, its symbol, whether that is an edit, and a cost."""
+    previous = "\n"
+    for observed in span:
+        yield _readings(previous, observed)
+        if observed not in SEPARATORS:
+            previous = observed
+
+
 @lru_cache(maxsize=1 << 16)
-def readings(previous: str, observed: str) -> tuple[tuple[str, int, bool, float], ...]:
-    """The lattice edges of one character: what was meant, its symbol, if that is an edit, and cost."""
+def _readings(previous: str, observed: str) -> _Edges:
     table = _symbol_table()
     meanings = LOOK_ALIKES.get(observed, "")
     literal_cost = _LITERAL_COST if meanings and observed != previous else 0.0

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesflow.llm import deobfuscation
-from salesflow.llm.deobfuscation import Restorer, readings, restore_texts
+from salesflow.llm.deobfuscation import Restorer, reading_lattice, restore_texts
 from salesflow.llm.queries import toxicity_scores
 from salesflow.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
 from salesflow.sources.tables import read_table
@@ -74,7 +74,7 @@ def test_viterbi_finds_the_cheapest_of_all_readings(model, span):
                 word, edited = ([*word, symbol], edited) if symbol else ([], False)
         return total
 
-    best = min(product(*map(readings, "\n" + span, span)), key=cost_of)
+    best = min(product(*reading_lattice(span)), key=cost_of)
     assert Restorer(model.character_model).decode(span) == "".join(edge[0] for edge in best)
 
 
