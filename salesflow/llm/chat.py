@@ -17,9 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from salesflow.llm.tasks import Columns, map_batches, text_chunks, text_or_empty
+from salesflow.llm.tasks import Columns, keyed_schema, map_batches, text_chunks, text_or_empty
 from salesflow.llm.tokenizer import DEFAULT_TOKENIZER, Encoder, load_encoder, share_vocabulary
 from salesflow.operators.joins import lookup_join
 from salesflow.operators.ranking import with_place
@@ -109,8 +108,8 @@ def format_windows(
 
     Conversations of more than `section_turns` turns are formatted in sections of that many, side
     by side; each section begins a new window. Rows are ordered by turn, nulls last, then by role
-    and text, and repeated rows are all turns. A null role or text is empty. Rows with a null conv_id
-    are one conversation. Other columns are ignored.
+    and text, and repeated rows are all turns. A null role or text is empty. Rows with a null
+    conv_id are one conversation. Other columns are ignored.
     """
     if min(max_tokens, section_turns) < 1 or min(history_turns, history_tokens) < 0:
         raise ValueError("expected a budget and sections of at least 1, and no negative history")
@@ -139,7 +138,7 @@ def format_windows(
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", F.desc("is_context"), *_ORDER)
     )
-    schema = StructType([turns.schema["conv_id"], *StructType.fromDDL(_WINDOWS)])
+    schema = keyed_schema(turns, "conv_id", _WINDOWS)
     return map_batches(ordered, lambda batches: _in_columns(windows(batches)), schema)
 
 
@@ -161,7 +160,7 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "first_turn")
     )
-    schema = StructType([windows.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
+    schema = keyed_schema(windows, "conv_id", _DIGESTS)
     return map_batches(ordered, lambda batches: _in_columns(digests(batches)), schema)
 
 
@@ -180,7 +179,8 @@ def _in_sections(rows: DataFrame, section_turns: int, history_turns: int) -> Dat
 
     rows = lookup_join(rows, long, ["conversation"])
     own, last = f"(place - 1) div {section_turns}", f"(count - 1) div {section_turns}"
-    reach = f"if(place = 1, {last}, least({last}, (place - 1 + {history_turns}) div {section_turns}))"
+    as_history = f"(place - 1 + {history_turns}) div {section_turns}"
+    reach = f"if(place = 1, {last}, least({last}, {as_history}))"
     sections = (
         with_place(rows.where("count IS NOT NULL"), ["conversation"], _ORDER)
         .withColumn("section", F.explode(F.expr(f"sequence({own}, {reach})")))
@@ -192,8 +192,8 @@ def _in_sections(rows: DataFrame, section_turns: int, history_turns: int) -> Dat
 def _formatted_turns(encoder: Encoder, batches: Iterator[pa.RecordBatch]) -> Iterator[_Turn]:
     for chunk in text_chunks(batches):
         fields = [chunk[name].to_pylist() for name in ("conv_id", "section", "is_context", "role")]
-        texts = chunk["text"].to_pylist()
-        turns = [turn_header(role) + escape(text) + TURN_END for role, text in zip(fields[-1], texts)]
+        roles, texts = fields[-1], chunk["text"].to_pylist()
+        turns = [turn_header(role) + escape(text) + TURN_END for role, text in zip(roles, texts)]
         tokens = np.diff(encoder.encode(pa.array(turns))[1]).tolist()
         yield from map(_Turn, *fields, turns, tokens)
 
@@ -239,7 +239,8 @@ def _digest(windows: Iterable[dict]) -> tuple:
             loss_chars += len(target)
         formatted_chars += len(window["text"])
         n_windows += 1
-    return n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars, n_windows
+    turns_sha256, loss_sha256 = of_turns.hexdigest(), of_loss.hexdigest()
+    return n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars, n_windows
 
 
 def _in_columns(rows: Iterator[tuple]) -> Iterator[Columns]:

@@ -99,9 +99,8 @@ def embedding_groups(
     linkable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_usable("embedding")
     # Exact copies are searched once. They are recognised by 128 bits of hash.
     content = F.struct(*(F.xxhash64(F.lit(half), "label", "embedding") for half in range(2)))
-    rows = embeddings.select(
-        F.col("vec_id").cast("bigint"), "label", "embedding", F.when(linkable, content).alias("content")
-    )
+    rows = embeddings.select(F.col("vec_id").cast("bigint"), "label", "embedding")
+    rows = rows.withColumn("content", F.when(linkable, content))
     distinct, found = stage_and_measure(
         rows.dropna(subset="content")
         .groupBy("content", "label")
@@ -127,10 +126,11 @@ def embedding_groups(
     own_copies = distinct.select("content", (F.col("copies") - 1).alias("links")).where("links > 0")
     counts = linked.select("content", "links").union(own_copies).groupBy("content").sum("links")
     copied = distinct.where("copies > 1").selectExpr("content", "node AS b")
-    copy_links = lookup_join(rows.selectExpr("content", "vec_id AS a"), copied, ["content"], "inner")
-    links = linked.select("a", "b").union(copy_links.select("a", "b"))
+    ids = rows.select("vec_id", "content")
+    copy_links = lookup_join(ids, copied, ["content"], "inner").select("vec_id", "b")
+    links = linked.select("a", "b").union(copy_links)
 
-    counted = lookup_join(rows.select("vec_id", "content"), counts.toDF("content", "links"), ["content"])
+    counted = lookup_join(ids, counts.toDF("content", "links"), ["content"])
     return with_component_id(counted, "vec_id", links).selectExpr(
         "vec_id", "coalesce(links, 0) AS n_links", "component_id", "vec_id <=> component_id AS kept"
     )
@@ -164,7 +164,7 @@ def _project(vectors: np.ndarray, directions: np.ndarray) -> np.ndarray:
 
 
 def _cells(batch: pa.RecordBatch, overlap: float, cutting: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Rows and their cells. Bit `i` of a cell is its side of cut `i`; near a cut, a row has both."""
+    """Rows and their cells. Bit `i` is a cell's side of cut `i`; a row near a cut has both."""
     cuts = batch["cuts"].to_numpy()
     vectors = unit_rows(as_matrix(batch["embedding"], cutting.shape[1]))
     rows, cells = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64)
@@ -182,12 +182,13 @@ def _link_tile(
     """For each linked vector: its node, the root of its tree, and the rows that it links with."""
     vectors = unit_rows(as_matrix(tile["embedding"], counting.shape[1]))
     nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    cell, cuts, low, high = (tile[c][0].as_py() for c in ("cell", "cuts", "low_block", "high_block"))
-    heights = _project(vectors, cutting[:cuts])
+    cell, cuts = tile["cell"][0].as_py(), tile["cuts"][0].as_py()
+    low, high = tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
+    heights, projected = _project(vectors, cutting[:cuts]), _project(vectors, counting)
     links, sets = np.zeros(len(nodes), np.int64), DisjointSets(len(nodes))
 
     sides = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    for queries, others, passed in frequent_colliders(_project(vectors, counting), *sides, calibration):
+    for queries, others, passed in frequent_colliders(projected, *sides, calibration):
         if low == high:
             passed &= queries[:, None] < others
         # Of the cells that hold both vectors, a pair belongs to the one that holds its midpoint.

@@ -188,7 +188,7 @@ def load_restorer(character_model: bytes) -> Restorer:
 
 
 def reading_lattice(span: str) -> Iterator[_Edges]:
-    """The edges of each character: what was meant, its symbol, whether that is an edit, and a cost."""
+    """Each character's edges: what was meant, its symbol, whether that is an edit, and a cost."""
     previous = "\n"
     for observed in span:
         yield _readings(previous, observed)
@@ -221,7 +221,8 @@ def _symbol_table() -> np.ndarray:
 def _kind_table() -> np.ndarray:
     kinds = np.where(letter_table() == SPACE, 0, _LETTER).astype(np.uint8)
     blanks = filter(str.isspace, map(chr, range(sys.maxunicode + 1)))
-    for characters, kind in ((LOOK_ALIKES, _LOOK_ALIKE), (SEPARATORS, _SEPARATOR), (blanks, _BLANK)):
+    members = {_LOOK_ALIKE: LOOK_ALIKES, _SEPARATOR: SEPARATORS, _BLANK: blanks}
+    for kind, characters in members.items():
         kinds[list(map(ord, characters))] |= kind
     return kinds
 

@@ -48,8 +48,8 @@ class LanguageModel:
 def fit_language_model(documents: DataFrame) -> LanguageModel:
     """Count the letter 1- to 4-grams of every whole `text` that has a non-null `lang`.
 
-    Tasks count into arrays of a fixed size, so neither the shuffle per task nor the model grows with
-    the corpus. A language without any letter is not learned, and an empty table gives an empty
+    Tasks count into arrays of a fixed size, so neither the shuffle per task nor the model grows
+    with the corpus. A language without any letter is not learned, and an empty table gives an empty
     model. More than `MAX_LANGUAGES` languages are an error.
     """
     labelled = documents.select(F.col("lang").cast("string"), text_or_empty()).dropna()
@@ -75,7 +75,9 @@ def fit_language_model(documents: DataFrame) -> LanguageModel:
     return LanguageModel(tuple(table["lang"].to_pylist()), log_probabilities)
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel, penalty: float = 2.0) -> DataFrame:
+def identify_languages(
+    documents: DataFrame, model: LanguageModel, penalty: float = 2.0
+) -> DataFrame:
     """Add `lang_pred`, `score` and `languages`, which depend on nothing but the whole `text`.
 
     `languages` lists the selected languages with their share of the words, largest first, ties by
@@ -140,7 +142,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 @dataclass(frozen=True)
 class _Bags:
-    """Non-empty bags of words: a column of `likelihoods` for each distinct word of each document."""
+    """Non-empty bags of words: a column of `likelihoods` per document and distinct word."""
 
     likelihoods: np.ndarray
     counts: np.ndarray
@@ -152,8 +154,9 @@ class _Bags:
 
     def take(self, documents: np.ndarray) -> "_Bags":
         """The bags of some documents."""
-        words = ranges(offsets_of(self.sizes)[documents], self.sizes[documents])
-        return _Bags(self.likelihoods.take(words, axis=1), self.counts[words], self.sizes[documents])
+        sizes = self.sizes[documents]
+        words = ranges(offsets_of(self.sizes)[documents], sizes)
+        return _Bags(self.likelihoods.take(words, axis=1), self.counts[words], sizes)
 
     def fit(self, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Proportions and log likelihoods by EM. A language that starts at 0 stays out."""
@@ -175,7 +178,7 @@ def _bags_of_words(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, _
         has_letter[word] = True
         for sums, log_probabilities in zip(evidence, model.log_probabilities):
             sums += np.bincount(word, log_probabilities[buckets], distinct)
-    # The orders tell the same story, so they are averaged. The floor limits what one word can prove.
+    # The orders overlap, so they are averaged. The floor limits what one word can prove.
     relative = np.maximum((evidence - evidence.max(axis=0)) / _MAX_ORDER, -12)
 
     pairs = (owners(words.offsets) * distinct + words.codes)[has_letter[words.codes]]

@@ -20,7 +20,7 @@ _CHARACTER_BYTES = np.digitize(np.arange(256), [0, 0xC0, 0xE0, 0xF0])
 
 
 class Pieces:
-    """A lossless SentencePiece vocabulary: a trie of its pieces' bytes, and their log probabilities.
+    """A lossless SentencePiece vocabulary: a trie of its pieces, and their log probabilities.
 
     A unigram model's scores are log probabilities already. A BPE model only ranks its pieces by
     id, so their probabilities follow Zipf's law from that rank.
@@ -30,7 +30,8 @@ class Pieces:
         processor = SentencePieceProcessor(model_proto=model)
         ids = range(processor.get_piece_size())
         self.byte_ids = np.array([processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
-        reserved = (processor.is_byte, processor.is_control, processor.is_unknown, processor.is_unused)
+        reserved = [processor.is_byte, processor.is_control]
+        reserved += [processor.is_unknown, processor.is_unused]
         ordinary = {
             piece: processor.id_to_piece(piece).replace(_SPACE_MARK, " ").encode()
             for piece in ids
@@ -50,7 +51,7 @@ class Pieces:
         self._build_trie(ordinary)
 
     def _build_trie(self, texts: dict[int, bytes]) -> None:
-        """State 0 is dead and 1 the root. States with children come first, and only they get rows."""
+        """State 0 is dead and 1 the root. Only states with children get rows; they come first."""
         parents = {text[:end] for text in texts.values() for end in range(len(text))}
         prefixes = [*sorted(parents), *sorted(set(texts.values()) - parents)]
         states = {prefix: state for state, prefix in enumerate(prefixes, 1)}
@@ -139,7 +140,8 @@ class Lattice:
         nodes = np.arange(len(self.first_edge) - 1)
         degrees = np.diff(self.first_edge)
         distance = np.repeat(cuts[1:], np.diff(cuts)) - nodes
-        order = np.argsort(distance.astype(np.min_scalar_type(distance.max(initial=0))), kind="stable")
+        distance = distance.astype(np.min_scalar_type(distance.max(initial=0)))
+        order = np.argsort(distance, kind="stable")
         log_sums = np.zeros(len(nodes) + 1)
         targets = np.where(self._ends_stretch, len(nodes), self.node + self.length)
         levels = run_offsets(distance[order])

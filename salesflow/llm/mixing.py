@@ -145,7 +145,8 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
 
     def swap_or_not(value: Column, step: Column) -> Column:
         partner = F.pmod(F.pmod(F.xxhash64(key, step), size) - value, size)
-        return F.when(F.xxhash64(key, step, F.greatest(value, partner)) < 0, partner).otherwise(value)
+        swaps = F.xxhash64(key, step, F.greatest(value, partner)) < 0
+        return F.when(swaps, partner).otherwise(value)
 
     return F.aggregate(F.lit(list(range(_SWAP_PASSES))), index.cast("bigint"), swap_or_not)
 
@@ -207,7 +208,7 @@ def _with_targets(sources: DataFrame, total_share: float, max_epochs: int) -> Da
 
 
 def _with_quotas(sources: DataFrame, block_tokens: int) -> DataFrame:
-    """Add the blocks of an epoch, the `draws` that reach the target, and the first of its tickets."""
+    """Add the blocks of an epoch, the `draws` that reach the target, and their first ticket."""
 
     def blocks_for(tokens: str) -> str:
         return f"(({tokens}) + {block_tokens - 1}) div {block_tokens}"
@@ -234,11 +235,12 @@ def _lay_end_to_end(sized: DataFrame, sources: DataFrame) -> DataFrame:
 
 def _pack(sizes: DataFrame, block_tokens: int) -> DataFrame:
     """One row for each part of a document that lies in one block."""
-    touched = f"sequence(first_token div {block_tokens}, (first_token + size - 1) div {block_tokens})"
+    first, last = f"first_token div {block_tokens}", f"(first_token + size - 1) div {block_tokens}"
+    touched = F.sequence(F.expr(first), F.expr(last))
     block_start = F.col("block") * block_tokens
     begin = F.greatest("first_token", block_start)
     end = F.least(F.col("first_token") + F.col("size"), block_start + block_tokens)
-    parts = sizes.where("size > 0").withColumn("block", F.explode(F.expr(touched)))
+    parts = sizes.where("size > 0").withColumn("block", F.explode(touched))
     return parts.withColumns(
         {
             "block_offset": begin - block_start,

@@ -13,6 +13,7 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -108,8 +109,8 @@ def nearest_neighbours(
 
     Both tables have vec_id and embedding. The result has query_id, `rank` from 1, vec_id and the
     exact `score`; ties go to the smaller vec_id. Every vector is indexed. The slot width and the
-    number of probes are fitted so that at most `sample_queries` queries reach `recall` against brute
-    force over all vectors. A query that finds fewer than `k` is compared with all vectors.
+    number of probes are fitted so that at most `sample_queries` queries reach `recall` against
+    brute force over all vectors. A query that finds fewer than `k` is compared with all vectors.
 
     Rows take no part if the id is null, or the vector is null, zero or has a null or non-finite
     component. Of rows with the same id, the one with the greatest vector counts. Shorter vectors
@@ -160,22 +161,22 @@ class _BlockedSearch:
         cells = indexed.withColumn("asks", F.lit(False)).unionByName(
             asking.withColumn("asks", F.lit(True))
         )
-        k, dimensions = self._k, self._dimensions
-        found = map_groups(
-            cells, ["shard", "block"], lambda cell: _search_cell(cell, hashing, k, dimensions), _FOUND
-        )
-        return _best(found, k).selectExpr("query_id", "int(place) AS rank", "vec_id", "score")
+        search = partial(_search_cell, hashing=hashing, k=self._k, dimensions=self._dimensions)
+        best = _best(map_groups(cells, ["shard", "block"], search, _FOUND), self._k)
+        return best.selectExpr("query_id", "int(place) AS rank", "vec_id", "score")
 
     def calibrate(self, recall: float, tables: int, sample_size: int, seed: int) -> Hashing | None:
         """The most selective hashing that finds enough true neighbours of a sample of the queries.
 
         Returns None if there is nothing to find, or if only a scan of all rows finds enough.
         """
-        sample = self.queries.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(sample_size).toArrow()
+        shuffled = self.queries.orderBy(F.xxhash64(F.lit(seed), "vec_id"))
+        sample = shuffled.limit(sample_size).toArrow()
         if not sample.num_rows or not (truth := self._true_neighbours(sample)).num_rows:
             return None
         queries = as_matrix(sample["embedding"], self._dimensions)
-        asker, neighbours = truth["query_id"].to_numpy(), as_matrix(truth["embedding"], self._dimensions)
+        asker = truth["query_id"].to_numpy()
+        neighbours = as_matrix(truth["embedding"], self._dimensions)
         cosines = np.einsum("ij,ij->i", unit_rows(queries)[asker], neighbours / self._max_norm)
         width = _SLOT_DISTANCES * math.sqrt(max(np.quantile(2 - 2 * cosines, 0.9), 1e-6))
 
@@ -262,7 +263,11 @@ def _probe(hashing: Hashing, matrix: np.ndarray, queries: np.ndarray) -> Iterato
 
 
 def _rerank(
-    matrix: np.ndarray, ids: np.ndarray, queries: np.ndarray, candidates: Iterator[np.ndarray], k: int
+    matrix: np.ndarray,
+    ids: np.ndarray,
+    queries: np.ndarray,
+    candidates: Iterator[np.ndarray],
+    k: int,
 ) -> tuple[np.ndarray, ...]:
     """The query, row and exact score of each query's `k` best candidate rows."""
     best = []

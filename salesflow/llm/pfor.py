@@ -21,7 +21,8 @@ _HEADER = np.dtype([("minimum", "<u4"), ("width", "u1"), ("exceptions", "u1"), (
 
 def pack_blocks(ids: np.ndarray, percentile: float) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of consecutive blocks and the size of each. The last id pads the last block."""
-    blocks = np.pad(ids.astype(np.uint32), (0, -len(ids) % BLOCK_IDS), "edge").reshape(-1, BLOCK_IDS)
+    padded = np.pad(ids.astype(np.uint32), (0, -len(ids) % BLOCK_IDS), "edge")
+    blocks = padded.reshape(-1, BLOCK_IDS)
     ascending = np.sort(blocks, axis=1)
     minimum = ascending[:, 0]
     differences = blocks - minimum[:, None]
@@ -32,7 +33,7 @@ def pack_blocks(ids: np.ndarray, percentile: float) -> tuple[np.ndarray, np.ndar
     exceptions = np.bincount(block, minlength=len(blocks))
     headers = np.rec.fromarrays([minimum, width, exceptions, size], _HEADER)
 
-    sizes = _HEADER.itemsize + _PLANE_BYTES * width + exceptions * (1 + size)
+    sizes = _plane_offset(width) + exceptions * (1 + size)
     offsets = offsets_of(sizes)
     starts, data = offsets[:-1], np.zeros(offsets[-1], np.uint8)
     _records(data, _HEADER)[starts] = headers
@@ -41,7 +42,7 @@ def pack_blocks(ids: np.ndarray, percentile: float) -> tuple[np.ndarray, np.ndar
         if bit % 8 == 0:
             low_bytes = (differences >> bit).astype(np.uint8)
         packed = np.packbits(low_bytes & 1 << bit % 8, bitorder="little").view(planes.dtype)
-        planes[starts[width > bit] + _HEADER.itemsize + _PLANE_BYTES * bit] = packed[width > bit]
+        planes[starts[width > bit] + _plane_offset(bit)] = packed[width > bit]
 
     places_at, highs_at, widths, lengths = _exception_layout(headers, starts)
     highs = differences.ravel()[outliers] >> widths
@@ -61,7 +62,7 @@ def unpack_blocks(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         octets = np.zeros(len(differences), np.uint8)
         for bit in range(lowest, min(lowest + 8, width.max())):
             packed = np.zeros(len(starts), planes.dtype)
-            packed[width > bit] = planes[starts[width > bit] + _HEADER.itemsize + _PLANE_BYTES * bit]
+            packed[width > bit] = planes[starts[width > bit] + _plane_offset(bit)]
             octets |= np.unpackbits(packed.view(np.uint8), bitorder="little") * (1 << bit - lowest)
         differences |= octets.astype(np.uint32) << lowest
 
@@ -69,20 +70,24 @@ def unpack_blocks(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     highs = np.zeros(len(places_at), np.int64)
     for byte in range(lengths.max(initial=0)):
         highs[lengths > byte] |= data[highs_at[lengths > byte] + byte].astype(np.int64) << 8 * byte
-    outliers = np.repeat(np.arange(len(starts)) * BLOCK_IDS, headers["exceptions"]) + data[places_at]
-    differences[outliers] |= (highs << widths).astype(np.uint32)
+    block = np.repeat(np.arange(len(starts)), headers["exceptions"])
+    differences[block * BLOCK_IDS + data[places_at]] |= (highs << widths).astype(np.uint32)
     return (differences.reshape(-1, BLOCK_IDS) + headers["minimum"][:, None]).ravel()
 
 
 def _exception_layout(headers: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     """For each exception: where its place and its higher bits lie, their shift and their bytes."""
-    width, count, size = (headers[name].astype(np.int64) for name in ("width", "exceptions", "size"))
-    lists_at = starts + _HEADER.itemsize + _PLANE_BYTES * width
+    width, count, size = (headers[name].astype(np.int64) for name in _HEADER.names[1:])
+    lists_at = starts + _plane_offset(width)
     number, lengths = ranges(np.zeros_like(count), count), np.repeat(size, count)
     highs_at = np.repeat(lists_at + count, count) + number * lengths
     return np.repeat(lists_at, count) + number, highs_at, np.repeat(width, count), lengths
 
 
+def _plane_offset(bit: int | np.ndarray) -> int | np.ndarray:
+    return _HEADER.itemsize + _PLANE_BYTES * bit
+
+
 def _records(data: np.ndarray, dtype: np.dtype | str) -> np.ndarray:
     """A view whose element `i` is the record that begins at byte `i`."""
     count = max(len(data) - np.dtype(dtype).itemsize + 1, 0)

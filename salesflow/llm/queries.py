@@ -67,7 +67,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints of 3-word shingles differ in at most 3 bits."""
-    groups = simhash_groups(read_table(spark, data_dir, "documents"), shingle_words=3, max_distance=3)
+    documents = read_table(spark, data_dir, "documents")
+    groups = simhash_groups(documents, shingle_words=3, max_distance=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 

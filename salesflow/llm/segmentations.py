@@ -17,11 +17,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from salesflow.llm.lattice import Lattice, Path, Pieces, load_pieces
 from salesflow.llm.ragged import list_array, offsets_of
-from salesflow.llm.tasks import Columns, map_batches, ship_library, text_chunks, text_or_empty
+from salesflow.llm.tasks import (
+    Columns,
+    keyed_schema,
+    map_batches,
+    ship_library,
+    text_chunks,
+    text_or_empty,
+)
 from salesflow.llm.tokenizer import share_vocabulary
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -62,7 +68,7 @@ def sample_segmentations(
     seeded = rows.select(
         F.col(key).alias("key"), F.xxhash64(F.lit(seed), key).alias("seed"), text_or_empty()
     )
-    return map_batches(seeded, encode, StructType([rows.schema[key], *StructType.fromDDL(_SAMPLES)]))
+    return map_batches(seeded, encode, keyed_schema(rows, key, _SAMPLES))
 
 
 def decode_pieces(rows: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -84,7 +90,7 @@ def decode_pieces(rows: DataFrame, model_path: str | None = None) -> DataFrame:
 
 
 def _sample_chunk(pieces: Pieces, chunk: pa.RecordBatch, samples: int, alpha: float) -> Columns:
-    """Run the searches of all texts in step, so that their long descents are vectorised together."""
+    """Run the searches of all texts in step, so that their descents are vectorised together."""
     lattice = Lattice(pieces, chunk["text"], alpha)
     searches = [_Search(lattice, seed) for seed in chunk["seed"].to_pylist()]
     for _ in range(samples):

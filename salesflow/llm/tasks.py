@@ -47,6 +47,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias(column)
 
 
+def keyed_schema(rows: DataFrame, key: str, columns: str) -> StructType:
+    """The `key` column of `rows`, whatever its type, followed by more `columns`."""
+    return StructType([rows.schema[key], *StructType.fromDDL(columns)])
+
+
 def map_batches(
     rows: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],

@@ -14,9 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from salesflow.llm.tasks import Columns, map_batches, text_chunks, text_or_empty
+from salesflow.llm.tasks import Columns, keyed_schema, map_batches, text_chunks, text_or_empty
 from salesflow.llm.tokenizer import DEFAULT_TOKENIZER, Encoder, load_encoder, share_vocabulary
 from salesflow.llm.words import WORD_START, split_words
 
@@ -36,7 +35,9 @@ def count_tokens(
     return apply_edits(rows.select(key, "text"), key, tokenizer_path)
 
 
-def apply_edits(rows: DataFrame, key: str = "doc_id", tokenizer_path: str | None = None) -> DataFrame:
+def apply_edits(
+    rows: DataFrame, key: str = "doc_id", tokenizer_path: str | None = None
+) -> DataFrame:
     """Apply each row's `edits` to its `text`, and keep its `tree` and token count current.
 
     `edits` is an array of (position, removed, inserted): at that code point, counted from 0 in the
@@ -67,7 +68,7 @@ def apply_edits(rows: DataFrame, key: str = "doc_id", tokenizer_path: str | None
         )
     tree = F.col("tree") if ("tree", "binary") in rows.dtypes else F.lit(None).cast("binary")
     inputs = rows.select(key, text_or_empty(), tree, edits).toDF("key", "text", "tree", "edits")
-    return map_batches(inputs, update, StructType([rows.schema[key], *StructType.fromDDL(_COUNTS)]))
+    return map_batches(inputs, update, keyed_schema(rows, key, _COUNTS))
 
 
 class SegmentTree:

@@ -139,7 +139,7 @@ def _read_documents(
 
 
 class TokenFile:
-    """Random access to one file. Document `doc_ids[i]` has the ids from `offsets[i]` to the next."""
+    """Random access to one file. The ids of `doc_ids[i]` lie from `offsets[i]` to the next."""
 
     def __init__(self, location: str):
         filesystem, path = _locate(location)

@@ -91,7 +91,7 @@ class Encoder:
             del self._known[len(self._known) // 2 :]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Encode runs of words as one text, where no token can join them, and part the ids again."""
+        """Encode runs of words as one text, where no token can join them, and part their ids."""
         data, offsets = byte_lists(words)
         begins_run = np.append(~begins_word(data, offsets), True)
         begins_run[::_WORDS_PER_CALL] = True

@@ -59,7 +59,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A character model, a lexicon, and a bias followed by the weights of the lexicon's features."""
+    """A character model, a lexicon, and a bias followed by the weights of its features."""
 
     character_model: bytes
     lexicon: Lexicon
@@ -130,8 +130,8 @@ def _restored_words(character_model: bytes, texts: pa.Array) -> list[str]:
 
 def _fit_lexicon(examples: DataFrame) -> Lexicon:
     """A stem counts once for each distinct word of a document that begins with it."""
-    distinct = F.array_distinct(F.split("text", " "))
-    words = examples.select("doc_id", "toxic", F.explode(distinct).alias("word")).where("word <> ''")
+    distinct = F.array_remove(F.array_distinct(F.split("text", " ")), "")
+    words = examples.select("doc_id", "toxic", F.explode(distinct).alias("word"))
     counts, total = stage_and_measure(
         words.groupBy("word").agg(
             F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")
@@ -193,8 +193,8 @@ def _weigh_cues(candidates: pa.Table, chance: float, accident: float) -> dict[st
     """
     cues: dict[str, float] = {}
     matched: dict[int, frozenset[int]] = {}
-    for row in range(candidates.num_rows):
-        stem, clean, places = (candidates[name][row].as_py() for name in ("stem", "clean", "places"))
+    for row in zip(candidates["stem"], candidates["clean"], candidates["places"]):
+        stem, clean, places = (cell.as_py() for cell in row)
         places = [(doc, word) for doc, word in places if word not in matched.get(doc, ())]
         settings = {(matched.get(doc, doc), word) for doc, word in places}
         share, evidence = _evidence(len(settings), clean, chance)

@@ -24,7 +24,8 @@ from tests.support import assert_matches_sql, in_order
 from tests.support import settings as spark_settings
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
-MARKER_LIKE = st.lists(st.sampled_from(["\\", "#", "### ", "User: ", "</turn>", "<", "/", "\n", "@"]))
+MARKER_PARTS = ["\\", "#", "### ", "User: ", "</turn>", "<", "/", "\n", "@"]
+MARKER_LIKE = st.lists(st.sampled_from(MARKER_PARTS))
 
 
 def chat(length, seed=1):
@@ -52,7 +53,7 @@ def test_no_role_or_text_can_forge_a_turn(turns):
 
 
 @pytest.mark.parametrize("section_turns", [4096, 7])
-def test_windows_fit_keep_context_and_train_on_each_answer_once(spark, whole_text_ids, section_turns):
+def test_windows_fit_keep_context_and_mask_repeats(spark, whole_text_ids, section_turns):
     turns = chat(60)
     options = {"max_tokens": 150, "history_tokens": 45, "section_turns": section_turns}
     windows, done, targets = windows_of(spark, turns, **options), 0, []
@@ -95,13 +96,14 @@ def test_odd_rows_are_read_back_in_a_defined_order(spark, section_turns):
     rows = with_clashes(rows, "section count place is_context n_tokens")
     whole = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in ordered).encode()
     loss = "".join(text or "" for _, role, text in ordered if role == "assistant")
-    expected = (len(ordered), sha256(whole).hexdigest(), len(loss), sha256(loss.encode()).hexdigest())
+    of_turns, of_loss = sha256(whole).hexdigest(), sha256(loss.encode()).hexdigest()
+    expected = (len(ordered), of_turns, len(loss), of_loss)
     windows = format_windows(rows, max_tokens=60, section_turns=section_turns)
     assert in_order(digests(windows)) == [(None, *expected), (4, *expected)]
 
 
 def test_no_task_formats_all_of_a_dominant_conversation(spark):
-    rows = spark.range(6000).selectExpr("1L AS conv_id", "id AS turn", "'user' AS role", "'hi' text")
+    rows = spark.range(6000).selectExpr("1L conv_id", "id turn", "'user' role", "'hi' text")
     with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         windows = format_windows(rows, section_turns=100)
         per_task = windows.groupBy(F.spark_partition_id()).sum("n_turns").collect()

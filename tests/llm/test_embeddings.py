@@ -102,7 +102,8 @@ def test_links_and_groups_equal_brute_force(spark, cell_rows):
     chain = np.cumsum(noise.normal(size=(40, 24)) * 0.15, axis=0) + noise.normal(size=24)
     matrix = noise.permutation(np.vstack([matrix, chain, matrix[-30:], matrix[:9] * 1e200]))
     labels = (noise.random(len(matrix)) < 0.15).astype(int)
-    found = embedding_groups(embeddings(spark, matrix.tolist(), labels.tolist()), cell_rows=cell_rows)
+    rows = embeddings(spark, matrix.tolist(), labels.tolist())
+    found = embedding_groups(rows, cell_rows=cell_rows)
     assert in_order(found) == groups_by_all_pairs(matrix, labels)
 
 
@@ -114,7 +115,7 @@ def test_the_count_keeps_its_recall_at_the_threshold_and_rejects_strangers():
 
     def passing(recall):
         found = frequent_colliders(projected, *sides, Calibration.for_recall(0.98, recall, 48))
-        gaps = np.concatenate([(others - queries[:, None])[passed] for queries, others, passed in found])
+        gaps = np.concatenate([(right - left[:, None])[passed] for left, right, passed in found])
         return (gaps == pairs).sum() / pairs, (gaps != pairs).sum() / pairs**2
 
     assert 0.8 <= passing(0.8)[0] < 0.99

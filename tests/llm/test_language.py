@@ -43,7 +43,8 @@ def test_only_languages_with_letters_are_learned(model):
 
 
 def test_the_languages_of_a_mixture_and_their_proportions_are_recovered(spark, model):
-    mixtures = [{"aa": 100}, {"bb": 70, "aa": 30}, {"cc": 50, "aa": 30, "bb": 20}, {"cc": 95, "bb": 5}]
+    mixtures = [{"aa": 100}, {"bb": 70, "aa": 30}, {"cc": 50, "aa": 30, "bb": 20}]
+    mixtures.append({"cc": 95, "bb": 5})
     rows = identified(spark, model, [prose(Random(2), **words) for words in mixtures])
     for row, words in zip(rows, mixtures):
         assert [entry.lang for entry in row.languages] == list(words)
@@ -87,7 +88,8 @@ def test_a_column_of_ids_is_not_taken_for_languages(spark):
 
 def test_filtering_keeps_rows_with_a_leading_language_unchanged(spark, model):
     random = Random(5)
-    texts = [prose(random, aa=9), prose(random, bb=30, cc=30), prose(random, aa=30, bb=30, cc=30), "1"]
+    two, three = prose(random, bb=30, cc=30), prose(random, aa=30, bb=30, cc=30)
+    texts = [prose(random, aa=9), two, three, "1"]
     rows = with_clashes(documents(spark, texts), "score row lang_pred")
     kept = keep_identified(rows, model)
     assert in_order(kept) == in_order(rows)[:2]

@@ -52,7 +52,7 @@ def rows():
     random = Random(1)
     sources = random.choices(["B", "a", "é", "hot", None], [1, 8, 10, 60, 20], k=400)
     return [
-        (key, source, "\n ".join(f"{source}/{key}/{place}" for place in range(random.randint(0, 90))))
+        (key, source, "\n ".join(f"{source}/{key}/{at}" for at in range(random.randint(0, 90))))
         for key, source in enumerate(sources)
     ]
 
@@ -68,7 +68,8 @@ def test_indexes_are_permuted_without_a_pattern(spark, size):
     first, second = np.array(spark.range(size).select(*images).collect()).T
     assert sorted(first) == sorted(second) == list(range(size))
     if size == 1000:
-        assert np.abs(np.corrcoef([first, second, np.roll(first, 1), range(size)]) - np.eye(4)).max() < 0.12
+        correlations = np.corrcoef([first, second, np.roll(first, 1), range(size)])
+        assert np.abs(correlations - np.eye(4)).max() < 0.12
 
 
 def test_every_source_gives_its_target(mix, rows):
@@ -100,7 +101,8 @@ def test_blocks_and_documents_hold_exactly_the_taken_words(spark, mix, rows):
     texts = [row.text for row in mix.documents(corpus).collect()]
     assert Counter(word for text in texts for word in words_of(text)) == in_blocks
     taken = mix.taken_per_document().where("taken > 0").select("doc_id", "taken")
-    assert Counter(int(word.split("/")[1]) for word in in_blocks.elements()) == dict(taken.collect())
+    per_document = Counter(int(word.split("/")[1]) for word in in_blocks.elements())
+    assert per_document == dict(taken.collect())
 
 
 def test_only_the_seed_changes_the_mix(spark, mix, rows, no_broadcast):
@@ -115,7 +117,8 @@ def test_only_the_seed_changes_the_mix(spark, mix, rows, no_broadcast):
 
 def test_odd_rows_are_documents_like_any_other(spark):
     rows = [(key, [None, "", "x"][key % 3], text) for key, text in enumerate(ODD_TEXTS)]
-    rows += [*rows, (None, "x", "no id"), (None, "x", "nor here"), (1, "long", LONG_TEXT), (2, "z", "")]
+    rows += [*rows, (None, "x", "no id"), (None, "x", "nor here")]
+    rows += [(1, "long", LONG_TEXT), (2, "z", "")]
     corpus = with_clashes(table(spark, CORPUS, rows), "size taken identity row epoch first spans")
     mix = mix_sources(corpus, (5, 2, 1))
     assert_meets_targets(mix.taken_per_document(), rows)
@@ -129,7 +132,8 @@ def test_named_weights_leave_other_sources_out(spark, rows):
     mix = mix_sources(table(spark, CORPUS, rows), {"hot": 3, None: 1}, total_share=0.5)
     taken = dict(mix.taken_per_document().groupBy("source").sum("taken").collect())
     half = sum(len(words_of(text)) for *_, text in rows) / 2
-    assert taken == pytest.approx({"hot": half * 0.75, None: half / 4, "a": 0, "B": 0, "é": 0}, abs=0.5)
+    expected = {"hot": half * 0.75, None: half / 4, "a": 0, "B": 0, "é": 0}
+    assert taken == pytest.approx(expected, abs=0.5)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "a", None), (2, "b", " ")]], ids=["no rows", "no words"])

@@ -12,7 +12,14 @@ from salesflow.llm.simhash import (
     simhash_groups,
 )
 from salesflow.sources.tables import read_table
-from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents, smallest_reachable, table, with_clashes
+from tests.llm.support import (
+    LONG_TEXT,
+    ODD_TEXTS,
+    documents,
+    smallest_reachable,
+    table,
+    with_clashes,
+)
 from tests.support import in_order
 
 
@@ -27,10 +34,11 @@ def fingerprints_by_sql(rows):
     hashed = rows.select("doc_id", words.alias("words")).selectExpr(
         "doc_id", f"if(size(words) > 0, {shingles}, array())"
     )
-    return {
-        key: sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
-        for key, hashes in hashed.collect()
-    }
+    return {key: majority_bits(hashes) for key, hashes in hashed.collect()}
+
+
+def majority_bits(hashes):
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
 def groups_by_all_pairs(prints, distance=3):
@@ -78,7 +86,7 @@ def test_a_crowd_of_near_copies_is_not_listed_in_pairs(spark):
 
 
 def test_the_first_of_each_group_stays_unchanged(spark):
-    texts = ["something else", LONG_TEXT + " and more", LONG_TEXT.upper(), None, " ", LONG_TEXT[:90]]
+    texts = ["another", LONG_TEXT + " and more", LONG_TEXT.upper(), None, " ", LONG_TEXT[:90]]
     rows = documents(spark, texts).union(table(spark, "doc_id bigint, text string", [(None, "")]))
     rows = with_clashes(rows.union(rows.where("doc_id IN (0, 2)")), "component_id fingerprint")
     kept = drop_near_duplicates(rows.select("fingerprint", "component_id", "doc_id", "text"))

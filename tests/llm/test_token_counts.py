@@ -39,9 +39,10 @@ def test_stored_trees_follow_batches_of_random_edits(spark, whole_text_ids, tmp_
         edits = [[] for _ in texts]
         for key in random.choices(range(len(texts)), k=2500):
             text = texts[key]
-            edit = random.randint(0, len(text)), random.choice([0, 1, 2, 90]), fragments(0, 1, 1, 2, 150)
-            texts[key] = text[: edit[0]] + edit[2] + text[edit[0] + edit[1] :]
-            edits[key].append(edit)
+            position, removed = random.randint(0, len(text)), random.choice([0, 1, 2, 90])
+            inserted = fragments(0, 1, 1, 2, 150)
+            texts[key] = text[:position] + inserted + text[position + removed :]
+            edits[key].append((position, removed, inserted))
         counted.write.parquet(path := str(tmp_path / str(batch)))
         stored = spark.read.parquet(path)
         counted = apply_edits(stored.join(table(spark, EDITS, enumerate(edits)), "doc_id"))
@@ -59,8 +60,8 @@ def test_an_edit_to_a_long_text_encodes_only_its_surroundings(spark, whole_text_
 
 def test_a_stored_tree_is_used_unless_it_is_for_another_length(spark):
     planted = SegmentTree.from_leaves(np.array([[3], [77]])).to_bytes()
-    rows = table(spark, "doc_id int, text string, tree binary", [(1, "cat", planted), (2, "a", planted)])
-    assert in_order(apply_edits(rows).select("doc_id", "n_tokens")) == [(1, 77), (2, 1)]
+    rows = documents(spark, ["cat", "a"]).withColumn("tree", F.lit(planted))
+    assert in_order(apply_edits(rows).select("doc_id", "n_tokens")) == [(0, 77), (1, 1)]
 
 
 def test_odd_edits_have_defined_results(spark):

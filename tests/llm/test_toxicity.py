@@ -61,14 +61,14 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
 @pytest.mark.parametrize("span", ["1d10t", "l0o0ser", "g.o.0.d", "b00k!", "a 5 7", "li77le", "$$"])
 def test_viterbi_finds_the_cheapest_of_all_readings(model, span):
     costs = np.frombuffer(model.character_model, "<f4").reshape((32,) * 4)
+    edit_costs = [deobfuscation._FIRST_EDIT_COST, deobfuscation._FURTHER_EDIT_COST]
 
     def cost_of(edges):
         total, word, edited = 0.0, [], False
         for written, symbol, is_edit, fixed_cost in [*edges, (" ", 0, False, 0)]:
             if not written and not word:
                 return np.inf
-            edit_cost = deobfuscation._FURTHER_EDIT_COST if edited else deobfuscation._FIRST_EDIT_COST
-            total, edited = total + fixed_cost + is_edit * edit_cost, edited or is_edit
+            total, edited = total + fixed_cost + is_edit * edit_costs[edited], edited or is_edit
             if written and (symbol or word):
                 total += costs[(0, 0, 0, *word, symbol)[-4:]]
                 word, edited = ([*word, symbol], edited) if symbol else ([], False)
@@ -124,4 +124,5 @@ def test_held_out_labels_are_never_learned(spark, small_dir, tmp_path):
     labels = read_table(spark, small_dir, "labels").withColumn("toxic", flipped)
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(f"{small_dir}/documents.parquet")
-    assert in_order(toxicity_scores(spark, str(tmp_path))) == in_order(toxicity_scores(spark, small_dir))
+    expected = in_order(toxicity_scores(spark, small_dir))
+    assert in_order(toxicity_scores(spark, str(tmp_path))) == expected
