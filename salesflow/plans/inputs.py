@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salesflow.concurrency import concurrently
-from salesflow.sources.archive import restore_customer_files, restore_sales_files
+from salesflow.sources.archive import (
+    restore_customer_files,
+    restore_mixed_sales_files,
+    restore_sales_files,
+)
 from salesflow.sources.tables import read_table
 from salesflow.storage.scratch import scratch_folder
 from salesflow.streaming.feeds import replay_lines, replay_rows
@@ -11,7 +15,9 @@ from salesflow.streaming.feeds import replay_lines, replay_rows
 
 def sales_files(spark: SparkSession, data_dir: str, table: str = "vendas_txt") -> str:
     """Restore archived sales files and return their folder."""
-    return restore_sales_files(read_table(spark, data_dir, table), _new_folder(spark, table))
+    lines = read_table(spark, data_dir, table)
+    restore = restore_mixed_sales_files if "layout_name" in lines.columns else restore_sales_files
+    return restore(lines, _new_folder(spark, table))
 
 
 def customer_files(spark: SparkSession, data_dir: str, table: str = "clientes_csv") -> str:

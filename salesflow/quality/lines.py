@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesflow.columns import CUSTOMER_FIELDS
 from salesflow.functions.parsing import parse_date, parse_integer
-from salesflow.sources.delimited import CUSTOMER_HEADER, DATE_PATTERN, DIALECT
+from salesflow.sources.delimited import CUSTOMER_HEADER, DATE_PATTERN, leading_fields
 from salesflow.sources.fixed_width import is_record, parse_lines
 from salesflow.sources.layouts import STORE_LAYOUT, Layout
 
@@ -37,29 +38,20 @@ def customer_line_faults(lines: DataFrame) -> DataFrame:
     Line 1 must be the standard header. Other lines are judged by position whatever the header
     says, because that is how they are loaded.
     """
-    line = F.col("line_text")
-    is_header, birth = F.col("line_no") == 1, F.col("fields.birth")
+    line, is_header, declared = F.col("line_text"), F.col("line_no") == 1, len(CUSTOMER_FIELDS)
+    customer_id, name, birth = (F.get("fields", place) for place in range(declared))
     rules = {
-        "field_count": F.isnotnull("fields.malformed"),
-        "bad_cliente_id": parse_integer(F.col("fields.id")).isNull(),
-        "missing_nome": F.isnull("fields.name"),
+        "field_count": F.size("fields") != declared,
+        "bad_cliente_id": parse_integer(customer_id).isNull(),
+        "missing_nome": name.isNull(),
         "bad_data_nascimento": birth.isNotNull() & parse_date(birth, DATE_PATTERN).isNull(),
     }
     faults = (
         F.when(is_header, F.array(F.when(line != CUSTOMER_HEADER, "bad_header")))
-        .when(F.trim(line) != "", F.array(*(F.when(rule, name) for name, rule in rules.items())))
+        .when(F.trim(line) != "", F.array(*(F.when(rule, fault) for fault, rule in rules.items())))
     )
     return (
-        lines.withColumn("fields", _customer_fields(line))
+        lines.withColumn("fields", leading_fields(line, declared + 1))
         .select("file_id", "line_no", F.explode(faults).alias("fault"), "line_text")
         .where(F.col("fault").isNotNull())
     )
-
-
-def _customer_fields(line: Column) -> Column:
-    """A line's id, name and birth as text; `malformed` is set if it has more or fewer fields."""
-    # from_csv takes U+FFFF for the end of a line and then misreads the next row as well.
-    harmless = F.replace(line, F.lit("\uffff"), F.lit("?"))
-    # Here the parser reserves its room once per task rather than per file, so it can be generous.
-    options = {**DIALECT, "maxColumns": "1000000", "columnNameOfCorruptRecord": "malformed"}
-    return F.from_csv(harmless, "id string, name string, birth string, malformed string", options)
