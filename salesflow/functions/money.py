@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 BIGINT_DIGITS = 19
+MAX_PRECISION = 38
+
+_PLACES_OF_A_PRODUCT = 6
 
 
 def exact(number: float | Decimal) -> Decimal:
@@ -25,15 +28,27 @@ def from_minor_units(units: Column, decimals: int = 2, digits: int = BIGINT_DIGI
     return amount.cast(DecimalType(max(digits, decimals), decimals))
 
 
+def times(amount: Column, places: int, factor: Column | int) -> Column:
+    """An amount with so many places times a whole number, exactly.
+
+    Spark may round a product to six places, so finer amounts are multiplied in their minor units.
+    """
+    if places <= _PLACES_OF_A_PRODUCT:
+        return amount * factor
+    units = (amount * Decimal(10**places)).cast(DecimalType(MAX_PRECISION, 0)) * factor
+    scientific = F.concat(units.cast("string"), F.lit(f"E-{places}"))
+    return scientific.cast(DecimalType(MAX_PRECISION, places))
+
+
 def mean_amount(total: Column, count: Column) -> Column:
     """`total / count` to the cent, halves away from zero; null when `count` is zero.
 
     Integer division keeps this exact. Decimal division would first cut the quotient to a fixed
     number of places, which can move it onto a half cent when the count is very large.
+    Places beyond the third cannot change the result, and are cut before Spark would round them.
     """
-    half_cent = F.when(total < 0, -count).otherwise(count)
-    cents = F.call_function("div", total * 200 + half_cent, F.nullifzero(count) * 2)
-    return from_minor_units(cents)
+    cents = F.call_function("div", F.floor(F.abs(total), 3) * 200 + count, F.nullifzero(count) * 2)
+    return from_minor_units(F.when(total < 0, -cents).otherwise(cents))
 
 
 def sum_or_zero(value: Column | str) -> Column:

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.functions.money import mean_amount
+from salesflow.functions.money import mean_amount, times
 
 SUBTOTALS = ("amount_sum", "amount_count", "id_count", "row_count")
 SUBTOTAL_SCHEMA = "amount_sum decimal(28,2), amount_count bigint, id_count bigint, row_count bigint"
@@ -55,7 +55,9 @@ def subtotals(
 
 def scale_subtotals(rows: DataFrame, factor: Column | int) -> DataFrame:
     """Count each subtotal `factor` times; -1 takes its sales back."""
-    return rows.withColumns({name: F.col(name) * factor for name in SUBTOTALS})
+    places = getattr(rows.schema["amount_sum"].dataType, "scale", 0)
+    scaled = {name: F.col(name) * factor for name in SUBTOTALS}
+    return rows.withColumns({**scaled, "amount_sum": times(F.col("amount_sum"), places, factor)})
 
 
 def summarize(

@@ -9,7 +9,8 @@ judged AS (
     FROM vendas_wide_txt l LEFT JOIN lengths USING (layout_name)
 ),
 cut AS (
-    SELECT file_id, line_no, status, field_name, decimals, date_pattern,
+    SELECT file_id, line_no, status, field_name, date_pattern,
+           if(field_name = 'valor', decimals, 0) AS decimals,
            CASE WHEN status = 'ok' THEN substr(line_text, start_pos, width) END AS text
     FROM judged LEFT JOIN layout_fields USING (layout_name)
 ),
@@ -26,7 +27,7 @@ SELECT file_id, line_no, status,
        max(number) FILTER (field_name = 'venda_id') AS venda_id,
        max(number) FILTER (field_name = 'cliente_id') AS cliente_id,
        max(number) FILTER (field_name = 'produto_id') AS produto_id,
-       max(number * pow(10, -decimals)::DECIMAL(4, 3)) FILTER (field_name = 'valor') AS valor,
+       max(number * pow(10, -decimals)::DECIMAL(10, 9)) FILTER (field_name = 'valor') AS valor,
        max({{shared/iso_date}}) FILTER (field_name = 'data_venda') AS data_venda
 FROM typed
 GROUP BY 1, 2, 3

@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesflow.columns import SALE_SCHEMA
+
 _LINES = "file_id bigint, line_no bigint, line_text string"
 
 SCHEMAS = {
     # The ledger: typed, but not cleaned.
     "vendas": "venda_id bigint, cliente_id bigint, produto_id bigint, valor decimal(10,2), "
     "data_venda date, received_at timestamp_ntz",
+    "vendas_next_year": SALE_SCHEMA,
     "vendas_fixes": "fix_id bigint, venda_id bigint, is_cancelled boolean, cliente_id bigint, "
     "produto_id bigint, valor decimal(10,2), data_venda date, fixed_at timestamp_ntz",
     "vendas_reviews": "venda_id bigint, is_error boolean, reviewed_at timestamp_ntz",

@@ -57,6 +57,8 @@ ODD_STORE_LINES = [
     "٣٣٣٣٣00001000010000100020241301",
     "🎁000100001000010000100015821010",
     "0000100001000019999999999991231",
+    "\ufeff" + store_line(3),
+    "\ufeff" + store_line(3)[1:],
 ]
 ODD_CUSTOMER_LINES = [
     "1,Ana,1984-02-29",
@@ -64,6 +66,7 @@ ODD_CUSTOMER_LINES = [
     "1, Ana ,1984-2-29",
     "",
     "   ",
+    "\t",
     '"2","Souza, Bia",1983-02-29',
     ' 3 ,"Caio \\"Kai\\" Lima",1990-01-01,extra',
     "9,Odd\uffffLetter,1990-01-01",
@@ -87,6 +90,10 @@ LAYOUT_FIELDS = [
     ("A/01", "memo", 9, 2, 0, ""),
     ("A/01", "cliente_id", 13, 2, 0, ""),
     ("A/01", "valor", 15, 5, 3, ""),
+    ("fine", "cliente_id", 1, 2, 0, ""),
+    ("fine", "valor", 3, 12, 8, ""),
+    ("unused", "valor", 1, 9, 60, ""),
+    ("unused", "data_venda", 0, 6, 0, "yyMMdd"),
 ]
 WIDE_LINES = [
     (f"001{1:020d}010010002024-02-29", "a"),
@@ -101,6 +108,9 @@ WIDE_LINES = [
     ("01012024xx  030000", "A/01"),
     ("01012024xx  0300005", "A"),
     ("anything", ""),
+    ("77000000499999", "fine"),
+    ("78123412345678", "fine"),
+    ("\ufeff78123412345678", "fine"),
 ]
 
 
@@ -141,6 +151,7 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
     floats = [None, float("nan"), float("inf"), float("-inf"), 0.0, -0.0, -4.0, 1.5, 2.0, 2.25, 3.0]
     return {
         "vendas": with_repeats(sales),
+        "vendas_next_year": [row[:5] for row in sales[::7]],
         "vendas_fixes": with_repeats(fixes),
         "vendas_reviews": [
             (key, random.random() < 0.3, arrival(pick(DAYS))) for key in range(150, 220)
@@ -154,6 +165,7 @@ def odd_rows(seed: int) -> dict[str, list[tuple]]:
                 2: ["cliente_id,data_nascimento,nome", "3,1990-01-01,Eva"],
                 3: ["", "2,After A Blank Header,"],
                 4: ["2,Not A Customer,1990-01-01"],
+                5: ["\t", "77,After A Tab,"],
             }
         ),
         **_store_deliveries(random),

@@ -4,15 +4,19 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 
 from salesflow.jobs.extract import extract_customers, extract_sales, quarantine_lines
-from salesflow.sources.archive import restore_customer_files
-from salesflow.sources.delimited import CUSTOMER_HEADER, MAX_FIELDS, read_customers, read_delimited
+from salesflow.quality.lines import customer_line_faults, faulty_lines
+from salesflow.sources.archive import (
+    restore_customer_files,
+    restore_mixed_sales_files,
+    restore_sales_files,
+)
+from salesflow.sources.delimited import CUSTOMER_HEADER, read_customers, read_delimited
 from salesflow.sources.fixed_width import read_fixed_width, records
 from salesflow.sources.layouts import AmountField, DateField, IntegerField, Layout, TextField
-from salesflow.sources.mixed_layouts import parse_mixed_sales
+from salesflow.sources.mixed_layouts import parse_mixed_sales, read_mixed_sales
 from tests.support import frame, in_order, plan_of, settings, store_line, write_lines
 
 
@@ -75,7 +79,7 @@ def test_impossible_layouts_are_refused(spark):
 
 @pytest.mark.parametrize(
     "field",
-    [("venda_id", 0, 5, 0, ""), ("valor", 1, 9, 7, ""), ("data_venda", 1, 6, 0, "yyMMdd")],
+    [("venda_id", 0, 5, 0, ""), ("valor", 1, 9, -1, ""), ("data_venda", 1, 6, 0, "yyMMdd")],
 )
 def test_an_unusable_row_of_the_layout_table_is_named(spark, field):
     lines = frame(spark, "vendas_wide_txt", [(1, 1, "1", "kiosk")])
@@ -83,6 +87,19 @@ def test_an_unusable_row_of_the_layout_table_is_named(spark, field):
         parse_mixed_sales(lines, frame(spark, "layout_fields", [("kiosk", *field)])).collect()
 
 
+@pytest.mark.parametrize("decimals", [0, 8, 19, 30])
+def test_amounts_are_exact_at_any_number_of_decimals(spark, decimals):
+    fields = [
+        ("fine", "valor", 1, 20, decimals, ""),
+        ("fine", "memo", 21, 1, 99, ""),
+        ("unused", "valor", 1, 5, 70, ""),
+        ("unused too", "venda_id", 0, 0, -1, ""),
+    ]
+    lines = frame(spark, "vendas_wide_txt", [(1, 1, f"{-(2**63)}x", "fine")])
+    parsed = parse_mixed_sales(lines, frame(spark, "layout_fields", fields))
+    assert parsed.first().valor == Decimal(-(2**63)).scaleb(-decimals)
+
+
 def test_there_may_be_any_number_of_layouts(spark):
     fields = [(f"store {n}", "valor", 1 + n % 3, 2, n % 7, "") for n in range(20_000)]
     lines = [(1, n, "1234", f"store {n}") for n in (19_998, 19_997, 20, 20_000)]
@@ -129,18 +146,57 @@ def test_customer_fields_bind_by_position(spark, tmp_path):
     ]
 
 
-def test_the_room_for_surplus_fields_can_be_raised(spark, tmp_path):
-    path = write_lines(tmp_path / "c.csv", [CUSTOMER_HEADER, "1,Ana" + "," * 2 * MAX_FIELDS])
-    with pytest.raises(Py4JJavaError, match="MALFORMED_CSV_RECORD"):
-        read_customers(spark, path).collect()
-    assert in_order(read_customers(spark, path, max_fields=3 * MAX_FIELDS)) == [(1, "Ana", None)]
+@pytest.mark.parametrize("first_line", ["", "   ", "\t", "9,Looks Like A Customer,"])
+def test_line_one_is_skipped_whatever_it_says(spark, tmp_path, first_line):
+    path = write_lines(tmp_path / "c.csv", [first_line, "1,A,", "\t", "2,B,"])
+    assert in_order(read_customers(spark, path)) == [(None,) * 3, (1, "A", None), (2, "B", None)]
+
+
+def test_reader_and_validator_agree_on_lines_of_any_size(spark, tmp_path):
+    name = 'a,"' * 300_000
+    quoted = name.replace('"', '\\"')
+    texts = [CUSTOMER_HEADER, "1,Ana" + "," * 2_000_000, f'2,"{quoted}",', "\t"]
+    customers = in_order(read_customers(spark, write_lines(tmp_path / "c.csv", texts)))
+    assert customers == [(None,) * 3, (1, "Ana", None), (2, name, None)]
+    lines = frame(spark, "clientes_csv", [(1, n, text) for n, text in enumerate(texts, 1)])
+    assert in_order(customer_line_faults(lines).select("line_no", "fault")) == [
+        (2, "field_count"),
+        (4, "bad_cliente_id"),
+        (4, "field_count"),
+        (4, "missing_nome"),
+    ]
+
+
+def test_files_read_in_many_splits_lose_only_their_first_lines(spark, tmp_path):
+    for name, header in {"a.csv": CUSTOMER_HEADER * 9, "b.csv": ""}.items():
+        write_lines(tmp_path / name, [header, *(f"{key},Name," for key in range(100))])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        ids = in_order(read_customers(spark, str(tmp_path)).select("cliente_id"))
+    assert ids == [(key // 2,) for key in range(200)]
+
+
+@pytest.mark.parametrize("lines_per_file", [0, 1])
+def test_a_byte_order_mark_in_an_archived_line_is_a_character(spark, tmp_path, lines_per_file):
+    texts = [store_line(1), store_line(2, customer=2)[1:], store_line(3)]
+    marked = [(1, number, f"\ufeff{text}") for number, text in enumerate(texts, 1)]
+    lines = frame(spark, "vendas_txt", marked).coalesce(1)
+    restored = restore_sales_files(lines, str(tmp_path / "store"), lines_per_file)
+    assert in_order(extract_sales(spark, restored).select("venda_id", "cliente_id")) == [(None, 2)]
+    assert in_order(faulty_lines(lines).where("NOT kept").select("line_no")) == [(1,), (3,)]
+
+    wide = lines.selectExpr("*", "string(line_no % 2) AS layout_name")
+    restored = restore_mixed_sales_files(wide, str(tmp_path / "wide"))
+    read_back = read_mixed_sales(spark, restored, frame(spark, "layout_fields", []))
+    assert in_order(read_back.select("line_text")) == in_order(lines.select("line_text"))
 
 
 def test_a_reordered_header_can_be_made_to_fail(spark, tmp_path):
     path = write_lines(tmp_path / "c.csv", ["cliente_id,data_nascimento,nome", "1,1980-05-12,Ana"])
     assert in_order(read_customers(spark, path)) == [(1, "1980-05-12", None)]
-    with pytest.raises(Py4JJavaError, match="header"):
+    with pytest.raises(PySparkException, match="unexpected header"):
         read_customers(spark, path, check_header=True).collect()
+    path = write_lines(tmp_path / "right.csv", [CUSTOMER_HEADER, "1,Ana,"])
+    assert in_order(read_customers(spark, path, check_header=True)) == [(1, "Ana", None)]
 
 
 def test_other_schemas_and_separators(spark, tmp_path):
