@@ -1,107 +1,213 @@
-"""Alerts on daily product revenue that the product's own pattern does not explain.
-
-A product's expected revenue is its level in that month of the year times its factor for that day
-of the week. Both are medians, so the days to be found do not bend the pattern. Deviations are
-measured between square roots, on which the noise of a count of sales is the same in busy and
-quiet seasons, and are scaled by the product's deviations on its other selling days. A change that
-lasts most of a month is taken for the season, unless that month of other years says otherwise.
-
-After the first aggregation a product has at most one row per calendar day, and all later steps
-share one partitioning by product.
+"""Alerts on daily product revenue that neither the weekday nor the season explains.
+
+Every product is judged on every business day from its first sale on; a business day is one on
+which anything was sold. The expected revenue is the product's level in its other months, times a
+season factor that all products share, times its own weekday factor, which is shrunk toward the
+shared one. A product has a season of its own only where nearly a whole month of sales moves
+together. Implausibly long silences take no part in any estimate, so an outage of whatever length is
+measured against the pattern rather than taken for it.
+
+Revenue is counted in the product's typical tickets, and deviations are measured between square
+roots, on which the noise of a count is the same in busy and quiet times. After the first
+aggregation a product has at most one row per calendar day.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.functions.dates import month_of
-from salesflow.storage.scratch import stage
-
+from salesflow.storage.scratch import release, stage, stage_and_measure
+
+# A silence is left out of the estimates if it lasts so many days and is this surprising.
+_SILENT_DAYS, _SILENT_SURPRISE = 7, 6
+# In the estimates, a day counts at most this many times what is usual, whatever was mistyped.
+_MAX_USUAL = 10
+# The weight of the shared weekday pattern, in sales, and of the noise of a pure count, in days.
+_SHARED_SALES, _PRIOR_DAYS = 10, 3
+# The weight of a month in its own level. It matters only to a product without other months.
+_OWN_MONTH = 0.01
+# A product's own season needs so many days, of which at most so many dissent by so many deviations.
+_SEASON_DAYS, _DISSENTING_DAYS, _DISSENT = 10, 2, 2.5
+# With this offset, the square root of a count has this variance (Anscombe, 1948).
+_ROOT_OFFSET, _COUNT_VARIANCE = 3 / 8, 1 / 4
 # A product's noise is taken to be at least this share of its revenue, however steady it has been.
 _MIN_RELATIVE_NOISE = 0.05
 
+_PRODUCT = "produto_id"
 
-def seasonal_alerts(sales: DataFrame, threshold: float = 4.5, min_days: int = 28) -> DataFrame:
+
+def seasonal_alerts(sales: DataFrame, threshold: float = 4.5) -> DataFrame:
     """The product days that lie more than `threshold` standard deviations from the pattern.
 
-    `direction` is jump or drop; a day without any sale can be a drop. Products that sold on fewer
-    than `min_days` days have no pattern to be judged by.
+    `direction` is jump or drop; a day without any sale can be a drop.
     """
     score = F.col("score")
     return (
         score_days(sales)
-        .where((F.col("selling_days") >= min_days) & (F.abs(score) > threshold))
+        .where(F.abs(score) > threshold)
         .withColumn("direction", F.when(score > 0, "jump").otherwise("drop"))
-        .drop("selling_days")
     )
 
 
 def score_days(sales: DataFrame) -> DataFrame:
-    """Per product and day: total_vendas, expected_total and their distance as a signed `score`."""
-    product = Window.partitionBy("produto_id")
-    season = Window.partitionBy("produto_id", F.month("data_venda"), "is_steady")
-    weekday = Window.partitionBy("produto_id", F.weekday("data_venda"))
-    revenue, sold = F.zeroifnull("total_vendas").cast("double"), F.isnotnull("total_vendas")
-
-    level = F.when(F.col("is_steady"), F.median(revenue).over(season)).otherwise(F.col("mean_day"))
-    to_level = F.when(F.col("is_steady"), F.try_divide(revenue, F.col("level")))
-    expected = F.col("level") * F.coalesce(F.median(to_level).over(weekday), F.lit(1.0))
-
-    own_square = F.when(sold, F.col("deviation") ** 2).otherwise(0.0)
-    other_days = F.col("selling_days") - sold.cast("int")
-    variance = F.greatest(
-        F.try_divide(F.sum(own_square).over(product) - own_square, other_days),
-        F.avg(F.abs(revenue)).over(product) * (_MIN_RELATIVE_NOISE / 2) ** 2,
+    """Per product and business day: total_vendas, expected_total and a signed `score`.
+
+    Empty days in a row are also judged together, which finds the outages of slow sellers.
+    """
+    product, expected = Window.partitionBy(_PRODUCT), F.col("expected")
+    sold = F.isnotnull("total")
+    square = F.when(sold, F.col("deviation") ** 2)
+    # The days to be found must not pass for the product's ordinary noise.
+    ordinary = F.when(sold, F.least(square, 9 * F.col("high_square")))
+    variance = (F.sum(ordinary).over(product) + _PRIOR_DAYS * _COUNT_VARIANCE) / (
+        F.count(ordinary).over(product) + _PRIOR_DAYS
     )
+    noise = F.sqrt(F.greatest(variance, expected * (_MIN_RELATIVE_NOISE / 2) ** 2))
+    # Each selling day is one more chance for a long silence.
+    beyond_chance = F.col("surprise") - F.log(F.count("total").over(product))
+    together = F.when(beyond_chance > 0, -F.sqrt(2 * beyond_chance))
     return (
-        _product_days(sales)
-        .withColumn("level", level)
-        .withColumn("expected", expected)
-        .withColumn("deviation", _signed_root(revenue) - _signed_root(F.col("expected")))
-        .withColumn("selling_days", F.count("total_vendas").over(product))
+        _with_expected(_with_usual(_product_days(sales)))
+        .withColumn("deviation", _root(F.col("units")) - _root(expected))
+        .withColumn("high_square", F.percentile(square, 0.8).over(product))
         .select(
-            "produto_id",
+            _PRODUCT,
             "data_venda",
-            F.zeroifnull("total_vendas").alias("total_vendas"),
-            F.round("expected", 2).alias("expected_total"),
-            F.round(F.try_divide("deviation", F.sqrt(variance)), 2).alias("score"),
-            "selling_days",
+            F.zeroifnull("total").alias("total_vendas"),
+            F.round(expected * F.col("ticket"), 2).alias("expected_total"),
+            F.round(F.least(F.col("deviation") / noise, together), 2).alias("score"),
         )
     )
 
 
 def _product_days(sales: DataFrame) -> DataFrame:
-    """Daily totals. A month in which the product sold on most days also gets its empty days.
+    """Each product's business days: `total`, the same in `units` of its `ticket`, and its `rate`.
 
-    A month runs from the first to the last day with a sale of any product, so that the days after
-    the end of the data are not mistaken for days without sales.
+    The `surprise` of an empty day is minus the log of the chance that all selling days miss its
+    silence. A day `fits` unless its silence is implausible, and adds `counted` to the estimates.
     """
-    priced = sales.dropna(subset=["produto_id", "data_venda", "valor"])
-    daily = stage(priced.groupBy("produto_id", "data_venda").agg(F.sum("valor").alias("total")))
-    month = month_of("data_venda").alias("month")
-    # One row per calendar month.
-    spans = daily.groupBy(month).agg(
-        F.sequence(F.min("data_venda"), F.max("data_venda")).alias("days")
-    )
-    is_steady = F.size("totals") * 2 > F.greatest(F.size("days"), F.lit(7))
-    return (
-        daily.repartition("produto_id")
-        .groupBy("produto_id", month)
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("data_venda", "total"))).alias("totals"),
-            F.sum("total").cast("double").alias("month_total"),
+    priced = sales.dropna(subset=[_PRODUCT, "data_venda", "valor"])
+    daily = stage(
+        priced.groupBy(_PRODUCT, "data_venda").agg(
+            F.sum("valor").alias("total"), F.count("*").alias("sales")
         )
-        .join(F.broadcast(spans), "month")
-        .withColumns({"is_steady": is_steady, "mean_day": F.col("month_total") / F.size("days")})
-        .withColumn("data_venda", F.expr("explode(if(is_steady, days, map_keys(totals)))"))
-        .selectExpr(
-            "produto_id",
-            "data_venda",
-            "try_element_at(totals, data_venda) AS total_vendas",
-            "is_steady",
-            "mean_day",
+    )
+    # One row per calendar day.
+    calendar, found = stage_and_measure(
+        daily.groupBy("data_venda")
+        .agg(F.sum("sales").alias("all_sales"))
+        .withColumn("day_no", F.row_number().over(Window.orderBy("data_venda"))),
+        days=F.count("*"),
+    )
+    numbered = daily.join(F.broadcast(calendar), "data_venda")
+    next_sale = F.lead("day_no", 1, found["days"] + 1).over(
+        Window.partitionBy(_PRODUCT).orderBy("day_no")
+    )
+    product, silence = Window.partitionBy(_PRODUCT), Window.partitionBy(_PRODUCT, "last_sold")
+    ticket = F.median(F.nullifzero(F.abs("total").cast("double")) / F.col("sales")).over(product)
+    days = (
+        numbered.select(
+            _PRODUCT,
+            "total",
+            F.col("day_no").alias("last_sold"),
+            F.sequence("day_no", next_sale - 1).alias("days"),
+            F.coalesce(ticket, F.lit(1.0)).alias("ticket"),
+            F.sum("sales").over(product).alias("own_sales"),
         )
+        .select("*", F.size("days").alias("span"), F.explode("days").alias("day_no"))
+        .drop("days")
+        .withColumn("total", F.when(F.col("day_no") == F.col("last_sold"), F.col("total")))
+        .join(F.broadcast(calendar), "day_no")
+    )
+
+    unanswered = F.sum(F.when(F.isnull("total"), F.col("all_sales"))).over(silence)
+    elsewhere = F.log1p(-unanswered / F.sum("all_sales").over(product))
+    surprise = F.when(F.isnull("total"), (1 - F.count("total").over(product)) * elsewhere)
+    is_silent = (F.col("span") > _SILENT_DAYS) & (F.col("surprise") >= _SILENT_SURPRISE)
+    rate = F.col("own_sales") / F.sum(F.when(F.col("fits"), F.col("all_sales"))).over(product)
+    most = _MAX_USUAL * (F.col("rate") * F.col("all_sales") + 1)
+    staged = stage(
+        days.withColumn("surprise", F.zeroifnull(surprise))
+        .withColumn("fits", ~is_silent)
+        .withColumn("rate", rate)
+        .withColumn("units", F.zeroifnull("total").cast("double") / F.col("ticket"))
+        .withColumn("counted", F.when(F.col("fits"), F.least(F.greatest("units", F.lit(0)), most)))
+        .drop("own_sales", "span", "day_no", "all_sales")
+    )
+    release(daily, calendar)
+    return staged.withColumns({"month": month_of("data_venda"), "weekday": F.weekday("data_venda")})
+
+
+def _shared_pattern(days: DataFrame) -> DataFrame:
+    """The `shared` factor of each calendar month and weekday: season times weekday."""
+
+    def ratio(key: str, exposure: Column) -> Column:
+        group = Window.partitionBy(key)
+        return F.zeroifnull(F.try_divide(F.sum("counted").over(group), F.sum(exposure).over(group)))
+
+    return (
+        days.groupBy("month", "weekday")
+        .agg(F.sum("counted").alias("counted"), F.sum(F.expr("if(fits, rate, 0)")).alias("rate"))
+        .withColumn("season", ratio("month", F.col("rate")))
+        .withColumn("shared", F.col("season") * ratio("weekday", F.expr("rate * season")))
+        .select("month", "weekday", "shared")
+    )
+
+
+def _with_usual(days: DataFrame) -> DataFrame:
+    """Add the `usual` units: the level of the other months, times shared season and weekday."""
+    product = Window.partitionBy(_PRODUCT)
+    month, weekday = (Window.partitionBy(_PRODUCT, key) for key in ("month", "weekday"))
+
+    def fitted(name: str) -> Column:
+        return F.zeroifnull(F.when(F.col("fits"), F.col(name)))
+
+    def of_other_months(name: str) -> Column:
+        total = F.sum(fitted(name))
+        return total.over(product) - (1 - _OWN_MONTH) * total.over(month)
+
+    overall = F.try_divide(*(F.sum(fitted(name)).over(product) for name in ("counted", "shared")))
+    own_weekday = (F.sum(fitted("counted")).over(weekday) + _SHARED_SALES) / (
+        F.zeroifnull(overall) * F.sum(fitted("shared")).over(weekday) + _SHARED_SALES
+    )
+    level = F.zeroifnull(F.try_divide(of_other_months("counted"), of_other_months("pattern")))
+    return (
+        days.join(F.broadcast(_shared_pattern(days)), ["month", "weekday"])
+        .repartition(_PRODUCT)
+        .withColumn("pattern", F.col("shared") * own_weekday)
+        .withColumn("usual", F.col("pattern") * level)
+    )
+
+
+def _with_expected(days: DataFrame) -> DataFrame:
+    """Scale the `usual` units of a month that is the product's own season by its median ratio.
+
+    It is if that ratio is no accident and hardly any of the month's days are usual instead.
+    """
+    product, month = Window.partitionBy(_PRODUCT), Window.partitionBy(_PRODUCT, "month")
+    units, usual, ratio = F.col("units"), F.col("usual"), F.col("ratio")
+    is_busy = F.col("fits") & (usual * 3 > F.avg(usual).over(month))
+    off_usual = F.when(F.col("is_busy"), _root(units) - _root(usual))
+    off_season = F.abs(_root(units) - _root(usual * ratio))
+    # Changes from day to day show the noise whatever the level does.
+    noise = F.median(F.abs("change")).over(product)
+    busy_days = F.count(off_usual).over(month)
+    stays_usual = (off_season > _DISSENT * F.col("noise")) & (F.abs(off_usual) < off_season)
+    is_own_season = (
+        (busy_days >= _SEASON_DAYS)
+        & (ratio > 0)
+        & (F.abs(F.avg(off_usual).over(month)) * F.sqrt(busy_days) > _DISSENT * F.col("noise"))
+        & (F.count_if(stays_usual).over(month) <= _DISSENTING_DAYS)
+    )
+    return (
+        days.withColumn("is_busy", is_busy)
+        .withColumn("ratio", F.median(F.when(F.col("is_busy"), units / usual)).over(month))
+        .withColumn("change", off_usual - F.lag(off_usual).over(product.orderBy("data_venda")))
+        .withColumn("noise", noise + _MIN_RELATIVE_NOISE / 2)
+        .withColumn("expected", usual * F.when(is_own_season, ratio).otherwise(1.0))
     )
 
 
-def _signed_root(amount: Column) -> Column:
-    return F.signum(amount) * F.sqrt(F.abs(amount))
+def _root(units: Column) -> Column:
+    shifted = units + _ROOT_OFFSET
+    return F.signum(shifted) * F.sqrt(F.abs(shifted))

@@ -14,7 +14,7 @@ from salesflow.models.forecast import forecast_revenue
 from salesflow.models.logistic import fit_logistic
 from salesflow.models.recommendations import recommend_products
 from salesflow.models.retention import score_repeat_purchases
-from salesflow.models.seasonality import seasonal_alerts
+from salesflow.models.seasonality import score_days, seasonal_alerts
 from salesflow.models.segments import segment_customers
 from salesflow.models.typing_errors import score_typing_errors
 from salesflow.plans import models
@@ -213,5 +213,50 @@ def test_only_days_outside_the_products_pattern_raise_an_alert(spark):
     assert alerts[1][2] == Decimal(0) and alerts[1][3] == pytest.approx(20 * 12 * 5 * 3, rel=0.2)
 
 
-def test_seasonal_alerts_need_a_history(spark, awkward_dir):
-    assert models.seasonal_revenue_alerts(spark, awkward_dir).isEmpty()
+@pytest.mark.parametrize("noisy", [True, False], ids=["many sales a day", "one sale a day"])
+def test_outages_of_any_length_are_drops_and_shared_seasons_are_quiet(spark, noisy):
+    june, september = date(2024, 6, 1), date(2024, 9, 1)
+    spells = {1: (june, 5), 2: (june, 16), 3: (june, 25), 4: (june, 30), 5: (september, 122)}
+    outages = [
+        (product, start + timedelta(days=offset))
+        for product, (start, days) in spells.items()
+        for offset in range(days)
+    ]
+    random, sales = np.random.default_rng(3), []
+    for day in (FIRST_DAY + timedelta(days=offset) for offset in range(366)):
+        rate = 30 * {7: 0.4, 11: 2.5}.get(day.month, 1) * (1.5 if day.weekday() == 5 else 1)
+        for product in (each for each in range(1, 7) if (each, day) not in outages):
+            amounts = ["20"] * random.poisson(rate) if noisy else [str(round(20 * rate))]
+            sales += [sale(1, 1, product, amount, day.isoformat()) for amount in amounts]
+    alerts = seasonal_alerts(frame(spark, "vendas", sales))
+    found = in_order(alerts.select("produto_id", "data_venda", "direction"))
+    assert found == [(*outage, "drop") for outage in outages]
+
+
+@pytest.mark.parametrize("short_days", [16, 25])
+def test_short_supply_for_most_of_a_month_makes_no_jumps_of_the_rest(spark, short_days):
+    random, sales = np.random.default_rng(4), []
+    for day in (FIRST_DAY + timedelta(days=offset) for offset in range(366)):
+        rates = {1: 5 if day.month == 6 and day.day <= short_days else 50, 2: 50, 3: 50, 4: 50}
+        for product, rate in rates.items():
+            sales += [sale(1, 1, product, "20", day.isoformat())] * random.poisson(rate)
+    alerts = in_order(seasonal_alerts(frame(spark, "vendas", sales)))
+    expected = [(1, date(2024, 6, 1 + offset), "drop") for offset in range(short_days)]
+    assert [(row[0], row[1], row[-1]) for row in alerts] == expected
+
+
+def test_a_slow_seller_that_stops_is_noticed(spark):
+    days = [(FIRST_DAY + timedelta(days=offset)).isoformat() for offset in range(366)]
+    sales = [sale(1, product=1, day=day) for day in days * 5]
+    sales += [sale(1, product=2, day=day) for day in days[:250:3]]
+    alerts = in_order(seasonal_alerts(frame(spark, "vendas", sales)))
+    expected = [(2, day, "drop") for day in days[250:]]
+    assert [(row[0], str(row[1]), row[-1]) for row in alerts] == expected
+
+
+def test_no_product_is_left_unjudged(spark, awkward_dir):
+    sales = read_ledger(spark, awkward_dir)
+    scores = score_days(sales).collect()
+    priced = sales.select("produto_id", "data_venda", "valor").dropna().collect()
+    assert {row[:2] for row in priced} <= {row[:2] for row in scores}
+    assert all(isfinite(row.score) and row.expected_total >= 0 for row in scores)
