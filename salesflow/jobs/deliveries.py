@@ -25,11 +25,13 @@ class DeliveryLoader:
             f"{path}/sales",
             "file_name string, file_id bigint, line_no bigint, venda_id int, cliente_id int, "
             "produto_id int, valor decimal(8,2), data_venda date",
+            keys=["file_name"],
         )
         self.record = SnapshotTable(
             spark,
             f"{path}/deliveries",
             "file_id bigint, file_name string, received_at timestamp_ntz, status string",
+            keys=["file_id"],
         )
 
     def load(self, deliveries: DataFrame, lines: DataFrame) -> None:
@@ -38,7 +40,8 @@ class DeliveryLoader:
         The sales are published before the record. After a stop between the two, the next run
         replaces the same file names with the same rows.
         """
-        unrecorded = lookup_join(deliveries, self.record.read(), ["file_id"], "left_anti")
+        recorded = self.record.read()
+        unrecorded = lookup_join(deliveries, recorded, ["file_id"], "left_anti", even_keys=True)
         new, ids = stage_and_measure(
             unrecorded.select(*_DELIVERY), lowest=F.min("file_id"), highest=F.max("file_id")
         )
@@ -51,14 +54,14 @@ class DeliveryLoader:
         verdicts = stage(self._judge(new, sales))
         winners = verdicts.where("is_new AND status = 'loaded'").select("file_id", "file_name")
         winning_sales = lookup_join(sales, winners, ["file_id"], "inner")
-        self.sales.upsert(winning_sales, ["file_name"], changed=winners)
-        self.record.upsert(verdicts, ["file_id"])
+        self.sales.upsert(winning_sales)
+        self.record.upsert(verdicts)
 
     def _judge(self, new: DataFrame, sales: DataFrame) -> DataFrame:
         """The status of each new delivery, and of each loaded one that shares a name with one."""
         usable = sales.selectExpr("file_id", "true AS usable").distinct()
         loaded = self.record.read().where("status = 'loaded'")
-        incumbents = lookup_join(loaded, new, ["file_name"], "left_semi")
+        incumbents = lookup_join(loaded, new, ["file_name"], "left_semi", even_keys=True)
         contenders = (
             new.join(usable, "file_id", "left")
             .selectExpr(*_DELIVERY, "usable", "true AS is_new")

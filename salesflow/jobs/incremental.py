@@ -21,6 +21,7 @@ from salesflow.operators.totals import (
 )
 from salesflow.reports.products import BALANCE_SUFFIX
 from salesflow.sinks.snapshots import SnapshotTable
+from salesflow.storage.scratch import release, stage
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +34,7 @@ class CustomerTotals:
             spark,
             path,
             f"cliente_id bigint, {SUBTOTAL_SCHEMA}, loads bigint, last_received_at timestamp_ntz",
+            keys=["cliente_id"],
         )
 
     def applied_loads(self) -> list[str]:
@@ -44,20 +46,25 @@ class CustomerTotals:
 
         Totals and name are published together, so a stop leaves a load either in or out.
         """
-        if name in self.applied_loads():
+        applied = self.applied_loads()
+        if name in applied:
             log.info("load %s is applied already", name)
             return False
-        load = sales.groupBy("cliente_id").agg(
-            *subtotal_columns(),
-            F.lit(1).alias("loads"),
-            F.max("received_at").alias("last_received_at"),
+        load = stage(
+            sales.groupBy("cliente_id").agg(
+                *subtotal_columns(),
+                F.lit(1).alias("loads"),
+                F.max("received_at").alias("last_received_at"),
+            )
         )
-        aggregates = [
+        both = self.table.rows_of(load).unionByName(load)
+        totals = both.groupBy("cliente_id").agg(
             *merged_subtotal_columns(),
             F.sum("loads").alias("loads"),
             F.max("last_received_at").alias("last_received_at"),
-        ]
-        self.table.accumulate(load, ["cliente_id"], aggregates, load=name)
+        )
+        self.table.upsert(totals, loads=[*applied, name])
+        release(load)
         log.info("load %s applied", name)
         return True
 
@@ -71,9 +78,8 @@ class RestatedBalance:
     """A stored product balance that follows fixes and remembers its `original` figures."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = SnapshotTable(
-            spark, path, f"produto_id bigint, {SUBTOTAL_SCHEMA}, original struct<{SUBTOTAL_SCHEMA}>"
-        )
+        schema = f"produto_id bigint, {SUBTOTAL_SCHEMA}, original struct<{SUBTOTAL_SCHEMA}>"
+        self.table = SnapshotTable(spark, path, schema, keys=["produto_id"])
 
     def store(self, sales: DataFrame) -> None:
         """Store the balance of the sales as they were received."""

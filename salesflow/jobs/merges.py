@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.operators.joins import lookup_join
 from salesflow.operators.ranking import latest_per_key
 from salesflow.sinks.snapshots import SnapshotTable
 
@@ -81,6 +80,7 @@ class MergedTable:
             path,
             f"{feed.key} bigint, {values}, action string, "
             "version struct<at: timestamp_ntz, id: bigint>, removed boolean",
+            keys=[feed.key],
         )
 
     def exists(self) -> bool:
@@ -105,7 +105,7 @@ class MergedTable:
             F.count_if(~present & ~removed).alias("inserted"),
             F.count_if(present & removed).alias("removed"),
         )
-        self.table.upsert(winners, [self.feed.key])
+        self.table.upsert(winners)
         counts = MergeCounts(**effects.get)
         log.info("merged into %s: %s", self.table.path, counts)
         return counts
@@ -114,7 +114,7 @@ class MergedTable:
         """The winning changes that the table lacks, and whether their key is `present` in it."""
         key = self.feed.key
         stored = (
-            lookup_join(self.table.read(), changes, [key], "left_semi")
+            self.table.rows_of(changes)
             .groupBy(key)
             .agg(
                 F.max("version").alias("stored_version"),

@@ -7,6 +7,8 @@ no customer is scored against the whole catalogue and no pairs of products are f
 whole numbers, so the result is the same however the rows are partitioned.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from salesflow.operators.joins import lookup_join
 from salesflow.operators.ranking import top_per_group, with_place
-from salesflow.storage.scratch import stage, stage_and_measure
+from salesflow.storage.scratch import release, stage, stage_and_measure
 
 
 @dataclass(frozen=True)
@@ -39,12 +41,15 @@ def recommend_products(
     )
     members = _seed_members(purchases, settings.groups)
     for _ in range(settings.iterations):
-        members = _assign(purchases, _affinities(purchases, members, settings), settings.groups)
-    per_group = _affinities(purchases, members, settings).select(
-        "produto_id", F.posexplode("affinities").alias("taste", "affinity")
-    )
-    lists = with_place(per_group, ["taste"], [-F.col("affinity"), "produto_id"])
-    lists = stage(lists.selectExpr("taste", "produto_id", "place AS position"))
+        with _affinities(purchases, members, settings) as affinities:
+            release(members)
+            members = _assign(purchases, affinities, settings.groups)
+    with _affinities(purchases, members, settings) as affinities:
+        per_group = affinities.select(
+            "produto_id", F.posexplode("affinities").alias("taste", "affinity")
+        )
+        lists = with_place(per_group, ["taste"], [-F.col("affinity"), "produto_id"])
+        lists = stage(lists.selectExpr("taste", "produto_id", "place AS position"))
     return _first_not_owned(purchases, members, lists, count)
 
 
@@ -62,8 +67,14 @@ def _members(purchases: DataFrame, taste: Column) -> DataFrame:
     return stage(purchases.groupBy("cliente_id").agg(*figures))
 
 
-def _affinities(purchases: DataFrame, members: DataFrame, settings: TasteSettings) -> DataFrame:
-    """Per product, the log of its chance to be picked in each group, in millionths."""
+@contextmanager
+def _affinities(
+    purchases: DataFrame, members: DataFrame, settings: TasteSettings
+) -> Iterator[DataFrame]:
+    """Per product, the log of its chance to be picked in each group, in millionths.
+
+    The table lasts until the block ends.
+    """
     tastes = range(settings.groups)
     counts = (
         lookup_join(purchases, members, ["cliente_id"], "inner")
@@ -83,7 +94,8 @@ def _affinities(purchases: DataFrame, members: DataFrame, settings: TasteSetting
         *(share(f"buyers_{taste}", 1 - settings.popularity_weight) for taste in tastes)
     )
     affinities = F.transform(in_groups, lambda own: (F.log(own + overall) * 1e6).cast("bigint"))
-    return counts.select("produto_id", affinities.alias("affinities"))
+    yield counts.select("produto_id", affinities.alias("affinities"))
+    release(counts)
 
 
 def _assign(purchases: DataFrame, affinities: DataFrame, groups: int) -> DataFrame:

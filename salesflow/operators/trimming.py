@@ -15,7 +15,7 @@ from salesflow.operators.joins import lookup_join
 from salesflow.operators.outliers import DEFAULT_MULTIPLIER, QUARTILES, upper_limit
 from salesflow.operators.quantiles import quantile, ranked_values, value_counts
 from salesflow.operators.windows import group_sum, running_sum
-from salesflow.storage.scratch import stage
+from salesflow.storage.scratch import release, stage
 
 MAX_VALUES_PER_TASK = 100_000
 
@@ -110,6 +110,7 @@ def _trim_pass_by_pass(ranked: DataFrame, key: str, multiplier: float) -> list[D
             .groupBy(key, "kept")
             .agg(F.least(F.max(within), F.col("kept")).alias("remaining"))
         )
+        release(fences)
         unchanged = judged.where("remaining = kept")
         finished.append(unchanged.select(key, "kept", F.lit(len(finished)).alias("passes")))
         active = judged.where("remaining < kept").select(key, F.col("remaining").alias("kept"))

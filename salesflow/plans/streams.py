@@ -11,12 +11,7 @@ from salesflow.storage.scratch import scratch_folder
 from salesflow.streaming.alerts import OutlierAlerts
 from salesflow.streaming.ingest import SalesDeduplication, SalesIngest
 from salesflow.streaming.orphans import OrphanResolution, sales_and_updates
-from salesflow.streaming.reports import (
-    LiveCustomerSummary,
-    LiveDailyBalance,
-    LiveMonthlyVariation,
-    UntimelySales,
-)
+from salesflow.streaming.reports import LiveCustomerSummary, LiveDailyBalance, LiveMonthlyVariation
 
 
 def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,11 +33,9 @@ def stream_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_product_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily product balances of the sales that arrive within seven days; the rest is set aside."""
-    sales = arriving_rows(spark, data_dir)
-    balance = LiveDailyBalance(spark, scratch_folder(spark))
-    set_aside = UntimelySales(spark, scratch_folder(spark))
-    concurrently(spark, lambda: balance.catch_up(sales), lambda: set_aside.catch_up(sales))
-    return with_double_amounts(balance.read())
+    job = LiveDailyBalance(spark, scratch_folder(spark))
+    job.catch_up(arriving_rows(spark, data_dir))
+    return with_double_amounts(job.read())
 
 
 def stream_dedup_sales(spark: SparkSession, data_dir: str) -> DataFrame:

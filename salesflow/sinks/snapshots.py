@@ -1,152 +1,141 @@
-"""A Parquet table that jobs can update without ever exposing a half-finished state."""
+"""A keyed Parquet table that jobs can update without ever exposing a half-finished state."""
 
-import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
-from posixpath import basename, dirname
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesflow.concurrency import concurrently
 from salesflow.operators.joins import lookup_join
 from salesflow.settings import brief_listing
 from salesflow.storage import filesystem
 from salesflow.storage.frames import conform, empty_frame
+from salesflow.storage.journal import Journal
 
 # Keys are joined as a struct, inside which nulls compare equal.
 _KEY = "_key"
+_MAX_LAYERS = 8
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One published state: its data files, relative to the table, and the loads it includes."""
+    """One published state: the row count of each layer, oldest first, and the loads it includes."""
 
     number: int = 0
-    files: list[str] = field(default_factory=list)
+    layers: dict[str, int] = field(default_factory=dict)
     loads: list[str] = field(default_factory=list)
 
 
 class SnapshotTable:
-    """Parquet files plus a small list that says which of them are current.
+    """A few Parquet folders, the layers, plus a small list that says which of them are current.
 
-    A change rewrites only the files that hold one of its keys. It puts the new files beside the
-    old ones and then publishes a new list in one rename, so a job that stops earlier leaves the
-    previous state readable. Nothing is deleted. There must be one writer at a time.
+    A change appends its rows as a layer, and a key's rows are those of the last layer that has it.
+    The new list is published in one rename, so a job that stops earlier leaves the previous state
+    readable. Nothing is deleted. There must be one writer at a time. A table with `partition_by`,
+    one of its keys, has a subfolder per value in every layer.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        partition_by: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
+        self.keys = list(keys)
+        self.partition_by = partition_by
+        self._snapshots = Journal(spark, f"{path}/snapshots")
 
     def snapshot(self) -> Snapshot:
         """The latest published state; number 0 for a table never written."""
-        names = filesystem.list_names(self.spark, f"{self.path}/snapshots")
-        if not names:
-            return Snapshot()
-        text = filesystem.read_text(self.spark, f"{self.path}/snapshots/{names[-1]}")
-        return Snapshot(**json.loads(text))
+        return Snapshot(**self._snapshots.last()[1])
 
-    def read(self) -> DataFrame:
-        """The current rows. Later changes to the table do not affect the result."""
-        return self._read(self.snapshot().files)
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows, or those whose keys meet a condition. Later changes do not show."""
+        return self._resolve(list(self.snapshot().layers), where)
+
+    def rows_of(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
+        """The rows of `read` that have the key of a `wanted` row."""
+        stored, wanted = self._with_key(self.read(where)), self._with_key(wanted)
+        return lookup_join(stored, wanted, [_KEY], "left_semi").drop(_KEY)
 
     def obsolete_folders(self) -> list[str]:
-        """The data folders that hold no current file, for the table's owner to clear.
+        """The data folders that are no current layer, for the table's owner to clear.
 
         They can go once no job is writing the table or still reading an earlier state of it.
         """
-        in_use = {dirname(file) for file in self.snapshot().files}
+        in_use = set(map(self._folder, self.snapshot().layers))
         names = filesystem.list_names(self.spark, f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in names if f"data/{name}" not in in_use]
+        return [folder for name in names if (folder := f"{self.path}/data/{name}") not in in_use]
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole content."""
-        self._publish(Snapshot(self.snapshot().number + 1, self._write(rows)))
+        number = self.snapshot().number + 1
+        self._publish(Snapshot(number, self._write(rows, number)))
 
-    def upsert(
-        self, rows: DataFrame, keys: Sequence[str], changed: DataFrame | None = None
-    ) -> None:
+    def upsert(self, rows: DataFrame, loads: Sequence[str] | None = None) -> None:
         """Add `rows` in place of all stored rows with the same keys; null keys equal each other.
 
-        If `changed` supplies those keys from a table that is cheap to read, the old rows are taken
-        out while the new ones are still being written.
+        New `loads` are recorded in the same step, so that a restarted job can tell whether a change
+        that must not be repeated took effect.
         """
         before = self.snapshot()
-        if changed is None:
-            added = self._write(rows)
-            kept = self._without(before.files, self._read(added), keys)
-        else:
-            added, kept = concurrently(
-                self.spark,
-                lambda: self._write(rows),
-                lambda: self._without(before.files, changed, keys),
-            )
-        if added:
-            self._publish(Snapshot(before.number + 1, kept + added, before.loads))
-
-    def accumulate(
-        self, rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], load: str
-    ) -> None:
-        """Combine `rows`, one per key, with the stored rows of the same keys by `aggregates`.
-
-        Unlike an upsert this must not be repeated, so the name `load` is recorded in the same
-        step, and a restarted job can tell whether it took effect.
+        number, loads = before.number + 1, before.loads if loads is None else list(loads)
+        added = self._write(rows, number)
+        if added or loads != before.loads:
+            self._publish(Snapshot(number, self._folded(before.layers | added, number), loads))
+
+    def _folded(self, layers: dict[str, int], number: int) -> dict[str, int]:
+        """Keep reads cheap by merging the newest layers once there are many.
+
+        A layer is rewritten only together with at least half as many newer rows, so small changes
+        never rewrite a large table.
         """
-        before = self.snapshot()
-        added = self._write(rows)
-        touched, kept = self._split(before.files, self._read(added), keys)
-        if touched:
-            added = self._write(self._read(touched + added).groupBy(*keys).agg(*aggregates))
-        self._publish(Snapshot(before.number + 1, kept + added, [*before.loads, load]))
-
-    def _without(self, files: list[str], changed: DataFrame, keys: Sequence[str]) -> list[str]:
-        """Files with all rows of `files` but those of the changed keys."""
-        touched, untouched = self._split(files, changed, keys)
-        if not touched:
-            return untouched
-        stored, changed = _with_key(self._read(touched), keys), _with_key(changed, keys)
-        return untouched + self._write(lookup_join(stored, changed, [_KEY], "left_anti"))
-
-    def _split(
-        self, files: list[str], changed: DataFrame, keys: Sequence[str]
-    ) -> tuple[list[str], list[str]]:
-        """The files that hold a changed key, and the others."""
-        if not files:
-            return [], []
-        locations = self._read(files).select(F.struct(*keys).alias(_KEY), "_metadata.file_name")
-        hits = lookup_join(locations, _with_key(changed, keys), [_KEY], "left_semi")
-        names = {hit.file_name for hit in hits.select("file_name").distinct().collect()}
-        return (
-            [file for file in files if basename(file) in names],
-            [file for file in files if basename(file) not in names],
-        )
-
-    def _read(self, files: list[str]) -> DataFrame:
-        if not files:
+        names, sizes = list(layers), list(layers.values())
+        outweighed = [at for at, size in enumerate(sizes) if size <= 2 * sum(sizes[at + 1 :])]
+        if len(layers) <= _MAX_LAYERS or not outweighed:
+            return layers
+        kept = {name: layers[name] for name in names[: outweighed[0]]}
+        return kept | self._write(self._resolve(names[outweighed[0] :]), number)
+
+    def _resolve(self, layers: list[str], where: Column | None = None) -> DataFrame:
+        if not layers:
             return empty_frame(self.spark, self.schema)
-        paths = [f"{self.path}/{file}" for file in files]
+        rows = self._scan(layers, where)
+        if len(layers) > 1:
+            last = self._scan(layers[1:], where).groupBy(_KEY).agg(F.max("layer").alias("_last"))
+            rows = lookup_join(rows, last, [_KEY]).where("_last IS NULL OR _last = layer")
+        return rows.select(*self.schema.names)
+
+    def _scan(self, layers: list[str], where: Column | None) -> DataFrame:
+        schema = StructType([*self.schema]).add("layer", "string")
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         with brief_listing(self.spark):
-            return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        """Write new data files and return them; none if there were no rows."""
-        folder, written = f"data/{uuid4().hex}", Observation()
-        counted = conform(rows, self.schema).observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(f"{self.path}/{folder}")
-        if not written.get["rows"]:
-            return []
-        names = filesystem.list_names(self.spark, f"{self.path}/{folder}")
-        return [f"{folder}/{name}" for name in names]
+            rows = reader.parquet(*map(self._folder, layers))
+        return self._with_key(rows if where is None else rows.where(where))
+
+    def _write(self, rows: DataFrame, number: int) -> dict[str, int]:
+        """Write a layer that sorts after those of earlier states; none if there are no rows."""
+        layer, written = f"{number:012d}_{uuid4().hex}", Observation()
+        partitions = [self.partition_by] if self.partition_by else []
+        rows = conform(rows, self.schema)
+        if partitions:
+            rows = rows.hint("rebalance", *partitions)
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.partitionBy(*partitions).parquet(self._folder(layer))
+        return {layer: written.get["rows"]} if written.get["rows"] else {}
 
     def _publish(self, snapshot: Snapshot) -> None:
-        name = f"{snapshot.number:012d}.json"
-        text = json.dumps(asdict(snapshot))
-        filesystem.publish_text(self.spark, f"{self.path}/snapshots", name, text)
+        self._snapshots.add(snapshot.number, asdict(snapshot))
 
+    def _folder(self, layer: str) -> str:
+        return f"{self.path}/data/layer={layer}"
 
-def _with_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.withColumn(_KEY, F.struct(*keys))
+    def _with_key(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_KEY, F.struct(*self.keys))

@@ -4,11 +4,17 @@ They go through the Hadoop file system of the session, so local, HDFS and object
 behave alike. Table data never passes through here.
 """
 
+import time
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import pairwise
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from salesflow.errors import EmptyInputError, MissingInputError
+from salesflow.errors import ConfigurationError, EmptyInputError, MissingInputError
+
+_PARALLEL_CALLS = 16
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -84,20 +90,34 @@ def publish_bytes(spark: SparkSession, folder: str, name: str, content: bytes) -
         raise FileExistsError(f"another writer published {folder}/{name} first")
 
 
-def set_modified_time(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    """Set the time by which a file stream orders this file."""
-    filesystem, location = _resolve(spark, path)
-    filesystem.setTimes(location, epoch_millis, -1)
+def date_in_order(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Give files ascending modification times, by which a file stream orders them.
+
+    Object stores commonly ignore this, so the times are read back, and a wrong order is an error.
+    """
+    first_second = int(time.time()) - len(paths)
+
+    def date(place: int, path: str) -> int:
+        filesystem, location = _resolve(spark, path)
+        filesystem.setTimes(location, (first_second + place) * 1000, -1)
+        return filesystem.getFileStatus(location).getModificationTime()
+
+    with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+        times = list(pool.map(date, range(len(paths)), paths))
+    if any(earlier >= later for earlier, later in pairwise(times)):
+        raise ConfigurationError(f"cannot set the order of files on the storage of {paths[0]}")
 
 
-class TransientFolder:
-    """A new, uniquely named folder in `parent` that lasts until the application ends at most."""
+class OwnFolder:
+    """A new, uniquely named folder in `parent`. Only its maker can remove it."""
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+    def __init__(self, spark: SparkSession, parent: str, prefix: str, *, transient: bool = False):
+        """A `transient` folder lasts until the application ends at most."""
         self.path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
         self._filesystem, self._location = _resolve(spark, self.path)
         self._filesystem.mkdirs(self._location)
-        self._filesystem.deleteOnExit(self._location)
+        if transient:
+            self._filesystem.deleteOnExit(self._location)
 
     def discard(self) -> None:
         """Remove the folder now."""

@@ -9,9 +9,9 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from salesflow.errors import ConfigurationError
-from salesflow.storage.filesystem import TransientFolder
+from salesflow.storage.filesystem import OwnFolder
 
-_staged_folders: WeakKeyDictionary[DataFrame, TransientFolder] = WeakKeyDictionary()
+_staged_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,8 +34,8 @@ def scratch_folder(spark: SparkSession) -> str:
     return _new_folder(spark).path
 
 
-def _new_folder(spark: SparkSession) -> TransientFolder:
-    return TransientFolder(spark, shared_root(spark), "salesflow")
+def _new_folder(spark: SparkSession) -> OwnFolder:
+    return OwnFolder(spark, shared_root(spark), "salesflow", transient=True)
 
 
 def stage(rows: DataFrame) -> DataFrame:

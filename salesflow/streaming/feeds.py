@@ -1,6 +1,5 @@
 """Streams of arriving files, and replays of stored tables as such streams for backfills."""
 
-import time
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,60 +7,67 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from salesflow.sources.archive import restore_sales_files
 from salesflow.storage import filesystem
 
 DEFAULT_BATCHES = 3
 
+# Spark silently skips a file that is dated this long before the newest one it has seen, as a
+# delayed delivery may well be. It also remembers every name for this long, so an inbox whose files
+# are dated on arrival should be read with a shorter age.
+ANY_AGE = "36500d"
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+
+def stream_lines(
+    spark: SparkSession, folder: str, files_per_batch: int, max_file_age: str = ANY_AGE
+) -> DataFrame:
     """The line_text of the UTF-8 files that arrive in a folder, oldest file first."""
-    return _file_reader(spark, files_per_batch).text(folder).selectExpr("value AS line_text")
+    text = _file_reader(spark, files_per_batch, max_file_age).text(folder)
+    return text.selectExpr("value AS line_text")
 
 
 def stream_rows(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    files_per_batch: int,
+    max_file_age: str = ANY_AGE,
 ) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, oldest file first."""
-    return _file_reader(spark, files_per_batch).schema(schema).parquet(folder)
+    return _file_reader(spark, files_per_batch, max_file_age).schema(schema).parquet(folder)
 
 
 def replay_rows(rows: DataFrame, folder: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """Stream a table in order of received_at through a new folder, in about so many batches."""
+    """Stream a table in order of received_at through a new folder, in about so many batches.
+
+    Raises `ConfigurationError` on a storage that cannot be told the order of the files.
+    """
     spark = rows.sparkSession
     # The source partition breaks ties, so that a crowded moment can span several files.
     tied = rows.withColumn("_source", F.spark_partition_id())
     in_order = tied.repartitionByRange(_file_count(rows, batches), "received_at", "_source")
     in_order.drop("_source").write.parquet(folder)
-    return stream_rows(spark, folder, rows.schema, _schedule_files(spark, folder, batches))
+    # Spark pads a part number to five digits only, so a longer name comes later.
+    names = sorted(filesystem.list_names(spark, folder), key=len)
+    filesystem.date_in_order(spark, [f"{folder}/{name}" for name in names])
+    return stream_rows(spark, folder, rows.schema, max(1, ceil(len(names) / batches)))
 
 
 def replay_lines(lines: DataFrame, folder: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Stream archived sale lines through a new folder of text files, in about so many batches.
 
-    A sale line means the same in any file and position, so the lines are not shuffled.
+    A sale line means the same in any file and position, so neither lines nor files are ordered.
     """
     spark = lines.sparkSession
-    lines_per_file = ceil(lines.count() / _file_count(lines, batches))
-    lines.select("line_text").write.option("maxRecordsPerFile", lines_per_file).text(folder)
-    return stream_lines(spark, folder, _schedule_files(spark, folder, batches))
+    restore_sales_files(lines, folder, ceil(lines.count() / _file_count(lines, batches)))
+    files = len(filesystem.list_names(spark, folder))
+    return stream_lines(spark, folder, max(1, ceil(files / batches)))
 
 
-def _file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    # By default Spark silently skips a file that is dated a week before the newest one it has seen,
-    # as a delayed delivery may well be.
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+def _file_reader(spark: SparkSession, files_per_batch: int, max_file_age: str) -> DataStreamReader:
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=max_file_age)
 
 
 def _file_count(rows: DataFrame, batches: int) -> int:
     """So many files that each batch is read by as many tasks as the table was."""
     return batches * max(1, rows.rdd.getNumPartitions())
-
-
-def _schedule_files(spark: SparkSession, folder: str, batches: int) -> int:
-    """Date the files in the order of their names, and return how many make a batch."""
-    # Spark pads a part number to five digits only, so a longer name comes later.
-    names = sorted(filesystem.list_names(spark, folder), key=len)
-    first_millis = (int(time.time()) - len(names)) * 1000
-    for index, name in enumerate(names):
-        filesystem.set_modified_time(spark, f"{folder}/{name}", first_millis + index * 1000)
-    return max(1, ceil(len(names) / batches))

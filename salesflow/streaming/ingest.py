@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from salesflow.columns import SALE_FIELDS, SALE_SCHEMA
 from salesflow.concurrency import concurrently
-from salesflow.operators.joins import prefilter
 from salesflow.quality.lines import rejection_reason
 from salesflow.reports.customers import with_customer
 from salesflow.sources.fixed_width import is_record, parse_lines, records
-from salesflow.streaming.runner import BatchLog, StreamJob
+from salesflow.streaming.runner import BatchLog, BlockedLog, StreamJob
 
 
 class SalesIngest(StreamJob):
@@ -46,12 +45,12 @@ class SalesDeduplication(StreamJob):
     Rows are the same sale when all five fields are equal. Rows without an id cannot be recognised
     and all pass. The stored sales are the job's memory: streaming state without a time limit would
     be a second copy of them, and would send all copies of a sale to one task. Sale ids are running
-    numbers, so a batch's range of ids skips most stored files.
+    numbers, so a batch reads only the few blocks of ids that it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.sales = BatchLog(spark, f"{path}/sales", SALE_SCHEMA)
+        self.sales = BlockedLog(spark, f"{path}/sales", SALE_SCHEMA, "venda_id")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(*SALE_FIELDS)
@@ -59,9 +58,7 @@ class SalesDeduplication(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         sale_id = F.col("venda_id")
         arrived = batch.where(sale_id.isNotNull())
-        lowest, highest = arrived.agg(F.min(sale_id), F.max(sale_id)).first()
-        stored = self.sales.read(before=batch_id).where(sale_id.between(lowest, highest))
-        seen = prefilter(stored, arrived, ["venda_id"]).withColumn("seen", F.lit(True))
+        seen = self.sales.near(arrived, before=batch_id).withColumn("seen", F.lit(True))
         new = (
             arrived.unionByName(seen, allowMissingColumns=True)
             .groupBy(*SALE_FIELDS)

@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.columns import SALE_FIELDS, SALE_SCHEMA
+from salesflow.concurrency import concurrently
 from salesflow.operators.joins import lookup_join
 from salesflow.operators.ranking import earliest_per_key
 from salesflow.quality.keys import orphan_sales
-from salesflow.streaming.runner import BatchLog, StreamJob
+from salesflow.storage.scratch import release, stage
+from salesflow.streaming.runner import BatchLog, BlockedLog, StreamJob
 
 _SALE = [*SALE_FIELDS, "received_at"]
 _REGISTRATION_ORDER = ["registered_at", "update_id"]
@@ -23,8 +25,8 @@ class OrphanResolution(StreamJob):
     """Gives each sale of a customer outside the register one final status: resolved or orphan.
 
     A sale is resolved if the customer's first update that is no deletion was received at most
-    `wait_hours` after it. Updates must come in order of received_at, and their progress is the
-    clock, so the outcome does not depend on which of the two streams is ahead.
+    `wait_hours` after it. Updates must come in order of received_at, and the latest of them,
+    deletions included, is the clock. So the outcome does not depend on which stream is ahead.
 
     Waiting sales are rows of a table that is carried from batch to batch. A join of the two
     streams would hold all sales of an unknown walk-in account in the state of one task.
@@ -34,11 +36,13 @@ class OrphanResolution(StreamJob):
         super().__init__(spark, path)
         self.customers = customers
         self.wait_hours = wait_hours
-        self.registrations = BatchLog(
+        self.registrations = BlockedLog(
             spark,
             f"{path}/registrations",
             "cliente_id bigint, registered_at timestamp_ntz, update_id bigint, nome string",
+            "cliente_id",
         )
+        self.clock = BatchLog(spark, f"{path}/clock", "received_at timestamp_ntz")
         outcome = f"{SALE_SCHEMA}, received_at timestamp_ntz, status string, nome string"
         self.outcomes = BatchLog(spark, f"{path}/outcomes", outcome)
         self.closings = BatchLog(spark, f"{path}/closings", outcome)
@@ -48,15 +52,22 @@ class OrphanResolution(StreamJob):
             "cliente_id", "received_at AS registered_at", "update_id", "nome"
         )
         first_in_batch = earliest_per_key(offered, ["cliente_id"], _REGISTRATION_ORDER)
-        self.registrations.write(first_in_batch, batch_id)
-
+        arrivals = batch.where("update_id IS NOT NULL").select("received_at")
+        latest = arrivals.union(self.clock.read_batch(batch_id - 1)).agg(F.max("received_at"))
         sales = batch.where("update_id IS NULL AND cliente_id IS NOT NULL")
         unknown = orphan_sales(sales, self.customers).select(*_SALE)
-        clock = self.registrations.read().select(F.max("registered_at")).scalar()
+        waiting, *_ = concurrently(
+            self.spark,
+            lambda: stage(unknown.unionByName(self._waiting_after(batch_id - 1))),
+            lambda: self.registrations.write(first_in_batch, batch_id),
+            lambda: self.clock.write(latest.toDF("received_at"), batch_id),
+        )
+
+        clock = self.clock.read_batch(batch_id).scalar()
         # Strictly before the clock: more updates of that very moment may be in the next batch.
         is_due = F.least("registered_at", self._deadline()) < clock
-        waiting = unknown.unionByName(self._waiting_after(batch_id - 1))
         self.outcomes.write(self._decide(waiting, is_due), batch_id)
+        release(waiting)
 
     def close(self) -> None:
         """Decide the sales that are still waiting. For a job that has caught up and stopped."""
@@ -77,7 +88,8 @@ class OrphanResolution(StreamJob):
         return waiting.limit(0) if self.closings.is_complete(batch_id) else waiting
 
     def _decide(self, sales: DataFrame, is_due: Column) -> DataFrame:
-        first = earliest_per_key(self.registrations.read(), ["cliente_id"], _REGISTRATION_ORDER)
+        offered = self.registrations.near(sales)
+        first = earliest_per_key(offered, ["cliente_id"], _REGISTRATION_ORDER)
         is_resolved = is_due & (F.col("registered_at") <= self._deadline())
         status = F.when(is_resolved, "resolved").when(is_due, "orphan").otherwise("waiting")
         return lookup_join(sales, first, ["cliente_id"]).select(

@@ -1,21 +1,27 @@
 """Streams that keep a stored report current.
 
-Spark's state holds the running subtotals, combined within each task first. A batch delivers whole
-new figures rather than increments, so storing it twice does no harm.
+Where Spark's state holds the running subtotals, a batch delivers whole new figures rather than
+increments, so storing it twice does no harm.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.columns import SALE_SCHEMA
+from salesflow.concurrency import concurrently
 from salesflow.operators.joins import prefilter
-from salesflow.operators.totals import measure_columns, subtotals
+from salesflow.operators.totals import (
+    SUBTOTAL_SCHEMA,
+    measure_columns,
+    merged_subtotal_columns,
+    subtotals,
+)
 from salesflow.operators.variation import DEFAULT_LIMIT_PERCENT, month_over_month, monthly_totals
 from salesflow.reports.customers import named_summary
 from salesflow.reports.products import BALANCE_SUFFIX
 from salesflow.sinks.snapshots import SnapshotTable
 from salesflow.sources.fixed_width import parse_lines, records
-from salesflow.storage.scratch import cached
+from salesflow.storage.scratch import cached, release, stage_and_measure
 from salesflow.streaming.runner import BatchLog, StreamJob
 
 DEFAULT_WAIT_DAYS = 7
@@ -31,7 +37,11 @@ class LiveCustomerSummary(StreamJob):
         super().__init__(spark, path)
         self.customers = customers
         self.summary = SnapshotTable(
-            spark, f"{path}/summary", f"cliente_id bigint, nome string, {_measure_schema()}"
+            spark,
+            f"{path}/summary",
+            "cliente_id bigint, nome string, total_vendas decimal(28,2), quantidade_vendas bigint, "
+            "ticket_medio decimal(19,2)",
+            keys=["cliente_id"],
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -42,68 +52,58 @@ class LiveCustomerSummary(StreamJob):
             if not batch.count():
                 return
             listed = prefilter(self.customers, batch, ["cliente_id"])
-            self.summary.upsert(named_summary(batch, listed), ["cliente_id"], changed=batch)
+            self.summary.upsert(named_summary(batch, listed))
 
     def read(self) -> DataFrame:
         return self.summary.read()
 
 
 class LiveDailyBalance(StreamJob):
-    """The balance per sale date and product of a stream of sales in order of arrival.
+    """The balance per sale date and product of a stream of sales.
 
-    A sale counts if it arrives on its day or up to `wait_days` later; `UntimelySales` keeps the
-    rest. Only such sales move the watermark, so a stray future date closes no day, and a day's
-    state is dropped only when no further sale could count for it.
+    A sale counts if it was received on its day or up to `wait_days` later. All others go to
+    `set_aside`, with the reason: undated, future or late. The stored subtotals are the job's
+    memory, and a batch reads only the folders of its own dates. There is no watermark, so a timely
+    sale counts however long its file was delayed.
     """
 
-    output_mode = "update"
-    has_large_state = True
-
     def __init__(self, spark: SparkSession, path: str, wait_days: int = DEFAULT_WAIT_DAYS):
         super().__init__(spark, path)
         self.wait_days = wait_days
         self.balance = SnapshotTable(
             spark,
             f"{path}/balance",
-            f"data_venda date, produto_id bigint, {_measure_schema(BALANCE_SUFFIX)}",
+            f"data_venda date, produto_id bigint, {SUBTOTAL_SCHEMA}",
+            keys=["data_venda", "produto_id"],
+            partition_by="data_venda",
         )
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        # Midnight in UTC, so that every day is 24 hours long whatever the session's time zone.
-        midnight = F.timestamp_seconds(F.unix_date("data_venda").cast("bigint") * 86_400)
-        timely = (
-            stream.where(_untimely_reason(self.wait_days).isNull())
-            .withColumn("day", midnight)
-            .withWatermark("day", f"{self.wait_days + 1} days")
-        )
-        keys = ["data_venda", "produto_id"]
-        return subtotals(timely, ["day", *keys]).select(*keys, *measure_columns(BALANCE_SUFFIX))
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.balance.upsert(batch, ["data_venda", "produto_id"])
-
-    def read(self) -> DataFrame:
-        return self.balance.read()
-
-
-class UntimelySales(StreamJob):
-    """The sales that `LiveDailyBalance` sets aside, with the reason: undated, future or late."""
-
-    def __init__(self, spark: SparkSession, path: str, wait_days: int = DEFAULT_WAIT_DAYS):
-        super().__init__(spark, path)
-        self.wait_days = wait_days
-        self.sales = BatchLog(
-            spark, f"{path}/sales", f"{SALE_SCHEMA}, received_at timestamp_ntz, reason string"
+        self.set_aside = BatchLog(
+            spark, f"{path}/set_aside", f"{SALE_SCHEMA}, received_at timestamp_ntz, reason string"
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumn("reason", _untimely_reason(self.wait_days)).dropna(subset="reason")
+        return stream.withColumn("reason", _untimely_reason(self.wait_days))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.sales.write(batch, batch_id)
+        concurrently(
+            self.spark,
+            lambda: self._add(batch.where("reason IS NULL"), load=f"batch {batch_id}"),
+            lambda: self.set_aside.write(batch.where("reason IS NOT NULL"), batch_id),
+        )
 
     def read(self) -> DataFrame:
-        return self.sales.read()
+        return self.balance.read().select(*self.balance.keys, *measure_columns(BALANCE_SUFFIX))
+
+    def _add(self, timely: DataFrame, load: str) -> None:
+        """Only the last batch can be offered again, so only its name is kept."""
+        if load in self.balance.snapshot().loads:
+            return
+        keys = self.balance.keys
+        new, found = stage_and_measure(subtotals(timely, keys), days=F.collect_set("data_venda"))
+        stored = self.balance.rows_of(new, where=F.col("data_venda").isin(found["days"]))
+        totals = stored.unionByName(new).groupBy(*keys).agg(*merged_subtotal_columns())
+        self.balance.upsert(totals, loads=[load])
+        release(new)
 
 
 class LiveMonthlyVariation(StreamJob):
@@ -124,6 +124,7 @@ class LiveMonthlyVariation(StreamJob):
             spark,
             f"{path}/series",
             "mes string, total_vendas decimal(28,2), variacao_percentual double, flagged boolean",
+            keys=["mes"],
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -136,13 +137,6 @@ class LiveMonthlyVariation(StreamJob):
         return self.series.read()
 
 
-def _measure_schema(suffix: str = "") -> str:
-    return (
-        f"total_vendas{suffix} decimal(28,2), quantidade_vendas{suffix} bigint, "
-        f"ticket_medio{suffix} decimal(19,2)"
-    )
-
-
 def _untimely_reason(wait_days: int) -> Column:
     delay = F.datediff(F.to_date("received_at"), "data_venda")
     return (

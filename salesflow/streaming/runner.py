@@ -1,12 +1,13 @@
-"""What all streaming jobs share: how they start, and an output that tolerates repeated batches."""
+"""What all streaming jobs share: how they start, and outputs that tolerate repeated batches."""
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from salesflow.operators.joins import prefilter
 from salesflow.settings import brief_listing, default_settings
 from salesflow.storage import filesystem
 from salesflow.storage.frames import conform, empty_frame
@@ -18,6 +19,9 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A block is four million consecutive keys. Block numbers wrap, which bounds the number of folders
+# even if the keys are scattered.
+_BLOCK_BITS, _MAX_BLOCKS = 22, 16_384
 
 
 class StreamJob(ABC):
@@ -101,3 +105,51 @@ class BatchLog:
             return empty_frame(self.spark, schema)
         with brief_listing(self.spark):
             return self.spark.read.schema(schema).parquet(path)
+
+
+class BlockedLog:
+    """An append-only Parquet folder in which rows are looked up by a running number, the `key`.
+
+    It has a subfolder per block of keys, and in that one per batch; a repeated batch replaces its
+    own. A lookup lists and reads only the blocks that it asks for, however long the history is.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(schema)
+        self.key = key
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one batch."""
+        batch = F.lit(batch_id).alias("batch_id")
+        placed = conform(rows, self.schema).select("*", self._block(), batch)
+        writer = placed.hint("rebalance", "block").write.option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").partitionBy("block", "batch_id").parquet(self.path)
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self._read([self.path]).select(*self.schema.names)
+
+    def near(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """At least the rows with the key of a `wanted` row, of the batches before a given one."""
+        bounds = F.min(self.key).alias("lowest"), F.max(self.key).alias("highest")
+        blocks = wanted.dropna(subset=self.key).groupBy(self._block()).agg(*bounds).collect()
+        rows = self._read([f"{self.path}/block={row.block}" for row in blocks])
+        if blocks:
+            lowest, highest = min(row.lowest for row in blocks), max(row.highest for row in blocks)
+            rows = rows.where(F.col(self.key).between(lowest, highest))
+        if before is not None:
+            rows = rows.where(F.col("batch_id") < before)
+        return prefilter(rows, wanted, [self.key]).select(*self.schema.names)
+
+    def _block(self) -> Column:
+        return F.pmod(F.shiftright(self.key, _BLOCK_BITS), F.lit(_MAX_BLOCKS)).alias("block")
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        schema = StructType([*self.schema]).add("block", "long").add("batch_id", "long")
+        folders = [folder for folder in folders if filesystem.exists(self.spark, folder)]
+        if not folders:
+            return empty_frame(self.spark, schema)
+        with brief_listing(self.spark):
+            return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)

@@ -48,6 +48,24 @@ def test_no_task_gets_a_whole_hot_key(spark, skewed, no_broadcast):
         assert largest_partition_share(as_of_join(skewed, lookup, "key", "time", "name")) < 0.1
 
 
+def test_hot_keys_are_counted_in_one_scan_and_a_distributed_aggregate(
+    spark, skewed, no_broadcast, monkeypatch
+):
+    collect, searches = type(skewed).collect, []
+
+    def record(rows):
+        searches.append((collect(rows), plan_of(rows)))
+        return searches[-1][0]
+
+    monkeypatch.setattr(type(skewed), "collect", record)
+    lookup_join(skewed, skewed, ["key"], even_keys=True)
+    assert not searches
+    lookup_join(skewed, skewed, ["key"])
+    ((hot, plan),) = searches
+    assert len(hot) == 2
+    assert "hashpartitioning" in plan and "ReusedExchange" in plan and "approx_top_k" not in plan
+
+
 @pytest.mark.parametrize("how", ["left_semi", "left_anti"])
 def test_a_filtering_join_shuffles_each_lookup_key_once_per_task(spark, skewed, no_broadcast, how):
     facts = spark.range(100).toDF("key")

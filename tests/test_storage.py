@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesflow.errors import ConfigurationError, EmptyInputError, MissingInputError
+from salesflow.operators.components import connected_components
 from salesflow.sinks.snapshots import SnapshotTable
 from salesflow.storage import filesystem
-from salesflow.storage.scratch import cached, shared_root, stage
+from salesflow.storage.scratch import cached, release, shared_root, stage
 from tests.support import frame, in_order, write_lines
 
 SCHEMA = "key bigint, total bigint"
@@ -56,37 +57,57 @@ def test_a_published_file_is_never_replaced(spark, tmp_path):
     assert filesystem.read_text(spark, str(tmp_path / "state.json")) == "primeiro ✓"
 
 
-def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path / "a table"), SCHEMA)
+def test_only_staged_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    staged = stage(given)
+    files = staged.inputFiles()
+    release(given, staged, staged)
+    assert given.count() == 3 and not any(filesystem.exists(spark, file) for file in files)
+
+
+def test_components_leave_only_their_result_in_scratch_space(spark):
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(root.iterdir())
+    chain = connected_components(spark.range(100).selectExpr("id AS a", "id + 1 AS b"))
+    assert len(set(root.iterdir()) - before) == 1
+    assert in_order(chain.groupBy("component").count().select("count")) == [(101,)]
+
+
+def test_an_upsert_writes_only_its_own_rows(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path / "a table"), SCHEMA, ["key"])
     assert table.read().isEmpty()
     table.overwrite(
         spark.range(8, numPartitions=4).selectExpr("nullif(id, 0) AS key", "0 AS total")
     )
-    before, earlier_reader = table.snapshot(), table.read()
+    earlier_reader = table.read()
 
-    table.upsert(frame(spark, SCHEMA, [(None, 1), (9, 1), (9, 2)]), ["key"])
+    table.upsert(frame(spark, SCHEMA, [(None, 1), (9, 1), (9, 2)]))
 
     assert in_order(table.read()) == [(None, 1), *((key, 0) for key in range(1, 8)), (9, 1), (9, 2)]
-    assert len(set(before.files) & set(table.snapshot().files)) == 3
+    assert list(table.snapshot().layers.values()) == [8, 3]
     assert earlier_reader.agg(F.sum("total")).first()[0] == 0
-    assert all(Path(table.path, file).exists() for file in before.files)
-
-
-def test_only_folders_without_a_current_file_are_obsolete(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path), SCHEMA)
-    table.overwrite(frame(spark, SCHEMA, [(1, 1)]))
-    (first,) = (tmp_path / "data").iterdir()
-    table.upsert(frame(spark, SCHEMA, [(2, 2)]), ["key"])
-    assert table.obsolete_folders() == []
-    table.upsert(frame(spark, SCHEMA, [(1, 3)]), ["key"])
-    obsolete, current = table.obsolete_folders(), table.read().inputFiles()
-    assert str(first) in obsolete
-    assert not any(folder in file for folder in obsolete for file in current)
-
-
-def test_accumulating_combines_rows_and_records_the_load(spark, tmp_path):
-    table, add = SnapshotTable(spark, str(tmp_path), SCHEMA), [F.sum("total").alias("total")]
-    table.accumulate(frame(spark, SCHEMA, [(None, 1), (1, 1), (2, 1)]), ["key"], add, load="a")
-    table.accumulate(frame(spark, SCHEMA, [(None, 5), (2, 5), (3, 5)]), ["key"], add, load="b")
-    assert in_order(table.read()) == [(None, 6), (1, 1), (2, 6), (3, 5)]
+
+
+def test_many_small_changes_are_folded_without_rewriting_the_table(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.overwrite(spark.range(1000).selectExpr("id AS key", "0 AS total"))
+    first_files = set(table.read().inputFiles())
+    for change in range(1, 11):
+        assert bool(table.obsolete_folders()) == (change > 8)
+        table.upsert(frame(spark, SCHEMA, [(0, change), (change, change)]))
+
+    assert list(table.snapshot().layers.values()) == [1000, 9, 2, 2]
+    assert in_order(table.read().where("total > 0")) == [(0, 10), *((n, n) for n in range(1, 11))]
+    current = set(table.read().inputFiles())
+    assert first_files < current and table.read().count() == 1000
+    assert not any(folder in file for folder in table.obsolete_folders() for file in current)
+
+
+def test_loads_are_recorded_with_their_rows_even_if_they_have_none(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.upsert(frame(spark, SCHEMA, [(None, 1), (1, 1), (2, 1)]), loads=["a"])
+    table.upsert(frame(spark, SCHEMA, []), loads=["a", "b"])
     assert table.snapshot().loads == ["a", "b"]
+    wanted = frame(spark, SCHEMA, [(None, 5), (2, 5), (3, 5)])
+    assert in_order(table.rows_of(wanted)) == [(None, 1), (2, 1)]

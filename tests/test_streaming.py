@@ -1,28 +1,27 @@
 """Streaming jobs: stops, restarts and batch boundaries must not show in their results."""
 
 import os
+from contextlib import contextmanager
 from datetime import date, datetime
 from itertools import count, pairwise
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from salesflow.errors import ConfigurationError
 from salesflow.functions.money import with_double_amounts
 from salesflow.plans.inputs import customer_files
 from salesflow.plans.statements import statement
 from salesflow.sources.delimited import read_customers
 from salesflow.sources.tables import SCHEMAS, read_ledger, read_register, read_table
+from salesflow.storage import filesystem
 from salesflow.streaming.alerts import OutlierAlerts
 from salesflow.streaming.feeds import replay_lines, replay_rows, stream_lines, stream_rows
 from salesflow.streaming.ingest import SalesDeduplication, SalesIngest
 from salesflow.streaming.orphans import OrphanResolution, sales_and_updates
-from salesflow.streaming.reports import (
-    LiveCustomerSummary,
-    LiveDailyBalance,
-    LiveMonthlyVariation,
-    UntimelySales,
-)
+from salesflow.streaming.reports import LiveCustomerSummary, LiveDailyBalance, LiveMonthlyVariation
 from tests.support import (
     arrow_table,
     assert_matches_sql,
@@ -46,6 +45,18 @@ class Inbox:
         pq.write_table(arrow_table(self.table, rows), self.folder / f"{next(self.numbers)}.parquet")
 
 
+@contextmanager
+def unreadable(files):
+    """Within the block, these Parquet files are corrupted on purpose, so reading one fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in contents:
+        file.write_bytes(b"corrupted")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def job_and_stream(spark, query, data_dir, folder):
     path, feed = str(folder / "job"), str(folder / "feed")
     if query in ("stream_sales_ingest", "stream_monthly_variation"):
@@ -156,9 +167,23 @@ def test_a_late_sale_can_clear_a_flag(spark, tmp_path):
     assert in_order(job.read()) == [("2024-01", 20, None, False), ("2024-02", 20, 0.0, False)]
 
 
-def test_a_day_stays_open_for_seven_days_and_then_leaves_the_state(spark, tmp_path):
+def test_a_replay_fails_where_files_cannot_be_dated(spark, tmp_path, odd_dir, monkeypatch):
+    resolve = filesystem._resolve
+
+    def like_an_object_store(session, path):
+        real, location = resolve(session, path)
+        store = Mock(exists=real.exists, listStatus=real.listStatus)
+        store.getFileStatus().getModificationTime.return_value = 0
+        return store, location
+
+    monkeypatch.setattr(filesystem, "_resolve", like_an_object_store)
+    with pytest.raises(ConfigurationError, match="order of files"):
+        replay_rows(read_ledger(spark, odd_dir), str(tmp_path / "feed"))
+
+
+def test_every_sale_is_counted_or_set_aside_even_from_a_delayed_file(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "in", "vendas")
-    balance = LiveDailyBalance(spark, str(tmp_path / "balance"))
+    job = LiveDailyBalance(spark, str(tmp_path / "job"))
     deliveries = [
         [sale(1, day="2024-01-01"), sale(2, day="2042-01-01", received="2024-01-02")],
         [sale(3, day="2024-01-08")],
@@ -167,22 +192,55 @@ def test_a_day_stays_open_for_seven_days_and_then_leaves_the_state(spark, tmp_pa
     ]
     for rows in deliveries:
         inbox.deliver(*rows)
-        query = balance.start(inbox.stream)
-        query.awaitTermination()
+        job.catch_up(inbox.stream)
+    inbox.deliver(sale(8, day="2024-01-01"))
+    with unreadable(file for file in tmp_path.glob("job/**/*.parquet") if "01-01" not in str(file)):
+        job.catch_up(inbox.stream)
 
-    assert in_order(balance.read().select("data_venda", "quantidade_vendas_produto")) == [
-        (date(2024, 1, 1), 2),
+    assert in_order(job.read().select("data_venda", "quantidade_vendas_produto")) == [
+        (date(2024, 1, 1), 3),
         (date(2024, 1, 8), 1),
         (date(2024, 3, 1), 1),
     ]
-    state = query.lastProgress.stateOperators[0]
-    assert state.numRowsTotal == 1 and "rocksdbGetCount" in state.customMetrics
+    reasons = in_order(job.set_aside.read().select("venda_id", "reason"))
+    assert reasons == [(2, "future"), (5, "undated"), (6, "late")]
+
+
+def test_state_per_customer_is_kept_on_disk(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", "vendas")
+    inbox.deliver(sale(1))
+    job = LiveCustomerSummary(spark, str(tmp_path / "job"), frame(spark, "clientes", []))
+    query = job.start(inbox.stream)
+    query.awaitTermination()
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
-    untimely = UntimelySales(spark, str(tmp_path / "untimely"))
-    untimely.catch_up(inbox.stream)
-    reasons = in_order(untimely.read().select("venda_id", "reason"))
-    assert reasons == [(2, "future"), (5, "undated"), (6, "late")]
+
+def test_an_old_resend_reads_only_its_own_block_of_ids(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", "vendas")
+    job = SalesDeduplication(spark, str(tmp_path / "job"))
+    old, between, new = 1, 5_000_000, 9_000_000
+    inbox.deliver(sale(old), sale(between))
+    job.catch_up(inbox.stream)
+    inbox.deliver(sale(old), sale(new))
+    with unreadable(tmp_path.glob("job/sales/block=1/*/*.parquet")):
+        job.catch_up(inbox.stream)
+    assert in_order(job.read().select("venda_id")) == [(old,), (between,), (new,)]
+
+
+def test_a_deletion_moves_the_clock_of_waiting_sales(spark, tmp_path):
+    sales = Inbox(spark, tmp_path / "sales", "vendas")
+    updates = Inbox(spark, tmp_path / "updates", "clientes_updates")
+    job = OrphanResolution(spark, str(tmp_path / "job"), frame(spark, "clientes", []))
+    january, december = datetime(2024, 1, 1), datetime(2024, 12, 1)
+    registration = (1, 5_000_000, False, None, None, january, january)
+    updates.deliver(registration, (2, 9, True, None, None, december, december))
+    job.catch_up(sales_and_updates(sales.stream, updates.stream))
+
+    sales.deliver(sale(1, day="2024-01-10"), sale(2, day="2024-12-01"))
+    with unreadable(tmp_path.glob("job/registrations/**/*.parquet")):
+        job.catch_up(sales_and_updates(sales.stream, updates.stream))
+    assert in_order(job.read().select("venda_id", "status")) == [(1, "orphan")]
 
 
 def test_waiting_sales_are_decided_as_the_updates_advance(spark, tmp_path):

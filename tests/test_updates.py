@@ -1,13 +1,13 @@
 """Jobs that update stored tables: their results must not depend on order, repeats or stops."""
 
 from contextlib import contextmanager
-from datetime import date, datetime
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
 
 from salesflow.functions.money import with_double_amounts
-from salesflow.jobs import batches, detail
+from salesflow.jobs import batches
 from salesflow.jobs.deliveries import DeliveryLoader
 from salesflow.jobs.etl import PRODUCT_BALANCE
 from salesflow.jobs.incremental import CustomerTotals, RestatedBalance
@@ -17,7 +17,7 @@ from salesflow.plans.statements import statement
 from salesflow.sinks.folders import OutputFolder
 from salesflow.sources.tables import read_ledger, read_register, read_table
 from salesflow.storage import filesystem
-from tests.support import assert_matches_sql, frame, in_order, sale
+from tests.support import assert_matches_sql, frame, in_order, sale, table_rows
 
 
 @contextmanager
@@ -105,26 +105,14 @@ def test_restating_twice_changes_nothing_more(spark, tmp_path):
         assert in_order(balance.read()) == moved
 
 
-def test_a_reload_replaces_only_the_dates_it_touches(spark, tmp_path):
-    first = [sale(1, day="2024-01-01"), sale(2, day="2024-01-02"), sale(3, day=None)]
-    late = [sale(4, day=day, received="2024-03-01") for day in ("2024-01-02", "2024-03-01", None)]
-    customers = frame(spark, "clientes", [(1, "Ana", None)])
-    output = OutputFolder(str(tmp_path), "parquet")
-    detail.write_detail(frame(spark, "vendas", first), customers, output)
-
-    def untouched_files():
-        return {
-            file: file.stat().st_mtime_ns for file in tmp_path.glob("*/data_venda=2024-01-01/*")
-        }
-
-    before = untouched_files()
-    for _ in range(2):
-        detail.reload_detail(
-            frame(spark, "vendas", first + late), customers, output, date(2024, 3, 1)
-        )
-        stored = output.read(spark, detail.SALES_DETAIL, "venda_id bigint, data_venda date")
-        assert in_order(stored) == in_order((row[0], row[4]) for row in first + late)
-    assert before and untouched_files() == before
+def test_scattered_fixes_leave_all_stored_files_in_use(spark, tmp_path, medium_dir):
+    sales = MergedTable(spark, str(tmp_path), SALE_FIXES)
+    sales.store(read_ledger(spark, medium_dir).repartition(32))
+    before = set(sales.read().inputFiles())
+    sales.merge(frame(spark, "vendas_fixes", table_rows(medium_dir, "vendas_fixes")[:200]))
+    after = set(sales.read().inputFiles())
+    assert len(before) == 32 and before < after
+    assert 100 < spark.read.parquet(*after - before).count() <= 200
 
 
 def test_deliveries_load_alike_in_reverse_order_and_after_a_stop(spark, tmp_path, odd_dir):
