@@ -8,11 +8,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from salesflow.jobs import checks, detail, etl
+from salesflow.jobs.closing import close_ledger
+from salesflow.jobs.erasure import erase_customers
 from salesflow.jobs.merges import CUSTOMER_UPDATES, SALE_FIXES, MergedTable
 from salesflow.jobs.status import exit_status
 from salesflow.operators.outliers import DEFAULT_MULTIPLIER
 from salesflow.operators.variation import DEFAULT_LIMIT_PERCENT
 from salesflow.plans.catalog import named_queries
+from salesflow.sinks.dated import DEFAULT_ROWS_PER_FILE
 from salesflow.sinks.fixed_width import write_fixed_width
 from salesflow.sinks.folders import FORMATS, OutputFolder
 from salesflow.sources.delimited import read_customers
@@ -60,6 +63,10 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
     add_command("metrics", _metrics, *both_inputs, _limit_options, _format_options)
     add_command("ingest", _ingest, *both_inputs, _stream_options)
     add_command("merge", _merge, _merge_options)
+    add_command("close", _close, _ledger_options, _fixes_option, _updates_option, _format_options)
+    add_command("load-detail", _load_detail, _ledger_options, _load_option)
+    add_command("compact", _compact, _compact_option)
+    add_command("erase", _erase, _updates_option, _format_options)
     add_command("export", _export, _export_options)
     add_command("query", _query, _query_options, _format_options)
     return parser.parse_args(arguments)
@@ -109,6 +116,29 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
     stored.merge(spark.read.parquet(options.changes))
 
 
+def _close(spark: SparkSession, options: Namespace) -> None:
+    """Settle the ledger into clean and quarantined sales, and write both reports of the clean."""
+    paths = options.ledger, options.fixes, options.register, options.updates
+    close_ledger(*map(spark.read.parquet, paths), _output(options))
+
+
+def _load_detail(spark: SparkSession, options: Namespace) -> None:
+    """Add a named load of typed sales to the stored detail. Repeating it changes no row."""
+    sales, customers = map(spark.read.parquet, (options.ledger, options.register))
+    detail.StoredDetail(spark, options.output).reload(options.name, sales, customers)
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files of the stored detail."""
+    detail.StoredDetail(spark, options.output).compact(options.rows_per_file)
+
+
+def _erase(spark: SparkSession, options: Namespace) -> None:
+    """Remove deleted customers from the stored detail and the customer summary."""
+    stored = detail.StoredDetail(spark, options.output)
+    erase_customers(stored, _output(options), spark.read.parquet(options.updates))
+
+
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Write typed sales as fixed-width lines, and quarantine those that do not fit."""
     sales, layout = spark.read.parquet(options.ledger), _LAYOUTS[options.layout]
@@ -159,6 +189,27 @@ def _merge_options(command: ArgumentParser) -> None:
     command.add_argument("--initial", help="Parquet table to start from if none is stored yet")
 
 
+def _ledger_options(command: ArgumentParser) -> None:
+    command.add_argument("--ledger", required=True, help="Parquet table of typed sales")
+    command.add_argument("--register", required=True, help="Parquet table of customers")
+
+
+def _fixes_option(command: ArgumentParser) -> None:
+    command.add_argument("--fixes", required=True, help="Parquet table of corrections to sales")
+
+
+def _updates_option(command: ArgumentParser) -> None:
+    command.add_argument("--updates", required=True, help="Parquet table of customer changes")
+
+
+def _load_option(command: ArgumentParser) -> None:
+    command.add_argument("--name", required=True, help="what tells this load from all others")
+
+
+def _compact_option(command: ArgumentParser) -> None:
+    command.add_argument("--rows-per-file", type=int, default=DEFAULT_ROWS_PER_FILE)
+
+
 def _export_options(command: ArgumentParser) -> None:
     command.add_argument("--ledger", required=True, help="Parquet table of typed sales")
     command.add_argument("--layout", choices=_LAYOUTS, default="export")

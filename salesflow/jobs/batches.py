@@ -27,15 +27,21 @@ def equal_spans(rows: DataFrame, count: int) -> list[DataFrame]:
 
 def quarters(rows: DataFrame) -> dict[str, DataFrame]:
     """One batch per calendar quarter with arrivals, named like 2024-Q1."""
-    starts = rows.select(F.trunc(F.to_date("received_at"), "quarter")).distinct().collect()
-    return {
-        _quarter_name(start): _between(rows, start, F.add_months(F.lit(start), 3))
-        for (start,) in sorted(starts)
-    }
+    periods = _periods(rows, "quarter", 3)
+    return {f"{start.year}-Q{(start.month + 2) // 3}": batch for start, batch in periods}
+
 
+def months(rows: DataFrame) -> dict[str, DataFrame]:
+    """One batch per calendar month with arrivals, named like 2024-01."""
+    return {f"{start:%Y-%m}": batch for start, batch in _periods(rows, "month", 1)}
 
-def _quarter_name(day: date) -> str:
-    return f"{day.year}-Q{(day.month + 2) // 3}"
+
+def _periods(rows: DataFrame, unit: str, length: int) -> list[tuple[date, DataFrame]]:
+    starts = rows.select(F.trunc(F.to_date("received_at"), unit)).distinct().collect()
+    return [
+        (start, _between(rows, start, F.add_months(F.lit(start), length)))
+        for (start,) in sorted(starts)
+    ]
 
 
 def _between(rows: DataFrame, start: date, end: date | Column) -> DataFrame:

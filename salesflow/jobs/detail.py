@@ -5,16 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.jobs.batches import received_before
+from salesflow.columns import SALE_FIELDS, SALE_SCHEMA
 from salesflow.jobs.etl import read_inputs
 from salesflow.jobs.extract import report_orphans
 from salesflow.operators.joins import fits_broadcast
 from salesflow.quality.keys import count_orphans
 from salesflow.reports.customers import with_customer
+from salesflow.sinks.dated import DatedFolder
 from salesflow.sinks.folders import OutputFolder
 from salesflow.sources.fixed_width import records
 
 SALES_DETAIL = "vendas_detalhado"
+LEDGER_DETAIL = "razao_detalhado"
 
 
 def enrich_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
@@ -31,34 +33,46 @@ def run_sales_detail(
     write_detail(records(lines), customers, output)
 
 
-def write_detail(
-    sales: DataFrame, customers: DataFrame, output: OutputFolder, *, keep_other_dates: bool = False
-) -> None:
-    """Replace the stored detail: all of it, or with `keep_other_dates` only these sales' dates."""
+def write_detail(sales: DataFrame, customers: DataFrame, output: OutputFolder) -> None:
+    """Replace the whole detail."""
     # A broadcast register can be joined after the shuffle by date, which then moves no names.
     join_last = fits_broadcast(customers)
     output.write_partitioned(
         SALES_DETAIL,
         with_customer(sales.hint("rebalance", "data_venda") if join_last else sales, customers),
         "data_venda",
-        keep_other_partitions=keep_other_dates,
         rebalance=not join_last,
     )
 
 
-def reload_detail(
-    ledger: DataFrame, customers: DataFrame, output: OutputFolder, received_from: date
-) -> None:
-    """Bring the stored detail up to date with the sales received on or after a day.
+class StoredDetail(DatedFolder):
+    """The ledger's detail below a folder, filled load by load. Amounts stay exact.
 
-    Only the sale dates that these arrivals touch are replaced. Each is rebuilt from the ledger
-    rather than from its own folder, so repeating a reload doubles nothing and repairs a stopped
-    one.
+    Each row has the name of its `load`, and says whether its customer was `erased`.
     """
-    arrivals = ledger.where(~received_before(received_from))
-    # At most one row per calendar day. As literals, the dates can prune the ledger's files.
-    touched = {row.data_venda for row in arrivals.select("data_venda").distinct().collect()}
-    is_touched = F.col("data_venda").isin(sorted(touched - {None}))
-    if None in touched:
-        is_touched |= F.col("data_venda").isNull()
-    write_detail(ledger.where(is_touched), customers, output, keep_other_dates=True)
+
+    def __init__(self, spark: SparkSession, folder: str):
+        schema = f"{SALE_SCHEMA}, nome string, data_nascimento date, erased boolean, load string"
+        super().__init__(spark, f"{folder}/{LEDGER_DETAIL}", schema, "data_venda")
+
+    def append_load(self, name: str, sales: DataFrame, customers: DataFrame) -> None:
+        """Add the detail of some sales in new files, without reading what is stored."""
+        self.append(self._detail(name, sales, customers))
+
+    def reload(self, name: str, sales: DataFrame, customers: DataFrame) -> dict[date | None, str]:
+        """Rewrite the dates of a load with its sales and those that other loads left there.
+
+        Repeating a load changes no row. Returns the dates written, as 'added' or 'rewritten'.
+        """
+        # At most one row per calendar day.
+        touched = {row.data_venda for row in sales.select("data_venda").distinct().collect()}
+        stored = self.days()
+        if touched:
+            earlier = self.read(touched).where(F.col("load") != name)
+            self.replace_days(earlier.unionByName(self._detail(name, sales, customers)))
+        return {day: "rewritten" if day in stored else "added" for day in touched}
+
+    @staticmethod
+    def _detail(name: str, sales: DataFrame, customers: DataFrame) -> DataFrame:
+        detail = with_customer(sales.select(*SALE_FIELDS), customers)
+        return detail.withColumns({"erased": F.lit(False), "load": F.lit(name)})

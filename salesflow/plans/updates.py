@@ -2,19 +2,23 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.columns import SALE_FIELDS
 from salesflow.functions.money import with_double_amounts
-from salesflow.jobs import batches, detail
+from salesflow.jobs import batches
+from salesflow.jobs.closing import close_ledger
 from salesflow.jobs.deliveries import DeliveryLoader
+from salesflow.jobs.detail import StoredDetail
+from salesflow.jobs.erasure import erase_customers, publish_summary
+from salesflow.jobs.etl import CUSTOMER_SUMMARY, PRODUCT_BALANCE
 from salesflow.jobs.incremental import CustomerTotals, RestatedBalance
 from salesflow.jobs.merges import CUSTOMER_UPDATES, SALE_FIXES, MergedTable
 from salesflow.reports import history
 from salesflow.sinks.folders import OutputFolder
 from salesflow.sources.tables import read_ledger, read_register, read_table
-from salesflow.storage.scratch import scratch_folder
+from salesflow.storage.scratch import scratch_folder, stage
 
 SECOND_LOAD_FROM = date(2024, 12, 1)
 
@@ -75,23 +79,57 @@ def product_balance_after_fixes(spark: SparkSession, data_dir: str) -> DataFrame
 def detail_partition_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the detail by date in two loads; return what each date holds and what befell it."""
     sales, register = read_ledger(spark, data_dir), read_register(spark, data_dir)
-    output = OutputFolder(scratch_folder(spark), "parquet")
+    detail = StoredDetail(spark, scratch_folder(spark))
     in_first_load = batches.received_before(SECOND_LOAD_FROM)
-    detail.write_detail(sales.where(in_first_load), register, output)
-    detail.reload_detail(sales, register, output, received_from=SECOND_LOAD_FROM)
+    detail.append_load("first", sales.where(in_first_load), register)
+    written = detail.reload("second", sales.where(~in_first_load), register)
 
-    schema = "data_venda date, valor double, received_at timestamp_ntz, nome string"
-    action = F.when(F.every(in_first_load), "untouched").when(F.some(in_first_load), "rewritten")
-    return (
-        output.read(spark, detail.SALES_DETAIL, schema)
-        .groupBy("data_venda")
-        .agg(
-            F.count("*").alias("detail_rows"),
-            F.count("nome").alias("named_rows"),
-            F.sum(F.col("valor").cast("decimal(10,2)")).cast("double").alias("total_vendas"),
-            action.otherwise("added").alias("action"),
-        )
+    def was(action: str) -> Column:
+        days = [day for day in written if written[day] == action]
+        listed = F.col("data_venda").isin(list(filter(None, days)))
+        return F.when(F.isnull("data_venda"), None in days).otherwise(listed)
+
+    action = F.when(was("added"), "added").when(was("rewritten"), "rewritten")
+    return _per_date(detail).withColumn("action", action.otherwise("untouched"))
+
+
+def compact_sales_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the detail month by month and merge its small files; return what each date holds."""
+    detail, register = StoredDetail(spark, scratch_folder(spark)), read_register(spark, data_dir)
+    for name, load in batches.months(read_ledger(spark, data_dir)).items():
+        detail.append_load(name, load, register)
+
+    def files(name: str) -> DataFrame:
+        return detail.file_counts().selectExpr("struct(data_venda) AS day", f"files AS {name}")
+
+    before = stage(files("files_before"))
+    detail.compact()
+    rows = _per_date(detail).withColumn("day", F.struct("data_venda"))
+    return rows.join(before, "day").join(files("files_after"), "day").drop("day")
+
+
+def customer_erasure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store detail and summary, then erase the deleted customers from both; return the detail."""
+    output = OutputFolder(scratch_folder(spark), "parquet")
+    detail = StoredDetail(spark, output.path)
+    detail.append_load("ledger", read_ledger(spark, data_dir), read_register(spark, data_dir))
+    publish_summary(detail, output)
+    erase_customers(detail, output, read_table(spark, data_dir, "clientes_updates"))
+    others = [name for name in detail.schema.names if name not in ("cliente_id", "load")]
+    return with_double_amounts(detail.read().select("cliente_id", *others))
+
+
+def ledger_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settle resends and fixes, and quarantine incomplete sales; return the reports of the rest."""
+    output = OutputFolder(scratch_folder(spark), "parquet")
+    inputs = ("vendas", "vendas_fixes", "clientes", "clientes_updates")
+    close_ledger(*(read_table(spark, data_dir, name) for name in inputs), output)
+    summary, balance = (
+        spark.read.parquet(output.location(name)).select(F.lit(name).alias("report"), "*")
+        for name in (CUSTOMER_SUMMARY, PRODUCT_BALANCE)
     )
+    nameless = balance.select(*balance.columns[:2], F.lit(None), *balance.columns[2:])
+    return summary.union(nameless).withColumnRenamed("cliente_id", "group_id")
 
 
 def load_latest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +139,15 @@ def load_latest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     for deliveries in batches.equal_spans(read_table(spark, data_dir, "feed_files"), 2):
         loader.load(deliveries, lines)
     return with_double_amounts(loader.sales.read())
+
+
+def _per_date(detail: StoredDetail) -> DataFrame:
+    return (
+        detail.read()
+        .groupBy("data_venda")
+        .agg(
+            F.count("*").alias("detail_rows"),
+            F.count("nome").alias("named_rows"),
+            F.sum("valor").cast("double").alias("total_vendas"),
+        )
+    )

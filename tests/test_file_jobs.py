@@ -10,8 +10,9 @@ import pytest
 
 import salesflow
 from salesflow import cli
+from salesflow.functions.money import with_double_amounts
 from salesflow.jobs.checks import ALERTS, RUN_METRICS
-from salesflow.jobs.detail import SALES_DETAIL
+from salesflow.jobs.detail import SALES_DETAIL, StoredDetail
 from salesflow.jobs.etl import (
     CUSTOMER_SUMMARY,
     DAILY_BALANCE,
@@ -25,7 +26,7 @@ from salesflow.plans.statements import statement
 from salesflow.sinks.folders import FORMATS, OutputFolder
 from salesflow.sources.delimited import CUSTOMER_HEADER
 from salesflow.sources.tables import read_table
-from tests.support import assert_matches_sql, frame, in_order, store_line, write_lines
+from tests.support import assert_matches_sql, frame, in_order, settings, store_line, write_lines
 
 CUSTOMERS = [CUSTOMER_HEADER, "1,João Silva,1980-05-12", "2,Maria Souza,1995-07-30"]
 
@@ -86,6 +87,16 @@ def test_both_reports_in_either_format(spark, tmp_path, command, file_format):
     assert len(list(tmp_path.glob(f"out/*/*.{file_format}"))) == 2
 
 
+def test_reports_ascend_across_their_files(spark, tmp_path, command):
+    sales = [store_line(number, number * 37 % 101, number * 53 % 103) for number in range(300)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert command("etl", sales=[*sales, " " * 31]) == 0
+    for name, groups in {CUSTOMER_SUMMARY: 101, PRODUCT_BALANCE: 103}.items():
+        files = sorted(tmp_path.glob(f"out/{name}/*.csv"))
+        ids = [line.split(",")[0] for file in files for line in file.read_text().splitlines()[1:]]
+        assert len(files) > 1 and ids == ["", *map(str, range(groups))]
+
+
 def test_repeated_unknown_and_nameless_customers(spark, tmp_path):
     customers = [CUSTOMER_HEADER, "1,Ana,", "1,Ana,", "1,Anna,", "2,,"]
     no_id, no_amount = " " * 5 + store_line(0, 3)[5:], store_line(5, 3)[:15] + " " * 16
@@ -213,6 +224,26 @@ def test_a_second_merge_continues_from_the_stored_table(spark, tmp_path, odd_dir
     assert_matches_sql(stored.read(), statement("customers_upsert"), odd_dir)
 
 
+def test_the_ledger_is_closed_loaded_compacted_and_erased(spark, tmp_path, odd_dir):
+    tables = {"ledger": "vendas", "fixes": "vendas_fixes"}
+    tables |= {"register": "clientes", "updates": "clientes_updates"}
+
+    def run(name, *inputs, options=()):
+        paths = [f"--{kind}={odd_dir}/{tables[kind]}.parquet" for kind in inputs]
+        return cli.run(spark, cli.parse_arguments([name, f"--output={tmp_path}", *paths, *options]))
+
+    assert run("close", *tables) == 0
+    assert (tmp_path / PRODUCT_BALANCE / "_SUCCESS").exists()
+    assert run("load-detail", "ledger", "register", options=["--name=all"]) == 0
+    assert run("compact", options=["--rows-per-file=40"]) == 0
+    stored = StoredDetail(spark, str(tmp_path))
+    assert stored.file_counts().where("largest_file > 40 OR files > ceil(rows / 40)").isEmpty()
+    assert run("erase", "updates") == 0
+    columns = ["cliente_id", "venda_id", *stored.schema.names[2:-1]]
+    erased = with_double_amounts(stored.read().select(*columns))
+    assert_matches_sql(erased, statement("customer_erasure_job"), odd_dir)
+
+
 def test_an_export_accounts_for_every_sale(spark, tmp_path, odd_dir):
     arguments = ["export", f"--ledger={odd_dir}/vendas.parquet", f"--output={tmp_path}"]
     assert cli.run(spark, cli.parse_arguments(arguments)) == 0
