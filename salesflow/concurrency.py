@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,5 +17,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     actions have ended, so nothing is still writing when the caller handles it.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = (inheritable_thread_target(spark)(action) for action in actions)
+        outcomes = [pool.submit(copy_context().run, target) for target in targets]
     return [outcome.result() for outcome in outcomes]

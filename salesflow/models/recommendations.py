@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from salesflow.operators.joins import lookup_join
 from salesflow.operators.ranking import top_per_group, with_place
-from salesflow.storage.scratch import release, stage, stage_and_measure
+from salesflow.storage.scratch import release, stage, stage_and_measure, stage_result
 
 
 @dataclass(frozen=True)
@@ -48,8 +48,9 @@ def recommend_products(
         per_group = affinities.select(
             "produto_id", F.posexplode("affinities").alias("taste", "affinity")
         )
-        lists = with_place(per_group, ["taste"], [-F.col("affinity"), "produto_id"])
-        lists = stage(lists.selectExpr("taste", "produto_id", "place AS position"))
+        order = [-F.col("affinity"), "produto_id"]
+        lists = stage_result(lambda: with_place(per_group, ["taste"], order).drop("affinity"))
+    lists = lists.withColumnRenamed("place", "position")
     return _first_not_owned(purchases, members, lists, count)
 
 

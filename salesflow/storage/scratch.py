@@ -1,8 +1,9 @@
 """Intermediate results, kept where they survive the loss of an executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -12,6 +13,8 @@ from salesflow.errors import ConfigurationError
 from salesflow.storage.filesystem import OwnFolder
 
 _staged_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+# The folders of the tables that were staged within the innermost `stage_result`.
+_steps: ContextVar[list[OwnFolder]] = ContextVar("steps")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -48,9 +51,24 @@ def stage(rows: DataFrame) -> DataFrame:
     rows.write.parquet(f"{folder.path}/rows")
     staged = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _staged_folders[staged] = folder
+    _steps.get([]).append(folder)
     return staged
 
 
+def stage_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """`stage` what `build` returns, and free every table that it staged on the way."""
+    steps = []
+    outer = _steps.set(steps)
+    try:
+        rows = build()
+    finally:
+        _steps.reset(outer)
+    result = stage(rows)
+    for folder in steps:
+        folder.discard()
+    return result
+
+
 def release(*tables: DataFrame) -> None:
     """Free the space of tables that `stage` returned, once nothing will read them again.
 

@@ -4,11 +4,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from salesflow.concurrency import concurrently
 from salesflow.errors import ConfigurationError, EmptyInputError, MissingInputError
 from salesflow.operators.components import connected_components
 from salesflow.sinks.snapshots import SnapshotTable
 from salesflow.storage import filesystem
-from salesflow.storage.scratch import cached, release, shared_root, stage
+from salesflow.storage.scratch import cached, release, shared_root, stage, stage_result
 from tests.support import frame, in_order, write_lines
 
 SCHEMA = "key bigint, total bigint"
@@ -66,6 +67,18 @@ def test_only_staged_tables_can_be_released(spark, tmp_path):
     assert given.count() == 3 and not any(filesystem.exists(spark, file) for file in files)
 
 
+def test_the_steps_toward_a_staged_result_are_freed(spark):
+    root, earlier = Path(spark.conf.get("spark.checkpoint.dir")), stage(spark.range(2))
+    before = set(root.iterdir())
+
+    def build():
+        steps = concurrently(spark, lambda: stage(earlier), lambda: stage_result(lambda: earlier))
+        return earlier.union(steps[0]).union(steps[1])
+
+    assert stage_result(build).count() == 6 and earlier.count() == 2
+    assert len(set(root.iterdir()) - before) == 1
+
+
 def test_components_leave_only_their_result_in_scratch_space(spark):
     root = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(root.iterdir())
