@@ -25,7 +25,7 @@ from salesflow.llm.clusters import DisjointSets, with_component_id, with_tiles
 from salesflow.llm.tasks import Columns, map_batches, map_groups
 from salesflow.llm.vectors import as_matrix, is_usable, unit_rows
 from salesflow.operators.joins import lookup_join
-from salesflow.storage.scratch import stage, stage_and_measure
+from salesflow.storage.scratch import stage, stage_and_measure, stage_result
 
 # Half the width of a window, in distances of a pair at the threshold.
 _WINDOW_RADII = 1.5
@@ -115,8 +115,8 @@ def embedding_groups(
     directions = noise.standard_normal((_MAX_CUTS + projections, found["dimensions"] or 1))
     cutting, counting = directions[:_MAX_CUTS], directions[_MAX_CUTS:]
 
-    linked = stage(
-        map_groups(
+    linked = stage_result(
+        lambda: map_groups(
             _tiles(distinct, calibration, cutting, cell_rows),
             ["label", "cell", "low_block", "high_block"],
             lambda tile: _link_tile(tile, calibration, cutting, counting),

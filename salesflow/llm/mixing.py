@@ -8,6 +8,7 @@ A token is a run of characters other than ASCII white space.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from salesflow.concurrency import concurrently
 from salesflow.operators.joins import lookup_join
 from salesflow.operators.windows import SLICE, running_sum, slice_by_range, sliced_window
-from salesflow.storage.scratch import stage, stage_and_measure
+from salesflow.storage.scratch import release, stage, stage_and_measure, stage_result
 
 _TOKEN = r"[^\x20\x09-\x0D]+"
 _TOKEN_AND_SPACE = _TOKEN + r"[\x20\x09-\x0D]*"
@@ -121,11 +122,13 @@ def mix_sources(
     )
     targets = _with_targets(_weighted_sources(sized, weights), total_share, max_epochs)
     sources, found = stage_and_measure(_with_quotas(targets, block_tokens), slots=F.sum("draws"))
+    fill_slots = partial(_fill_slots, sources, found["slots"] or 0, block_tokens, shard_slots, seed)
     sizes, slots = concurrently(
         documents.sparkSession,
-        lambda: _lay_end_to_end(sized, sources),
-        lambda: _fill_slots(sources, found["slots"] or 0, block_tokens, shard_slots, seed),
+        lambda: stage_result(partial(_lay_end_to_end, sized, sources)),
+        lambda: stage_result(fill_slots),
     )
+    release(sized)
     spans = (
         _pack(sizes, block_tokens)
         .join(slots, ["source_no", "block"])
@@ -230,7 +233,7 @@ def _lay_end_to_end(sized: DataFrame, sources: DataFrame) -> DataFrame:
     rows = numbered.select("doc_id", "identity", "source_no", "size")
     sliced = slice_by_range(rows, ["source_no", "identity"])
     summed = sliced_window(sliced, ["source_no"], ["identity"], end=running_sum("size"))
-    return stage(summed.withColumn("first_token", F.col("end") - F.col("size")).drop("end", SLICE))
+    return summed.withColumn("first_token", F.col("end") - F.col("size")).drop("end", SLICE)
 
 
 def _pack(sizes: DataFrame, block_tokens: int) -> DataFrame:
@@ -295,13 +298,11 @@ def _fill_slots(
     shuffled = permuted(turn, full_blocks, F.xxhash64(F.lit(seed), "source_no", "epoch"))
     epoch_tokens = F.least("source_size", F.col("quota") - F.col("epoch") * F.col("source_size"))
     order = [F.xxhash64(F.lit(seed), "source_no", "draw"), "source_no", "draw"]
-    return stage(
-        draws.select(
-            "shard",
-            (F.row_number().over(Window.partitionBy("shard").orderBy(*order)) - 1).alias("slot"),
-            "source_no",
-            "epoch",
-            F.when(turn < full_blocks, shuffled).otherwise(turn).alias("block"),
-            F.least(F.lit(block_tokens), epoch_tokens - turn * block_tokens).alias("block_length"),
-        )
+    return draws.select(
+        "shard",
+        (F.row_number().over(Window.partitionBy("shard").orderBy(*order)) - 1).alias("slot"),
+        "source_no",
+        "epoch",
+        F.when(turn < full_blocks, shuffled).otherwise(turn).alias("block"),
+        F.least(F.lit(block_tokens), epoch_tokens - turn * block_tokens).alias("block_length"),
     )

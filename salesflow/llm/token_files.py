@@ -10,8 +10,10 @@ A file holds, all little-endian:
 
 Every task attempt writes files of its own. A Parquet manifest, which Spark commits, lists those of
 the attempts that succeeded, so a lost executor can leave a stray file but never a wrong result.
+Tasks reach the folder through pyarrow: a shared mount, HDFS, S3, Google Cloud Storage or Azure.
 """
 
+import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
@@ -171,7 +173,8 @@ class TokenFile:
 
 def _locate(location: str) -> tuple[FileSystem, str]:
     """The file system and path of a location as Spark writes it, that is without escapes."""
-    return FileSystem.from_uri(location if location.startswith("/") else quote(location, "/:@"))
+    uri = location if location.startswith("/") else quote(location, "/:@")
+    return FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
 
 
 def _encode(
