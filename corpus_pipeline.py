@@ -7,6 +7,7 @@ return rows of `documents`.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from salesflow.llm.segmentations import sample_segmentations
 from salesflow.llm.simhash import drop_near_duplicates
 from salesflow.llm.toxicity import drop_toxic, fit_toxicity_model
 from salesflow.sources.tables import read_table
-from salesflow.storage.scratch import release, stage
+from salesflow.storage.scratch import release, stage_result
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`, with a Parquet table between each two."""
     docs = read_table(spark, sf_dir, "documents")
     for _, apply_stage in STAGES[:-1]:
-        kept = stage(apply_stage(spark, docs, sf_dir))
+        kept = stage_result(partial(apply_stage, spark, docs, sf_dir))
         release(docs)
         docs = kept
     return STAGES[-1][1](spark, docs, sf_dir)
