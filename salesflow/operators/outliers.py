@@ -22,7 +22,7 @@ from salesflow.operators.quantiles import (
     ranked_values,
     value_counts,
 )
-from salesflow.operators.sketches import approximate_quantiles
+from salesflow.operators.sketches import rank_summary, summary_quantiles
 from salesflow.storage.scratch import stage
 
 DEFAULT_MULTIPLIER = 1.5
@@ -72,8 +72,9 @@ def measure_fence(
     """Find a column's fence, with exact quartiles when `rank_error` is zero."""
     if rank_error == 0:
         return fence_of_counts(counted_values(rows, value), value, multiplier)
-    estimate = measurable(rows, value).agg(approximate_quantiles(value, QUARTILES, rank_error))
-    return Fence(*(estimate.first()[0] or (None, None)), multiplier)
+    summary = rank_summary(measurable(rows, value), [], value, rank_error)
+    estimate = summary_quantiles(summary, [], value, q1=QUARTILES[0], q3=QUARTILES[1]).first()
+    return Fence(estimate.q1, estimate.q3, multiplier)
 
 
 def fence_of_counts(counts: DataFrame, value: str, multiplier: float) -> Fence:

@@ -1,18 +1,53 @@
-"""One-pass estimates with a stated error and a bounded amount of memory per group."""
+"""One-pass estimates with a stated error and a bounded amount of memory per group.
+
+Spark would merge the sketches of all tasks in one. Here they are merged in many parts, and only
+short lists of values from those parts are brought together.
+"""
 
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesflow.functions.money import sum_or_zero
+from salesflow.storage.scratch import stage_and_measure
+
+_PARTS = 1024
+
+
+def rank_summary(rows: DataFrame, keys: Sequence[str], value: str, rank_error: float) -> DataFrame:
+    """Some of each group's non-null values, with the `weight` of those that they stand for.
 
-def approximate_quantiles(value: str, fractions: Sequence[float], rank_error: float) -> Column:
-    """Aggregate: values that occur, each within `rank_error * n` ranks of the true quantile."""
+    Ranks by weight are within `rank_error` of the true ones, in any union of groups too. The column
+    `rows` adds up to the number of values.
+    """
     if not 0 < rank_error < 1:
         raise ValueError("rank_error must lie between 0 and 1")
-    # Twice the accuracy that is needed leaves room for the error of merging many summaries.
-    return F.percentile_approx(value, list(fractions), ceil(2 / rank_error))
+    # Sketch and spacing take a quarter of the error each; merging sketches may take the rest.
+    points = ceil(2 / rank_error)
+    middles = F.from_json(F.lit(str([(n + 0.5) / points for n in range(points)])), "array<double>")
+    sketched = F.percentile_approx(value, middles, 2 * points)
+    return (
+        rows.groupBy(*keys, _part())
+        .agg(sketched.alias("values"), F.count(value).alias("weight"))
+        .select(*keys, F.posexplode("values").alias("place", value), "weight")
+        .select(*keys, value, "weight", F.expr("if(place = 0, weight, 0) AS rows"))
+    )
+
+
+def summary_quantiles(
+    summary: DataFrame, keys: Sequence[str], value: str, **fractions: float
+) -> DataFrame:
+    """Per group of a `rank_summary`: its number of `rows`, and the named quantiles."""
+    group = Window.partitionBy(F.struct(F.isnull(value), *keys))
+    reached = F.sum("weight").over(group.orderBy(value)) / F.sum("weight").over(group)
+    quantiles = (
+        F.min(F.when(F.col("reached") >= fraction, F.col(value))).alias(name)
+        for name, fraction in fractions.items()
+    )
+    ranked = summary.withColumn("reached", reached)
+    return ranked.groupBy(*keys).agg(F.sum("rows").alias("rows"), *quantiles)
 
 
 def frequent_values(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:
@@ -24,13 +59,22 @@ def frequent_values(rows: DataFrame, column: str, share: float, error: float) ->
     """
     if not 0 < error < share <= 1:
         raise ValueError("expected 0 < error < share <= 1")
-    # A sketch of m counters is off by at most 3.5 / m of the rows: here, under half the error.
-    counters = ceil(8 / error)
-    candidates = min(ceil(1 / (share - error / 2)), counters)
-    top = F.call_function("approx_top_k", F.col(column), F.lit(candidates), F.lit(counters))
+    # A sketch of m counters is off by at most 3.5 / m of the rows, and a value that misses a list
+    # of the k most frequent has at most 1 / k of them. Together that is under half the error.
+    counters, listed = F.lit(ceil(16 / error)), F.lit(ceil(4 / error))
+    top = F.call_function("approx_top_k", F.col(column), listed, counters)
+    parts = rows.dropna(subset=column).groupBy(_part())
+    parts, found = stage_and_measure(
+        parts.agg(top.alias("top"), F.count("*").alias("rows")), all_rows=sum_or_zero("rows")
+    )
     return (
-        rows.where(F.col(column).isNotNull())
-        .agg(top.alias("top"), F.count("*").alias("all_rows"))
-        .select(F.inline("top").alias(column, "estimated_rows"), "all_rows")
+        parts.select(F.inline("top").alias(column, "estimated_rows"))
+        .groupBy(column)
+        .agg(F.sum("estimated_rows").alias("estimated_rows"))
+        .withColumn("all_rows", F.lit(found["all_rows"]).cast("bigint"))
         .where(F.col("estimated_rows") >= F.col("all_rows") * (share - error / 2))
     )
+
+
+def _part() -> Column:
+    return (F.spark_partition_id() % _PARTS).alias("part")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.functions.dates import month_label, month_of
-from salesflow.operators.sketches import approximate_quantiles, frequent_values
+from salesflow.operators.sketches import frequent_values, rank_summary, summary_quantiles
 from salesflow.operators.totals import aggregate_levels
 
 # The mes of a row that covers all months.
@@ -13,15 +13,11 @@ ALL_MONTHS = "all"
 
 def ticket_quartiles(sales: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """The number of amounts and their approximate quartiles, per month and over all months."""
-    quartiles = approximate_quantiles("valor", (0.25, 0.5, 0.75), rank_error)
-    grouped = aggregate_levels(
-        sales.where(F.col("valor").isNotNull()).withColumn("month", month_of("data_venda")),
-        {"month": ["month"], ALL_MONTHS: []},
-        [F.count("*").alias("amounts"), quartiles.alias("quartiles")],
-    )
-    names = ("q1", "median_valor", "q3")
-    figures = (F.col("quartiles")[index].alias(name) for index, name in enumerate(names))
-    return grouped.select(_mes(), "amounts", *figures)
+    dated = sales.dropna(subset="valor").withColumn("month", month_of("data_venda"))
+    labels = F.explode(F.array(month_label("month"), F.lit(ALL_MONTHS)))
+    summary = rank_summary(dated, ["month"], "valor", rank_error).withColumn("mes", labels)
+    quartiles = summary_quantiles(summary, ["mes"], "valor", q1=0.25, median_valor=0.5, q3=0.75)
+    return quartiles.withColumnRenamed("rows", "amounts")
 
 
 def distinct_buyers(sales: DataFrame, log2_entries: int = 13) -> DataFrame:
