@@ -14,6 +14,7 @@ from salesflow.reports.customers import with_customer
 from salesflow.sinks.dated import DatedFolder
 from salesflow.sinks.folders import OutputFolder
 from salesflow.sources.fixed_width import records
+from salesflow.storage.scratch import release, stage
 
 SALES_DETAIL = "vendas_detalhado"
 LEDGER_DETAIL = "razao_detalhado"
@@ -30,7 +31,12 @@ def run_sales_detail(
 ) -> None:
     """Replace the stored detail with that of the raw files."""
     customers, lines = read_inputs(spark, customers_path, sales_path)
-    write_detail(records(lines), customers, output)
+    sales = records(lines)
+    if not fits_broadcast(customers):
+        # The search for hot keys then reads one column instead of all the text again.
+        sales = stage(sales)
+    write_detail(sales, customers, output)
+    release(sales)
 
 
 def write_detail(sales: DataFrame, customers: DataFrame, output: OutputFolder) -> None:

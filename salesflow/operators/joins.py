@@ -7,6 +7,8 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesflow.settings import shuffle_partitions
+
 _SALT = "_salt"
 _DETAIL_SALT = "_detail_salt"
 
@@ -141,12 +143,8 @@ def _spread(
     )
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _hot_share(rows: DataFrame) -> float:
-    return max(0.5 / _shuffle_partitions(rows), _MIN_HOT_SHARE)
+    return max(0.5 / shuffle_partitions(rows.sparkSession), _MIN_HOT_SHARE)
 
 
 def _pieces_of_hot_groups(rows: DataFrame, group: Column) -> Column | None:
@@ -159,7 +157,7 @@ def _pieces_of_hot_groups(rows: DataFrame, group: Column) -> Column | None:
     shares = counts.select("group", F.col("count") / counts.agg(F.sum("count")).scalar())
     groups = defaultdict(list)
     for hot in shares.toDF("group", "share").where(F.col("share") >= _hot_share(rows)).collect():
-        wanted = _PIECES_PER_PARTITION * _shuffle_partitions(rows) * hot.share
+        wanted = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession) * hot.share
         groups[2 ** ceil(log2(wanted))].append(hot.group)
     if not groups:
         return None

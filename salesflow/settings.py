@@ -27,3 +27,8 @@ def brief_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Within a block, list input with one task per core instead of one per folder or file."""
     tasks = str(max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS))
     return default_settings(spark, {_LISTING_TASKS: tasks})
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles begin with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
