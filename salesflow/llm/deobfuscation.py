@@ -60,7 +60,8 @@ _MIN_BACKOFF = 0.02
 _LETTER, _LOOK_ALIKE, _SEPARATOR, _BLANK = 1, 2, 4, 8
 _WORD_PART = _LETTER | _LOOK_ALIKE
 _MAX_GAP = 3
-_REMEMBERED_SPANS = 1 << 17
+# So many recent spans of up to so many characters are not decoded again.
+_REMEMBERED_SPANS, _REMEMBERED_CHARS = 1 << 17, 40
 
 _Edges = tuple[tuple[str, int, bool, float], ...]
 
@@ -106,7 +107,8 @@ class Restorer:
         for done, end, first, last in zip(offsets.tolist(), offsets[1:], firsts, firsts[1:]):
             parts = []
             for start, stop in spans[first:last]:
-                parts += joined[done:start], self._remembered(joined[start:stop])
+                decode = self._remembered if stop - start <= _REMEMBERED_CHARS else self.decode
+                parts += joined[done:start], decode(joined[start:stop])
                 done = stop
             restored.append("".join([*parts, joined[done:end]])[_MAX_GAP:-_MAX_GAP])
         return restored

@@ -17,13 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.llm.ragged import list_array, offsets_of, owners, ranges
-from salesflow.llm.tasks import Columns, map_batches, text_chunks, text_or_empty, with_text_columns
+from salesflow.llm.tasks import (
+    CHUNK_BYTES,
+    Columns,
+    map_batches,
+    text_chunks,
+    text_or_empty,
+    with_text_columns,
+)
 from salesflow.llm.words import SPACE, code_points, letter_table, split_words
-from salesflow.storage.scratch import release, stage_and_measure
+from salesflow.storage.scratch import release, stage
 
 UNDETERMINED = "und"
-# With this many languages, the model that is collected and broadcast takes 256 MB.
-MAX_LANGUAGES = 256
 
 _MAX_ORDER = 4
 _BUCKET_BITS = 16
@@ -33,6 +38,10 @@ _HASH_FACTOR = 0x9E3779B1
 # The share of each language's probability that is spread evenly, for n-grams it has not shown.
 _UNSEEN_SHARE = 0.01
 _EM_STEPS = 10
+# Bounds the model that is collected and broadcast. Beyond 64 languages, each gets fewer buckets.
+_MODEL_CELLS = 1 << 24
+# A task works on its usual amount of memory with up to this many languages.
+_LANGUAGES_AT_ONCE = 32
 
 _RESULT = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
 
@@ -50,25 +59,29 @@ def fit_language_model(documents: DataFrame) -> LanguageModel:
 
     Tasks count into arrays of a fixed size, so neither the shuffle per task nor the model grows
     with the corpus. A language without any letter is not learned, and an empty table gives an empty
-    model. More than `MAX_LANGUAGES` languages are an error.
+    model.
     """
     labelled = documents.select(F.col("lang").cast("string"), text_or_empty()).dropna()
-    counts = (
+    counts = stage(
         map_batches(labelled, _count_ngrams, "lang string, bucket int, count double")
         .groupBy("lang", "bucket")
         .agg(F.sum("count").alias("count"))
+    )
+    languages = counts.select("lang").distinct().count()
+    halvings = min((max(languages * _BUCKETS - 1, 0) // _MODEL_CELLS).bit_length(), _BUCKET_BITS)
+    table = (
+        counts.groupBy("lang", F.shiftright("bucket", halvings).alias("bucket"))
+        .agg(F.sum("count").alias("count"))
         .groupBy("lang")
         .agg(F.collect_list(F.struct("bucket", "count")).alias("cells"))
+        .toArrow()
+        .sort_by("lang")
     )
-    counts, found = stage_and_measure(counts, languages=F.count("*"))
-    if found["languages"] > MAX_LANGUAGES:
-        raise ValueError(f"{found['languages']} values of lang are too many to be languages")
-    table = counts.toArrow().sort_by("lang")
     release(counts)
 
-    log_probabilities = np.empty((table.num_rows, _BUCKETS), np.float32)
+    log_probabilities = np.empty((languages, _BUCKETS >> halvings), np.float32)
     for row, cells in zip(log_probabilities, table["cells"]):
-        dense = np.bincount(cells.values.field("bucket"), cells.values.field("count"), _BUCKETS)
+        dense = np.bincount(cells.values.field("bucket"), cells.values.field("count"), len(row))
         by_order = dense.reshape(_MAX_ORDER, -1)
         shares = by_order / np.maximum(by_order.sum(axis=1, keepdims=True), 1)
         row[:] = np.log((1 - _UNSEEN_SHARE) * shares + _UNSEEN_SHARE / shares.shape[1]).ravel()
@@ -87,7 +100,10 @@ def identify_languages(
     every text under an empty model. Columns of these names are replaced, and all rows stay.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    return with_text_columns(documents, lambda texts: _infer(shared.value, texts, penalty), _RESULT)
+    chunk_bytes = CHUNK_BYTES // (1 + len(model.languages) // _LANGUAGES_AT_ONCE)
+    return with_text_columns(
+        documents, lambda texts: _infer(shared.value, texts, penalty), _RESULT, chunk_bytes
+    )
 
 
 def keep_identified(
@@ -135,7 +151,14 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
                 buckets, word = map(np.concatenate, zip(*_ngrams(words.distinct)))
                 repeats = np.bincount(words.codes)[word]
                 counts[language.as_py()] += np.bincount(buckets, repeats, _BUCKETS)
-    for language, dense in counts.items():
+            if len(counts) >= _LANGUAGES_AT_ONCE:
+                yield from _hand_over(counts)
+    yield from _hand_over(counts)
+
+
+def _hand_over(counts: dict[str, np.ndarray]) -> Iterator[Columns]:
+    while counts:
+        language, dense = counts.popitem()
         buckets = np.flatnonzero(dense)
         yield pa.repeat(language, len(buckets)), buckets, dense[buckets]
 
@@ -176,6 +199,7 @@ def _bags_of_words(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, _
     has_letter = np.zeros(distinct, bool)
     for buckets, word in _ngrams(words.distinct):
         has_letter[word] = True
+        buckets //= _BUCKETS // model.log_probabilities.shape[1]
         for sums, log_probabilities in zip(evidence, model.log_probabilities):
             sums += np.bincount(word, log_probabilities[buckets], distinct)
     # The orders overlap, so they are averaged. The floor limits what one word can prove.

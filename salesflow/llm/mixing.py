@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from salesflow.concurrency import concurrently
 from salesflow.operators.joins import lookup_join
 from salesflow.operators.windows import SLICE, running_sum, slice_by_range, sliced_window
+from salesflow.settings import shuffle_partitions
 from salesflow.storage.scratch import release, stage, stage_and_measure, stage_result
 
 _TOKEN = r"[^\x20\x09-\x0D]+"
@@ -287,9 +288,10 @@ def _fill_slots(
     counts = counts.withColumn(SLICE, F.expr(f"shard div {_SHARDS_PER_SLICE}"))
     counts = sliced_window(counts, ["source_no"], ["shard"], end=running_sum("slots"))
     quotas = sources.select("source_no", "source_size", "quota", "epoch_blocks")
+    # Each count stands for many slots, so the number of partitions is not left to its size.
     draws = (
         lookup_join(counts, quotas, ["source_no"], "inner")
-        .repartition("shard")
+        .repartition(shuffle_partitions(sources.sparkSession), "shard")
         .withColumn("draw", F.explode(F.expr("sequence(end - slots, end - 1)")))
         .selectExpr("*", "draw div epoch_blocks AS epoch", "draw % epoch_blocks AS turn")
     )

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import salesflow
+from salesflow.settings import shuffle_partitions
 from salesflow.storage.filesystem import publish_bytes
 from salesflow.storage.scratch import scratch_folder
 
@@ -80,12 +81,15 @@ def map_groups(
         return pa.table(list(function(group)), schema=arrow_schema)
 
     # Groups are small in bytes but costly to work on, so their partitions must not be coalesced.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     return rows.repartition(partitions, *keys).groupBy(*keys).applyInArrow(apply, schema)
 
 
 def with_text_columns(
-    rows: DataFrame, function: Callable[[pa.Array], Columns], schema: str
+    rows: DataFrame,
+    function: Callable[[pa.Array], Columns],
+    schema: str,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Add the columns of `schema`, which `function` computes from chunks of non-null texts.
 
@@ -97,7 +101,7 @@ def with_text_columns(
 
     @F.arrow_udf(added)
     def apply(texts: pa.Array) -> pa.Array:
-        chunks = text_chunks([pa.record_batch({"text": texts})])
+        chunks = text_chunks([pa.record_batch({"text": texts})], chunk_bytes)
         parts = [pa.record_batch(list(function(c["text"])), schema=arrow_schema) for c in chunks]
         return pa.Table.from_batches(parts, arrow_schema).to_struct_array().combine_chunks()
 

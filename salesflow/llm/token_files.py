@@ -32,6 +32,7 @@ from salesflow.llm.ragged import list_array, offsets_of
 from salesflow.llm.tasks import Columns, map_batches, text_chunks, text_or_empty
 from salesflow.llm.tokenizer import DEFAULT_TOKENIZER, Encoder, load_encoder, share_vocabulary
 from salesflow.operators.windows import SLICE, running_sum, sliced_window
+from salesflow.settings import shuffle_partitions
 from salesflow.storage.filesystem import qualified
 
 MAGIC = b"PFORIDS1"
@@ -135,7 +136,7 @@ def _read_documents(
                     yield file.doc_ids[first:end], entry["start"] + offsets[:-1], *columns
 
     # A manifest row is tiny but stands for a whole file, so the partitions must not be coalesced.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(spark)
     files = read_manifest(spark, folder).select("file", "start").repartition(partitions)
     return map_batches(files, read, f"doc_id bigint, start bigint, {schema}")
 

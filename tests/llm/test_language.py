@@ -81,9 +81,12 @@ def test_an_empty_corpus_teaches_nothing(spark, model):
     assert identified(spark, model, []) == []
 
 
-def test_a_column_of_ids_is_not_taken_for_languages(spark):
-    with pytest.raises(ValueError, match="too many"):
-        fit_language_model(spark.range(300).selectExpr("string(id) AS lang", "'word' AS text"))
+def test_many_languages_share_a_model_of_bounded_size(spark):
+    rows = [(f"l{number:03d}", chr(0x4E00 + number) * 5) for number in range(300)]
+    many = fit_language_model(table(spark, "lang string, text string", rows).coalesce(2))
+    assert len(many.languages) == 300 and many.log_probabilities.nbytes <= 64 << 20
+    found = identified(spark, many, [text for _, text in rows])
+    assert tuple(row.lang_pred for row in found) == many.languages
 
 
 def test_filtering_keeps_rows_with_a_leading_language_unchanged(spark, model):
