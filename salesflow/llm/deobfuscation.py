@@ -39,8 +39,8 @@ LOOK_ALIKES = {
     "(": "c",
     "€": "e",
 }
-# What may be put between the letters of a word.
-SEPARATORS = " .-_*~/"
+# What may be put between the letters of a word. The last four are invisible.
+SEPARATORS = " .-_*~/\u00ad\u200b\u200c\u200d"
 
 # Few words are disguised, but one that is tends to be disguised in many places.
 _FIRST_EDIT_COST = 6.0

@@ -27,6 +27,7 @@ DISGUISES = {
     "my m.o.r.o.n. is close": "my moron. is close",
     "the stuuuupiiid student": "the stupid student",
     "you l 0 0 0 s e r": "you loser",
+    "my g o o d id\u200biot": "my good idiot",
     "this stu pid morning": "this stupid morning",
 }
 LABELS = "doc_id bigint, toxic int"
