@@ -13,7 +13,7 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,9 @@ log = logging.getLogger(__name__)
 # The width of a slot, in typical distances from a query to its neighbours.
 _SLOT_DISTANCES = 2.5
 _FIRST_PROBES, _MAX_PROBES = 8, 512
-_QUERIES_PER_STEP = 64
+_QUERIES_PER_STEP = 32
+# Sums of up to 64 such factors are exact in double precision.
+_MAX_FACTOR = 2**47
 
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
@@ -58,7 +60,7 @@ class Hashing:
         """Random functions with slots of the given width, probing one bucket per table."""
         noise = np.random.default_rng(seed)
         directions = noise.standard_normal((dimensions + 1, tables, hashes)) / width
-        factors = noise.integers(-(2**63), 2**63, (tables, hashes + 1))
+        factors = noise.integers(_MAX_FACTOR, size=(tables, hashes + 1))
         shifts = noise.random((tables, hashes))
         return cls(max_norm, directions, shifts, factors[:, 1:], factors[:, 0], tables)
 
@@ -75,23 +77,40 @@ class Hashing:
         """The buckets that each query visits, over all tables, in order of estimated success.
 
         A bucket's cost is the sum of the squared distances to the slot edges that are crossed. It
-        is additive, so keeping the cheapest after each projection finds a table's cheapest exactly.
+        is worked out for twice as many `_perturbations` as there are probes.
         """
         positions = np.tensordot(unit_rows(queries), self.directions[:-1], 1) + self.shifts
         slots = np.floor(positions)
-        keys = ((slots.astype(np.int64) * self.factors).sum(axis=2) + self.table_keys)[..., None]
-        costs = np.zeros(keys.shape, np.float32)
-        per_table = 2 * math.ceil(self.probes / len(self.table_keys))
-        for projection in range(self.factors.shape[1]):
-            below = (positions - slots)[:, :, projection, None].astype(np.float32)
-            factor = self.factors[:, projection, None]
-            keys = np.concatenate([keys, keys - factor, keys + factor], axis=2)
-            costs = np.concatenate([costs, costs + below**2, costs + (1 - below) ** 2], axis=2)
-            if costs.shape[2] > per_table:
-                best = np.argpartition(costs, per_table, axis=2)[:, :, :per_table]
-                keys, costs = (np.take_along_axis(part, best, axis=2) for part in (keys, costs))
-        order = np.argsort(costs.reshape(len(queries), -1), axis=1)[:, : self.probes]
-        return np.take_along_axis(keys.reshape(len(queries), -1), order, axis=1)
+        own_keys = (slots.astype(np.int64) * self.factors).sum(axis=2) + self.table_keys
+        upward = positions - slots > 0.5
+        nearer = np.abs(positions - slots - upward)
+        ranks = np.argsort(nearer, axis=2)
+        nearer = np.take_along_axis(nearer, ranks, axis=2)
+        steps = np.take_along_axis(np.where(upward, self.factors, -self.factors), ranks, axis=2)
+
+        crossed = _perturbations(ranks.shape[2], 2 * math.ceil(self.probes / ranks.shape[1]))
+        costs = (np.dstack([nearer, 1 - nearer]) ** 2 @ crossed).reshape(len(queries), -1)
+        keys = (np.dstack([steps, -steps]) @ crossed).astype(np.int64) + own_keys[..., None]
+        order = np.argsort(costs, axis=1)[:, : self.probes]
+        return np.take_along_axis(keys.reshape(costs.shape), order, axis=1)
+
+
+@cache
+def _perturbations(hashes: int, count: int) -> np.ndarray:
+    """The `count` sets of slot edges that are cheapest to cross on average, as columns of 0 and 1.
+
+    Rows are the nearer edges of the projections, nearest first, and then their farther edges.
+    """
+    crossed, costs = np.zeros((2 * hashes, 1)), np.zeros(1)
+    for rank in range(1, hashes + 1):
+        near = rank * (rank + 1) / (4 * (hashes + 1) * (hashes + 2))
+        far = 1 - rank / (hashes + 1) + near
+        options = np.stack([crossed] * 3)
+        options[1, rank - 1] = options[2, hashes + rank - 1] = 1
+        costs = np.concatenate([costs, costs + near, costs + far])
+        best = np.argsort(costs, kind="stable")[:count]
+        crossed, costs = np.hstack(options)[:, best], costs[best]
+    return crossed
 
 
 def nearest_neighbours(
@@ -201,8 +220,7 @@ class _BlockedSearch:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in batches:
                 ids, matrix = batch["vec_id"].to_numpy(), as_matrix(batch["embedding"], dimensions)
-                candidates = (np.flatnonzero(ids != own) for own in own_ids)
-                asker, rows, scores = _rerank(matrix, ids, queries, candidates, k)
+                asker, rows, scores = _Shard(ids, matrix, None).search(own_ids, queries, k)
                 yield asker, ids[rows], scores, batch["embedding"].take(rows)
 
         vectors = self.vectors.withColumn("embedding", F.col("embedding").cast("array<double>"))
@@ -236,59 +254,73 @@ def _probes_until_found(
 ) -> np.ndarray:
     """With which probe, from 1, its query first meets each neighbour; infinite if with none."""
     buckets, needed = hashing.bucket_keys(neighbours), np.full(len(asker), np.inf)
-    for query, probes in enumerate(_probe_sequences(hashing, queries)):
-        order, wanted = np.argsort(probes), buckets[asker == query]
+    for query, vector in enumerate(queries):
+        (probes,), wanted = hashing.probe_keys(vector[None]), buckets[asker == query]
+        order = np.argsort(probes)
         places = order[np.searchsorted(probes, wanted, sorter=order) % len(probes)]
         needed[asker == query] = np.where(probes[places] == wanted, places + 1, np.inf).min(axis=1)
     return needed
 
 
-def _probe_sequences(hashing: Hashing, queries: np.ndarray) -> Iterator[np.ndarray]:
-    for first in range(0, len(queries), _QUERIES_PER_STEP):
-        yield from hashing.probe_keys(queries[first : first + _QUERIES_PER_STEP])
-
-
-def _probe(hashing: Hashing, matrix: np.ndarray, queries: np.ndarray) -> Iterator[np.ndarray]:
-    """Index the rows of `matrix`; yield the distinct rows in the buckets that each query visits."""
-    keys = hashing.bucket_keys(matrix)
-    order = np.argsort(keys, axis=None)
-    postings, offsets = order // keys.shape[1], run_offsets(keys.ravel()[order])
-    buckets, sizes = keys.ravel()[order[offsets[:-1]]], np.diff(offsets)
-    for probes in map(np.sort, _probe_sequences(hashing, queries)):
-        places = np.searchsorted(buckets, probes) % len(buckets)
-        visited = places[buckets[places] == probes]
-        is_candidate = np.zeros(len(matrix), bool)
-        is_candidate[postings[ranges(offsets[visited], sizes[visited])]] = True
-        yield np.flatnonzero(is_candidate)
-
-
-def _rerank(
-    matrix: np.ndarray,
-    ids: np.ndarray,
-    queries: np.ndarray,
-    candidates: Iterator[np.ndarray],
-    k: int,
-) -> tuple[np.ndarray, ...]:
-    """The query, row and exact score of each query's `k` best candidate rows."""
-    best = []
-    for query, rows in enumerate(candidates):
-        # Unlike a matrix product, this adds up every row in the same order, so copies tie exactly.
-        scores = np.einsum("ij,j->i", matrix.take(rows, axis=0), queries[query])
-        if len(rows) > k:
-            high = scores >= np.partition(scores, -k)[-k]
-            rows, scores = rows[high], scores[high]
-        order = np.lexsort((ids[rows], -scores))[:k]
-        best.append((np.full(len(order), query), rows[order], scores[order]))
-    return tuple(map(np.concatenate, zip(*best)))
+class _Shard:
+    """Some vectors in all hash tables. Without a hashing, every vector is always a candidate."""
+
+    def __init__(self, ids: np.ndarray, matrix: np.ndarray, hashing: Hashing | None):
+        self._ids, self._matrix, self._hashing = ids, matrix, hashing
+        self._rounding = 4 * matrix.shape[1] * np.finfo(float).eps * np.abs(matrix).max(axis=0)
+        if hashing:
+            keys = hashing.bucket_keys(matrix)
+            order = np.argsort(keys, axis=None)
+            self._postings, self._offsets = order // keys.shape[1], run_offsets(keys.ravel()[order])
+            self._buckets = keys.ravel()[order[self._offsets[:-1]]]
+
+    def search(self, own_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        """The query, row and exact score of each query's `k` best candidates."""
+        best = []
+        for first in range(0, len(queries), _QUERIES_PER_STEP):
+            step = slice(first, first + _QUERIES_PER_STEP)
+            candidates = self._candidates(queries[step]) & (own_ids[step, None] != self._ids)
+            ranked = enumerate(self._rerank(queries[step], candidates, k), first)
+            best += [(np.full(len(rows), query), rows, scores) for query, (rows, scores) in ranked]
+        return tuple(map(np.concatenate, zip(*best)))
+
+    def _candidates(self, queries: np.ndarray) -> np.ndarray:
+        """Whether each row lies in a bucket, of any table, that each query visits."""
+        candidates = np.zeros((len(queries), len(self._ids)), bool)
+        if self._hashing is None:
+            return ~candidates
+        for met, probes in zip(candidates, np.sort(self._hashing.probe_keys(queries))):
+            places = np.searchsorted(self._buckets, probes) % len(self._buckets)
+            visited = places[self._buckets[places] == probes]
+            starts = self._offsets[visited]
+            met[self._postings[ranges(starts, self._offsets[visited + 1] - starts)]] = True
+        return candidates
+
+    def _rerank(
+        self, queries: np.ndarray, candidates: np.ndarray, k: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each query's best candidate rows and their scores.
+
+        A matrix product is fast but may round copies differently. So all that are within its
+        rounding of the best are scored again, row by row in the same order.
+        """
+        met = np.flatnonzero(candidates.any(axis=0))
+        for query, own, rough in zip(queries, candidates[:, met], queries @ self._matrix[met].T):
+            places = np.flatnonzero(own)
+            if len(places) > k:
+                least = np.partition(rough[places], -k)[-k] - np.abs(query) @ self._rounding
+                places = places[rough[places] >= least]
+            rows = met[places]
+            scores = np.einsum("ij,j->i", self._matrix[rows], query)
+            order = np.lexsort((self._ids[rows], -scores))[:k]
+            yield rows[order], scores[order]
 
 
 def _search_cell(cell: pa.Table, hashing: Hashing | None, k: int, dimensions: int) -> Columns:
     asks = cell["asks"].to_numpy()
     if asks.all() or not asks.any():
         return [], [], []
-    all_ids, vectors = cell["vec_id"].to_numpy(), as_matrix(cell["embedding"], dimensions)
-    ids, matrix, own_ids, queries = all_ids[~asks], vectors[~asks], all_ids[asks], vectors[asks]
-    met = _probe(hashing, matrix, queries) if hashing else (np.arange(len(ids)) for _ in queries)
-    candidates = (rows[ids[rows] != own] for rows, own in zip(met, own_ids))
-    asker, rows, scores = _rerank(matrix, ids, queries, candidates, k)
-    return own_ids[asker], ids[rows], scores
+    ids, vectors = cell["vec_id"].to_numpy(), as_matrix(cell["embedding"], dimensions)
+    shard = _Shard(ids[~asks], vectors[~asks], hashing)
+    asker, rows, scores = shard.search(ids[asks], vectors[asks], k)
+    return ids[asks][asker], ids[~asks][rows], scores
