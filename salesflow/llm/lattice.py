@@ -1,7 +1,9 @@
 """The lattice of all segmentations that a SentencePiece vocabulary allows for a chunk of texts."""
 
+import math
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,13 +12,17 @@ from sentencepiece import SentencePieceProcessor
 
 from salesflow.errors import ConfigurationError
 from salesflow.llm.ragged import binary_array, byte_lists, offsets_of, ranges, run_offsets
-from salesflow.llm.words import split_words
+from salesflow.llm.words import Words, cut_texts
 
 _SPACE_MARK = "▁"
 # A model that normalises text or lacks byte fallback changes this when it encodes and decodes it.
 _PROBE = " A  ﬁ\n\U0010fffd "
 # The number of bytes in a UTF-8 character, by its first byte.
-_CHARACTER_BYTES = np.digitize(np.arange(256), [0, 0xC0, 0xE0, 0xF0])
+_CHARACTER_BYTES = np.digitize(np.arange(256), [0, 0xC0, 0xE0, 0xF0]).astype(np.int16)
+# Stands for the byte after a word, by which no state of the trie goes on.
+_STOP = 256
+# Few stretches take more steps than this, too few to gain from working on them side by side.
+_VECTORISED_STEPS = 64
 
 
 class Pieces:
@@ -37,9 +43,8 @@ class Pieces:
             for piece in ids
             if not any(test(piece) for test in reserved)
         }
-        spans_words = any(b" " in text.lstrip(b" ") for text in ordinary.values())
-        if spans_words or processor.decode(processor.encode(_PROBE)) != _PROBE:
-            raise ConfigurationError("expected a lossless model whose pieces stay within words")
+        if processor.decode(processor.encode(_PROBE)) != _PROBE:
+            raise ConfigurationError("expected a model with byte fallback that does not normalise")
         self.prefix = " " if processor.normalize("a").startswith(_SPACE_MARK) else ""
 
         texts = ordinary | {piece: bytes([byte]) for byte, piece in enumerate(self.byte_ids)}
@@ -49,18 +54,28 @@ class Pieces:
             zipf = 1 / np.arange(1, len(ordinary) + 1)
             self.log_probabilities[list(ordinary)] = np.log(zipf / zipf.sum())
         self._build_trie(ordinary)
+        pairs = {a << 8 | b for text in ordinary.values() for a, b in pairwise(text)}
+        self._never_joined = ~np.isin(np.arange(1 << 16), list(pairs))
 
     def _build_trie(self, texts: dict[int, bytes]) -> None:
         """State 0 is dead and 1 the root. Only states with children get rows; they come first."""
         parents = {text[:end] for text in texts.values() for end in range(len(text))}
         prefixes = [*sorted(parents), *sorted(set(texts.values()) - parents)]
         states = {prefix: state for state, prefix in enumerate(prefixes, 1)}
-        self.children = np.zeros((len(parents) + 1, 256), np.min_scalar_type(len(states)))
+        self.children = np.zeros((len(parents) + 1, _STOP + 1), np.min_scalar_type(len(states)))
         for prefix in prefixes[1:]:
             self.children[states[prefix[:-1]], prefix[-1]] = states[prefix]
         self.piece_of_state = np.full(len(states) + 1, -1, np.int32)
         self.piece_of_state[[states[text] for text in texts.values()]] = list(texts)
 
+    def words(self, texts: pa.Array) -> Words:
+        """Prefix the non-empty texts, and cut them between any two bytes that no piece joins."""
+        prefixed = pc.utf8_replace_slice(texts, 0, 0, self.prefix)
+        data, offsets = byte_lists(pc.if_else(pc.equal(texts, ""), texts, prefixed))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = self._never_joined.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        return cut_texts(data, offsets, is_cut)
+
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
         """The UTF-8 bytes of lists of piece ids. Control pieces and unknown ids give no bytes."""
         known = pa.array(ids, mask=(ids < 0) | (ids >= len(self._texts)))
@@ -69,23 +84,25 @@ class Pieces:
         stripped = pc.binary_replace_slice(texts, 0, len(self.prefix), b"")
         return pc.if_else(pc.starts_with(texts, self.prefix), stripped, texts)
 
-    def matches(self, data: np.ndarray, ends: np.ndarray) -> list[tuple[np.ndarray, ...]]:
-        """(start, length, piece) arrays of all pieces in `data` that stop by their start's end.
+    def matches(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+        """(start, length, piece) arrays of all pieces within the words of `data`, longest first.
 
         The bytes of a character that is no piece of its own are pieces too.
         """
+        following = np.append(data, 0).astype(np.int16)
+        following[offsets] = _STOP
+        widths, lacks_piece = _CHARACTER_BYTES.take(data), np.ones(len(data), bool)
         found = []
-        starts, states = np.arange(len(data)), np.ones(len(data), np.intp)
-        lacks_piece = np.ones(len(data), bool)
+        starts, states = np.arange(len(data)), self.children[1].take(data)
         while len(starts):
-            length = len(found) + 1
-            states = self.children[states, data[starts + length - 1]].astype(np.intp)
-            pieces = self.piece_of_state[states]
-            whole = starts[pieces >= 0]
-            found.append((whole, np.full(len(whole), length, np.int16), pieces[pieces >= 0]))
-            lacks_piece[whole[_CHARACTER_BYTES[data[whole]] == length]] = False
-            alive = (states > 0) & (states < len(self.children)) & (starts + length < ends[starts])
-            starts, states = starts[alive], states[alive]
+            length, pieces = len(found) + 1, self.piece_of_state.take(states)
+            hits = np.flatnonzero(pieces >= 0)
+            whole = starts[hits]
+            found.append((whole, np.full(len(whole), length, np.int16), pieces[hits]))
+            lacks_piece[whole[widths[whole] == length]] = False
+            alive = np.flatnonzero((states > 0) & (states < len(self.children)))
+            starts, rows = starts[alive], states[alive].astype(np.intp)
+            states = self.children.take(rows * (_STOP + 1) + following[length:][starts])
         rest = np.flatnonzero(lacks_piece)
         fallback = (rest, np.ones(len(rest), np.int16), self.byte_ids[data[rest]].astype(np.int32))
         return [*reversed(found), fallback]
@@ -109,12 +126,10 @@ class Lattice:
     """
 
     def __init__(self, pieces: Pieces, texts: pa.Array, alpha: float):
-        prefixed = pc.utf8_replace_slice(texts, 0, 0, pieces.prefix)
-        words = split_words(pc.if_else(pc.equal(texts, ""), texts, prefixed))
+        words = pieces.words(texts)
         data, word_offsets = byte_lists(words.distinct)
         word_sizes = np.diff(word_offsets)
-        matches = pieces.matches(data, np.repeat(word_offsets[1:], word_sizes))
-        starts, lengths, ids = map(np.concatenate, zip(*matches))
+        starts, lengths, ids = map(np.concatenate, zip(*pieces.matches(data, word_offsets)))
         order = np.argsort(starts, kind="stable")
         self.node, self.length, self.piece = starts[order], lengths[order], ids[order]
         self.first_edge = offsets_of(np.bincount(starts, minlength=len(data)))
@@ -122,7 +137,7 @@ class Lattice:
         # A node's longest edge comes first.
         reach = np.maximum.accumulate(np.arange(len(data)) + self.length[self.first_edge[:-1]])
         is_cut = np.append(True, reach == np.arange(1, len(data) + 1))
-        cuts = np.flatnonzero(is_cut)
+        self._cuts = cuts = np.flatnonzero(is_cut)
         self._ends_stretch = is_cut[self.node + self.length]
         self._normalise(alpha * pieces.log_probabilities[self.piece], cuts)
 
@@ -137,27 +152,27 @@ class Lattice:
 
     def _normalise(self, weights: np.ndarray, cuts: np.ndarray) -> None:
         """Sum over all ways to the end of the stretch, for the nodes nearest to their end first."""
-        nodes = np.arange(len(self.first_edge) - 1)
-        degrees = np.diff(self.first_edge)
-        distance = np.repeat(cuts[1:], np.diff(cuts)) - nodes
-        distance = distance.astype(np.min_scalar_type(distance.max(initial=0)))
+        nodes = len(self.first_edge) - 1
+        distance = np.repeat(cuts[1:], np.diff(cuts)) - np.arange(nodes)
+        distance = distance.astype(np.min_scalar_type(distance.max(initial=0)))[self.node]
         order = np.argsort(distance, kind="stable")
-        log_sums = np.zeros(len(nodes) + 1)
-        targets = np.where(self._ends_stretch, len(nodes), self.node + self.length)
-        levels = run_offsets(distance[order])
-        for first, end in zip(levels, levels[1:]):
-            level = order[first:end]
-            edges = ranges(self.first_edge[level], degrees[level])
-            through = weights[edges] + log_sums[targets[edges]]
-            log_sums[level] = np.logaddexp.reduceat(through, offsets_of(degrees[level])[:-1])
+        targets = np.where(self._ends_stretch, nodes, self.node + self.length)
+        log_sums = np.append(np.full(nodes, -np.inf), 0)
+        sums = np.zeros(nodes)
+        near, far = np.split(order, [np.count_nonzero(distance <= _VECTORISED_STEPS)])
+        for edges in np.split(near, run_offsets(distance[near])[1:-1]):
+            origins, through = self.node[edges], weights[edges] + log_sums[targets[edges]]
+            np.maximum.at(log_sums, origins, through)
+            largest = log_sums[origins]
+            np.add.at(sums, origins, np.exp(through - largest))
+            log_sums[origins] = largest + np.log(sums[origins])
+        known = log_sums.data
+        for node, target, weight in zip(self.node[far].data, targets[far].data, weights[far].data):
+            known[node] = log_add(known[node], weight + known[target])
         self.log_probability = weights + log_sums[targets] - log_sums[self.node]
-
-        self._cumulative = np.exp(self.log_probability)
-        for place in range(1, degrees.max(initial=0)):
-            nodes = nodes[degrees[nodes] > place]
-            edges = self.first_edge[nodes] + place
-            self._cumulative[edges] += self._cumulative[edges - 1]
-        self._cumulative[self.first_edge[1:] - 1] = np.inf
+        # A node's last edge takes whatever rounding leaves of a draw.
+        self._probability = np.exp(self.log_probability)
+        self._probability[self.first_edge[1:] - 1] = np.inf
 
     def complete(self, prefixes: list[Path | None], seeds: np.ndarray) -> list[Path | None]:
         """Extend each text's prefix, unless it is None, to the end by the edges' probabilities.
@@ -196,17 +211,36 @@ class Lattice:
         self, chosen: np.ndarray, nodes: np.ndarray, positions: np.ndarray, seeds: np.ndarray
     ) -> None:
         """Draw edges from each node to the end of its stretch, and note them by position."""
-        while len(nodes):
-            draws = _uniform(seeds + positions)
-            edges = self.first_edge[nodes]
-            beyond = np.flatnonzero(draws >= self._cumulative[edges])
-            while len(beyond):
-                edges[beyond] += 1
-                beyond = beyond[draws[beyond] >= self._cumulative[edges[beyond]]]
-            chosen[positions] = edges
+        for _ in range(_VECTORISED_STEPS):
+            chosen[positions] = edges = self._draw(nodes, seeds + positions)
             going = np.flatnonzero(~self._ends_stretch[edges])
             steps = self.length[edges[going]]
             nodes, positions, seeds = nodes[going] + steps, positions[going] + steps, seeds[going]
+        for node, position, seed in zip(nodes, positions.tolist(), seeds):
+            ahead = np.arange(self._cuts[np.searchsorted(self._cuts, node)] - node)
+            edges = self._draw(node + ahead, seed + position + ahead)
+            lengths, step = self.length[edges].data, 0
+            while step < len(edges):
+                chosen[position + step] = edges[step]
+                step += lengths[step]
+
+    def _draw(self, nodes: np.ndarray, counters: np.ndarray) -> np.ndarray:
+        """One edge of each node, by their probabilities."""
+        edges = self.first_edge[nodes]
+        draws = _uniform(counters) - self._probability[edges]
+        beyond = np.flatnonzero(draws >= 0)
+        draws = draws[beyond]
+        while len(beyond):
+            edges[beyond] = tried = edges[beyond] + 1
+            draws -= self._probability[tried]
+            still = np.flatnonzero(draws >= 0)
+            beyond, draws = beyond[still], draws[still]
+        return edges
+
+
+def log_add(first: float, second: float) -> float:
+    """The log of the sum of two numbers, given their logs."""
+    return max(first, second) + math.log1p(math.exp(-abs(first - second)))
 
 
 def _uniform(counters: np.ndarray) -> np.ndarray:

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.llm.lattice import Lattice, Path, Pieces, load_pieces
+from salesflow.llm.lattice import Lattice, Path, Pieces, load_pieces, log_add
 from salesflow.llm.ragged import list_array, offsets_of
 from salesflow.llm.tasks import (
     Columns,
@@ -36,6 +36,8 @@ _SAMPLES = (
     "sample int, ids array<int>, n_pieces bigint, log_probability double, log_inclusion double, "
     "round_trip boolean"
 )
+# A lattice takes over a hundred bytes per byte of text.
+_CHUNK_BYTES = 1 << 19
 
 
 def sample_segmentations(
@@ -62,7 +64,7 @@ def sample_segmentations(
     model = share_vocabulary(rows.sparkSession, model_path, DEFAULT_MODEL)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
             yield _sample_chunk(load_pieces(model.value), chunk, samples, alpha)
 
     seeded = rows.select(
@@ -153,7 +155,7 @@ class _Search:
         self._tails.append(tails)
         if (mass := _log_mass_of_leaving(tails, self._fixed_steps)) > -math.inf:
             # A Gumbel variable on condition that it stays below the sample's.
-            score = -_log_add(-self._score, -self._gumbel(mass))
+            score = -log_add(-self._score, -self._gumbel(mass))
             self._push(score, len(self._paths) - 1, self._fixed_steps, None)
 
     def samples(self) -> Iterator[tuple[np.ndarray, float, float]]:
@@ -178,7 +180,7 @@ class _Search:
             parts.append((mass, step + 1, None))
         heir = max(parts, key=lambda part: self._gumbel(part[0]))
         for part in parts:
-            own = score if part is heir else -_log_add(-score, -self._gumbel(part[0]))
+            own = score if part is heir else -log_add(-score, -self._gumbel(part[0]))
             self._push(own, number, *part[1:])
 
     def _push(self, score: float, number: int, step: int, edge: int | None) -> None:
@@ -192,7 +194,3 @@ def _log_mass_of_leaving(tails: np.ndarray, step: int) -> float:
     """The log probability of following a path up to `step`, but not to its end."""
     tail = float(tails[step])
     return float(tails[0]) - tail + math.log(-math.expm1(tail)) if tail < 0 else -math.inf
-
-
-def _log_add(first: float, second: float) -> float:
-    return max(first, second) + math.log1p(math.exp(-abs(first - second)))

@@ -13,9 +13,9 @@ from salesflow.llm.ragged import binary_array, byte_lists, offsets_of
 
 SPACE = 0x20
 
-# A word begins at a space that follows no other space and precedes no white space. Neither a
-# byte-level pre-token nor a SentencePiece piece reaches across such a place. The excluded bytes are
-# those with which a white-space character can begin in UTF-8.
+# A word begins at a space that follows no other space and precedes no white space. No byte-level
+# pre-token reaches across such a place. The excluded bytes are those with which a white-space
+# character can begin in UTF-8.
 WORD_START = re.compile(rb"(?<=[^ ])(?= [^\x00-\x20\xc2\xe1-\xe3])")
 _MAY_FOLLOW_SPACE = np.array([bool(WORD_START.search(b"a %c" % byte)) for byte in range(256)])
 
@@ -35,6 +35,11 @@ def split_words(texts: pa.Array) -> Words:
     spaces = np.flatnonzero(data[1:-1] == SPACE) + 1
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces] = (data[spaces - 1] != SPACE) & _MAY_FOLLOW_SPACE[data[spaces + 1]]
+    return cut_texts(data, text_offsets, is_cut)
+
+
+def cut_texts(data: np.ndarray, text_offsets: np.ndarray, is_cut: np.ndarray) -> Words:
+    """Cut the bytes of texts between the texts, and before each byte that `is_cut` marks."""
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
     encoded = pc.dictionary_encode(binary_array(data, cuts))
