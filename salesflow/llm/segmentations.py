@@ -24,7 +24,7 @@ from salesflow.llm.tasks import (
     Columns,
     keyed_schema,
     map_batches,
-    ship_library,
+    prepare_session,
     text_chunks,
     text_or_empty,
 )
@@ -37,7 +37,7 @@ _SAMPLES = (
     "round_trip boolean"
 )
 # A lattice takes over a hundred bytes per byte of text.
-_CHUNK_BYTES = 1 << 19
+_CHUNK_BYTES = 1 << 18
 
 
 def sample_segmentations(
@@ -79,7 +79,7 @@ def decode_pieces(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     A null list gives an empty text. Null, unknown and control ids give nothing, and bytes that are
     no UTF-8 give U+FFFD.
     """
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     model = share_vocabulary(rows.sparkSession, model_path, DEFAULT_MODEL)
 
     @F.arrow_udf("binary")

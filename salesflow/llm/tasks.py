@@ -22,13 +22,27 @@ from salesflow.storage.scratch import scratch_folder
 
 # Vectorised text code needs some dozens of bytes of working memory per byte of text.
 CHUNK_BYTES = 1 << 20
+# A batch is held several times outside the heap, in the JVM and in Python, and their allocators
+# keep that memory afterwards. Spark's own limit is 64 MB.
+BATCH_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 _supplied_contexts: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Ready a session for Python tasks: supply the library, and keep their batches small.
+
+    Results are computed later, so the batch limit stays set. A limit of the user's own is kept.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make the library importable on the executors, unless it was submitted as an archive."""
     package = Path(salesflow.__file__).parent
     if spark.sparkContext in _supplied_contexts or not package.is_dir():
@@ -59,12 +73,12 @@ def map_batches(
     schema: str | StructType,
 ) -> DataFrame:
     """Apply `function` to each partition's batches. It yields the columns of `schema`, in order."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(batch for batch in batches if batch.num_rows):
+        for columns in function(_one_by_one(batches)):
             yield pa.record_batch(list(columns), schema=arrow_schema)
 
     return rows.mapInArrow(apply, schema)
@@ -74,7 +88,7 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """Apply `function` to each group as one table. The caller bounds the size of the groups."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(group: pa.Table) -> pa.Table:
@@ -95,13 +109,13 @@ def with_text_columns(
 
     Columns of the same names are replaced. All others, `text` included, pass through unchanged.
     """
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     added = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(added)
 
     @F.arrow_udf(added)
     def apply(texts: pa.Array) -> pa.Array:
-        chunks = text_chunks([pa.record_batch({"text": texts})], chunk_bytes)
+        chunks = text_chunks(_one_by_one([pa.record_batch({"text": texts})]), chunk_bytes)
         parts = [pa.record_batch(list(function(c["text"])), schema=arrow_schema) for c in chunks]
         return pa.Table.from_batches(parts, arrow_schema).to_struct_array().combine_chunks()
 
@@ -118,3 +132,16 @@ def text_chunks(
         firsts = np.unique((np.cumsum(sizes) - sizes) // chunk_bytes, return_index=True)[1]
         for first, end in zip(firsts, [*firsts[1:], batch.num_rows]):
             yield batch.slice(first, end - first)
+
+
+def _one_by_one(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches that have rows. What the work on each has freed goes back to the system.
+
+    Arrow is made to share numpy's allocator. Each would otherwise keep the most that it ever
+    needed, for all later jobs of this Python worker.
+    """
+    pa.set_memory_pool(pool := pa.system_memory_pool())
+    for batch in batches:
+        if batch.num_rows:
+            yield batch
+            pool.release_unused()
