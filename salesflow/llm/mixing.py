@@ -56,12 +56,12 @@ class Mix:
 
         Only the block that ends an epoch or a source's quota can be short.
         """
-        texts = documents.select(_identity().alias("identity"), "text").dropDuplicates(["identity"])
+        texts = documents.select("doc_id", "source", "text")
         place = F.struct("shard", "slot", "source_no", "block_offset", "start", "length")
         wanted = self.spans.groupBy("identity", "source_no", "first_token")
         pieces = (
-            texts.join(wanted.agg(F.collect_list(place).alias("spans")), "identity")
-            .select(F.inline(_cut_spans(F.col("text"), F.col("spans"), _TOKEN)))
+            _with_row(wanted.agg(F.collect_list(place).alias("spans")), texts)
+            .select(F.inline(_cut_spans(F.col("row.text"), F.col("spans"), _TOKEN)))
             .select("span.*", "tokens")
         )
         ordered = F.array_sort(F.collect_list(F.struct("block_offset", "tokens")))
@@ -78,13 +78,10 @@ class Mix:
             F.array_sort(F.collect_list(F.struct("start", "length"))).alias("spans"),
             F.sum("length").alias("taken"),
         )
-        rows = documents.select(_identity().alias("identity"), F.struct("*").alias("row"))
-        first = F.row_number().over(Window.partitionBy("identity").orderBy("row.doc_id")) == 1
-        drawn = rows.withColumn("first", first).where("first").join(draws, "identity")
         pieces = _cut_spans(F.col("row.text"), F.col("spans"), _TOKEN_AND_SPACE)
         text = F.when(F.col("taken") < F.col("size"), F.array_join(F.flatten(pieces["tokens"]), ""))
         cut = F.col("row").withField("text", text.otherwise(F.col("row.text")))
-        return drawn.select(cut.alias("row")).select("row.*")
+        return _with_row(draws, documents).select(cut.alias("row")).select("row.*")
 
 
 def mix_sources(
@@ -160,6 +157,17 @@ def _identity() -> Column:
     return F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash"))
 
 
+def _with_row(wanted: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add the `row` of `documents` that each `identity` names, in one shuffle of the texts.
+
+    The key is a string because a struct would be cast for the join, and so be shuffled again.
+    """
+    rows = documents.select(F.to_json(_identity()).alias("identity"), F.struct("*").alias("row"))
+    first = F.row_number().over(Window.partitionBy("identity").orderBy("row.doc_id")) == 1
+    distinct = rows.withColumn("first", first).where("first").drop("first")
+    return distinct.join(wanted.withColumn("identity", F.to_json("identity")), "identity")
+
+
 def _cut_spans(text: Column, spans: Column, token: str) -> Column:
     """An array of each `span` with its `tokens`. The text is split once, however many there are."""
 

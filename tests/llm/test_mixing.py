@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from random import Random
 
@@ -5,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salesflow.llm.mixing import mix_sources, permuted
+from salesflow.llm.mixing import Mix, mix_sources, permuted
 from salesflow.llm.queries import source_mix
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, table, with_clashes
 from tests.support import in_order, plan_of, table_rows
@@ -105,6 +106,13 @@ def test_blocks_and_documents_hold_exactly_the_taken_words(spark, mix, rows):
     assert per_document == dict(taken.collect())
 
 
+@pytest.mark.parametrize("fetch", [Mix.blocks, Mix.documents])
+def test_texts_are_shuffled_once_to_meet_their_draws(spark, mix, rows, no_broadcast, fetch):
+    plan = plan_of(fetch(mix, table(spark, CORPUS, rows)))
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert sum(bool(re.search(r"(row|text)#", columns)) for columns in shuffled) == 1
+
+
 def test_only_the_seed_changes_the_mix(spark, mix, rows, no_broadcast):
     def spans(seed):
         corpus = table(spark, CORPUS, rows[::-1]).repartition(7)
