@@ -15,7 +15,7 @@ from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -105,14 +105,31 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The documents with the smallest doc_id of each of the `simhash_groups`, with all columns.
 
-    Rows are told apart by doc_id alone: those that share one stay or go together, and those
-    without one stay.
+    Rows that share a doc_id stay or go together, and those without one stay. Of such rows with the
+    same text, only one stays.
     """
     groups = simhash_groups(documents, shingle_words, max_distance)
-    surplus = groups.groupBy("doc_id").agg(F.max("component_id").alias("component_id"))
-    surplus = stage(surplus.where("doc_id <> component_id").select("doc_id"))
-    kept = lookup_join(documents, surplus, ["doc_id"], "left_anti", even_keys=True)
-    return kept.select(documents["*"])
+    stays = F.col("doc_id").isNull() | (F.max("component_id") == F.col("doc_id"))
+    ids = groups.groupBy("doc_id").agg(stays.alias("stays"), F.count("*").alias("rows"))
+    # Unlike the id itself, this key also matches when the id is null.
+    key = F.coalesce(F.col("doc_id").cast("bigint").cast("string"), F.lit("")).alias("key")
+    marked, found = stage_and_measure(
+        ids.where("NOT stays OR rows > 1").select(key, "stays", "rows"),
+        repeated=F.count_if(F.col("rows") > 1),
+    )
+    rows = documents.select(key, F.struct("*").alias("row"))
+    kept = lookup_join(rows, marked, ["key"], "left_anti", even_keys=not found["repeated"])
+    if found["repeated"]:
+        repeated = lookup_join(rows, marked.where("stays"), ["key"], "left_semi")
+        kept = kept.union(_one_row_per_text(repeated))
+    return kept.select("row.*")
+
+
+def _one_row_per_text(rows: DataFrame) -> DataFrame:
+    """One `row` for each key and text, chosen by its content and so the same in every attempt."""
+    copies = Window.partitionBy("key", F.sha2("row.text", 256))
+    place = F.row_number().over(copies.orderBy(F.xxhash64(F.to_json("row"))))
+    return rows.withColumn("place", place).where("place = 1").drop("place")
 
 
 def _shards(distinct: DataFrame, rows: int, max_distance: int, shard_rows: int) -> DataFrame:

@@ -90,10 +90,17 @@ def test_the_first_of_each_group_stays_unchanged(spark):
     rows = documents(spark, texts).union(table(spark, "doc_id bigint, text string", [(None, "")]))
     rows = with_clashes(rows.union(rows.where("doc_id IN (0, 2)")), "component_id fingerprint")
     kept = drop_near_duplicates(rows.select("fingerprint", "component_id", "doc_id", "text"))
-    expected = [("clash", "clash", key) for key in (None, 0, 0, 1, 3, 5)]
+    expected = [("clash", "clash", key) for key in (None, 0, 1, 3, 5)]
     assert in_order(kept.drop("text")) == expected
 
 
+def test_a_repeated_row_stays_once_even_without_an_id(spark, no_broadcast):
+    distinct = [(1, "red fox runs"), (2, None), (None, "blue whale dives"), (None, "owls fly far")]
+    rows = [*distinct * 2, *[(1, "red fox runs"), (3, "RED fox runs")] * 500]
+    kept = drop_near_duplicates(table(spark, "doc_id bigint, text string", rows))
+    assert in_order(kept) == in_order(distinct)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert simhash_groups(documents(spark, [])).isEmpty()
 
