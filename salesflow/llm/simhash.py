@@ -5,8 +5,8 @@ index lists the fingerprints under each (position, byte). Walking those lists ta
 bytes of each pair, and only pairs that reach the guaranteed minimum have their bits compared.
 
 There are only 2,048 such lists, so the index is sharded: a pair is tallied in the shard named by
-its first few shared bytes. A shard that is too large is split by one more shared byte, as often as
-it takes, which handles a large corpus and a crowd of near copies alike without losing a pair.
+its first few shared bytes. A shard that is too large is split by one more shared byte, until its own
+bytes reach the minimum. Every pair of such a shard is compared, in tiles if it is still too large.
 """
 
 from collections.abc import Iterator
@@ -177,9 +177,10 @@ def _link_shards(
     """Tally, filter and verify; emit a spanning forest of the links instead of every pair."""
     for members, shards in _whole_shards(batches, step_rows):
         prints, nodes = members["fingerprint"].to_numpy(), members["node"].to_numpy()
-        left, right, tallies = _tally(shards, prints, members["last_position"].to_numpy())
-        shared = tallies + np.bitwise_count(members["positions"].to_numpy())[left]
-        enough = shared >= _BYTES - max_distance
+        missing = _BYTES - max_distance - np.bitwise_count(members["positions"].to_numpy())
+        last_positions = members["last_position"].to_numpy()
+        left, right, tallies = _tally(shards, prints, last_positions, complete=missing == 0)
+        enough = tallies >= missing[left]
         left, right = left[enough], right[enough]
         near = np.bitwise_count((prints[left] ^ prints[right]).view(np.uint64)) <= max_distance
         sets = DisjointSets(len(nodes))
@@ -207,12 +208,17 @@ def _whole_shards(
 
 
 def _tally(
-    shards: np.ndarray, prints: np.ndarray, last_positions: np.ndarray
+    shards: np.ndarray, prints: np.ndarray, last_positions: np.ndarray, complete: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pairs of rows that share posting lists beyond their shard's own bytes, and how many."""
+    """The pairs of rows that share posting lists beyond their shard's own bytes, and how many.
+
+    Rows of a `complete` shard need no further byte. They are paired by the list of the shard's last
+    byte alone, which holds them all.
+    """
     pairs = []
     for position in range(_BYTES):
-        rows = np.flatnonzero(last_positions < position)
+        listed = np.where(complete, last_positions == position, last_positions < position)
+        rows = np.flatnonzero(listed)
         terms = shards[rows] << 8 | prints[rows] >> 8 * position & 0xFF
         order = np.argsort(terms, kind="stable")
         postings, lists = rows[order], run_offsets(terms[order])

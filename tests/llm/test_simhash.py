@@ -79,6 +79,19 @@ def test_the_index_finds_what_comparing_all_pairs_does(spark, distance, shard_ro
     assert dict(groups.collect()) == groups_by_all_pairs(prints, distance)
 
 
+@pytest.mark.parametrize("distance, crowd_bytes", [(3, 4), (3, 5), (4, 3)])
+def test_a_pair_with_the_fewest_shared_bytes_is_linked_in_a_crowd(spark, distance, crowd_bytes):
+    random = Random(crowd_bytes)
+    pair = [0, sum(1 << 8 * position for position in range(8 - distance, 8))]
+    crowd = {random.getrandbits(64 - 8 * crowd_bytes) << 8 * crowd_bytes for _ in range(1100)}
+    apart = [value for value in crowd if min((value ^ end).bit_count() for end in pair) > distance]
+    prints = dict(enumerate(map(signed, pair + apart)))
+    rows = table(spark, "doc_id bigint, fingerprint bigint", prints.items())
+    groups = dict(fingerprint_groups(rows, distance).select("doc_id", "component_id").collect())
+    assert groups[1] == 0
+    assert groups == groups_by_all_pairs(prints, distance)
+
+
 def test_a_crowd_of_near_copies_is_not_listed_in_pairs(spark):
     crowd = [signed(1 << a | 1 << b) for a, b in combinations(range(64), 2)]
     rows = table(spark, "node bigint, fingerprint bigint", enumerate(crowd))
