@@ -7,27 +7,27 @@ many and how dense the cues of the restored text are.
 
 import math
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from salesflow.llm.deobfuscation import fit_character_model, load_restorer
 from salesflow.llm.ragged import offsets_of
+from salesflow.llm.simhash import simhash_groups
 from salesflow.llm.tasks import with_text_columns
 from salesflow.llm.words import SPACE, code_points, from_code_points, letter_table
-from salesflow.storage.scratch import release, stage, stage_and_measure
+from salesflow.operators.joins import lookup_join
+from salesflow.storage.scratch import release, stage, stage_and_measure, stage_result
 
 _MIN_STEM, _MAX_STEM = 3, 12
 # Up to this length, each letter makes a stem less likely to begin a harmless word by accident, and
 # is worth this part of its evidence.
 _SAFE_STEM, _LETTER_BONUS = 7, 0.01
-# The candidate cues that are weighed against each other. Those with the most evidence are taken.
-_CANDIDATES = 5000
 _FEATURES = ("strength", "amount", "density")
 _RIDGE = 0.5
 _NEWTON_STEPS = 30
@@ -79,6 +79,7 @@ def fit_toxicity_model(
     At most `max_labelled` labelled ids are used, chosen by a hash. Labels with a null are ignored,
     and an id that is labelled both ways is toxic. Without examples of both classes there are no
     cues, and every text gets one score, which is below one half unless the examples are toxic.
+    Exact and near copies with the same label are one document when cues are chosen.
     """
     character_model = fit_character_model(documents)
     shared = documents.sparkSession.sparkContext.broadcast(character_model)
@@ -128,10 +129,18 @@ def _restored_words(character_model: bytes, texts: pa.Array) -> list[str]:
     return [words[start:end] for start, end in zip(offsets, offsets[1:])]
 
 
-def _fit_lexicon(examples: DataFrame) -> Lexicon:
-    """A stem counts once for each distinct word of a document that begins with it."""
+def _words_of_groups(examples: DataFrame) -> DataFrame:
+    """Each `word` once for each `group` of exact or near copies and label under which it occurs."""
+    keyed = examples.withColumn("doc_id", F.xxhash64("doc_id"))
+    groups = simhash_groups(keyed).groupBy("doc_id").agg(F.min("component_id").alias("group"))
     distinct = F.array_remove(F.array_distinct(F.split("text", " ")), "")
-    words = examples.select("doc_id", "toxic", F.explode(distinct).alias("word"))
+    grouped = keyed.join(F.broadcast(groups), "doc_id")
+    return grouped.select("group", "toxic", F.explode(distinct).alias("word")).distinct()
+
+
+def _fit_lexicon(examples: DataFrame) -> Lexicon:
+    """A stem counts once for each distinct word of a group of copies that begins with it."""
+    words = stage_result(lambda: _words_of_groups(examples))
     counts, total = stage_and_measure(
         words.groupBy("word").agg(
             F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean")
@@ -140,6 +149,7 @@ def _fit_lexicon(examples: DataFrame) -> Lexicon:
         clean=F.sum("clean"),
     )
     if not total["toxic"] or not total["clean"]:
+        release(words, counts)
         return Lexicon({})
     chance = total["toxic"] / (total["toxic"] + total["clean"])
     # The log likelihood ratio that one of so many words can reach by accident.
@@ -148,26 +158,24 @@ def _fit_lexicon(examples: DataFrame) -> Lexicon:
     letters = F.least(F.length(F.trim("stem")), F.lit(_SAFE_STEM))
     strongest = [(F.col("evidence") * (1 + _LETTER_BONUS * letters)).desc(), "stem"]
     share, evidence = _evidence(F.col("toxic"), F.col("clean"), chance, F.log)
-    candidates = (
+    candidates = stage(
         _with_stems(counts)
         .groupBy("stem")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((share > max(0.5, chance)) & (evidence > accident / 2))
         .select("stem", "clean", evidence.alias("evidence"))
-        .orderBy(*strongest)
-        .limit(_CANDIDATES)
     )
     occurrences = (
-        _with_stems(words.where("toxic"))
-        .join(F.broadcast(candidates), "stem")
+        lookup_join(_with_stems(words.where("toxic")), candidates, ["stem"], "inner")
         .groupBy("stem", "clean", "evidence")
-        .agg(F.collect_set(F.array(F.xxhash64("doc_id"), F.xxhash64("word"))).alias("places"))
+        .agg(F.collect_set(F.array("group", F.xxhash64("word"))).alias("places"))
         .orderBy(*strongest)
-        .limit(_CANDIDATES)
-        .toArrow()
+        .select("stem", "clean", "places")
     )
-    release(counts)
-    return Lexicon(_weigh_cues(occurrences, chance, accident))
+    # However many candidates there are, only one partition of them is held at a time.
+    cues = _weigh_cues(occurrences.toLocalIterator(), chance, accident)
+    release(words, counts, candidates)
+    return Lexicon(cues)
 
 
 def _with_stems(words: DataFrame) -> DataFrame:
@@ -184,17 +192,16 @@ def _evidence(toxic, clean, chance: float, log=math.log):
     return share, toxic * log(share / chance) + clean * log((1 - share) / (1 - chance))
 
 
-def _weigh_cues(candidates: pa.Table, chance: float, accident: float) -> dict[str, float]:
+def _weigh_cues(candidates: Iterable[Row], chance: float, accident: float) -> dict[str, float]:
     """Weigh each candidate, strongest first, by the evidence that stronger cues leave to it.
 
-    A word that a stronger cue matches is no evidence. And a harmless rare word in a much copied
+    A word that a stronger cue matches is no evidence. And a harmless rare word in a much quoted
     toxic text occurs only in toxic documents, but always beside the same insults. So documents with
     the same words under stronger cues count once.
     """
     cues: dict[str, float] = {}
     matched: dict[int, frozenset[int]] = {}
-    for row in zip(candidates["stem"], candidates["clean"], candidates["places"]):
-        stem, clean, places = (cell.as_py() for cell in row)
+    for stem, clean, places in candidates:
         places = [(doc, word) for doc, word in places if word not in matched.get(doc, ())]
         settings = {(matched.get(doc, doc), word) for doc, word in places}
         share, evidence = _evidence(len(settings), clean, chance)

@@ -2,6 +2,7 @@
 
 from itertools import product
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -89,6 +90,40 @@ def test_a_bystander_in_a_much_copied_toxic_text_is_no_cue(spark, model):
     assert scores(spark, model, ["the zebra"])[0] < 0.1
 
 
+def made_up_words(random, count):
+    return ["".join(random.sample(ascii_lowercase, 12)) for _ in range(count)]
+
+
+def fit_on(spark, toxic, clean):
+    labels = table(spark, LABELS, enumerate([1] * len(toxic) + [0] * len(clean)))
+    return fit_toxicity_model(documents(spark, toxic + clean), labels)
+
+
+def test_copies_of_a_long_toxic_text_do_not_displace_the_insults(spark):
+    random = Random(2)
+    bystanders = made_up_words(random, 1000)
+    endings = [""] * 100 + random.choices(HARMLESS, k=100)
+    copies = [" ".join([*bystanders, "idiot", ending]) for ending in endings]
+    toxic = [" ".join([*random.choices(HARMLESS, k=20), insult]) for insult in INSULTS * 30]
+    clean = [" ".join(random.choices(HARMLESS, k=40)) for _ in range(6000)]
+    fitted = fit_on(spark, toxic + copies, clean)
+    assert min(scores(spark, fitted, [f"you are a {insult}" for insult in INSULTS])) > 0.9
+    assert max(scores(spark, fitted, bystanders)) < 0.5
+    once = " ".join([*bystanders, "idiot", *sorted(set(endings))])
+    assert fitted.lexicon.cues.keys() == fit_on(spark, [*toxic, once], clean).lexicon.cues.keys()
+
+
+def test_every_stem_with_enough_evidence_is_weighed(spark):
+    random, toxic = Random(3), []
+    insults = made_up_words(random, 1200)
+    for _ in range(15):
+        random.shuffle(insults)
+        toxic += [" ".join(insults[first : first + 20]) for first in range(0, len(insults), 20)]
+    clean = [" ".join(random.choices(HARMLESS, k=40)) for _ in range(2000)]
+    lexicon = fit_on(spark, toxic, clean).lexicon
+    assert lexicon.features([f"{insult} " for insult in insults]).any(axis=1).sum() == len(insults)
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     harmless, toxic = scores(spark, model, [LONG_TEXT, f"{LONG_TEXT} you stup1d 1diot, you l0ser"])
     assert harmless < 0.1 and toxic > 0.5
