@@ -5,9 +5,11 @@ write a letter as a look-alike, to put a separator inside a word, or to repeat a
 decoding finds the cheapest reading. Costs are negative natural logarithms of probabilities.
 """
 
+import re
 import sys
 from collections.abc import Iterator
 from functools import cache, lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +47,8 @@ SEPARATORS = " .-_*~/\u00ad\u200b\u200c\u200d"
 # Few words are disguised, but one that is tends to be disguised in many places.
 _FIRST_EDIT_COST = 6.0
 _FURTHER_EDIT_COST = 0.5
+# A space within leetspeak is as unlikely as one within a plain word, unless the word is spelled.
+_SPLIT_COST = _FIRST_EDIT_COST - _FURTHER_EDIT_COST
 # The source knows only letters and boundaries. This is for a look-alike that means itself.
 _LITERAL_COST = 5.0
 
@@ -59,7 +63,7 @@ _MIN_BACKOFF = 0.02
 
 _LETTER, _LOOK_ALIKE, _SEPARATOR, _BLANK = 1, 2, 4, 8
 _WORD_PART = _LETTER | _LOOK_ALIKE
-_MAX_GAP = 3
+_PIECE = re.compile(rf"(?:[^\W\d_]|[{re.escape(''.join(LOOK_ALIKES))}])+")
 # So many recent spans of up to so many characters are not decoded again.
 _REMEMBERED_SPANS, _REMEMBERED_CHARS = 1 << 17, 40
 
@@ -92,12 +96,12 @@ class Restorer:
         self._costs = np.frombuffer(character_model, "<f4").astype(np.float32)
         # Boundaries in a row are one boundary.
         self._costs[0] = 0
-        self._remembered = lru_cache(_REMEMBERED_SPANS)(self.decode)
+        self._remembered = lru_cache(_REMEMBERED_SPANS)(self._read)
 
     def restore(self, texts: pa.Array) -> list[str]:
         """The cheapest reading of each non-null text, in lower case."""
-        # Two margins are wider than any gap within a word, so no text affects its neighbours.
-        margin, nothing = (pa.scalar(text, texts.type) for text in ("\n" * _MAX_GAP, ""))
+        # No word reaches across a line break, so no text affects its neighbours.
+        margin, nothing = (pa.scalar(text, texts.type) for text in ("\n", ""))
         framed = pc.binary_join_element_wise(margin, pc.utf8_lower(texts), margin, nothing)
         points, offsets = code_points(framed)
         joined = from_code_points(points)
@@ -107,10 +111,10 @@ class Restorer:
         for done, end, first, last in zip(offsets.tolist(), offsets[1:], firsts, firsts[1:]):
             parts = []
             for start, stop in spans[first:last]:
-                decode = self._remembered if stop - start <= _REMEMBERED_CHARS else self.decode
+                decode = self._remembered if stop - start <= _REMEMBERED_CHARS else self._read
                 parts += joined[done:start], decode(joined[start:stop])
                 done = stop
-            restored.append("".join([*parts, joined[done:end]])[_MAX_GAP:-_MAX_GAP])
+            restored.append("".join([*parts, joined[done:end]])[1:-1])
         return restored
 
     def decode(self, span: str) -> str:
@@ -146,6 +150,13 @@ class Restorer:
             output.append(written)
         return "".join(reversed(output))
 
+    def _read(self, span: str) -> str:
+        """`decode`, but numbers and signs stay as they are in a span where no words were joined."""
+        written, meant = span.split(" "), self.decode(span).split(" ")
+        if len(written) == len(meant):
+            meant = [new if any(map(str.isalpha, old)) else old for old, new in zip(written, meant)]
+        return " ".join(meant)
+
     def _ambiguous_spans(self, points: np.ndarray) -> np.ndarray:
         """(start, stop) of the runs of words in which the channel may have been at work."""
         kinds = _kind_table()[points]
@@ -155,32 +166,43 @@ class Restorer:
         suspect[:-1] |= letter[:-1] & (points[:-1] == points[1:])
         suspect[1:-1] |= (kinds[1:-1] == _SEPARATOR) & letter[:-2] & part[2:]
 
-        loners = np.flatnonzero(part[1:-1] & ~part[:-2] & ~part[2:]) + 1
-        gaps = np.diff(loners) - 1
-        # Single characters in a row may spell a word, unless none of them is a letter.
-        row = offsets_of(gaps > _MAX_GAP)[: len(loners)]
-        spelled = (gaps <= _MAX_GAP) & np.isin(row[1:], row[letter[loners]])
-        inner = np.append(ranges(loners[:-1][spelled] + 1, gaps[spelled]), self._odd_spaces(points))
-        inner = inner[kinds[inner] & _SEPARATOR > 0]
+        inner = self._doubtful_separators(points, kinds)
         suspect[inner], blank[inner] = True, False
 
         blanks = np.flatnonzero(blank)
         after = np.unique(np.searchsorted(blanks, np.flatnonzero(suspect)))
         return np.column_stack([blanks[after - 1] + 1, blanks[after]])
 
-    def _odd_spaces(self, points: np.ndarray) -> np.ndarray:
-        """The spaces between letters that cost the source more than the edit of removing them."""
+    def _doubtful_separators(self, points: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+        """The places of the separators that may lie within a word, in gaps of any width."""
+        part = kinds & _WORD_PART > 0
+        # Pieces of words and the gaps between them take turns. A piece is first and last.
+        edges = np.flatnonzero(part[1:] != part[:-1]) + 1
+        sizes, starts, stops = np.diff(edges)[::2], edges[1:-1:2], edges[2::2]
+        letters = np.diff(offsets_of(kinds & _LETTER > 0)[edges])[::2]
+        removable = np.diff(offsets_of(kinds & _SEPARATOR > 0)[edges])[1::2] == stops - starts
+
+        # Single characters in a row may spell a word, and so may a piece that has a look-alike
+        # together with its neighbours, unless the whole row has no letter.
+        single, disguised = sizes == 1, letters < sizes
+        linked = removable & (single[:-1] & single[1:] | disguised[:-1] | disguised[1:])
+        row = offsets_of(~linked)[: len(sizes)]
+        doubtful = linked & (np.bincount(row, letters)[row[1:]] > 0)
+        plain = removable & ~linked
+        doubtful[plain] = self._are_odd(points, starts[plain], stops[plain])
+        return ranges(starts[doubtful], (stops - starts)[doubtful])
+
+    def _are_odd(self, points: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Whether each gap between letters costs the source more than the edit of removing it."""
         symbols = np.append(_symbol_table()[points], np.zeros(_ORDER, np.uint8))
         cells = _cells(symbols)
-        spaces = np.flatnonzero(points == SPACE)
-        spaces = spaces[(symbols[spaces - 1] > 0) & (symbols[spaces + 1] > 0)]
-        context, saving = cells[spaces] >> _SYMBOL_BITS, self._costs[cells[spaces]]
-        for shift in range(1, _ORDER + 1):
-            symbol = symbols[spaces + shift]
+        context, saving = cells[starts] >> _SYMBOL_BITS, self._costs[cells[starts]]
+        for shift in range(_ORDER):
+            symbol = symbols[stops + shift]
             joined = context << _SYMBOL_BITS | symbol
-            saving += self._costs[cells[spaces + shift]] - self._costs[joined]
+            saving += self._costs[cells[stops + shift]] - self._costs[joined]
             context = (joined & _CONTEXT_MASK) * (symbol > 0)
-        return spaces[saving > _FIRST_EDIT_COST]
+        return saving > _FIRST_EDIT_COST
 
 
 @lru_cache(maxsize=1)
@@ -191,15 +213,20 @@ def load_restorer(character_model: bytes) -> Restorer:
 
 def reading_lattice(span: str) -> Iterator[_Edges]:
     """Each character's edges: what was meant, its symbol, whether that is an edit, and a cost."""
+    splits = {
+        span.find(" ", left.end(), right.start())
+        for left, right in pairwise(_PIECE.finditer(span))
+        if len(both := left[0] + right[0]) > 2 and not both.isalpha()
+    }
     previous = "\n"
-    for observed in span:
-        yield _readings(previous, observed)
+    for place, observed in enumerate(span):
+        yield _readings(previous, observed, place in splits)
         if observed not in SEPARATORS:
             previous = observed
 
 
 @lru_cache(maxsize=1 << 16)
-def _readings(previous: str, observed: str) -> _Edges:
+def _readings(previous: str, observed: str, is_split: bool) -> _Edges:
     table = _symbol_table()
     meanings = LOOK_ALIKES.get(observed, "")
     literal_cost = _LITERAL_COST if meanings and observed != previous else 0.0
@@ -207,7 +234,7 @@ def _readings(previous: str, observed: str) -> _Edges:
     edges += [(letter, int(table[ord(letter)]), True, 0.0) for letter in meanings]
     repeated = set(meanings or observed) & set(LOOK_ALIKES.get(previous, previous))
     if observed in SEPARATORS or any(map(str.isalpha, repeated)):
-        edges.append(("", 0, True, 0.0))
+        edges.append(("", 0, True, _SPLIT_COST if is_split else 0.0))
     return tuple(edges)
 
 

@@ -60,6 +60,23 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
     assert dict(restored.select("text", "restored").collect()) == expected
 
 
+def test_a_word_is_rejoined_beside_look_alikes_and_across_wide_gaps(spark, model):
+    expected = {
+        "the stup 1d room": "the stupid room",
+        "the stu p1d room": "the stupid room",
+        "you l0 ser": "you loser",
+        "you 10 53 r": "you loser",
+        "this stu   pid morning": "this stupid morning",
+        "    ".join("moron"): "moron",
+        "       ".join("idiot"): "idiot",
+        "you!! idiot!! | loser": "you!! idiot!! | loser",
+        "the stupid room 10537": "the stupid room 10537",
+    }
+    restored = restore_texts(documents(spark, expected), model.character_model)
+    assert dict(restored.select("text", "restored").collect()) == expected
+    assert min(scores(spark, model, expected)) > 0.9
+
+
 @pytest.mark.parametrize("span", ["1d10t", "l0o0ser", "g.o.0.d", "b00k!", "a 5 7", "li77le", "$$"])
 def test_viterbi_finds_the_cheapest_of_all_readings(model, span):
     costs = np.frombuffer(model.character_model, "<f4").reshape((32,) * 4)
