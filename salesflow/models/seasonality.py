@@ -9,9 +9,12 @@ measured against the pattern rather than taken for it.
 
 Revenue is counted in the product's typical tickets, and deviations are measured between square
 roots, on which the noise of a count is the same in busy and quiet times. After the first
-aggregation a product has at most one row per calendar day.
+aggregation a product has at most one row per calendar day. Its empty days are filled in only after
+the last shuffle, in as many tasks as the number of product days calls for.
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +35,8 @@ _SEASON_DAYS, _DISSENTING_DAYS, _DISSENT = 10, 2, 2.5
 _ROOT_OFFSET, _COUNT_VARIANCE = 3 / 8, 1 / 4
 # A product's noise is taken to be at least this share of its revenue, however steady it has been.
 _MIN_RELATIVE_NOISE = 0.05
+# A task scores about so many product days. Its sorts hold about a kilobyte for each.
+_DAYS_PER_TASK = 250_000
 
 _PRODUCT = "produto_id"
 
@@ -81,11 +86,7 @@ def score_days(sales: DataFrame) -> DataFrame:
 
 
 def _product_days(sales: DataFrame) -> DataFrame:
-    """Each product's business days: `total`, the same in `units` of its `ticket`, and its `rate`.
-
-    The `surprise` of an empty day is minus the log of the chance that all selling days miss its
-    silence. A day `fits` unless its silence is implausible, and adds `counted` to the estimates.
-    """
+    """Each product's business days with their `shared` factor, partitioned by product."""
     priced = sales.dropna(subset=[_PRODUCT, "data_venda", "valor"])
     daily = stage(
         priced.groupBy(_PRODUCT, "data_venda").agg(
@@ -96,46 +97,75 @@ def _product_days(sales: DataFrame) -> DataFrame:
     calendar, found = stage_and_measure(
         daily.groupBy("data_venda")
         .agg(F.sum("sales").alias("all_sales"))
-        .withColumn("day_no", F.row_number().over(Window.orderBy("data_venda"))),
+        .withColumn("day_no", F.row_number().over(Window.orderBy("data_venda")))
+        .withColumn("sales_onward", F.sum("all_sales").over(Window.orderBy(F.desc("data_venda")))),
         days=F.count("*"),
     )
-    numbered = daily.join(F.broadcast(calendar), "data_venda")
-    next_sale = F.lead("day_no", 1, found["days"] + 1).over(
-        Window.partitionBy(_PRODUCT).orderBy("day_no")
+    spells, spanned = stage_and_measure(
+        _spells(daily.join(F.broadcast(calendar), "data_venda"), found["days"]),
+        days=F.zeroifnull(F.sum("span")),
     )
-    product, silence = Window.partitionBy(_PRODUCT), Window.partitionBy(_PRODUCT, "last_sold")
+    release(daily)
+    # Spark would size the tasks by shuffled bytes, which say nothing of the days to be filled in.
+    tasks = max(
+        ceil(spanned["days"] / _DAYS_PER_TASK), sales.sparkSession.sparkContext.defaultParallelism
+    )
+    shared = _shared_pattern(_days_of(spells, calendar))
+    days = _days_of(spells.repartition(tasks, _PRODUCT), calendar)
+    return days.join(F.broadcast(shared), ["month", "weekday"])
+
+
+def _spells(selling_days: DataFrame, last_day_no: int) -> DataFrame:
+    """One row per selling day and the silence after it, which together `span` so many days.
+
+    The `surprise` of a silence is minus the log of the chance that all selling days miss it, and it
+    `fits` unless it is implausible. Every row carries its product's `ticket` and `rate`.
+    """
+    product = Window.partitionBy(_PRODUCT)
+    by_day = product.orderBy("day_no")
+    span = F.lead("day_no", 1, last_day_no + 1).over(by_day) - F.col("day_no")
+    later = F.col("sales_onward") - F.col("all_sales")
+    unanswered = later - F.lead("sales_onward", 1, 0).over(by_day)
+    since_first = F.max("sales_onward").over(product)
+    elsewhere = F.log1p(-F.col("unanswered") / since_first)
+    is_silent = (F.col("span") > _SILENT_DAYS) & (F.col("surprise") >= _SILENT_SURPRISE)
+    left_out = F.sum(F.when(is_silent, F.col("unanswered")).otherwise(0)).over(product)
     ticket = F.median(F.nullifzero(F.abs("total").cast("double")) / F.col("sales")).over(product)
-    days = (
-        numbered.select(
+    return (
+        selling_days.withColumns({"span": span, "unanswered": unanswered})
+        .withColumn("surprise", (1 - F.count("total").over(product)) * elsewhere)
+        .select(
             _PRODUCT,
             "total",
+            "span",
+            "surprise",
             F.col("day_no").alias("last_sold"),
-            F.sequence("day_no", next_sale - 1).alias("days"),
+            (~is_silent).alias("fits"),
             F.coalesce(ticket, F.lit(1.0)).alias("ticket"),
-            F.sum("sales").over(product).alias("own_sales"),
+            (F.sum("sales").over(product) / (since_first - left_out)).alias("rate"),
         )
-        .select("*", F.size("days").alias("span"), F.explode("days").alias("day_no"))
-        .drop("days")
-        .withColumn("total", F.when(F.col("day_no") == F.col("last_sold"), F.col("total")))
-        .join(F.broadcast(calendar), "day_no")
     )
 
-    unanswered = F.sum(F.when(F.isnull("total"), F.col("all_sales"))).over(silence)
-    elsewhere = F.log1p(-unanswered / F.sum("all_sales").over(product))
-    surprise = F.when(F.isnull("total"), (1 - F.count("total").over(product)) * elsewhere)
-    is_silent = (F.col("span") > _SILENT_DAYS) & (F.col("surprise") >= _SILENT_SURPRISE)
-    rate = F.col("own_sales") / F.sum(F.when(F.col("fits"), F.col("all_sales"))).over(product)
+
+def _days_of(spells: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Every day of the spells: its `total`, and the same in `units` of the product's `ticket`.
+
+    Only empty days have a `surprise`. A day that `fits` adds `counted` to the estimates.
+    """
+    first = F.col("last_sold")
+    sold = F.col("day_no") == first
     most = _MAX_USUAL * (F.col("rate") * F.col("all_sales") + 1)
-    staged = stage(
-        days.withColumn("surprise", F.zeroifnull(surprise))
-        .withColumn("fits", ~is_silent)
-        .withColumn("rate", rate)
+    return (
+        spells.withColumn("day_no", F.explode(F.sequence(first, first + F.col("span") - 1)))
+        .join(F.broadcast(calendar), "day_no")
+        .withColumn("total", F.when(sold, F.col("total")))
+        .withColumn("surprise", F.when(sold, 0.0).otherwise(F.col("surprise")))
+        .withColumn("fits", sold | F.col("fits"))
         .withColumn("units", F.zeroifnull("total").cast("double") / F.col("ticket"))
         .withColumn("counted", F.when(F.col("fits"), F.least(F.greatest("units", F.lit(0)), most)))
-        .drop("own_sales", "span", "day_no", "all_sales")
+        .withColumns({"month": month_of("data_venda"), "weekday": F.weekday("data_venda")})
+        .drop("last_sold", "span", "day_no", "all_sales", "sales_onward")
     )
-    release(daily, calendar)
-    return staged.withColumns({"month": month_of("data_venda"), "weekday": F.weekday("data_venda")})
 
 
 def _shared_pattern(days: DataFrame) -> DataFrame:
@@ -171,12 +201,8 @@ def _with_usual(days: DataFrame) -> DataFrame:
         F.zeroifnull(overall) * F.sum(fitted("shared")).over(weekday) + _SHARED_SALES
     )
     level = F.zeroifnull(F.try_divide(of_other_months("counted"), of_other_months("pattern")))
-    return (
-        days.join(F.broadcast(_shared_pattern(days)), ["month", "weekday"])
-        .repartition(_PRODUCT)
-        .withColumn("pattern", F.col("shared") * own_weekday)
-        .withColumn("usual", F.col("pattern") * level)
-    )
+    patterned = days.withColumn("pattern", F.col("shared") * own_weekday)
+    return patterned.withColumn("usual", F.col("pattern") * level)
 
 
 def _with_expected(days: DataFrame) -> DataFrame:

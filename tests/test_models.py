@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from salesflow.models import seasonality
 from salesflow.models.forecast import forecast_revenue
 from salesflow.models.logistic import fit_logistic
 from salesflow.models.recommendations import recommend_products
@@ -20,7 +21,7 @@ from salesflow.models.typing_errors import score_typing_errors
 from salesflow.plans import models
 from salesflow.plans.models import CUTOFF, FIRST_DAY, LAST_DAY
 from salesflow.sources.tables import read_ledger, read_table
-from tests.support import assert_matches_sql, frame, in_order, sale, table_rows
+from tests.support import assert_matches_sql, frame, in_order, sale, settings, table_rows
 
 IN_HISTORY = "data_venda BETWEEN '2024-01-01' AND '2024-09-30'"
 
@@ -254,6 +255,36 @@ def test_a_slow_seller_that_stops_is_noticed(spark):
     assert [(row[0], str(row[1]), row[-1]) for row in alerts] == expected
 
 
+def one_sale_products(spark, products):
+    """Product 0 sells on every day of the year, and each of the others only on the first."""
+    days = [(FIRST_DAY + timedelta(days=offset)).isoformat() for offset in range(366)]
+    sales = [sale(1, product=0, day=day) for day in days]
+    sales += [sale(1, product=product, day=days[0]) for product in range(1, products)]
+    return frame(spark, "vendas", sales)
+
+
+def scores_per_task(scores):
+    tasks = scores.groupBy(F.spark_partition_id()).agg(F.count("score"))
+    return [size for _, size in tasks.collect()]
+
+
+def test_the_empty_days_of_many_slow_sellers_do_not_meet_in_one_task(spark):
+    # As on a large input, partitions are filled to their advised size instead of one per core.
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}):
+        sizes = scores_per_task(score_days(one_sale_products(spark, 2000)))
+    assert sum(sizes) == 2000 * 366
+    assert max(sizes) < 300_000
+
+
+def test_more_product_days_get_more_tasks_and_the_same_scores(spark, monkeypatch):
+    sales = one_sale_products(spark, 200)
+    expected = in_order(score_days(sales))
+    monkeypatch.setattr(seasonality, "_DAYS_PER_TASK", 1000)
+    scores = score_days(sales)
+    assert max(scores_per_task(scores)) < 4000
+    assert in_order(scores) == expected
+
+
 def test_no_product_is_left_unjudged(spark, awkward_dir):
     sales = read_ledger(spark, awkward_dir)
     scores = score_days(sales).collect()
