compact_sales_detail: count keys and files once

Symptom: Appending monthly loads and compacting them read the ledger 29 times and the stored rows 7 times.
Evidence: Every load searched both tables for hot keys again, and compaction recounted rows per file that were already known, then shuffled and sorted all rows to number them.
Fix: Loads can share one hot-key search, and compact() can take known file sizes. A row's new file follows from those sizes and its index in its old file, so large days still spread over tasks.
Effect: at 1 GB of input CPU 1168 -> 988 s, shuffle 6.70 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 14.50 -> 10.84 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 403 -> 268 MB; at 6 GB of input CPU 4311 -> 3283 s, shuffle 40.19 -> 29.26 GB, spill 0.95 -> 0.00 GB, read 86.53 -> 64.54 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 1141 -> 638 MB; with hot keys, at 1 GB of input CPU 1284 -> 769 s, shuffle 6.44 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 14.17 -> 10.54 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 470 -> 302 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesflow.columns import SALE_FIELDS, SALE_SCHEMA
 from salesflow.jobs.etl import read_inputs
 from salesflow.jobs.extract import report_orphans
-from salesflow.operators.joins import fits_broadcast
+from salesflow.operators.joins import HotKeys, fits_broadcast
 from salesflow.quality.keys import count_orphans
 from salesflow.reports.customers import with_customer
 from salesflow.sinks.dated import DatedFolder
@@ -61,9 +61,14 @@ class StoredDetail(DatedFolder):
         schema = f"{SALE_SCHEMA}, nome string, data_nascimento date, erased boolean, load string"
         super().__init__(spark, f"{folder}/{LEDGER_DETAIL}", schema, "data_venda")
 
-    def append_load(self, name: str, sales: DataFrame, customers: DataFrame) -> None:
-        """Add the detail of some sales in new files, without reading what is stored."""
-        self.append(self._detail(name, sales, customers))
+    def append_load(
+        self, name: str, sales: DataFrame, customers: DataFrame, hot_keys: HotKeys | None = None
+    ) -> None:
+        """Add the detail of some sales in new files, without reading what is stored.
+
+        Several loads can share the `hot_keys` that `hot_customers` found in all their sales.
+        """
+        self.append(self._detail(name, sales, customers, hot_keys))
 
     def reload(self, name: str, sales: DataFrame, customers: DataFrame) -> dict[date | None, str]:
         """Rewrite the dates of a load with its sales and those that other loads left there.
@@ -79,6 +84,8 @@ class StoredDetail(DatedFolder):
         return {day: "rewritten" if day in stored else "added" for day in touched}
 
     @staticmethod
-    def _detail(name: str, sales: DataFrame, customers: DataFrame) -> DataFrame:
-        detail = with_customer(sales.select(*SALE_FIELDS), customers)
+    def _detail(
+        name: str, sales: DataFrame, customers: DataFrame, hot_keys: HotKeys | None = None
+    ) -> DataFrame:
+        detail = with_customer(sales.select(*SALE_FIELDS), customers, hot_keys)
         return detail.withColumns({"erased": F.lit(False), "load": F.lit(name)})

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame, Window
@@ -56,22 +57,68 @@ def lookup_join(
     return facts.join(lookup, salted_keys, how).drop(_SALT)
 
 
+@dataclass(frozen=True, eq=False)
+class HotKeys:
+    """What one search for hot keys found, for several joins of parts of the searched facts.
+
+    It decides how rows are spread, never which are paired. A key that is hot only within one part
+    has fewer rows than a partition of the whole, and is left to adaptive execution.
+    """
+
+    fact_pieces: Column | None = None
+    detail_pieces: Column | None = None
+
+    def lookup_join(
+        self, facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    ) -> DataFrame:
+        """`lookup_join` without another pass over the facts."""
+        facts, lookup, salted_keys = _spread(facts, lookup, keys, self.fact_pieces, _SALT)
+        return lookup_join(facts, lookup, salted_keys, how, even_keys=True).drop(_SALT)
+
+
+def lookup_hot_keys(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The hot keys of a `lookup_join`. Nothing is read if the lookup table is broadcast."""
+    if fits_broadcast(lookup):
+        return HotKeys()
+    buckets = ceil(1 / (_hot_share(facts) * _COLD_BUCKET_FILL))
+    return HotKeys(_pieces_of_hot_groups(facts, F.pmod(F.xxhash64(*keys), F.lit(buckets))))
+
+
+def expanding_hot_keys(rows: DataFrame, details: DataFrame, key: str) -> HotKeys:
+    """The hot keys on both sides of an `expanding_join`."""
+    details = details.dropna(subset=key)
+    if fits_broadcast(details):
+        return HotKeys()
+    pieces = _pieces_of_hot_groups(details, F.col(key))
+    details, rows, keys = _spread(details, rows, [key], pieces, _DETAIL_SALT)
+    return HotKeys(lookup_hot_keys(rows, details, keys).fact_pieces, pieces)
+
+
 def expanding_join(
-    rows: DataFrame, details: DataFrame, key: str, *, one_row_per_key: bool = False
+    rows: DataFrame,
+    details: DataFrame,
+    key: str,
+    *,
+    one_row_per_key: bool = False,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Left-join rows to all their `details` by an integer key that may be hot on either side.
 
     Adaptive execution cannot split the right side of a left join. Unless the details are small
     enough to broadcast, those of a hot key are cut into pieces that each meet all of its rows.
-    `one_row_per_key` saves the search for hot keys among the rows.
+    `one_row_per_key` saves the search for hot keys among the rows. `hot_keys`, as found by
+    `expanding_hot_keys`, saves it on both sides.
     """
     details = details.dropna(subset=key)
     if fits_broadcast(details):
         return rows.join(F.broadcast(details), key, "left")
     details = details.withColumn("_matched", F.lit(True))
-    pieces = _pieces_of_hot_groups(details, F.col(key))
+    if hot_keys is None:
+        pieces = _pieces_of_hot_groups(details, F.col(key))
+        join = DataFrame.join if one_row_per_key else lookup_join
+    else:
+        pieces, join = hot_keys.detail_pieces, hot_keys.lookup_join
     details, rows, keys = _spread(details, rows, [key], pieces, _DETAIL_SALT)
-    join = DataFrame.join if one_row_per_key else lookup_join
     joined = join(rows, details, keys, "left")
     if _DETAIL_SALT in keys:
         # A hot key has details somewhere, so a copy of a row that met none is surplus.

@@ -16,6 +16,7 @@ from salesflow.jobs.etl import CUSTOMER_SUMMARY, PRODUCT_BALANCE
 from salesflow.jobs.incremental import CustomerTotals, RestatedBalance
 from salesflow.jobs.merges import CUSTOMER_UPDATES, SALE_FIXES, MergedTable
 from salesflow.reports import history
+from salesflow.reports.customers import hot_customers
 from salesflow.sinks.folders import OutputFolder
 from salesflow.sources.tables import read_ledger, read_register, read_table
 from salesflow.storage.scratch import scratch_folder, stage
@@ -96,14 +97,17 @@ def detail_partition_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_sales_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the detail month by month and merge its small files; return what each date holds."""
     detail, register = StoredDetail(spark, scratch_folder(spark)), read_register(spark, data_dir)
-    for name, load in batches.months(read_ledger(spark, data_dir)).items():
-        detail.append_load(name, load, register)
+    sales = read_ledger(spark, data_dir)
+    hot_keys = hot_customers(sales, register)
+    for name, load in batches.months(sales).items():
+        detail.append_load(name, load, register, hot_keys)
 
-    def files(name: str) -> DataFrame:
-        return detail.file_counts().selectExpr("struct(data_venda) AS day", f"files AS {name}")
+    def files(name: str, sizes: DataFrame | None = None) -> DataFrame:
+        return detail.file_counts(sizes).selectExpr("struct(data_venda) AS day", f"files AS {name}")
 
-    before = stage(files("files_before"))
-    detail.compact()
+    sizes_before = stage(detail.file_sizes())
+    before = files("files_before", sizes_before)
+    detail.compact(sizes=sizes_before)
     rows = _per_date(detail).withColumn("day", F.struct("data_venda"))
     return rows.join(before, "day").join(files("files_after"), "day").drop("day")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from salesflow.columns import CUSTOMER_FIELDS
 from salesflow.functions.dates import completed_years, month_label, month_of, months_apart
 from salesflow.functions.money import percent_of
-from salesflow.operators.joins import expanding_join, lookup_join
+from salesflow.operators.joins import HotKeys, expanding_hot_keys, expanding_join, lookup_join
 from salesflow.operators.totals import (
     measure_columns,
     merged_subtotal_columns,
@@ -32,9 +32,17 @@ from salesflow.operators.windows import (
 UNKNOWN_BIRTH_DATE = date(1900, 1, 1)
 
 
-def with_customer(sales: DataFrame, customers: DataFrame) -> DataFrame:
+def with_customer(
+    sales: DataFrame, customers: DataFrame, hot_keys: HotKeys | None = None
+) -> DataFrame:
     """Sales detail: every sale with its customer's nome and data_nascimento."""
-    return expanding_join(sales, customers.select(*CUSTOMER_FIELDS), "cliente_id")
+    register = customers.select(*CUSTOMER_FIELDS)
+    return expanding_join(sales, register, "cliente_id", hot_keys=hot_keys)
+
+
+def hot_customers(sales: DataFrame, customers: DataFrame) -> HotKeys:
+    """The `hot_keys` with which `with_customer` joins any batch of these sales without a search."""
+    return expanding_hot_keys(sales, customers.select(*CUSTOMER_FIELDS), "cliente_id")
 
 
 def register_names(customers: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from salesflow.operators.joins import lookup_join
 from salesflow.settings import brief_listing
 from salesflow.storage import filesystem
 from salesflow.storage.frames import conform, empty_frame
@@ -17,6 +18,9 @@ log = logging.getLogger(__name__)
 
 DEFAULT_ROWS_PER_FILE = 1_000_000
 
+# Which of its day's new files a row goes to. Without this column, one task writes the whole day.
+_PIECE = "_piece"
+
 
 class DatedFolder:
     """Any Parquet reader can read it. There must be one writer at a time.
@@ -31,6 +35,7 @@ class DatedFolder:
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self.day = day
+        self._pieced_schema = StructType([*self.schema]).add(_PIECE, "long")
         # The last note names the copy of a rewrite that is under way, or is empty.
         self._journal = Journal(spark, f"{self.path}/_journal")
 
@@ -58,8 +63,9 @@ class DatedFolder:
         self.recover()
         parent, _, name = filesystem.qualified(self.spark, self.path).rpartition("/")
         copy = filesystem.OwnFolder(self.spark, parent, f"_{name}-rewrite")
+        schema = self._pieced_schema if _PIECE in rows.columns else self.schema
         try:
-            conform(rows, self.schema).write.parquet(f"{copy.path}/rows")
+            conform(rows, schema).write.parquet(f"{copy.path}/rows")
         except Exception:
             copy.discard()
             raise
@@ -68,32 +74,43 @@ class DatedFolder:
         self._finish_rewrite()
         copy.discard()
 
-    def compact(self, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> set[date | None]:
-        """Rewrite the days that have more or larger files than they need, and return them."""
+    def compact(
+        self, rows_per_file: int = DEFAULT_ROWS_PER_FILE, sizes: DataFrame | None = None
+    ) -> set[date | None]:
+        """Rewrite the days that have more or larger files than they need, and return them.
+
+        A caller that has staged the current `file_sizes` can pass them, to save counting again.
+        """
         if rows_per_file < 1:
             raise ValueError("a file holds at least one row")
+        sizes = self.file_sizes() if sizes is None else sizes
         fewest = F.ceil(F.col("rows") / rows_per_file)
         is_loose = (F.col("files") > fewest) | (F.col("largest_file") > rows_per_file)
         # At most one row per calendar day.
-        days = {row[self.day] for row in self.file_counts().where(is_loose).collect()}
-        if days:
-            self.replace_days(self.read(days), rows_per_file)
-        log.info("%d days of %s compacted", len(days), self.path)
-        return days
-
-    def file_counts(self) -> DataFrame:
-        """Per day: its data `files`, its `rows`, and the rows of its `largest_file`."""
+        loose = dict(self.file_counts(sizes).where(is_loose).select(self.day, "rows").collect())
+        if loose:
+            rows = self.read(loose)
+            if max(loose.values()) > rows_per_file:
+                rows = self._in_full_files(rows, sizes, rows_per_file)
+            self.replace_days(rows, rows_per_file)
+        log.info("%d days of %s compacted", len(loose), self.path)
+        return set(loose)
+
+    def file_sizes(self) -> DataFrame:
+        """Per data file: its day, its name in `_file`, and the `count` of its rows."""
         self.recover()
-        return (
-            self._scan(None)
-            .groupBy(self.day, "_file")
-            .count()
-            .groupBy(self.day)
-            .agg(
-                F.count("*").alias("files"),
-                F.sum("count").alias("rows"),
-                F.max("count").alias("largest_file"),
-            )
+        return self._scan(None).groupBy(self.day, "_file").count()
+
+    def file_counts(self, sizes: DataFrame | None = None) -> DataFrame:
+        """Per day: its data `files`, its `rows`, and the rows of its `largest_file`.
+
+        They are those of the folder as it is now, or those of the given `file_sizes`.
+        """
+        sizes = self.file_sizes() if sizes is None else sizes
+        return sizes.groupBy(self.day).agg(
+            F.count("*").alias("files"),
+            F.sum("count").alias("rows"),
+            F.max("count").alias("largest_file"),
         )
 
     def recover(self) -> None:
@@ -107,29 +124,27 @@ class DatedFolder:
         if not note:
             return None
         copy, size = note["copy"], note["rows_per_file"]
-        rows = self.spark.read.schema(self.schema).parquet(f"{copy}/rows")
-        rows = self._in_full_files(rows, size) if size else rows.hint("rebalance", self.day)
+        rows = self.spark.read.schema(self._pieced_schema).parquet(f"{copy}/rows")
+        rows = rows.repartition(self.day, _PIECE) if size else rows.hint("rebalance", self.day)
+        rows = rows.drop(_PIECE)
         writer = rows.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=size)
         writer.mode("overwrite").partitionBy(self.day).parquet(self.path)
         self._journal.add(number + 1, {})
         return copy
 
-    def _in_full_files(self, rows: DataFrame, rows_per_file: int) -> DataFrame:
-        """Give every task whole files' worth of rows, but for each day's one remainder.
+    def _in_full_files(self, rows: DataFrame, sizes: DataFrame, rows_per_file: int) -> DataFrame:
+        """Cut stored rows into pieces of a whole file's worth, but for each day's one remainder.
 
-        Rows are numbered within the files that they come from, so no task sorts a whole day.
+        A row's number is its index in its file plus the rows of the day's earlier files, so only
+        the list of files is sorted.
         """
-        source = F.struct(self.day, "_metadata.file_name").alias("_source")
-        placed = rows.select("*", source, F.col("_metadata.row_index").alias("_row"))
-        of_day = Window.partitionBy(f"_source.{self.day}").orderBy("_source")
+        of_day = Window.partitionBy(self.day).orderBy("_file")
         start = (F.sum("count").over(of_day) - F.col("count")).alias("_start")
-        own = F.row_number().over(Window.partitionBy("_source").orderBy("_row")) - 1
-        return (
-            placed.join(placed.groupBy("_source").count().select("_source", start), "_source")
-            .withColumn("_piece", F.floor((F.col("_start") + own) / rows_per_file))
-            .repartition(self.day, "_piece")
-            .select(*self.schema.names)
-        )
+        starts = sizes.select(F.struct(self.day, "_file").alias("_source"), start)
+        source = F.struct(self.day, F.col("_metadata.file_name").alias("_file")).alias("_source")
+        placed = rows.select("*", source, F.col("_metadata.row_index").alias("_row"))
+        piece = F.floor((F.col("_start") + F.col("_row")) / rows_per_file).alias(_PIECE)
+        return lookup_join(placed, starts, ["_source"], even_keys=True).select(*rows.columns, piece)
 
     def _folders(self) -> dict[date | None, str]:
         names = filesystem.list_names(self.spark, self.path)

@@ -3,7 +3,13 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from salesflow.operators.joins import as_of_join, expanding_join, lookup_join, prefilter
+from salesflow.operators.joins import (
+    as_of_join,
+    expanding_hot_keys,
+    expanding_join,
+    lookup_join,
+    prefilter,
+)
 from tests.support import frame, in_order, plan_of, settings
 
 UNCOALESCED = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
@@ -91,6 +97,21 @@ def test_a_key_may_be_hot_on_both_sides(spark, skewed, no_broadcast):
     assert in_order(joined) == in_order(skewed.join(details, "key", "left"))
 
 
+def test_hot_keys_found_once_serve_every_part_of_the_rows(spark, skewed, no_broadcast):
+    key = "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END AS key"
+    details = spark.range(30, numPartitions=5).selectExpr(key, "id")
+    with settings(spark, UNCOALESCED):
+        hot_keys = expanding_hot_keys(skewed, details, "key")
+        whole = expanding_join(skewed, details, "key", hot_keys=hot_keys)
+        searching = expanding_join(skewed, details, "key")
+        plain = skewed.join(details, "key", "left")
+        shared, own, unspread = map(largest_partition_share, (whole, searching, plain))
+        assert shared == own < unspread / 2
+        for part in map(skewed.where, ["key < 5", "key >= 5", "key IS NULL", "key < 0"]):
+            joined = expanding_join(part, details, "key", hot_keys=hot_keys)
+            assert in_order(joined) == in_order(part.join(details, "key", "left"))
+
+
 def test_a_prefilter_never_shuffles(spark, skewed):
     small, large = (spark.range(2, size).toDF("key") for size in (8, 10**9))
     assert in_order(prefilter(skewed, small, ["key"])) == [(4, 5), (7, 5)]

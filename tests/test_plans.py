@@ -8,7 +8,7 @@ from salesflow.operators.outliers import group_fences
 from salesflow.operators.quantiles import value_counts
 from salesflow.plans.catalog import named_queries
 from salesflow.sources.tables import read_ledger
-from tests.support import plan_of, settings
+from tests.support import plan_of, settings, table_rows
 
 COLUMNS_READ = {
     "customer_summary": ["venda_id", "cliente_id", "valor"],
@@ -30,6 +30,23 @@ def static_plans(spark):
         yield
 
 
+@pytest.fixture
+def scans(spark, monkeypatch):
+    """Counts the scans of paths with a given part, in all that was collected or written."""
+    frames, paths = type(spark.range(0)), []
+
+    def recording(action):
+        def record(rows):
+            paths.extend(re.findall(r"Location: (.+)", plan_of(rows)))
+            return action(rows)
+
+        return record
+
+    monkeypatch.setattr(frames, "collect", recording(frames.collect))
+    monkeypatch.setattr(frames, "write", property(recording(frames.write.fget)))
+    return lambda part: sum(part in path for path in paths)
+
+
 def ledger_scans(rows) -> list[list[str]]:
     """The columns of each scan of the ledger."""
     schemas = re.findall(r"/vendas\.parquet\]\n(?:.+\n)*?ReadSchema: (.+)", plan_of(rows))
@@ -44,3 +61,11 @@ def test_the_ledger_is_scanned_once_and_only_for_the_columns_needed(spark, small
 def test_both_steps_of_a_sliced_ranking_share_one_scan(spark, small_dir):
     counts = value_counts(read_ledger(spark, small_dir), "valor", ["produto_id"])
     assert ledger_scans(group_fences(counts, ["produto_id"], "valor")) == [["produto_id", "valor"]]
+
+
+def test_loads_share_one_search_and_compaction_counts_once(spark, odd_dir, no_broadcast, scans):
+    loads = len({f"{row[-1]:%Y-%m}" for row in table_rows(odd_dir, "vendas")})
+    named_queries()["compact_sales_detail"](spark, odd_dir)
+    # Besides the loads: the search for hot keys in both tables, and the list of months.
+    assert scans("/vendas.parquet") == loads + 2 and scans("/clientes.parquet") == loads + 1
+    assert scans("/razao_detalhado") == 2 and scans("/_razao_detalhado-rewrite") == 1

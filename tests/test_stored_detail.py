@@ -12,6 +12,7 @@ from salesflow.jobs.erasure import ErasureCounts, erase_customers, publish_summa
 from salesflow.jobs.etl import CUSTOMER_SUMMARY
 from salesflow.sinks.folders import OutputFolder
 from salesflow.storage.journal import Journal
+from salesflow.storage.scratch import stage
 from tests.support import frame, in_order, sale, settings
 
 FIRST, SECOND, THIRD = "2024-01-01", "2024-01-02", "2024-03-01"
@@ -93,6 +94,27 @@ def test_compaction_leaves_the_fewest_files_even_after_a_stop(spark, detail, cus
     assert counts == [(1, 2, 2), (1, 3, 3), (3, 12, 5), (2, 6, 5)] and len(files_of(detail)) == 7
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_compaction_by_known_sizes_spreads_a_large_day(spark, detail, customers, broadcast_limit):
+    sales = [sale(None, None, None, None, day=None)] * 11 + [sale(1, day=FIRST)]
+    for name in "abc":
+        detail.append_load(name, frame(spark, "vendas", sales), customers)
+    rows = in_order(detail.read())
+
+    session = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_limit,
+    }
+    with settings(spark, session):
+        assert detail.compact(4, stage(detail.file_sizes())) == {None, date(2024, 1, 1)}
+
+    assert in_order(detail.read()) == rows
+    assert [row[1:] for row in in_order(detail.file_counts())] == [(9, 33, 4), (1, 3, 3)]
+    tasks = {file.name.split("-")[1] for file in files_of(detail, "_*")}
+    assert len(tasks) > 1
+    assert not any("_piece" in pq.read_schema(file).names for file in files_of(detail))
+
+
 def test_erasure_leaves_no_trace_and_keeps_every_amount(spark, detail, customers):
     def update(number, customer, is_deleted, day):
         changed, received = datetime(2024, 5, day), datetime(2024, 6, 1)
