@@ -3,14 +3,14 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from salesflow.columns import CUSTOMER_FIELDS
 from salesflow.jobs.detail import StoredDetail
 from salesflow.jobs.etl import CUSTOMER_SUMMARY
 from salesflow.jobs.merges import CUSTOMER_UPDATES
-from salesflow.operators.joins import lookup_join
+from salesflow.operators.joins import lookup_hot_keys
 from salesflow.operators.totals import summarize
 from salesflow.sinks.folders import OutputFolder
 from salesflow.storage.scratch import release, stage_and_measure
@@ -28,8 +28,7 @@ class ErasureCounts:
 
 def publish_summary(detail: StoredDetail, output: OutputFolder) -> None:
     """Replace the customer summary with that of the stored detail."""
-    keys = ["cliente_id", "nome"]
-    output.write(CUSTOMER_SUMMARY, summarize(detail.read(), keys), sort_by=keys)
+    _write_summary(detail.read(), output)
 
 
 def erase_customers(
@@ -37,24 +36,39 @@ def erase_customers(
 ) -> ErasureCounts:
     """Blank id, name and birth date in the detail of deleted customers, and mark it `erased`.
 
-    Only the dates on which they bought are rewritten, and no earlier version of those is kept. The
-    summary is then made anew from the detail, so their sales count for the group without an id.
-    Running again, also after a stop, ends with the same rows.
+    One pass over the detail makes the summary anew, with their sales in the group without an id,
+    and finds the dates on which they bought. Only these are then rewritten, and no earlier version
+    of them is kept. Running again, also after a stop, ends with the same rows.
     """
     deleted = CUSTOMER_UPDATES.winners(updates).where("removed").select("cliente_id", "removed")
     deleted, found = stage_and_measure(deleted, customers=F.count("*"))
-    affected = lookup_join(detail.read(), deleted, ["cliente_id"], "left_semi")
-    # At most one row per calendar day.
-    rows_per_day = dict(affected.groupBy("data_venda").count().collect())
-    if rows_per_day:
+    stored = detail.read()
+    hot_keys = lookup_hot_keys(stored, deleted, ["cliente_id"])
+
+    def blanked(rows: DataFrame) -> DataFrame:
         is_kept = F.isnull("removed")
-        detail.replace_days(
-            lookup_join(detail.read(rows_per_day), deleted, ["cliente_id"])
+        return (
+            hot_keys.lookup_join(rows, deleted, ["cliente_id"])
             .withColumns({name: F.when(is_kept, F.col(name)) for name in CUSTOMER_FIELDS})
             .withColumn("erased", F.col("erased") | ~is_kept)
         )
-    publish_summary(detail, output)
+
+    affected, changed = Observation(), Observation()
+    # At most one entry per calendar day. The struct keeps the null date in the set.
+    dates = F.collect_set(F.when(F.col("removed"), F.struct("data_venda")))
+    _write_summary(blanked(stored).observe(affected, dates.alias("days")), output)
+    # Spark drops an observation together with an empty shuffle.
+    days = {day for (day,) in affected.get["days"]} if detail.days() else set()
+    if days:
+        # Counted while writing, because a task before a shuffle may run and report twice.
+        rewritten = blanked(detail.read(days)).observe(changed, F.count("removed").alias("rows"))
+        detail.replace_days(rewritten)
     release(deleted)
-    counts = ErasureCounts(found["customers"], sum(rows_per_day.values()))
+    counts = ErasureCounts(found["customers"], changed.get["rows"] if days else 0)
     log.info("erased from %s: %s", output.path, counts)
     return counts
+
+
+def _write_summary(rows: DataFrame, output: OutputFolder) -> None:
+    keys = ["cliente_id", "nome"]
+    output.write(CUSTOMER_SUMMARY, summarize(rows, keys), sort_by=keys)

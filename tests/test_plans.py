@@ -69,3 +69,11 @@ def test_loads_share_one_search_and_compaction_counts_once(spark, odd_dir, no_br
     # Besides the loads: the search for hot keys in both tables, and the list of months.
     assert scans("/vendas.parquet") == loads + 2 and scans("/clientes.parquet") == loads + 1
     assert scans("/razao_detalhado") == 2 and scans("/_razao_detalhado-rewrite") == 1
+
+
+@pytest.mark.parametrize("broadcast_limit, searches", [("10m", 0), ("-1", 1)])
+def test_erasure_finds_its_dates_while_it_sums(spark, odd_dir, scans, broadcast_limit, searches):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        named_queries()["customer_erasure_job"](spark, odd_dir)
+    # The summary before, the summary after, and the rewrite.
+    assert scans("/razao_detalhado") == 3 + searches

@@ -156,3 +156,29 @@ def test_a_stopped_erasure_is_finished_by_the_next(spark, detail, customers):
     erase_customers(detail, output, updates)
     summary = spark.read.parquet(output.location(CUSTOMER_SUMMARY))
     assert in_order(summary) == [(None, None, 10.0, 1, 10.0), (2, "Bia", 10.0, 1, 10.0)]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_erasure_of_no_rows_null_ids_and_repeats(spark, detail, customers, broadcast_limit):
+    moment = datetime(2024, 5, 1)
+    deletions = [(n, key, True, None, None, moment, moment) for n, key in enumerate([1, 9, None])]
+    updates = frame(spark, "clientes_updates", deletions * 2)
+    sales = [sale(1, 1), sale(1, 1), sale(None, 9, amount=None, day=None), sale(2, 3)]
+    sales += [sale(3, None, amount="5", day=SECOND)]
+    output = OutputFolder(str(Path(detail.path).parent), "parquet")
+
+    def summary():
+        return in_order(spark.read.parquet(output.location(CUSTOMER_SUMMARY)))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert erase_customers(detail, output, updates) == ErasureCounts(3, changed_rows=0)
+        assert summary() == []
+        detail.append_load("all", frame(spark, "vendas", sales), customers.union(customers))
+        untouched = files_of(detail, SECOND)
+        assert erase_customers(detail, output, updates.limit(0)) == ErasureCounts(0, changed_rows=0)
+        assert erase_customers(detail, output, updates) == ErasureCounts(3, changed_rows=5)
+
+    assert summary() == [(None, None, 45.0, 5, 9.0), (3, None, 20.0, 2, 10.0)]
+    stored = in_order(detail.read().select("cliente_id", "erased"))
+    assert stored == [(None, False)] + [(None, True)] * 5 + [(3, False)] * 2
+    assert files_of(detail, SECOND) == untouched
