product_month_rollup: hold no sums per buyer

Symptom: The report spilled to disk on large ledgers.
Evidence: Each sale was expanded to four levels and summed per buyer, so 3.4 million sales became 7.8 million partial groups with decimal sums.
Fix: Amounts are summed per product and month and rolled up from there. Buyers are made distinct on keys alone at the two monthly levels, and count toward the other two in their first month.
Effect: at 1 GB of input CPU 461 -> 411 s, shuffle 2.55 -> 1.59 GB, spill 1.01 -> 0.00 GB, read 0.34 -> 0.42 GB, longest task 26 -> 4 s, peak JVM execution memory of a task 1040 -> 369 MB; at 6 GB of input CPU 2418 -> 1636 s, shuffle 16.55 -> 9.94 GB, spill 8.94 -> 0.00 GB, read 2.07 -> 2.55 GB, longest task 36 -> 9 s, peak JVM execution memory of a task 1510 -> 872 MB; with hot keys, at 1 GB of input CPU 360 -> 453 s, shuffle 2.27 -> 1.37 GB, spill 0.23 -> 0.00 GB, read 0.34 -> 0.41 GB, longest task 22 -> 6 s, peak JVM execution memory of a task 940 -> 369 MB.

@@ -16,10 +16,11 @@ from salesflow.operators.totals import (
     aggregate_levels,
     measure_columns,
     merged_subtotal_columns,
-    subtotal_columns,
+    subtotals,
     summarize,
 )
 from salesflow.operators.variation import monthly_totals
+from salesflow.settings import shuffle_partitions
 from salesflow.storage.scratch import stage, stage_and_measure
 
 # Ends the measures' names in a product balance.
@@ -41,22 +42,50 @@ def product_balance(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def month_rollup(sales: DataFrame) -> DataFrame:
     """Measures and exact distinct buyers per product and month, per product, per month and in all.
 
-    Each level is first grouped by customer as well. That spreads even the grand total over all
-    tasks, and leaves buyers as a plain count.
+    Amounts are summed once per product and month, and rolled up from there. Buyers take a second
+    scan of only their keys, so no task holds sums for every buyer at every level.
     """
-    per_buyer = aggregate_levels(
-        sales.withColumn("month", month_of("data_venda")),
-        {name: [*keys, "cliente_id"] for name, keys in _ROLLUP_LEVELS.items()},
-        subtotal_columns(),
+    sales = sales.withColumn("month", month_of("data_venda"))
+    cells = subtotals(sales, ["produto_id", "month"]).unionByName(
+        _additive_buyers(sales), allowMissingColumns=True
     )
+    counts = [F.sum(f"{level}_buyers").alias(f"{level}_buyers") for level in _ROLLUP_LEVELS]
+    own = (F.when(F.col("level") == level, F.col(f"{level}_buyers")) for level in _ROLLUP_LEVELS)
     return (
-        per_buyer.groupBy("level", "produto_id", "month")
-        .agg(*merged_subtotal_columns(), F.count("cliente_id").alias("buyers"))
-        .withColumn("mes", month_label("month"))
+        aggregate_levels(cells, _ROLLUP_LEVELS, [*merged_subtotal_columns(), *counts])
+        # The counts over all products do not make a group of the null product by themselves.
+        .where(F.col("row_count") > 0)
+        .withColumns({"mes": month_label("month"), "buyers": F.coalesce(*own, F.lit(0))})
         .select("level", "produto_id", "mes", *measure_columns(), "buyers")
     )
 
 
+def _additive_buyers(sales: DataFrame) -> DataFrame:
+    """Per produto_id and month, the counts that add up to the distinct `<level>_buyers`.
+
+    For a level without months, a buyer counts only in their first month. The counts of the levels
+    without products stand under a null produto_id.
+    """
+    monthly = {name: [*_ROLLUP_LEVELS[name], "cliente_id"] for name in ("product_month", "month")}
+    buyers = aggregate_levels(sales.where(F.isnotnull("cliente_id")), monthly, [])
+    buyer = ["of_product", "produto_id", "cliente_id"]
+    by_month = Window.partitionBy(*buyer).orderBy("month")
+    of_product, is_first = F.col("of_product"), F.col("is_first")
+    return (
+        buyers.withColumn("of_product", F.col("level") == "product_month")
+        # Adaptive execution merges partitions by bytes, which gives a sort too many narrow rows.
+        .repartition(shuffle_partitions(sales.sparkSession), *buyer)
+        .withColumn("is_first", F.row_number().over(by_month) == 1)
+        .groupBy("produto_id", "month")
+        .agg(
+            F.count_if(of_product).alias("product_month_buyers"),
+            F.count_if(of_product & is_first).alias("product_buyers"),
+            F.count_if(~of_product).alias("month_buyers"),
+            F.count_if(~of_product & is_first).alias("all_buyers"),
+        )
+    )
+
+
 def top_products_by_month(sales: DataFrame, places: int = 10) -> DataFrame:
     """Each month's best sellers by revenue, with their share and their place a month before.
 
